@@ -1,0 +1,48 @@
+"""Sliced numbering and lagging equal the plain windows, also when one group spans many slices."""
+
+import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
+
+from tests.support.compare import assert_same, rows, stated
+from turnwire.operators.analyses import run_fences
+from turnwire.operators.ordering import number_rows, previous_value
+from turnwire.operators.selection import select_signals
+from turnwire.queries.wiring import Workspace
+
+
+@pytest.fixture(autouse=True)
+def many_slices(configure):
+    configure({"spark.sql.shuffle.partitions": "13", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+
+
+@pytest.fixture
+def skewed(spark):
+    """Two thirds of the rows share a key, and most of those a time."""
+    return spark.range(3000).selectExpr("id", "if(id % 3 = 0, id % 50, 20) AS key", "if(id % 7 = 0, -id, 0) AS time")
+
+
+def test_numbering(skewed):
+    expected = skewed.withColumn("place", F.row_number().over(Window.partitionBy("key").orderBy(F.desc("time"), "id")))
+    numbered = number_rows(skewed, ["key"], [F.desc("time"), "id"], "place")
+    assert rows(numbered, "id", "place") == rows(expected, "id", "place")
+
+
+def test_no_task_gets_the_whole_hot_group(skewed):
+    per_task = number_rows(skewed, ["key"], ["time", "id"], "place").groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("place"))
+    assert max(size for _, size, _ in per_task.collect()) < 500
+
+
+def test_previous_value(skewed):
+    expected = skewed.withColumn("before", F.lag("id").over(Window.partitionBy("key").orderBy("time", "id")))
+    lagged = previous_value(skewed, ["key"], ["time", "id"], "id", "before")
+    assert rows(lagged, "id", "before") == rows(expected, "id", "before")
+
+
+def test_large_runs_give_the_same_selection_and_fences(spark, awkward):
+    data = Workspace(spark, awkward)
+    selection = select_signals(data.runs, data.signals, task_rows=3)
+    expected = stated(awkward, "select_signals")
+    assert not selection.small_runs
+    assert_same(selection.rows.select(*expected[0]), expected)
+    assert rows(run_fences(selection.rows, small_runs=False)) == rows(run_fences(selection.rows, small_runs=True))

@@ -23,6 +23,11 @@ def json_objects(text: str) -> Column:
     return strict_json(text, "array<map<string, variant>>")
 
 
+def is_string_or_null(value: str) -> str:
+    """A SQL test of a value of `json_objects`. Of all JSON values, only strings can be cast to bytes."""
+    return f"(try_cast({value} AS binary) IS NOT NULL OR is_variant_null({value}))"
+
+
 def json_string(text: Column | str) -> Column:
     """A text as a JSON string literal, or ``null``."""
     return F.btrim(F.to_json(F.array(text)), F.lit("[]"))

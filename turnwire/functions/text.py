@@ -1,5 +1,7 @@
 """Splitting, cleaning and joining text."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -8,6 +10,8 @@ SPACE = r"\p{IsWhite_Space}\x1c-\x1f"
 LETTER_OR_NUMBER = r"\p{L}\p{N}"
 WORD_CHARACTER = LETTER_OR_NUMBER + "_"
 
+_SPACE_CHARACTERS = "".join(filter(str.isspace, map(chr, range(0x3001))))
+
 
 def find_all(text: Column | str, pattern: str) -> Column:
     """Every match of a pattern, in order."""
@@ -15,8 +19,8 @@ def find_all(text: Column | str, pattern: str) -> Column:
 
 
 def strip(text: Column | str) -> Column:
-    """Remove white space from both ends, in time linear in the text."""
-    return F.regexp_replace(text, rf"\A[{SPACE}]++|(?<![{SPACE}])[{SPACE}]++\z", "")
+    """Remove white space from both ends."""
+    return F.btrim(text, F.lit(_SPACE_CHARACTERS))
 
 
 def unix_newlines(text: Column | str) -> Column:
@@ -44,6 +48,18 @@ def base_name(path: Column | str) -> Column:
     return F.substring_index(path, "/", -1)
 
 
+def fill(template: str, *values: Column | str) -> Column:
+    """Put non-null texts in the places of ``%s``. Unlike ``format_string`` it copies bytes without decoding them."""
+    first, *rest = map(F.lit, template.split("%s"))
+    return F.concat(first, *[piece for pair in zip(values, rest, strict=True) for piece in pair])
+
+
+def is_one_of(text: str, choices: Iterable[str]) -> str:
+    """A SQL test of whether an expression equals any of some strings. Those that would need escaping go in as bytes."""
+    literals = [f"'{choice}'" if choice.isalnum() else f"string(x'{choice.encode().hex()}')" for choice in sorted(set(choices))]
+    return f"({text} IN ({', '.join(literals)}))" if literals else "false"
+
+
 def join_in_order(text: Column | str, order: Column | str, separator: str = "") -> Column:
     """Aggregate: the texts of a group as one text. Only for results that are one document by definition."""
     pieces = F.sort_array(F.collect_list(F.named_struct(F.lit("place"), order, F.lit("text"), text)))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from turnwire.execution import stage
+from turnwire.functions.text import is_one_of
 from turnwire.operators.ordering import top_k
 from turnwire.operators.scoring import with_tokens
 from turnwire.sources.lexicon import Lexicon
@@ -27,7 +28,7 @@ def learn_themes(articles: DataFrame, lexicon: Lexicon, themes: int = THEME_COUN
     texts = stage(with_tokens(articles, lexicon).select("article_id", "tokens").distinct())
     size = texts.count()
     vocabulary = _vocabulary(texts, size)
-    known = texts.withColumn("tokens", F.filter("tokens", lambda token: token.isin(vocabulary)))
+    known = texts.withColumn("tokens", F.expr(f"filter(tokens, token -> {is_one_of('token', vocabulary)})"))
     if not vocabulary:
         return known.withColumn("theme", F.expr("int(NULL)"))
 

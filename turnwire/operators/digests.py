@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from turnwire.functions.text import join_in_order
+from turnwire.functions.text import fill, join_in_order
 
 # The digest's layout.
 _FILE_NAME = "NewsSummary-%s.txt"
@@ -16,13 +16,13 @@ _ARTICLE = "- **%s** (%s) - %s\n  %s\n"
 
 def digest_name(day: str) -> Column:
     """The file name of a day's digest."""
-    return F.format_string(_FILE_NAME, F.expr(f"string({day})"))
+    return fill(_FILE_NAME, F.expr(f"string({day})"))
 
 
 def digest_line(hit: Column) -> Column:
     """The entry of one article."""
     absent = F.lit("None")
-    return F.format_string(_ARTICLE, *[F.nvl(hit[part], absent) for part in ("title", "source_name", "published", "url")])
+    return fill(_ARTICLE, *[F.coalesce(hit[part], absent) for part in ("title", "source_name", "published", "url")])
 
 
 def corpus_answers(signals: DataFrame) -> DataFrame:
@@ -43,9 +43,9 @@ def news_digests(runs: DataFrame, answered: DataFrame) -> DataFrame:
     symbol, term = F.expr("coalesce(symbol, 'Unknown')"), F.expr("coalesce(search_query, 'None')")
     entries = F.array_join(F.transform("hits", digest_line), "")
     section = (
-        F.when(F.expr("status = 'found'"), F.format_string(_FOUND, symbol, term, entries))
-        .when(F.expr("status = 'no_news'"), F.format_string(_NO_NEWS, symbol, term))
-        .otherwise(F.format_string(_ERROR, symbol, "message"))
+        F.when(F.expr("status = 'found'"), fill(_FOUND, symbol, term, entries))
+        .when(F.expr("status = 'no_news'"), fill(_NO_NEWS, symbol, term))
+        .otherwise(fill(_ERROR, symbol, "message"))
     )
     sections = answered.groupBy("run_id").agg(join_in_order(section, "pos").alias("sections"))
     return (
@@ -55,6 +55,6 @@ def news_digests(runs: DataFrame, answered: DataFrame) -> DataFrame:
             "run_id",
             "run_date",
             digest_name("run_date").alias("file_name"),
-            F.concat_ws("", F.format_string(_HEADING, F.expr("string(run_date)")), "sections").alias("digest"),
+            F.concat_ws("", fill(_HEADING, F.expr("string(run_date)")), "sections").alias("digest"),
         )
     )

@@ -69,17 +69,18 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8)
 
 
 def _chebyshev_factors(damping: float) -> Iterator[float]:
+    """The weight of each step. Rounded, they soon repeat, and Spark can reuse the code that it generated."""
     yield 1.0
     factor = 2.0
     while True:
         factor = 1 / (1 - damping**2 * factor / 4)
-        yield factor
+        yield round(factor, 3)
 
 
 def _rank_step(ranks: DataFrame, flows: DataFrame, damping: float, factor: float) -> DataFrame:
     """The next ``rank``, the present one as ``earlier``, and by how much the present one misses its equation."""
     return (
-        flows.join(ranks, "node")
+        flows.join(ranks.hint("merge"), "node")
         .groupBy("neighbour")
         .agg(
             F.expr(f"1 - {damping}D + {damping}D * sum(share * rank) AS plain_step"),

@@ -104,5 +104,5 @@ def table_ratings(answers: DataFrame) -> DataFrame:
 
 def model_ratings(answers: DataFrame, signals: DataFrame) -> DataFrame:
     """`table_ratings`, with ``in_workbook`` false for a ticker that the model made up."""
-    listed = signals.selectExpr("run_id", "symbol", "true AS in_workbook").dropna().distinct()
+    listed = signals.select("run_id", "symbol").distinct().withColumn("in_workbook", F.lit(True))
     return table_ratings(answers).join(listed, ["run_id", "symbol"], "left").fillna(False, ["in_workbook"])

@@ -1,7 +1,7 @@
 """Searching the news corpus for the companies of selected signals.
 
 A *search* is a company's ``term`` and the day ``as_of`` that ends its window. Many signals share one, so articles are
-matched and ranked per search and only then joined back to the signals.
+matched and ranked per distinct search and only then joined back to the signals.
 """
 
 from collections.abc import Sequence
@@ -33,7 +33,7 @@ def distinct_searches(signals: DataFrame) -> DataFrame:
 
 
 def in_search_windows(articles: DataFrame, searches: DataFrame, days_back: int = DAYS_BACK) -> DataFrame:
-    """The articles published on a day that some search covers; the rest of the corpus is never split into words."""
+    """The articles published on a day that some search covers."""
     # The calendar bounds this side: four-digit years have fewer than four million days.
     days = F.broadcast(_search_days(searches, days_back).select("published_date").distinct())
     return articles.join(days, "published_date", "left_semi")
@@ -73,7 +73,7 @@ def with_top_articles(signals: DataFrame, articles: DataFrame, carry: Sequence[s
     """Add ``top_articles`` to signals with searches: an array in rank order, empty without news."""
     article = F.struct("article_rank", "article_id", "mentions", "published_date", *carry)
     lists = (
-        best_matches(articles, distinct_searches(signals), carry)
+        best_matches(articles, signals, carry)
         .groupBy(*_SEARCH)
         .agg(F.sort_array(F.collect_list(article)).alias("top_articles"))
     )
@@ -83,7 +83,7 @@ def with_top_articles(signals: DataFrame, articles: DataFrame, carry: Sequence[s
 def news_coverage(signals: DataFrame, articles: DataFrame) -> DataFrame:
     """Add to signals with searches how many articles and outlets name the company, how recently, and a ``status``."""
     totals = (
-        match_news(articles, distinct_searches(signals), ["source_name"])
+        match_news(articles, signals, ["source_name"])
         .groupBy(*_SEARCH)
         .agg(
             F.expr("count(*) AS articles"),
@@ -101,10 +101,15 @@ def _relevance() -> list[Column]:
 
 def _search_days(searches: DataFrame, days_back: int) -> DataFrame:
     """One row per search and day of its window, which turns the range condition into an equi-join."""
-    return searches.selectExpr(*_SEARCH, f"explode(sequence(0, {days_back})) AS age").selectExpr(
-        *_SEARCH, "date_sub(as_of, age) AS published_date"
-    )
+    ages = distinct_searches(searches).selectExpr(*_SEARCH, f"explode(sequence(0, {days_back})) AS age")
+    return ages.selectExpr(*_SEARCH, "date_sub(as_of, age) AS published_date")
 
 
 def _daily_hits(articles: DataFrame, searches: DataFrame, carry: Sequence[str], days_back: int) -> DataFrame:
-    return count_candidates(in_search_windows(articles, searches, days_back), searches, ["published_date", *carry])
+    """Count mentions within the period that the searches span.
+
+    As constants, its bounds reach the scan: other days of a dated store are not read, and no other text is split.
+    """
+    first, last = searches.selectExpr(f"min(unix_date(as_of)) - {days_back}", "max(unix_date(as_of))").first()
+    period = f"published_date BETWEEN date_from_unix_date({first}) AND date_from_unix_date({last})"
+    return count_candidates(articles.where("false" if last is None else period), searches, ["published_date", *carry])

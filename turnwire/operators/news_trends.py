@@ -85,7 +85,7 @@ def outlet_profile(articles: DataFrame, cited: DataFrame, lexicon: Lexicon) -> D
 def frequent_headline_words(articles: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Each week's frequent title words. Tasks exchange one fixed-size sketch per week, not their vocabularies."""
     titles = articles.select("article_id", week_start("published_date").alias("week_start"), F.expr("title AS text"))
-    listed = lexicon.entries.selectExpr("word", "true AS is_listed").distinct()
+    listed = lexicon.entries.select("word").distinct().withColumn("is_listed", F.lit(True))
     return (
         with_tokens(titles.dropna().distinct(), lexicon)
         .selectExpr("week_start", "explode_outer(tokens) AS word")

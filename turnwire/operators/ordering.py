@@ -37,7 +37,7 @@ def number_rows(frame: DataFrame, keys: Sequence[str], order: Order, name: str,
     sliced, piece = _sorted_slices(frame, keys, order), [*keys, "_slice"]
     earlier_slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sliced.groupBy(*piece).count().select(*piece, F.sum("count").over(earlier_slices).alias("_carried"))
-    numbered = sliced.withColumn(name, F.row_number().over(Window.partitionBy(*piece).orderBy(*order)))
+    numbered = _slice_per_task(sliced).withColumn(name, F.row_number().over(Window.partitionBy(*piece).orderBy(*order)))
     return _carry(numbered, offsets, piece, name, f"{name} + coalesce(_carried, 0)")
 
 
@@ -46,7 +46,7 @@ def previous_value(frame: DataFrame, keys: Sequence[str], order: Sequence[str],
     sliced, piece = _sorted_slices(frame, keys, order), [*keys, "_slice"]
     last_values = sliced.groupBy(*piece).agg(F.max_by(column, F.struct(*order)).alias("_last"))
     handed_on = F.lag("_last").over(Window.partitionBy(*keys).orderBy("_slice")).alias("_carried")
-    lagged = sliced.withColumn(name, F.lag(column).over(Window.partitionBy(*piece).orderBy(*order)))
+    lagged = _slice_per_task(sliced).withColumn(name, F.lag(column).over(Window.partitionBy(*piece).orderBy(*order)))
     return _carry(lagged, last_values.select(*piece, handed_on), piece, name, f"coalesce({name}, _carried)")
 
 
@@ -55,6 +55,12 @@ def _sorted_slices(frame: DataFrame, keys: Sequence[str], order: Order) -> DataF
     return stage(frame.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
 
 
+def _slice_per_task(sliced: DataFrame) -> DataFrame:
+    # Hashing would put several slices of a hot group into one task and leave others idle.
+    slices = sliced.rdd.getNumPartitions()
+    return sliced.repartitionById(slices, "_slice") if slices > 1 else sliced
+
+
 def _carry(rows: DataFrame, carried: DataFrame, piece: list[str], name: str, combined: str) -> DataFrame:
     # Only a slice's first group can have begun in an earlier slice, so this side has at most one row per slice.
     continued = F.broadcast(carried.where("_carried IS NOT NULL"))

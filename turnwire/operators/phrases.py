@@ -1,48 +1,56 @@
-"""Finding any number of multi-word terms in any number of articles with equi-joins only.
+"""Finding any number of phrases in any number of texts with equi-joins only.
 
-Article text is never shuffled, and the terms are never assumed to fit in memory. They are summarised in a table of
-bounded size that says, for the hash of a first word, how long the terms that start with it are. Each task probes that
-table with every word it reads and emits only the few phrases that could be terms. Joining these to the real terms
-makes the result exact; hash collisions cost a little work, never a match.
+Text is never shuffled, and the phrases are never assumed to fit in memory. They are summarised in two tables of bounded
+size. One says, for the hash of a first word, how long the phrases that start with it are; the other holds the hashes of
+whole phrases. Each task probes them with the words it reads and emits only the passages that pass both. Joining these
+to the real phrases makes the result exact; hash collisions cost a little work, never a match.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The broadcast summary has at most this many rows of three integers, however many terms there are.
+# Each broadcast summary has at most this many rows of one to three integers, however many phrases there are.
+# It must be a power of two.
 SLOTS = 1 << 21
 
 
-def candidate_phrases(articles: DataFrame, terms: DataFrame, carry: Sequence[str], slots: int = SLOTS) -> DataFrame:
-    """Every occurrence of a term in the articles' ``words`` as ``term`` and ``start``, among some other phrases."""
+def candidate_phrases(
+    texts: DataFrame, phrases: DataFrame, carry: Sequence[str], separator: str = " ", slots: int = SLOTS
+) -> DataFrame:
+    """Every occurrence of a phrase in a text, among some other passages. Both come as arrays of ``words``.
 
-    def slot_of(word: str) -> Column:
-        return F.expr(f"pmod(hash({word}), {slots})")
-
-    # Shifts count modulo 64, so a very long term shares its bit with a shorter length.
-    openings = (
-        terms.withColumns({"slot": slot_of("split(term, ' ')[0]"), "length": F.expr("size(split(term, ' '))")})
-        .groupBy("slot")
-        .agg(F.expr("max(length) AS longest"), F.expr("bit_or(shiftleft(1L, length)) AS lengths"))
+    A row has the text's ``carry`` columns, the passage's words joined as ``term``, and the index of its ``start``.
+    """
+    mask = slots - 1
+    # Shifts count modulo 64, so a very long phrase shares its bit with a shorter length.
+    openings = phrases.groupBy(F.expr(f"hash(words[0]) & {mask} AS slot")).agg(
+        F.expr("max(size(words)) AS longest"),
+        F.expr("bit_or(shiftleft(1L, size(words))) AS lengths"),
     )
+    fingerprints = phrases.selectExpr(f"hash(words) & {mask} AS fingerprint").distinct()
+    passage = "slice(words, start + 1, length)"
     return (
-        articles.selectExpr("article_id", *carry, "words", "posexplode_outer(words) AS (start, word)")
-        .withColumn("slot", slot_of("word"))
-        .join(F.broadcast(openings), "slot")
-        .withColumn("length", F.expr("explode(sequence(1, least(longest, size(words) - start)))"))
+        texts.selectExpr(*carry, "words", "posexplode_outer(words) AS (start, word)")
+        .join(F.broadcast(openings), F.expr(f"hash(word) & {mask} = slot"))
+        .selectExpr("*", "explode(sequence(1, least(longest, size(words) - start))) AS length")
         .where("shiftright(lengths, length) & 1 = 1")
-        .selectExpr("article_id", *carry, "concat_ws(' ', slice(words, start + 1, length)) AS term", "start")
+        .join(F.broadcast(fingerprints), F.expr(f"hash({passage}) & {mask} = fingerprint"), "left_semi")
+        .selectExpr(*carry, f"concat_ws('{separator}', {passage}) AS term", "start")
     )
 
 
 def count_candidates(articles: DataFrame, terms: DataFrame, carry: Sequence[str]) -> DataFrame:
-    """One row per article and candidate phrase, with its ``mentions``. Copies of an article count once."""
-    occurrences = candidate_phrases(articles, terms, carry)
+    """One row per article and passage that could be a term, with its ``mentions``. Copies of an article count once."""
+    occurrences = _candidate_terms(articles, terms, carry)
     return occurrences.groupBy("article_id", *carry, "term").agg(F.expr("int(count(DISTINCT start)) AS mentions"))
 
 
 def named_terms(articles: DataFrame, terms: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """One row per article and term that it names, with the article's ``carry`` columns."""
-    return candidate_phrases(articles, terms, carry).drop("start").distinct().join(terms, "term", "left_semi")
+    return _candidate_terms(articles, terms, carry).drop("start").distinct().join(terms, "term", "left_semi")
+
+
+def _candidate_terms(articles: DataFrame, terms: DataFrame, carry: Sequence[str]) -> DataFrame:
+    return candidate_phrases(articles, terms.selectExpr("split(term, ' ') AS words"), ["article_id", *carry])

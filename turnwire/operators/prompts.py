@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from turnwire.functions.dates import iso_seconds
 from turnwire.functions.json_text import json_string
 from turnwire.functions.numbers import plain_decimal
-from turnwire.functions.text import join_in_order
+from turnwire.functions.text import fill, join_in_order
 from turnwire.operators.selection import has_header
 from turnwire.schemas import REPORT_COLUMNS, SheetColumn
 from turnwire.services.calling import TRANSIENT_OUTCOMES
@@ -18,7 +18,7 @@ from turnwire.sources.settings import Prompt, Settings
 CONTEXT_CHARACTERS = 10_000
 
 # The wording of requests and of the texts that stand in for a failed answer.
-ANALYSIS_REQUEST = "You are a financial analyst.\nCONTEXT: %s\nNEWS SUMMARY: %s\nDATA: %s\nTASK: %s"
+_ANALYSIS_REQUEST = "You are a financial analyst.\nCONTEXT: %s\nNEWS SUMMARY: %s\nDATA: %s\nTASK: %s"
 LOOKUP_INSTRUCTIONS = (
     "For each company below, choose the words that would find its news best: the name that journalists use, without "
     "its legal form, and its best-known brand where that helps. Answer with nothing but a JSON array of objects that "
@@ -74,7 +74,7 @@ def analysis_requests(digests: DataFrame, data: DataFrame, settings: Settings) -
         f"length(digest) > {CONTEXT_CHARACTERS} AS digest_cut",
     )
     primer = F.lit(settings.primer[:CONTEXT_CHARACTERS])
-    full_prompt = F.format_string(ANALYSIS_REQUEST, primer, "news", "data_json", "prompt_text")
+    full_prompt = fill(_ANALYSIS_REQUEST, primer, "news", "data_json", "prompt_text")
     return for_each_prompt(context, settings.prompts).select(
         "run_id", "prompt_no", "title", full_prompt.alias("full_prompt"), "digest_cut"
     )

@@ -9,6 +9,7 @@ from turnwire.execution import computed_once, stage
 from turnwire.functions.porter import stem_text
 from turnwire.functions.text import SPACE, WORD_CHARACTER, find_all, letter_tokens
 from turnwire.operators.ordering import previous_value
+from turnwire.operators.phrases import candidate_phrases
 from turnwire.sources.lexicon import Lexicon
 
 _VOWELS = "aeiouyAEIOUY"
@@ -44,7 +45,8 @@ def with_tokens(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
 
 def with_stems(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
     """`with_tokens`, plus ``stemmed_text``: the tokens' stems joined with spaces."""
-    return with_tokens(texts, lexicon).withColumn("stemmed_text", stem_text(F.array_join("tokens", " ")))
+    cleaned = computed_once(with_tokens(texts, lexicon), "cleaned_text", F.array_join("tokens", " "))
+    return cleaned.withColumn("stemmed_text", stem_text("cleaned_text")).drop("cleaned_text")
 
 
 def query_texts(resolved: DataFrame) -> DataFrame:
@@ -80,19 +82,19 @@ def keyword_set(resolved: DataFrame) -> DataFrame:
 
 
 def keyword_hits(reports: DataFrame, resolved: DataFrame) -> DataFrame:
-    """Tell for each keyword of a run whether its report has it, with a word boundary at both ends.
+    """Tell for each keyword of a run with a report whether the report has it, with a word boundary at both ends.
 
-    Lower-cased text has no capital B, so that letter can mark every word boundary. The test is then a plain substring
-    search, and no pattern is compiled per keyword.
+    Text and keywords are cut at every word boundary, which makes a keyword a phrase of such pieces. The work then grows
+    with the length of a report plus its number of keywords, not with their product.
     """
-
-    def mark_boundaries(text: Column | str) -> Column:
-        return F.regexp_replace(text, f"[{WORD_CHARACTER}]+", "B$0B")
-
-    mark = F.lit("B")
-    marked = computed_once(reports, "marked_text", mark_boundaries(F.lower("text"))).select("run_id", "marked_text")
-    is_found = F.contains("marked_text", F.concat(mark, F.btrim(mark_boundaries("keyword"), mark), mark))
-    return keyword_set(resolved).join(marked, "run_id").select("run_id", "keyword", is_found.alias("is_found"))
+    word, gap = f"[{WORD_CHARACTER}]++", f"[^{WORD_CHARACTER}]++"
+    keywords = stage(keyword_set(resolved.join(reports, "run_id", "left_semi")))
+    phrases = keywords.select(find_all("keyword", f"{word}|{gap}").alias("words"))
+    # A gap at an edge of the text has no boundary there, so it comes out empty and matches nothing.
+    pieces = F.regexp_extract_all(F.lower("text"), F.lit(rf"\A{gap}|({word}|{gap}(?!\z))|{gap}"), 1)
+    passages = candidate_phrases(reports.withColumn("words", pieces), phrases, ["run_id"], separator="")
+    found = passages.selectExpr("run_id", "term AS keyword").distinct().withColumn("is_found", F.lit(True))
+    return keywords.join(found, ["run_id", "keyword"], "left").fillna(False, ["is_found"])
 
 
 def score_reports(reports: DataFrame, resolved: DataFrame, lexicon: Lexicon) -> DataFrame:
@@ -120,6 +122,12 @@ def score_reports(reports: DataFrame, resolved: DataFrame, lexicon: Lexicon) ->
     )
 
 
+def score_documents(texts: DataFrame, runs: DataFrame, resolved: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """`score_reports` for the documents of ``runs``, with both file names. Only the scores are joined, not the texts."""
+    scores = score_reports(texts.withColumnRenamed("file_name", "output_filename"), resolved, lexicon)
+    return scores.join(runs.select("run_id", "input_filename"), "run_id")
+
+
 def similarity_to_previous(reports: DataFrame, runs: DataFrame, lexicon: Lexicon) -> DataFrame:
     """The cosine between each report and the one that its desk issued before, on unstemmed tokens."""
     issued = reports.join(runs.select("run_id", "desk"), "run_id").select("run_id", "desk", "created_at")

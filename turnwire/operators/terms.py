@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from turnwire.execution import computed_once
-from turnwire.functions.json_text import json_objects
+from turnwire.functions.json_text import is_string_or_null, json_objects
 from turnwire.functions.text import strip, words
 from turnwire.operators.ordering import first_per_key
 from turnwire.sources.lexicon import Lexicon
@@ -34,8 +34,8 @@ def read_replies(replies: DataFrame) -> DataFrame:
     ``Symbol`` and ``SearchQuery``. A model that got one entry wrong is not trusted for the others.
     """
     unfenced = computed_once(replies, "_json", strip(F.expr("replace(replace(reply, '```json'), '```')")))
-    is_valid = F.expr("""forall(entries, entry -> schema_of_variant(entry['Symbol']) IN ('STRING', 'VOID')
-        AND schema_of_variant(entry['SearchQuery']) IN ('STRING', 'VOID')) IS TRUE""")
+    is_complete = " AND ".join(is_string_or_null(f"entry['{key}']") for key in ("Symbol", "SearchQuery"))
+    is_valid = F.expr(f"forall(entries, entry -> {is_complete}) IS TRUE")
     return computed_once(unfenced, "entries", json_objects("_json")).withColumn("is_valid", is_valid).drop("_json")
 
 

@@ -66,7 +66,7 @@ def archive_files(done: DataFrame, files: DataFrame, warehouse: Warehouse, clock
     Where the desk has archived that name before, the clock goes before the ending, so no file hides another.
     """
     earlier = files.where("folder = 'completed'").unionByName(warehouse.read(catalog.ARCHIVE))
-    taken = earlier.selectExpr("desk", "file_name", "true AS is_taken").distinct()
+    taken = earlier.select("desk", "file_name").distinct().withColumn("is_taken", F.lit(True))
     stamped = F.regexp_replace("file_name", r"\.xlsx\z", f"_{clock:%Y%m%d%H%M%S}.xlsx")
     retired = (
         files.join(done, "file_id", "left_semi")

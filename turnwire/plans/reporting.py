@@ -1,13 +1,12 @@
 """From selected signals to scored reports, for any number of runs at once."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from enum import IntEnum
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from turnwire.execution import concurrently, stage
+from turnwire.execution import concurrently, spread, stage
 from turnwire.functions.text import join_in_order
 from turnwire.operators import prompts, reports, search
 from turnwire.operators.digests import news_digests
@@ -23,7 +22,7 @@ from turnwire.services.news_search import NewsSearch
 from turnwire.sinks import catalog
 from turnwire.sinks.warehouse import Warehouse
 from turnwire.sources.lexicon import Lexicon
-from turnwire.sources.settings import Prompt, Settings
+from turnwire.sources.settings import Settings
 
 
 class ExitStatus(IntEnum):
@@ -80,18 +79,19 @@ def generate_responses(requests: DataFrame, model: Model, warehouse: Warehouse)
     return prompts.worded_responses(warehouse.recall(catalog.MODEL_REPLIES, requests, model.analyse))
 
 
-def write_reports(
-    runs: DataFrame, selected: DataFrame, responses: DataFrame, asked: Sequence[Prompt], warehouse: Warehouse
-) -> DataFrame:
+def draft_reports(runs: DataFrame, selected: DataFrame, responses: DataFrame, settings: Settings) -> DataFrame:
+    """Each run's report, staged for storing and scoring."""
+    return spread(stage(reports.model_reports(runs, selected, responses, settings.prompts)), "run_id")
+
+
+def write_reports(written: DataFrame, warehouse: Warehouse) -> None:
     """Store each run's report under its date, and its blocks for typesetting, in place of the run's earlier ones."""
-    written = stage(reports.model_reports(runs, selected, responses, asked))
     blocks = markdown_blocks(written.withColumnRenamed("report", "text"), ["run_id", "run_date"])
     concurrently(
         warehouse.spark,
         lambda: warehouse.write(catalog.REPORTS, written),
         lambda: warehouse.write(catalog.REPORT_BLOCKS, blocks),
     )
-    return written
 
 
 def queue_mails(mails: DataFrame, warehouse: Warehouse) -> None:
@@ -110,19 +110,28 @@ def report_and_score(selection: Selection, answered: DataFrame, setup: ReportSet
     """
     runs, warehouse = selection.completed, setup.warehouse
     answered = stage(answered)
-    digests = write_digests(runs, answered, warehouse)
+    digests = stage(news_digests(runs, answered))
     requests = prompts.analysis_requests(digests, prompts.signals_json(runs, answered), setup.settings)
-    responses = generate_responses(requests, setup.model, warehouse)
-    written = write_reports(runs, answered, responses, setup.settings.prompts, warehouse)
-    texts = written.selectExpr("run_id", "report_name", "report AS text")
-    scores = score_reports(texts, answered, setup.lexicon).select("run_id", "report_name", *SCORES)
-    outcomes = stage(_outcomes(selection, answered, responses, scores))
+    responses, _ = concurrently(
+        warehouse.spark,
+        lambda: generate_responses(requests, setup.model, warehouse),
+        lambda: warehouse.write(catalog.DIGESTS, digests),
+    )
+    written = draft_reports(runs, answered, responses, setup.settings)
+    outcomes, _ = concurrently(
+        warehouse.spark,
+        lambda: stage(_outcomes(selection, answered, responses, written, setup.lexicon)),
+        lambda: write_reports(written, warehouse),
+    )
     records = outcomes.selectExpr("*", "report_name AS output_filename", "started_at AS created_at")
     append_history(records.where("status = 'completed'"), warehouse)
     return outcomes
 
 
-def _outcomes(selection: Selection, answered: DataFrame, responses: DataFrame, scores: DataFrame) -> DataFrame:
+def _outcomes(
+    selection: Selection, answered: DataFrame, responses: DataFrame, written: DataFrame, lexicon: Lexicon
+) -> DataFrame:
+    scores = score_reports(written.selectExpr("run_id", "report_name", "report AS text"), answered, lexicon)
     signals = answered.groupBy("run_id").agg(
         F.expr("count(*) AS selected_rows"),
         F.expr("count_if(status = 'found') AS rows_with_news"),

@@ -13,14 +13,14 @@ from turnwire.sinks.catalog import ARTICLE_STORE
 def filter_articles(spark: SparkSession, folder: str) -> DataFrame:
     """List the English articles that lie in the look-back window of some run's search."""
     data = Workspace(spark, folder)
-    recent = news.in_search_windows(data.articles, news.distinct_searches(data.searching))
+    recent = news.in_search_windows(data.articles, data.searching)
     return recent.select("article_id", "published_date", *news.CITATION).distinct()
 
 
 def match_news(spark: SparkSession, folder: str) -> DataFrame:
     """Find, for every selected company, the English articles of the past seven days that name it."""
     data = Workspace(spark, folder)
-    matches = news.match_news(data.articles, news.distinct_searches(data.searching))
+    matches = news.match_news(data.articles, data.searching)
     return matches.select("term", "as_of", "article_id", "published_date", "mentions")
 
 

@@ -52,7 +52,9 @@ def write_reports(spark: SparkSession, folder: str, output: str | None = None) -
     """Assemble and store each run's report: dated title, signal table, the model's recorded answers and the footer."""
     data = Workspace(spark, folder, output)
     runs, selected = data.selection.completed, data.selection.rows
-    return reporting.write_reports(runs, selected, _recorded_responses(data), data.settings.prompts, data.warehouse)
+    written = reporting.draft_reports(runs, selected, _recorded_responses(data), data.settings)
+    reporting.write_reports(written, data.warehouse)
+    return written
 
 
 def build_outbox(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

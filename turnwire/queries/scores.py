@@ -8,7 +8,7 @@ from turnwire.operators import monitoring, scoring
 from turnwire.plans.history import append_history, read_history
 from turnwire.queries.wiring import Workspace
 from turnwire.schemas import SCORES
-from turnwire.sources.documents import document_texts, readable_texts, run_reports
+from turnwire.sources.documents import document_texts, readable_texts
 
 _TOKEN_COUNT = "bigint(size(tokens)) AS token_count"
 
@@ -27,7 +27,7 @@ def reading_grade(spark: SparkSession, folder: str) -> DataFrame:
 def clean_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Clean the report texts for relevance scoring: lower case, letters only, no stop words."""
     data = Workspace(spark, folder)
-    cleaned = scoring.with_tokens(readable_texts(data.read_spread("report_documents")), data.lexicon)
+    cleaned = scoring.with_tokens(_reports(data), data.lexicon)
     return cleaned.selectExpr("run_id", _TOKEN_COUNT, "array_join(tokens, ' ') AS cleaned_text")
 
 
@@ -64,7 +64,7 @@ def score_reports(spark: SparkSession, folder: str) -> DataFrame:
 def report_similarity_to_previous(spark: SparkSession, folder: str) -> DataFrame:
     """Show how much each report repeats its desk's previous one."""
     data = Workspace(spark, folder)
-    return scoring.similarity_to_previous(readable_texts(data.read_spread("report_documents")), data.runs, data.lexicon)
+    return scoring.similarity_to_previous(_reports(data), data.runs, data.lexicon)
 
 
 def append_run_history(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -86,8 +86,8 @@ def run_history_trends(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _reports(data: Workspace) -> DataFrame:
-    return run_reports(data.read_spread("report_documents"), data.selection.completed)
+    return readable_texts(data.read_spread("report_documents"))
 
 
 def _scores(data: Workspace) -> DataFrame:
-    return scoring.score_reports(_reports(data), stage(data.resolved), data.lexicon)
+    return scoring.score_documents(_reports(data), data.selection.completed, stage(data.resolved), data.lexicon)

@@ -77,7 +77,7 @@ def normalize_names(spark: SparkSession, folder: str) -> DataFrame:
 def parse_lookup_replies(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Turn the model's lookup replies into a table of search terms, refusing faulty replies whole."""
     data = Workspace(spark, folder, output)
-    return screening.parse_lookup_replies(data.read("lookup_replies"), data.warehouse)
+    return screening.parse_lookup_replies(data.read_spread("lookup_replies"), data.warehouse)
 
 
 def resolve_search_terms(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,7 +87,7 @@ def resolve_search_terms(spark: SparkSession, folder: str) -> DataFrame:
 
 def search_term_consensus(spark: SparkSession, folder: str) -> DataFrame:
     """Find each symbol's most often suggested search term."""
-    return terms.search_term_consensus(Workspace(spark, folder).read("lookup_replies"))
+    return terms.search_term_consensus(Workspace(spark, folder).read_spread("lookup_replies"))
 
 
 def upsert_current_signals(spark: SparkSession, folder: str, output: str | None = None, batches: int = 2) -> DataFrame:

@@ -47,7 +47,7 @@ class Workspace(Tables):
     @cached_property
     def resolved(self) -> DataFrame:
         """Selected signals with the search terms of the recorded lookups."""
-        return resolve_search_terms(self.selection.rows, self.read("lookup_replies"))
+        return resolve_search_terms(self.selection.rows, self.read_spread("lookup_replies"))
 
     @cached_property
     def answered(self) -> DataFrame:

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from functools import partial
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -78,7 +79,7 @@ def call_service(
     arrow_schema = to_arrow_schema(schema)
 
     def call_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        paced_client = _paced(client, interval)
+        paced_client = _paced(client, interval, delay=interval * TaskContext.get().partitionId() / tasks)
         for batch in batches:
             rows = zip(*[batch[column].to_pylist() for column in arguments])
             results = [retries.run(partial(paced_client, *row), retry_on) for row in rows]
@@ -88,9 +89,9 @@ def call_service(
     return stage(requests.repartition(tasks, *keys).mapInArrow(call_batches, schema))
 
 
-def _paced(client: Callable[..., str], interval: float) -> Callable[..., str]:
-    """The client, made to leave at least ``interval`` seconds between the starts of its calls."""
-    next_start = time.monotonic()
+def _paced(client: Callable[..., str], interval: float, delay: float) -> Callable[..., str]:
+    """The client, made to start its calls ``interval`` seconds apart. Tasks take turns by their first ``delay``."""
+    next_start = time.monotonic() + delay
 
     def call(*arguments: object) -> str:
         nonlocal next_start

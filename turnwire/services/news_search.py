@@ -42,7 +42,7 @@ class LiveSearch:
     """
 
     fetch: Callable[[SearchRequest], str]
-    pace: Pace = Pace(calls_per_second=1.0, tasks=1)
+    pace: Pace = Pace(calls_per_second=1.0)
     retries: Retries = Retries(attempts=1)
 
     def search(self, requests: DataFrame) -> DataFrame:

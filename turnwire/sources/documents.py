@@ -28,12 +28,6 @@ def readable_texts(documents: DataFrame) -> DataFrame:
     return texts.selectExpr("run_id", "file_name", "created_at", "document_text AS text")
 
 
-def run_reports(documents: DataFrame, runs: DataFrame) -> DataFrame:
-    """The readable documents of the given runs, with the run's ``input_filename`` and their own ``output_filename``."""
-    texts = readable_texts(documents).withColumnRenamed("file_name", "output_filename")
-    return texts.join(runs.select("run_id", "input_filename"), "run_id")
-
-
 def decode_documents(files: DataFrame, decode_pages: Callable[[bytes], Iterable[str | None]]) -> DataFrame:
     """Turn rows of ``stored_files`` into rows of ``report_documents``, with the file's id as ``run_id``.
 

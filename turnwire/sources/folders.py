@@ -12,22 +12,33 @@ def read_folder(spark: SparkSession, path: str, desk: str = "default", folder: s
     """The files directly in ``path`` (or the one file it names) as rows of ``stored_files``.
 
     The id hashes a file's path, time and size, so a file that is replaced under its old name is a new input. Bytes are
-    read only by queries that use them. Spark lists no empty files and none whose name starts with ``.`` or ``_``.
+    read only by queries that use them. As everywhere in Spark, names that start with ``.`` or ``_`` are hidden.
     """
-    return (
-        spark.read.format("binaryFile")
-        .load(str(path))
-        .select(
-            F.xxhash64("path", "modificationTime", "length").alias("file_id"),
-            F.lit(desk).alias("desk"),
-            F.lit(folder).alias("folder"),
-            base_name("path").alias("file_name"),
-            F.expr("cast(modificationTime AS timestamp_ntz) AS modified_at"),
-            F.expr("content AS file_bytes"),
-        )
+    listed = spark.read.format("binaryFile").load(str(path))
+    files = listed.selectExpr("path", "unix_millis(modificationTime) AS millis", "length", "content")
+    if empty_files := _empty_files(spark, str(path)):
+        files = files.union(spark.createDataFrame(empty_files, files.schema))
+    return files.select(
+        F.xxhash64("path", "millis", "length").alias("file_id"),
+        F.lit(desk).alias("desk"),
+        F.lit(folder).alias("folder"),
+        base_name("path").alias("file_name"),
+        F.expr("cast(timestamp_millis(millis) AS timestamp_ntz) AS modified_at"),
+        F.expr("content AS file_bytes"),
     )
 
 
+def _empty_files(spark: SparkSession, path: str) -> list[tuple]:
+    """Spark's file source passes over files without content, but an upload that broke off must not go unnoticed."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    entries = location.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(location)
+    return [
+        (entry.getPath().toString(), entry.getModificationTime(), 0, b"")
+        for entry in entries
+        if entry.getLen() == 0 and entry.isFile() and not entry.getPath().getName().startswith((".", "_"))
+    ]
+
+
 def waiting_workbooks(files: DataFrame) -> DataFrame:
     """The ``.xlsx`` files in the upload folders."""
     return files.where(WAITING_WORKBOOK)

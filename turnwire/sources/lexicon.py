@@ -1,13 +1,13 @@
 """The hand-kept word lists: stop words, legal suffixes, tone and catalyst words."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-INLINE_WORDS = 10_000
+from turnwire.functions.text import is_one_of
 
-_IsListed = Callable[[Column, Sequence[str]], Column]
+INLINE_WORDS = 10_000
 
 
 class Lexicon:
@@ -24,30 +24,31 @@ class Lexicon:
 
     def drop_listed(self, frame: DataFrame, words: str, list_name: str) -> DataFrame:
         """Remove a list's words from the array column ``words``, keeping the order and repeats of the rest."""
-        frame, is_listed = self._look_up(frame, words)
-        return frame.withColumn(words, F.filter(words, lambda word: ~is_listed(word, [list_name]))).drop("_listed")
+        kept = F.expr(f"filter({words}, word -> NOT {self._is_listed(list_name)})")
+        return self._prepared(frame, words).withColumn(words, kept).drop("_listed")
 
     def trim_listed(self, frame: DataFrame, words: str, list_name: str) -> DataFrame:
         """Remove a list's words from the end of the array column ``words``. The first word always stays."""
-        frame, is_listed = self._look_up(frame, words)
-        ends = F.transform(words, lambda word, index: F.when(~is_listed(word, [list_name]), index + 1))
-        return frame.withColumn(words, F.slice(words, 1, F.coalesce(F.array_max(ends), F.lit(1)))).drop("_listed")
+        ends = f"transform({words}, (word, index) -> if({self._is_listed(list_name)}, 1, index + 1))"
+        kept = F.expr(f"slice({words}, 1, coalesce(array_max({ends}), 0))")
+        return self._prepared(frame, words).withColumn(words, kept).drop("_listed")
 
     def count_listed(self, frame: DataFrame, words: str, list_names: Sequence[str]) -> DataFrame:
         """Add ``<list>_hits`` for each list: how often its words occur in the array column ``words``."""
-        frame, is_listed = self._look_up(frame, words)
-
-        def on_lists(column: str, names: Sequence[str]) -> Column:
-            return F.filter(column, lambda word: is_listed(word, names))
-
-        hits = {f"{name}_hits": F.size(on_lists("_hits", [name])).cast("bigint") for name in list_names}
-        return frame.withColumn("_hits", on_lists(words, list_names)).withColumns(hits).drop("_hits", "_listed")
+        on_any_list = f"filter({words}, word -> {self._is_listed(*list_names)}) AS _hits"
+        counts = [f"bigint(size(filter(_hits, word -> {self._is_listed(name)}))) AS {name}_hits" for name in list_names]
+        return self._prepared(frame, words).selectExpr("*", on_any_list).selectExpr("*", *counts).drop("_hits", "_listed")
 
-    def _look_up(self, frame: DataFrame, words: str) -> tuple[DataFrame, _IsListed]:
-        """The frame, ready for a test of whether one of its ``words`` is on any of some lists, and that test."""
+    def _is_listed(self, *list_names: str) -> str:
+        """A SQL test of whether ``word`` is on any of the lists, for a frame that went through `_prepared`."""
         if self._inline is not None:
-            return frame, self._is_inline
+            return is_one_of("word", [entry.word for entry in self._inline if entry.list_name in list_names])
+        return f"(exists(_listed, entry -> entry.word = word AND {is_one_of('entry.list_name', list_names)}) IS TRUE)"
 
+    def _prepared(self, frame: DataFrame, words: str) -> DataFrame:
+        """The frame as it is or, for large lists, with the entries that each row's words have as ``_listed``."""
+        if self._inline is not None:
+            return frame
         keyed = frame.withColumn("_content", F.sha2(F.concat_ws(" ", words), 256))
         listed = (
             keyed.select("_content", F.explode(F.array_distinct(words)).alias("word"))
@@ -55,12 +56,4 @@ class Lexicon:
             .groupBy("_content")
             .agg(F.collect_set(F.struct("list_name", "word")).alias("_listed"))
         )
-        return keyed.join(listed, "_content", "left").drop("_content"), _is_joined
-
-    def _is_inline(self, word: Column, list_names: Sequence[str]) -> Column:
-        return word.isin(sorted({entry.word for entry in self._inline if entry.list_name in list_names}))
-
-
-def _is_joined(word: Column, list_names: Sequence[str]) -> Column:
-    found = F.exists("_listed", lambda entry: (entry["word"] == word) & entry["list_name"].isin(*list_names))
-    return F.coalesce(found, F.lit(False))
+        return keyed.join(listed, "_content", "left").drop("_content")

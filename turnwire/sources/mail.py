@@ -26,7 +26,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
         "message.*",
         "message IS NULL AS undecodable",
         "CASE WHEN message IS NULL THEN raw_message END AS raw_message",
-    ).distinct()
+    )
 
 
 def mail_parts(decoded: DataFrame) -> DataFrame:
@@ -39,10 +39,10 @@ def triage_messages(messages: DataFrame, subject_term: str = SUBJECT_TERM) -> Da
     """One row per message, with a ``status`` and, if that is ``accepted``, its first workbook.
 
     The other statuses are ``undecodable``, ``already_read``, ``other_subject`` and ``no_workbook``. The subject must hold
-    the term as a whole word, in any case. Only unread messages are parsed, and only the chosen attachment is shuffled.
+    the term as a whole word, in any case. Only unread messages are parsed.
     """
     literal_term = "".join(rf"\x{{{ord(character):x}}}" for character in subject_term)
-    on_subject = F.col("message.subject").rlike(f"(?iu)(?<![{WORD_CHARACTER}]){literal_term}(?![{WORD_CHARACTER}])")
+    on_subject = F.col("message.subject").rlike(f"(?iu)(^|[^{WORD_CHARACTER}]){literal_term}(?![{WORD_CHARACTER}])")
     first_workbook = F.expr(f"""get(filter(
         message.parts, part -> part.content_type = '{WORKBOOK_TYPE}' AND endswith(part.file_name, '.xlsx')), 0)""")
     status = F.expr("""CASE
@@ -68,17 +68,16 @@ def triage_messages(messages: DataFrame, subject_term: str = SUBJECT_TERM) -> Da
             "workbook.file_bytes",
             "CASE WHEN status = 'undecodable' THEN raw_message END AS raw_message",
         )
-        .dropDuplicates(["message_id"])
     )
 
 
 def _with_content(messages: DataFrame) -> DataFrame:
-    """Add ``content``: the bytes of ``raw_message``, or null if that is not base64url with optional padding."""
+    """The distinct messages with their ``content``, null if ``raw_message`` is not base64url with optional padding."""
     content = F.expr(r"""
         CASE WHEN raw_message RLIKE r'\A[\w-]*+={0,2}\z'
             AND if(endswith(raw_message, '='), octet_length(raw_message) % 4 = 0, octet_length(raw_message) % 4 != 1)
         THEN unbase64(replace(replace(raw_message, '-', '+'), '_', '/')) END""")
-    return computed_once(messages, "content", content)
+    return computed_once(messages.distinct(), "content", content)
 
 
 def _parse(content: Column, keep_type: str | None = None) -> Column:

@@ -97,7 +97,7 @@ def _typed_rows(sheets: DataFrame) -> DataFrame:
         "file_id",
         "row_no",
         *[_typed_cell(column).alias(column.name) for column in SHEET_COLUMNS],
-        F.expr("get(kinds, reversal_date_at) != 'error' AS has_date"),
+        F.expr("row_no > 1 AND get(kinds, reversal_date_at) != 'error' AS has_date"),
         F.expr("CASE WHEN row_no = 1 THEN headers END AS headers"),
         "error",
     )

@@ -8,15 +8,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from turnwire.execution import concurrently, spread, stage
-from turnwire.operators.scoring import score_reports
+from turnwire.operators.scoring import score_documents
 from turnwire.plans.ingestion import load_workbooks, record_uploads
 from turnwire.plans.reporting import ReportSetup
 from turnwire.plans.workbook_jobs import report_mailbox, select_from_workbooks
 from turnwire.sinks import catalog
 from turnwire.sinks.warehouse import Warehouse
-from turnwire.sources.documents import document_texts, run_reports
+from turnwire.sources.documents import document_texts, readable_texts
 from turnwire.sources.lexicon import Lexicon
-from turnwire.sources.mail import triage_messages
+from turnwire.sources.mail import SUBJECT_TERM, triage_messages
 from turnwire.sources.workbooks import read_workbooks
 from turnwire.streaming.runner import follow
 
@@ -52,12 +52,12 @@ def follow_mailbox_to_reports(
     read_articles: Callable[[], DataFrame],
     setup: ReportSetup,
     poll_interval: str | None = None,
-    clock: Callable[[], datetime] = datetime.now,
+    subject_term: str = SUBJECT_TERM,
 ) -> StreamingQuery:
     """Run the whole mailbox job on mail as it lands. The corpus is read anew for each batch, to see the latest news."""
 
     def handle(batch: DataFrame) -> None:
-        report_mailbox(spread(batch, "message_id"), read_articles(), setup, clock())
+        report_mailbox(spread(batch, "message_id"), read_articles(), setup, datetime.now(), subject_term)
 
     return follow(messages, handle, setup.warehouse, "mailbox_reports", poll_interval)
 
@@ -83,12 +83,11 @@ def follow_report_scores(
     """Score the document of each of ``runs`` against its ``resolved`` signals, once; set unreadable documents aside."""
 
     def handle(batch: DataFrame) -> None:
-        new = warehouse.missing(catalog.REPORT_SCORES, spread(batch, "run_id"))
-        reports = stage(run_reports(new, runs))
-        scores = score_reports(reports, stage(resolved.join(reports, "run_id", "left_semi")), lexicon)
+        texts = readable_texts(spread(batch, "run_id"))
+        scores = score_documents(texts, runs, stage(resolved.join(texts, "run_id", "left_semi")), lexicon)
         concurrently(
             warehouse.spark,
-            lambda: warehouse.write(catalog.REPORT_SCORES, scores),
+            lambda: warehouse.write_new(catalog.REPORT_SCORES, scores),
             lambda: warehouse.write(catalog.UNREADABLE_DOCUMENTS, document_texts(batch).where("status = 'error'")),
         )
 
