@@ -10,22 +10,24 @@ from tests.support.builders import HEADERS, Cell, mail, raw, word_lists, workboo
 RUNS = 40
 SYMBOLS = ["ACM", "ACM", "acm", "KV.B", "OO", "Q", "É", "C", "", "A|B", "\U0001d538", "Ａ", None]
 NAMES = [
-    "Acme Inc.", " ACME CORP ", "Acme Health, Ltd", "Kel-Varro Holdings, Ltd.", "Oh Oh Co", "7Q", "Group Inc.",
+    "Acme Inc.", " ACME\xa0CORP ", "Acme Health, Ltd", "Kel-Varro Holdings, Ltd.", "Oh Oh Co", "7Q", "Group Inc.",
     "Café & Fils", 'The "Quote" \\ Works\r\nInc', "Co Op Group Bank", "Health", "100%s \U0001f680", "", "&", None,
 ]
 DATES = ["2025-10-30", "10/30/2025", "2025-10-30 00:00:00"] * 4 + ["2025-10-29 23:59:59", "2025-10-20", None]
 BAD_DATES = ["2025-02-30", "2025-10-30\n", "2025-10-30T00:00:00", "1/2/2025", "", "0000-01-01", "2025-10-30 24:00:00"]
 NUMBERS = [1.0, 2.5, 2.5, 3.0, 4.25, 5.0, 0.0, -0.0, -9.5, 80.0, 1e-5, 12345678.9, math.nan, math.inf, None]
 PROSE = [
-    "Acme", "ACME's", "acme health", "Acmes", "Kel\nVarro", "kel", "oh oh oh", "7Q", "café, fils", "cafe", "group",
+    "Acme", "ACME's", "acme\xa0health", "Acmes", "Kel\nVarro", "kel", "oh oh oh", "7Q", "café, fils", "cafe", "group",
     "co-op group bank", "rose", "Strong", "fell.", "weak!", "lawsuit", "rates", "tariffs?!", "peers", "earnings", "the",
     "don't", "Acme Inc.", "inc.x", "KV.B", "acm_1", "generalizations", "ponies", "ies", "ﬁrm", "|", "x\x1fy", "C",
 ]
 MARKDOWN = [
-    "# Title", "## ", "### **Deep**", "#### Four", " # indented", "* **x**", "- **x** *y* *", "****", "**a\r", "", "  ",
-    "| Ticker | **Reversal Potential** | ticker |\n|:--|--:|\n| **ACM** | high |\n| Q || Low\n| ZZZ | so-so |\n| ** | Low |",
+    "# Title", "## ", "### **Deep**", "#### Four", " # indented", "* **x**", "- **x** *y* *", "****", "**a\r", "",
+    " \u2003",
+    "| Ticker | **Reversal Potential** | ticker |\n|:--|--:|\n"
+    "| **ACM** | high |\n| Q || Low\n| ZZZ | so-so |\n| ** | Low |",
     "|ticker|reversal potential|\r\n| lost | High |\r\n| --- |\r\n| OO | MEDIUM |\r\n| ACM | *Low* |\r\n|-|-|\r",
-    "  | a |  | c \\| d |", "|---|", "|", "text | with | pipes", "Plain. Words! | not a line",
+    "\xa0 | a |  | c \\| d |", "|---|", "|", "text | with | pipes", "Plain. Words!\u2028| not a line",
 ]
 CLOCKS = [datetime(2025, 10, 28, 9) + timedelta(hours=hours) for hours in (0, 0, 5, 24, 72, 96, 112.5, 170)]
 
@@ -67,7 +69,7 @@ def _prose(draw: Random, most: int) -> str | None:
 
 
 def _runs(draw: Random) -> list[dict]:
-    partial = [[header for header in HEADERS if header != absent] for absent in ("Reversal Date", "Expected Magnitude %")]
+    partial = [[name for name in HEADERS if name != absent] for absent in ("Reversal Date", "Expected Magnitude %")]
     return _drawn(
         draw,
         "run_id",
@@ -78,7 +80,7 @@ def _runs(draw: Random) -> list[dict]:
         run_mode=["default", "big_movers", "big_movers", "Big_Movers", None],
         row_limit=[None] * 8 + [0, 2, 12, -1],
         headers=[HEADERS] * 4 + partial + [["Ticker", *HEADERS[1:]], []],
-        recipients=["a@desk.example", " A@desk.example ,\x1fb c@desk.example　,,a@desk.example", " , ", None],
+        recipients=["a@desk.example", " A@desk.example ,\x1fb c@desk.example\u3000,,a@desk.example", " , ", None],
     )
 
 
@@ -122,7 +124,7 @@ def _articles(draw: Random) -> list[dict]:
         title=lambda: _prose(draw, 3),
         body=lambda: _prose(draw, 14),
         lang=["en"] * 9 + ["EN", "en-GB", None],
-        published_at=days + [f"{day}T23:30:00-05:00" for day in days] + ["2025-10-32", "2025-1-5", "yesterday", "", None],
+        published_at=days + [f"{day}T23:30:00-05:00" for day in days] + ["2025-10-32", "2025-1-5", "today", "", None],
         fetched_at=CLOCKS,
     )
 
@@ -140,8 +142,9 @@ def _responses(draw: Random) -> list[dict]:
         )
         good = json.dumps({"status": "ok", "articles": hits})
         other = [
-            good[:-1], good + "]", good + " ok", f"{good},{good}", f"[{good}]", good.replace("ok", "OK"), f"\n{good} ", "{}",
-            '{"status": "ok", "articles": "none"}', '{"status": "ok", "articles": [null, 3]}', "<html>", "null", "", None,
+            good[:-1], good + "]", good + " ok", f"{good},{good}", f"[{good}]", good.replace("ok", "OK"), f"\n{good} ",
+            '{"status": "ok", "articles": "none"}', '{"status": "ok", "articles": [null, 3]}',
+            "{}", "<html>", "null", "", None,
         ]
         return draw.choice([good] * 14 + other)
 
@@ -162,9 +165,9 @@ def _lookup_replies(draw: Random) -> list[dict]:
         entries = _drawn(draw, "note", range(6), Symbol=SYMBOLS, SearchQuery=["Acme", " acme ", "Oh OR Oh", "", None])
         good = json.dumps(entries, indent=1)
         faulty = [{"Symbol": "Q"}, {"symbol": "Q", "SearchQuery": "q"}, {"Symbol": 7, "SearchQuery": "q"}, None, []]
-        other = [f"Here: {good}", f"{good} Done.", f"{good}]", good[:-2], repr(entries), json.dumps(entries[0]), "[]", "", None]
-        fenced = [good, f"\x1c```json\n{good}\n``` ", f"```{good}```"]
-        return draw.choice(fenced * 5 + other + [json.dumps([*entries, entry]) for entry in faulty])
+        other = [f"Here: {good}", f"{good} Done.", f"{good}]", good[:-2], repr(entries), json.dumps(entries[0])]
+        fenced = [good, f"\x1c```json\n{good}\n```\xa0", f"```{good}```"]
+        return draw.choice(fenced * 5 + other + ["[]", "", None] + [json.dumps([*entries, entry]) for entry in faulty])
 
     return _drawn(draw, "run_id", range(2, RUNS + 30), reply=reply, received_at=CLOCKS)
 
@@ -195,6 +198,7 @@ def _documents(draw: Random) -> list[dict]:
 
 
 def _history(draw: Random) -> list[dict]:
+    around_midnight = ["2025-10-05T23:59:59", "2025-10-06T00:00:00", "2025-10-06T00:00:00.5"]
     return _drawn(
         draw,
         "record_id",
@@ -206,7 +210,7 @@ def _history(draw: Random) -> list[dict]:
         flesch_kincaid_grade=NUMBERS,
         cosine_relevance=[0.0, -0.0, 0.5, math.nan, None],
         relevance_keywords_found=[3, None],
-        created_at=["2025-10-05T23:59:59", "2025-10-06T00:00:00", "2025-10-06T00:00:00.5", "2025-10-27", "2025-13-01", "x"],
+        created_at=[*around_midnight, "2025-10-27", "2025-13-01", "x"],
     )
 
 
@@ -261,9 +265,10 @@ def _stored_files(draw: Random) -> list[dict]:
     digest = (
         "News Summary\r\n- **Outside** (Wire) - 2025-10-01\r\n## News for A (B) (C (D))\r\n- **T** (x** (Wire (US)) - "
         "2025-10-01\r\n  https://news.example/1\r- **** () - 9999-99-99\n x\n## No news found for Z (z)\n- **Closed** "
-        "(Wire) - 2025-10-01\n## News for Q ()\n- **Cut** (Wire) - 2025-10\n- **Last ** (Wire) - 2025-10-02"
+        "(Wire) - 2025-10-01\n## News for Q ()\n- **Cut** (Wire) - 2025-10\n- **Last\u2028** (Wire) - 2025-10-02"
     ).encode()
-    digests = {"2025-10-01": digest, "2025-10-28": b"\xc9c \xe2\x82 \xed\xa0\x80", "2025-02-30": b"", "2025-10-02x": b"x"}
+    invalid_utf8 = b"\xc9c \xe2\x82 \xed\xa0\x80"
+    digests = {"2025-10-01": digest, "2025-10-28": invalid_utf8, "2025-02-30": b"", "2025-10-02x": b"x"}
     files = [
         *[{"file_name": f"sheet {number}.xlsx.v2.xlsx", "file_bytes": content} for number, content in enumerate(books)],
         {"file_name": "twin.xlsx", "file_bytes": books[0]},

@@ -42,7 +42,8 @@ def test_stems_follow_the_paper(word, expected):
 
 
 def test_later_changes_to_the_stemmer_are_not_applied():
-    assert [stem(word) for word in ("possibly", "analogy", "dying", "is", "ies")] == ["possibli", "analogi", "dy", "is", "i"]
+    expected = {"possibly": "possibli", "analogy": "analogi", "dying": "dy", "is": "is", "ies": "i"}
+    assert {word: stem(word) for word in expected} == expected
 
 
 def test_stemming_keeps_order_repeats_and_empty_texts(spark):
@@ -51,12 +52,12 @@ def test_stemming_keeps_order_repeats_and_empty_texts(spark):
 
 def test_white_space_is_exactly_pythons(spark):
     spaces = [character for character in map(chr, range(sys.maxunicode)) if character.isspace()]
-    values = [f"{character}a{character}b{character}" for character in [*spaces, "​", "﻿", "᠎", "\x00"]]
+    values = [f"{character}a{character}b{character}" for character in [*spaces, "\u200b", "\ufeff", "\u180e", "\x00"]]
     assert evaluate(spark, text.strip, values) == [value.strip() for value in values]
 
 
 @settings(max_examples=10, deadline=None, database=None)
-@given(st.lists(st.text(st.characters(max_codepoint=0x24F) | st.sampled_from("ab  Ж漢")), min_size=20))
+@given(st.lists(st.text(st.characters(max_codepoint=0x24F) | st.sampled_from("ab \u2028Ж漢")), min_size=20))
 def test_splitting_matches_python(spark, values):
     assert evaluate(spark, text.words, values) == [re.findall(r"[^\W_]+", value.lower()) for value in values]
     letters = [re.sub(r"[^a-z\s]", "", value.lower()).split() for value in values]

@@ -31,14 +31,16 @@ def test_centrality_solves_its_equations(spark, folder):
 
 def test_page_rank_converges_on_chains_stars_and_islands(spark):
     edges = [(n, n + 1, 1 + n % 3 * 500) for n in range(60)] + [(100, n, 2) for n in range(101, 300)] + [(400, 401, 9)]
-    ranked = page_rank(spark.createDataFrame(edges, "node int, neighbour int, weight bigint"))
+    ranked = page_rank(spark.createDataFrame(edges, "node int, neighbour int, weight bigint"), task_rows=100)
     assert rows(ranked) == exact_ranks(edges)
 
 
 def test_components_of_a_long_chain_and_a_hub(spark):
     chain = Random(1).sample(range(2000), 2000)
-    links = [*zip(chain, chain[1:]), *[(5000, leaf) for leaf in range(5001, 6000)], (7000, 7001), (7001, 7000), (8000, 8000)]
-    labels = dict(rows(connected_components(spark.createDataFrame(links, "node int, neighbour int")), "node", "component"))
+    star = [(5000, leaf) for leaf in range(5001, 6000)]
+    links = [*zip(chain, chain[1:]), *star, (7000, 7001), (7001, 7000), (8000, 8000)]
+    components = connected_components(spark.createDataFrame(links, "node int, neighbour int"))
+    labels = dict(rows(components, "node", "component"))
     assert sorted(Counter(labels.values()).values()) == [2, 1000, 2000]
     assert len({labels[node] for node in chain}) == 1
 

@@ -98,7 +98,8 @@ def test_articles_lie_nearest_to_their_own_theme(spark, folder, warehouse):
     assert set(themes) == set(range(8))
     vectors = matrix[matrix.any(axis=1)]
     vectors = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-    distances = np.array([np.linalg.norm(vectors - vectors[themes == theme].mean(axis=0), axis=1) for theme in range(8)])
+    centres = [vectors[themes == theme].mean(axis=0) for theme in range(8)]
+    distances = np.array([np.linalg.norm(vectors - centre, axis=1) for centre in centres])
     assert (distances.argmin(axis=0) == themes).mean() >= 0.95
     assert rows(warehouse.read(catalog.NEWS_THEMES), "theme", "articles") == sorted(Counter(themes).items())
 

@@ -15,10 +15,9 @@ from turnwire.queries import streams
 from turnwire.queries.wiring import Workspace
 from turnwire.services.offline import OFFLINE_MODEL
 from turnwire.sinks import catalog
-from turnwire.sinks.warehouse import Table, Warehouse
+from turnwire.sinks.warehouse import Warehouse
 
 CLOCK = datetime(2025, 12, 1)
-TABLES = [table for table in vars(catalog).values() if isinstance(table, Table)]
 
 
 class Stopped(Exception):
@@ -74,7 +73,7 @@ def test_a_restarted_job_loses_and_repeats_nothing(spark, awkward, tmp_path, sto
     again = job(disturbed)
     assert again.exit_status() == last_status
     assert again.handled.where("status = 'completed'").isEmpty()
-    for table in filter(undisturbed.warehouse.exists, TABLES):
+    for table in filter(undisturbed.warehouse.exists, catalog.TABLES):
         assert_same(disturbed.warehouse.read(table), records(undisturbed.warehouse.read(table)))
 
 

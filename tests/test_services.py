@@ -82,7 +82,8 @@ def test_a_lookup_is_retried_after_any_failure_and_falls_back_to_names(spark, wa
     )
     resolved = reporting.look_up_terms(selected, LiveModel(ask, retries=NO_WAITING), warehouse)
     assert rows(resolved, "run_id", "search_query") == [(1, "Acme Rockets"), (1, "Oh Oh Co"), (2, "Broken Ltd")]
-    assert rows(warehouse.read(catalog.LOOKUP_REPLIES), "run_id", "outcome", "attempts") == [(1, "ok", 2), (2, "error", 3)]
+    stored = warehouse.read(catalog.LOOKUP_REPLIES)
+    assert rows(stored, "run_id", "outcome", "attempts") == [(1, "ok", 2), (2, "error", 3)]
 
 
 def test_equal_searches_share_a_call_and_errors_stay_with_their_symbol(spark, warehouse, call_log):
@@ -94,7 +95,8 @@ def test_equal_searches_share_a_call_and_errors_stay_with_their_symbol(spark, wa
             raise ServiceError("refused")
         return json.dumps({"status": "ok", "articles": [{"title": "Up"}] if request.query == "acme" else []})
 
-    signals = [(1, 1, "A", "acme"), (1, 2, "A", "acme"), (1, 3, "B", "bad"), (1, 4, "C", "calm"), (1, 5, "D", ""), (2, 1, "A", "acme")]
+    signals = [(1, 1, "A", "acme"), (1, 2, "A", "acme"), (1, 3, "B", "bad"), (1, 4, "C", "calm"), (1, 5, "D", "")]
+    signals.append((2, 1, "A", "acme"))
     resolved = spark.createDataFrame(
         [(*signal, NOON) for signal in signals],
         "run_id bigint, pos int, symbol string, search_query string, started_at timestamp_ntz",
@@ -114,6 +116,15 @@ def test_equal_searches_share_a_call_and_errors_stay_with_their_symbol(spark, wa
 
 def test_the_rate_holds_over_all_tasks(spark):
     requests = spark.range(24).selectExpr("id", "'x' AS prompt")
-    replies = call_service(requests, ["id"], lambda _: str(time.time()), Pace(10, tasks=3), NO_WAITING)
+    (replies,) = call_service(requests, ["id"], lambda _: str(time.time()), Pace(10, tasks=3), NO_WAITING)
     starts = sorted(float(reply) for (reply,) in rows(replies, "reply"))
     assert starts[-1] - starts[0] >= (24 - 3) / 10 - 0.01
+
+
+def test_lots_that_were_stored_survive_a_stop(spark, warehouse, call_log):
+    note, calls = call_log
+    model = LiveModel(lambda prompt: str(note(prompt)), Pace(calls_per_second=1000, lot_seconds=0.004))
+    requests = spark.range(12).selectExpr("id AS run_id", "1 AS prompt_no", "string(id) AS full_prompt")
+    warehouse.write(catalog.MODEL_REPLIES, next(model.analyse(requests)))
+    assert 0 < len(calls()) < 12
+    assert rows(reporting.generate_responses(requests, model, warehouse), "response") == [("1",)] * 12

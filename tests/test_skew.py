@@ -1,10 +1,11 @@
-"""Sliced numbering and lagging equal the plain windows, also when one group spans many slices."""
+"""A hot group is shared among tasks, and the results equal those of plain windows and joins."""
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same, rows, stated
+from turnwire.execution import join_splittable
 from turnwire.operators.analyses import run_fences
 from turnwire.operators.ordering import number_rows, previous_value
 from turnwire.operators.selection import select_signals
@@ -29,10 +30,26 @@ def test_numbering(skewed):
 
 
 def test_no_task_gets_the_whole_hot_group(skewed):
-    per_task = number_rows(skewed, ["key"], ["time", "id"], "place").groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("place"))
+    numbered = number_rows(skewed, ["key"], ["time", "id"], "place")
+    per_task = numbered.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("place"))
     assert max(size for _, size, _ in per_task.collect()) < 500
 
 
+def test_a_hot_key_is_split_in_a_join_with_its_own_aggregate(spark, configure):
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        }
+    )
+    many = spark.range(60_000).selectExpr("id", "if(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS payload")
+    joined = join_splittable(many, many.groupBy("key").count(), ["key"], "left")
+    assert sum(row["count"] == 20_000 for row in joined.collect()) == 20_000
+    assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+
+
 def test_previous_value(skewed):
     expected = skewed.withColumn("before", F.lag("id").over(Window.partitionBy("key").orderBy("time", "id")))
     lagged = previous_value(skewed, ["key"], ["time", "id"], "id", "before")

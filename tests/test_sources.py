@@ -18,7 +18,8 @@ from turnwire.sources.workbooks import read_sheets
 
 
 def files(spark, *contents):
-    return table(spark, "stored_files", [{"file_id": n, "file_bytes": content} for n, content in enumerate(contents, 1)])
+    stored = [{"file_id": number, "file_bytes": content} for number, content in enumerate(contents, 1)]
+    return table(spark, "stored_files", stored)
 
 
 def test_cell_kinds_follow_types_and_number_formats(spark):
@@ -57,8 +58,8 @@ def test_loading_again_replaces_a_files_rows(spark, warehouse):
 def test_real_folders(spark, tmp_path, warehouse):
     inbox = tmp_path / "in box"
     (inbox / "completed").mkdir(parents=True)
-    contents = {"a b.xlsx": workbook(["Reversal Date"], [NOON]), "empty.xlsx": b"", "NewsSummary-2025-10-01.txt": b"a\r\n"}
-    for name, content in {**contents, "completed/old.xlsx": b"old"}.items():
+    contents = {"a b.xlsx": workbook(["Reversal Date"], [NOON]), "empty.xlsx": b"", "completed/old.xlsx": b"old"}
+    for name, content in {**contents, "NewsSummary-2025-10-01.txt": b"a\r\n"}.items():
         (inbox / name).write_bytes(content)
 
     loaded = ingestion.load_workbooks(read_folder(spark, inbox), warehouse)
@@ -81,8 +82,8 @@ def test_unusual_mail_headers_and_parts(spark):
         '--b\r\nContent-Type: text/csv; name="=?utf-8?q?caf=C3=A9.csv?="\r\n\r\na\r\nb\r\n'
         "--b\r\nContent-Type: message/delivery-status\r\n\r\nAction: failed\r\n--b--\r\n"
     )
-    decoded = decode_messages(table(spark, "mail_messages", [{"message_id": "m", "raw_message": raw(message.encode())}]))
-    assert rows(mail_parts(decoded).drop("message_id")) == [
+    mailbox = table(spark, "mail_messages", [{"message_id": "m", "raw_message": raw(message.encode())}])
+    assert rows(mail_parts(decode_messages(mailbox)).drop("message_id")) == [
         (0, "Clôture\tDOW30", "multipart/mixed", None, None),
         (1, "Clôture\tDOW30", "text/csv", "café.csv", 4),
         (2, "Clôture\tDOW30", "message/delivery-status", None, 14),
@@ -125,7 +126,7 @@ def test_unusable_input_is_set_aside(spark, awkward, warehouse):
     assert rows(warehouse.read(catalog.BAD_DATE_ROWS), "run_id") == bad_dates
     invalid = ids("judged_replies", "run_id", lambda row: not row["is_valid"])
     assert rows(warehouse.read(catalog.INVALID_REPLIES), "run_id") == invalid
-    garbled = ids("judged_responses", "response_id", lambda row: row["error_message"] is None and not row["is_readable"])
+    garbled = ids("judged_responses", "response_id", lambda r: r["error_message"] is None and not r["is_readable"])
     assert rows(warehouse.read(catalog.UNREADABLE_RESPONSES), "response_id") == garbled
     lists = rows(warehouse.read(catalog.UNREADABLE_WATCHLISTS), "file_path")
     assert lists == [("watchlists/mixed.json",), ("watchlists/trailing.json",)]

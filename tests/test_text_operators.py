@@ -1,5 +1,6 @@
 """Word lists, phrase matching, scores and Markdown on small cases with known answers."""
 
+import re
 from collections import Counter
 from random import Random
 
@@ -23,14 +24,16 @@ def lexicon(spark, request):
 
 def test_listed_words_are_dropped_and_counted(spark, lexicon):
     words = ["the", "lawsuit", "x", "strong", "lawsuit", "of"]
-    frame = spark.createDataFrame([(1, words), (2, words), (3, ["x"]), (4, []), (5, None)], "id int, words array<string>")
-    assert rows(lexicon.drop_listed(frame, "words", "stop")) == [(1, words[1:-1]), (2, words[1:-1]), (3, ["x"]), (4, []), (5, None)]
+    unlisted = [(3, ["x"]), (4, []), (5, None)]
+    frame = spark.createDataFrame([(1, words), (2, words), *unlisted], "id int, words array<string>")
+    assert rows(lexicon.drop_listed(frame, "words", "stop")) == [(1, words[1:-1]), (2, words[1:-1]), *unlisted]
     counted = lexicon.count_listed(frame.where("id < 5"), "words", ["positive", "negative", "company", "absent"])
     assert rows(counted.drop("words")) == [(1, 1, 2, 2, 0), (2, 1, 2, 2, 0), (3, 0, 0, 0, 0), (4, 0, 0, 0, 0)]
 
 
 def test_only_trailing_legal_forms_leave_a_name(spark, lexicon):
-    terms = {"Kel-Varro Holdings, Ltd.": "kel varro", "Group Inc.": "group", "Co Op Bank": "co op bank", "&": None, None: None}
+    terms = {"Kel-Varro Holdings, Ltd.": "kel varro", "Group Inc.": "group", "Co Op Bank": "co op bank"}
+    terms |= {"&": None, None: None}
     names = spark.createDataFrame([(name,) for name in terms], "company_name string")
     assert dict(rows(with_name_term(names, lexicon))) == terms
 
@@ -58,7 +61,7 @@ def test_a_search_covers_eight_days_and_whole_texts(spark):
     feed = [
         *[{"article_id": day, "title": "Kel Varro", "published_at": f"2025-10-{day:02}"} for day in (2, 3, 10, 11)],
         {"article_id": 20, "title": "Ends in Kel", "body": "Varro starts the body"},
-        {"article_id": 21, "body": "kel filler " * 200_000 + "KEL-VARRO kel varro kel varros"},
+        {"article_id": 21, "body": "kel filler " * 200_000 + "KEL-VARRO kel\xa0varro kel varros"},
     ]
     search = spark.sql("SELECT 'kel varro' AS term, date'2025-10-10' AS as_of")
     found = match_news(english_articles(table(spark, "news_articles", feed)), search)
@@ -80,8 +83,23 @@ def test_worked_scores(spark, lexicon):
     assert (scores[5]["word_count"], scores[5]["flesch_kincaid_grade"]) == (0, 0)
 
 
+def test_keyword_boundaries_equal_those_of_regular_expressions(spark):
+    draw = Random(6)
+    texts = ["".join(draw.choices("ab_é\U00010428 .&", k=draw.randint(0, 12))) for _ in range(150)]
+    names = [(run_id, text[start : start + 3]) for run_id, text in enumerate(texts) for start in range(len(text))]
+    resolved = spark.createDataFrame(names, "run_id int, symbol string").selectExpr(
+        "*", "left(symbol, 1) AS search_query", "left(symbol, 2) AS company_name"
+    )
+    reports = spark.createDataFrame(list(enumerate(texts)), "run_id int, text string")
+    hits = rows(scoring.keyword_hits(reports, resolved))
+    assert {is_found for _, _, is_found in hits} == {True, False}
+    for run_id, keyword, is_found in hits:
+        assert is_found == bool(re.search(rf"\b{re.escape(keyword)}\b", texts[run_id])), (texts[run_id], keyword)
+
+
 def test_a_very_long_table_is_one_block(spark):
-    answer = spark.range(1).select("id", F.concat(F.lit("# T\n"), F.repeat(F.lit("| a || b |\n"), 50_000)).alias("text"))
-    assert rows(markdown.markdown_blocks(answer, ["id"]), "block_no", "kind") == [(1, "heading1"), (2, "table"), (3, "blank")]
+    answer = spark.createDataFrame([(1, "# T\n" + "| a || b |\n" * 50_000)], "id int, text string")
+    blocks = markdown.markdown_blocks(answer, ["id"])
+    assert rows(blocks, "block_no", "kind") == [(1, "heading1"), (2, "table"), (3, "blank")]
     cells = Counter(rows(markdown.table_cells(answer, ["id"]), "column_no", "cell_text"))
     assert cells == {(1, "a"): 50_000, (2, "b"): 50_000}

@@ -1,5 +1,6 @@
 """Output tables, and the jobs that keep one up to date."""
 
+from dataclasses import replace
 from datetime import date, datetime
 from pathlib import Path
 from random import Random
@@ -50,6 +51,21 @@ def test_an_unfinished_batch_is_invisible_and_no_obstacle(spark, warehouse):
     assert rows(warehouse.read(NOTES), "note") == [("kept",), ("new",)]
 
 
+@pytest.mark.parametrize("kept", [NOTES, replace(NOTES, partition=None, write_once=True)])
+def test_compacting_keeps_the_rows_and_retires_earlier_batches(spark, warehouse, kept):
+    for key in (1, 2):
+        warehouse.write(kept, notes(spark, (key, MONDAY, "a")))
+    assert warehouse.compact(kept) == 3
+    warehouse.write(kept, notes(spark, (3, TUESDAY, "b")))
+    assert rows(warehouse.read(kept)) == [(1, MONDAY, "a"), (2, MONDAY, "a"), (3, TUESDAY, "b")]
+    assert not any("batch=1" in path or "batch=2" in path for path in warehouse.read(kept).inputFiles())
+
+
+def test_rows_that_lack_a_column_are_refused(spark, warehouse):
+    with pytest.raises(PySparkException, match="note"):
+        warehouse.write(NOTES, notes(spark).drop("note"))
+
+
 def shuffled_batches(items: list) -> list[list]:
     """Three batches in no order, the first of them replayed at the end."""
     items = Random(4).sample(items, len(items))
@@ -118,11 +134,12 @@ def test_a_days_last_run_wins_even_if_it_is_published_first(spark, warehouse):
         [(1, "north", NOON, MONDAY, "file"), (2, "north", NOON, TUESDAY, "file")],
         "file_id bigint, desk string, modified_at timestamp_ntz, digest_date date, digest string",
     )
-    runs = table(spark, "signal_runs", [{"run_id": hour, "started_at": datetime(2025, 10, 7, hour)} for hour in (9, 16)])
-    for run_id in (16, 9):
-        digests = spark.createDataFrame([(run_id, TUESDAY, f"run {run_id}")], "run_id bigint, run_date date, digest string")
+    for hour in (16, 9):
+        runs = table(spark, "signal_runs", [{"run_id": hour, "started_at": datetime(2025, 10, 7, hour)}])
+        digests = spark.createDataFrame([(hour, TUESDAY, f"run {hour}")], "run_id bigint, run_date date, digest string")
         upserts.publish_daily_digests(kept, digests, runs, warehouse)
-    assert rows(warehouse.read(catalog.DAILY_DIGESTS), "digest_date", "digest") == [(MONDAY, "file"), (TUESDAY, "run 16")]
+    published = warehouse.read(catalog.DAILY_DIGESTS)
+    assert rows(published, "digest_date", "digest") == [(MONDAY, "file"), (TUESDAY, "run 16")]
 
 
 def test_history_ids_have_no_gaps_and_incomplete_records_are_refused(spark, warehouse):

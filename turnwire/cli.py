@@ -75,8 +75,17 @@ def _uploads(options: argparse.Namespace) -> ExitStatus:
     data = _workspace(options)
     files = read_folder(data.spark, options.folder) if options.folder else data.read_spread("stored_files")
     setup = data.report_setup(_model(options) or OFFLINE_MODEL)
-    choice = {"mode": options.mode, "row_limit": options.limit, "file_name": options.file, "newest_only": options.newest}
-    return _status(report_uploads(files, _articles(data, options), setup, datetime.now(), **choice))
+    result = report_uploads(
+        files,
+        _articles(data, options),
+        setup,
+        datetime.now(),
+        mode=options.mode,
+        row_limit=options.limit,
+        file_name=options.file,
+        newest_only=options.newest,
+    )
+    return _status(result)
 
 
 def _runs(options: argparse.Namespace) -> ExitStatus:
@@ -108,6 +117,12 @@ def _export(options: argparse.Namespace) -> None:
     print(f"{count} files written to {options.to}")
 
 
+def _compact(options: argparse.Namespace) -> None:
+    warehouse = Warehouse(build_session(), options.output)
+    for table in filter(warehouse.exists, catalog.TABLES):
+        print(f"{table.name}: batches before {warehouse.compact(table)} are no longer read")
+
+
 def _workspace(options: argparse.Namespace) -> Workspace:
     return Workspace(build_session(), options.data, options.output)
 
@@ -179,6 +194,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--save", help="new folder for the whole result as Parquet, instead of a preview")
 
     command("history", _history, "show a job's ten newest history records", output)
+    command("compact", _compact, "merge the batches of each output table while no job writes to it", output)
 
     export = command("export", _export, "write a job's digests or reports as plain files", output)
     export.add_argument("table", choices=list(_EXPORTS))

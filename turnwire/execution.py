@@ -2,9 +2,10 @@
 
 import re
 import tempfile
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
+from py4j.java_gateway import JavaObject
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,12 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
+def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """A path's file system, with the session's credentials, and the path as that file system takes it."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
 def stage(frame: DataFrame) -> DataFrame:
     """Compute a frame now and keep it in the shared folder, where it outlives any executor."""
     shared_folder(frame.sparkSession)
@@ -48,6 +55,16 @@ def computed_once(frame: DataFrame, name: str, value: Column) -> DataFrame:
     return frame.withColumn(name, F.explode(F.array(value)))
 
 
+def join_splittable(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows to an aggregate over the same keys in such a way that Spark can share a hot key among many tasks.
+
+    Adaptive execution splits a skewed partition only if both sides come straight from a shuffle, and an aggregate is
+    partitioned already. Joining on the keys' hash as well sends it, the small side, through one more.
+    """
+    rows, per_key = (side.withColumn("_key_hash", F.hash(*keys)) for side in (rows, per_key))
+    return rows.join(per_key, [*keys, "_key_hash"], how).drop("_key_hash")
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run independent Spark actions side by side; return their results, or raise once all have ended."""
     with ThreadPoolExecutor(len(steps)) as pool:

@@ -56,8 +56,8 @@ def fill(template: str, *values: Column | str) -> Column:
 
 def is_one_of(text: str, choices: Iterable[str]) -> str:
     """A SQL test of whether an expression equals any of some strings. Those that would need escaping go in as bytes."""
-    literals = [f"'{choice}'" if choice.isalnum() else f"string(x'{choice.encode().hex()}')" for choice in sorted(set(choices))]
-    return f"({text} IN ({', '.join(literals)}))" if literals else "false"
+    literals = {f"'{choice}'" if choice.isalnum() else f"string(x'{choice.encode().hex()}')" for choice in choices}
+    return f"({text} IN ({', '.join(sorted(literals))}))" if literals else "false"
 
 
 def join_in_order(text: Column | str, order: Column | str, separator: str = "") -> Column:

@@ -6,7 +6,6 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from turnwire.learning.classifier import started_before, train_and_score
 from turnwire.operators.selection import directed
@@ -14,7 +13,13 @@ from turnwire.sinks.warehouse import Warehouse
 
 MODEL_NAME = "follow_through"
 
-_FIGURES = ("hr1_value", "expected_magnitude_pct", "remaining_magnitude_pct", "expected_duration_days", "remaining_days")
+_FIGURES = (
+    "hr1_value",
+    "expected_magnitude_pct",
+    "remaining_magnitude_pct",
+    "expected_duration_days",
+    "remaining_days",
+)
 _CATEGORY_SLOTS = 256
 
 

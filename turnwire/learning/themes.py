@@ -1,7 +1,5 @@
 """Grouping the news into themes by k-means on word counts."""
 
-from itertools import count
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import CountVectorizerModel, Normalizer
 from pyspark.sql import DataFrame
@@ -33,15 +31,18 @@ def learn_themes(articles: DataFrame, lexicon: Lexicon, themes: int = THEME_COUN
         return known.withColumn("theme", F.expr("int(NULL)"))
 
     counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="tokens", outputCol="counts")
-    vectors = stage(Normalizer(inputCol="counts", outputCol="features").transform(counter.transform(known)).drop("counts"))
+    scaler = Normalizer(inputCol="counts", outputCol="features")
+    vectors = stage(scaler.transform(counter.transform(known)).drop("counts"))
     points = stage(_distinct_points(vectors, size))
-    for seed in count(1):
+    possible_themes = min(themes, points.count())
+    for seed in range(_SEEDS):
         model = KMeans(k=themes, seed=seed, weightCol="weight", maxIter=40, tol=0.005).fit(points)
         theme = F.expr("CASE WHEN size(tokens) > 0 THEN prediction END AS theme")
         themed = model.transform(vectors).select("article_id", "tokens", theme)
         # Now and then a centre ends up without articles; another start cures that.
-        if seed == _SEEDS or themed.agg(F.count_distinct("theme")).first()[0] == len(model.clusterCenters()):
-            return themed
+        if sum(map(bool, model.summary.clusterSizes)) == possible_themes:
+            break
+    return themed
 
 
 def _vocabulary(texts: DataFrame, size: int) -> list[str]:

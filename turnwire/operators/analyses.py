@@ -6,6 +6,7 @@ The functions take *evidence*: selected signals with their ``top_articles``, as
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from turnwire.execution import join_splittable
 from turnwire.functions.dates import week_start
 from turnwire.operators.corpus import CATALYSTS, LEADING_CATALYST, with_tone
 from turnwire.operators.news import with_searches, with_top_articles
@@ -100,7 +101,10 @@ def run_fences(selected: DataFrame, small_runs: bool = False) -> DataFrame:
     group = ["run_id", "measure"]
     values = measure_values(selected, "run_id", "row_no")
     ranked = number_rows(values, group, ["measure_value", "row_no"], "place", small_runs)
-    sizes = ranked.groupBy(*group).agg(F.expr("max(place) AS size"))
+    if small_runs:
+        sized = ranked.withColumn("size", F.expr("count(*) OVER (PARTITION BY run_id, measure)"))
+    else:
+        sized = join_splittable(ranked, values.groupBy(*group).agg(F.expr("count(*) AS size")), group)
 
     def quantile(share: float) -> str:
         position = f"(1 + (size - 1) * {share}D)"
@@ -109,8 +113,7 @@ def run_fences(selected: DataFrame, small_runs: bool = False) -> DataFrame:
         return f"{below} + ({above} - {below}) * max({position} % 1)"
 
     return (
-        ranked.join(sizes, group)
-        .groupBy(*group)
+        sized.groupBy(*group)
         .agg(F.expr(f"{quantile(0.25)} AS q1"), F.expr(f"{quantile(0.75)} AS q3"))
         .selectExpr(*group, f"round({FENCE}, 9) AS fence")
     )
@@ -119,9 +122,9 @@ def run_fences(selected: DataFrame, small_runs: bool = False) -> DataFrame:
 def signal_outliers(signals: DataFrame, fences: DataFrame) -> DataFrame:
     """One row per signal with ``top_articles`` and measure that lies beyond its run's fence."""
     marked = signals.withColumn("has_news", F.expr("size(top_articles) > 0"))
+    values = measure_values(marked, "run_id", "row_no", "symbol", "has_news")
     return (
-        measure_values(marked, "run_id", "row_no", "symbol", "has_news")
-        .join(fences, ["run_id", "measure"])
+        join_splittable(values, fences, ["run_id", "measure"])
         .where("if(measure = 'hr1_value', measure_value < fence, measure_value > fence)")
         .select("run_id", "row_no", "measure", "symbol", "measure_value", "fence", "has_news")
     )
@@ -132,7 +135,7 @@ def rating_agreement(evidence: DataFrame, ratings: DataFrame) -> DataFrame:
     newest_first = [F.desc(column) for column in ("called_at", "call_id", "table_no", "row_no")]
     last_ratings = first_per_key(ratings.where("rating IS NOT NULL"), ["run_id", "symbol"], newest_first)
     return (
-        evidence.join(last_ratings.select("run_id", "symbol", "rating"), ["run_id", "symbol"], "left")
+        join_splittable(evidence, last_ratings.select("run_id", "symbol", "rating"), ["run_id", "symbol"], "left")
         .withColumns({"week_start": week_start("started_at"), "model_rating": F.expr("coalesce(rating, 'Unrated')")})
         .groupBy("week_start", "potential", "model_rating")
         .agg(F.expr("count(*) AS signals"))

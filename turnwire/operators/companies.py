@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from turnwire.execution import stage
+from turnwire.execution import join_splittable, stage
 from turnwire.operators.graphs import connected_components, page_rank
 from turnwire.operators.terms import with_name_term
 from turnwire.sources.lexicon import Lexicon
@@ -62,13 +62,13 @@ def identity_groups(signals: DataFrame, lexicon: Lexicon) -> DataFrame:
     named = signals.where("symbol IS NOT NULL").select("symbol", "company_name").distinct()
     uses = stage(with_name_term(named, lexicon).select("symbol", "term"))
     anchors = uses.dropna().groupBy("term").agg(F.expr("min(symbol) AS anchor"))
-    components = connected_components(uses.join(anchors, "term").selectExpr("symbol AS node", "anchor AS neighbour"))
+    links = join_splittable(uses, anchors, ["term"]).selectExpr("symbol AS node", "anchor AS neighbour")
     members = stage(
         uses.selectExpr("symbol AS node", "0 AS terms")
         .union(anchors.selectExpr("anchor", "1"))
         .groupBy("node")
         .agg(F.expr("sum(terms) AS anchored_terms"))
-        .join(components, "node", "left")
+        .join(connected_components(links), "node", "left")
         .selectExpr("node AS symbol", "coalesce(component, node) AS component", "anchored_terms")
     )
     groups = members.groupBy("component").agg(
@@ -76,4 +76,4 @@ def identity_groups(signals: DataFrame, lexicon: Lexicon) -> DataFrame:
         F.expr("count(*) AS group_symbols"),
         F.expr("sum(anchored_terms) AS group_terms"),
     )
-    return members.join(groups, "component").select("symbol", "group_symbol", "group_symbols", "group_terms")
+    return join_splittable(members, groups, ["component"]).drop("component", "anchored_terms")

@@ -6,7 +6,8 @@ from itertools import islice
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from turnwire.execution import stage
+from turnwire.execution import join_splittable, stage
+from turnwire.operators.ordering import TASK_ROWS
 
 _STEPS_PER_CHECK = 8
 _MAX_CHECKS = 100
@@ -40,12 +41,15 @@ def _proper_links(links: DataFrame) -> DataFrame:
     return stage(links.where("node != neighbour").distinct())
 
 
-def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
+def page_rank(
+    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8, task_rows: int = TASK_ROWS
+) -> DataFrame:
     """Weighted PageRank of the distinct edges ``node``, ``neighbour``, ``weight``, each given in one direction.
 
     Returns each node's ``neighbours``, ``strength`` and ``centrality``, once every node's equation holds to within the
     relative ``tolerance``. An undirected graph has a real spectrum, which allows Chebyshev acceleration (Golub and
     Varga, 1961): at the usual damping a step shrinks the error by 0.56 rather than 0.85, for the same single shuffle.
+    A second one is spent only if some node has over ``task_rows`` neighbours, to share its edges among tasks.
     """
     arcs = stage(edges.selectExpr("stack(2, node, neighbour, neighbour, node) AS (node, neighbour)", "weight"))
     nodes = stage(arcs.groupBy("node").agg(F.expr("count(*) AS neighbours"), F.expr("sum(weight) AS strength")))
@@ -55,15 +59,18 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8)
         .selectExpr("node", "neighbour", "weight / strength AS share")
         .union(nodes.selectExpr("node", "node", "0D"))
     )
+    node_count, has_hub = nodes.selectExpr("count(*)", f"any(neighbours > {task_rows})").first()
     # Ranks are scaled to a mean of 1 until the end.
     ranks = nodes.selectExpr("node", "1D AS rank", "1D AS earlier")
     factors = _chebyshev_factors(damping)
     for _ in range(_MAX_CHECKS):
         for factor in islice(factors, _STEPS_PER_CHECK):
-            ranks = _rank_step(ranks, flows, damping, factor)
+            sources = ranks.hint("merge")
+            inflows = join_splittable(flows, sources, ["node"]) if has_hub else flows.join(sources, "node")
+            ranks = _rank_step(inflows, damping, factor)
         ranks = stage(ranks)
         if ranks.where(f"abs(residual) > {tolerance} * earlier").isEmpty():
-            centrality = ranks.selectExpr("node", f"earlier / {max(nodes.count(), 1)} AS centrality")
+            centrality = ranks.selectExpr("node", f"earlier / {max(node_count, 1)} AS centrality")
             return nodes.join(centrality, "node")
     raise RuntimeError(f"PageRank did not reach a tolerance of {tolerance}.")
 
@@ -77,11 +84,10 @@ def _chebyshev_factors(damping: float) -> Iterator[float]:
         yield round(factor, 3)
 
 
-def _rank_step(ranks: DataFrame, flows: DataFrame, damping: float, factor: float) -> DataFrame:
+def _rank_step(inflows: DataFrame, damping: float, factor: float) -> DataFrame:
     """The next ``rank``, the present one as ``earlier``, and by how much the present one misses its equation."""
     return (
-        flows.join(ranks.hint("merge"), "node")
-        .groupBy("neighbour")
+        inflows.groupBy("neighbour")
         .agg(
             F.expr(f"1 - {damping}D + {damping}D * sum(share * rank) AS plain_step"),
             F.expr("max(rank) FILTER (WHERE node = neighbour) AS present"),

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from turnwire.execution import computed_once
+from turnwire.execution import computed_once, join_splittable
 from turnwire.functions.text import SPACE, find_all
 
 RATINGS = ("High", "Medium", "Low")
@@ -105,4 +105,4 @@ def table_ratings(answers: DataFrame) -> DataFrame:
 def model_ratings(answers: DataFrame, signals: DataFrame) -> DataFrame:
     """`table_ratings`, with ``in_workbook`` false for a ticker that the model made up."""
     listed = signals.select("run_id", "symbol").distinct().withColumn("in_workbook", F.lit(True))
-    return table_ratings(answers).join(listed, ["run_id", "symbol"], "left").fillna(False, ["in_workbook"])
+    return join_splittable(table_ratings(answers), listed, ["run_id", "symbol"], "left").fillna(False, ["in_workbook"])

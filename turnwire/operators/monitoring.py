@@ -16,7 +16,8 @@ RECENT_COUNT = 10
 def recent_runs(history: DataFrame, count: int = RECENT_COUNT) -> DataFrame:
     """The newest history records, numbered from 1. Each task hands on only its own newest ones."""
     newest = history.orderBy(F.desc("created_at"), F.desc("record_id")).limit(count)
-    return newest.selectExpr("row_number() OVER (ORDER BY created_at DESC, record_id DESC) AS pos", "*")
+    in_order = newest.selectExpr("sort_array(collect_list((created_at, record_id, struct(*) AS record)), false) AS few")
+    return in_order.selectExpr("posexplode(few.record) AS (index, record)").selectExpr("index + 1 AS pos", "record.*")
 
 
 def history_trends(history: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from turnwire.execution import stage
+from turnwire.execution import join_splittable, stage
 from turnwire.operators.ordering import top_k
 from turnwire.operators.phrases import count_candidates
 from turnwire.operators.terms import with_name_term
@@ -77,7 +77,8 @@ def with_top_articles(signals: DataFrame, articles: DataFrame, carry: Sequence[s
         .groupBy(*_SEARCH)
         .agg(F.sort_array(F.collect_list(article)).alias("top_articles"))
     )
-    return signals.join(lists, _SEARCH, "left").withColumn("top_articles", F.expr("coalesce(top_articles, array())"))
+    cited = join_splittable(signals, lists, _SEARCH, "left")
+    return cited.withColumn("top_articles", F.expr("coalesce(top_articles, array())"))
 
 
 def news_coverage(signals: DataFrame, articles: DataFrame) -> DataFrame:
@@ -92,7 +93,8 @@ def news_coverage(signals: DataFrame, articles: DataFrame) -> DataFrame:
         )
     )
     status = F.expr("CASE WHEN term IS NULL THEN 'no_term' WHEN articles = 0 THEN 'no_news' ELSE 'found' END")
-    return signals.join(totals, _SEARCH, "left").fillna(0, ["articles", "outlets"]).withColumn("status", status)
+    covered = join_splittable(signals, totals, _SEARCH, "left")
+    return covered.fillna(0, ["articles", "outlets"]).withColumn("status", status)
 
 
 def _relevance() -> list[Column]:

@@ -46,14 +46,14 @@ def news_around_reversals(signals: DataFrame, articles: DataFrame, lexicon: Lexi
         )
     )
     weeks = {"before": "FILTER (WHERE shift < 0)", "after": "FILTER (WHERE shift >= 0)"}
-    volumes = [F.expr(f"coalesce(sum(articles) {days}, 0) AS articles_{week}") for week, days in weeks.items()]
-    tones = [F.expr(f"try_divide(sum(balance) {days}, sum(hits) {days}) AS sentiment_{week}") for week, days in weeks.items()]
+    volumes = [f"coalesce(sum(articles) {days}, 0) AS articles_{week}" for week, days in weeks.items()]
+    tones = [f"try_divide(sum(balance) {days}, sum(hits) {days}) AS sentiment_{week}" for week, days in weeks.items()]
     return (
         reversals.withColumn("shift", F.expr("explode(sequence(-7, 6))"))
         .withColumn("published_date", F.expr("date_add(reversal_day, shift)"))
         .join(daily, ["term", "published_date"], "left")
         .groupBy(*key)
-        .agg(*volumes, *tones)
+        .agg(*map(F.expr, volumes + tones))
     )
 
 

@@ -29,7 +29,9 @@ def first_per_key(frame: DataFrame, keys: Sequence[str], order: Order) -> DataFr
     return top_k(frame, keys, order, 1, "_rank").drop("_rank")
 
 
-def number_rows(frame: DataFrame, keys: Sequence[str], order: Order, name: str, small_groups: bool = False) -> DataFrame:
+def number_rows(
+    frame: DataFrame, keys: Sequence[str], order: Order, name: str, small_groups: bool = False
+) -> DataFrame:
     """Number each group's rows from 1 without gaps. ``small_groups`` says that none exceeds `TASK_ROWS`."""
     if small_groups:
         return frame.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)).cast("bigint"))

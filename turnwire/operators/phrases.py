@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from turnwire.execution import join_splittable
+
 # Each broadcast summary has at most this many rows of one to three integers, however many phrases there are.
 # It must be a power of two.
 SLOTS = 1 << 21
@@ -23,7 +25,7 @@ def candidate_phrases(
 
     A row has the text's ``carry`` columns, the passage's words joined as ``term``, and the index of its ``start``.
     """
-    mask = slots - 1
+    phrases, mask = phrases.where("size(words) > 0"), slots - 1
     # Shifts count modulo 64, so a very long phrase shares its bit with a shorter length.
     openings = phrases.groupBy(F.expr(f"hash(words[0]) & {mask} AS slot")).agg(
         F.expr("max(size(words)) AS longest"),
@@ -49,7 +51,8 @@ def count_candidates(articles: DataFrame, terms: DataFrame, carry: Sequence[str]
 
 def named_terms(articles: DataFrame, terms: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """One row per article and term that it names, with the article's ``carry`` columns."""
-    return _candidate_terms(articles, terms, carry).drop("start").distinct().join(terms, "term", "left_semi")
+    candidates = _candidate_terms(articles, terms, carry).drop("start").distinct()
+    return join_splittable(candidates, terms.select("term").distinct(), ["term"], "left_semi")
 
 
 def _candidate_terms(articles: DataFrame, terms: DataFrame, carry: Sequence[str]) -> DataFrame:

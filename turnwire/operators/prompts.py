@@ -29,7 +29,7 @@ _UNEXPECTED = "An unexpected error occurred: "
 
 
 def signals_json(runs: DataFrame, resolved: DataFrame) -> DataFrame:
-    """Each run's selection as one compact JSON array, with the report columns that its sheet has and the search term."""
+    """Each run's selection as one compact JSON array, with its sheet's report columns and the search term."""
     members = [
         F.when(has_header(column.header), F.concat(F.lit(f'"{column.header}":'), _json_value(column)))
         for column in REPORT_COLUMNS

@@ -5,7 +5,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from turnwire.execution import computed_once, stage
+from turnwire.execution import computed_once, join_splittable, stage
 from turnwire.functions.porter import stem_text
 from turnwire.functions.text import SPACE, WORD_CHARACTER, find_all, letter_tokens
 from turnwire.operators.ordering import previous_value
@@ -62,7 +62,7 @@ def pair_tfidf(reports: DataFrame, resolved: DataFrame, lexicon: Lexicon) -> Dat
     """Counts and unit-length TF-IDF weights of the stems in each run's report and query, fitted on that pair alone."""
     counts = stage(_report_and_query_counts(reports, resolved, lexicon))
     lengths = _compare_pairs(counts).where("first_length > 0 AND second_length > 0")
-    return counts.join(lengths, "run_id").selectExpr(
+    return join_splittable(counts, lengths, ["run_id"]).selectExpr(
         "run_id",
         "term",
         "first_count AS report_count",
@@ -123,7 +123,7 @@ def score_reports(reports: DataFrame, resolved: DataFrame, lexicon: Lexicon) ->
 
 
 def score_documents(texts: DataFrame, runs: DataFrame, resolved: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """`score_reports` for the documents of ``runs``, with both file names. Only the scores are joined, not the texts."""
+    """`score_reports` for the documents of ``runs``, with both file names. The texts enter no join."""
     scores = score_reports(texts.withColumnRenamed("file_name", "output_filename"), resolved, lexicon)
     return scores.join(runs.select("run_id", "input_filename"), "run_id")
 

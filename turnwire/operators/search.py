@@ -58,7 +58,7 @@ def search_requests(resolved: DataFrame) -> DataFrame:
 
 
 def with_answers(resolved: DataFrame, answers: DataFrame) -> DataFrame:
-    """Add the ``hits`` of each signal's answer and a ``status``: ``found``, ``no_news``, or ``error`` with a message."""
+    """Add the ``hits`` of each signal's answer and a ``status``: found, no_news, or error with a ``message``."""
     outcomes = read_responses(answers).selectExpr(
         "run_id",
         "symbol",

@@ -51,7 +51,7 @@ def with_mode(runs: DataFrame, mode: str, row_limit: int | None = None) -> DataF
 
 
 def parse_signals(rows: DataFrame) -> DataFrame:
-    """Type raw signal rows: a timestamp for the date, with ``bad_date`` where it is invalid, and only finite numbers."""
+    """Type raw signal rows: a timestamp for the date, ``bad_date`` where it is invalid, and only finite numbers."""
     renamed = rows.withColumnRenamed("reversal_date", "date_text")
     return computed_once(renamed, "reversal_date", signal_timestamp("date_text")).withColumns(
         {

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from turnwire.execution import computed_once
+from turnwire.execution import computed_once, join_splittable
 from turnwire.functions.json_text import is_string_or_null, json_objects
 from turnwire.functions.text import strip, words
 from turnwire.operators.ordering import first_per_key
@@ -58,7 +58,7 @@ def parse_lookup_replies(replies: DataFrame) -> DataFrame:
 def resolve_search_terms(selected: DataFrame, replies: DataFrame) -> DataFrame:
     """Add ``search_query`` and its ``origin``: the lookup's entry, even a null one, or else the company name."""
     return (
-        selected.join(parse_lookup_replies(replies), ["run_id", "symbol"], "left")
+        join_splittable(selected, parse_lookup_replies(replies), ["run_id", "symbol"], "left")
         .withColumns(
             {
                 "search_query": F.expr("if(entry_no IS NULL, coalesce(company_name, ''), search_query)"),

@@ -28,15 +28,15 @@ def read_history(warehouse: Warehouse, earlier: DataFrame | None = None) -> Data
 
 
 def append_history(scores: DataFrame, warehouse: Warehouse, earlier: DataFrame | None = None) -> None:
-    """Add a record for each scored run that has none. A run without both file names and a time fails the whole append."""
+    """Add a record for each scored run that has none. One without both file names and a time fails the append."""
     existing = read_history(warehouse, earlier)
-    records = scores.join(existing.select("run_id").dropna(), "run_id", "left_anti").select(
+    records = scores.join(existing.select("run_id").distinct(), "run_id", "left_anti").select(
         "run_id",
         base_name("input_filename").alias("input_filename"),
         base_name("output_filename").alias("output_filename"),
         *SCORES,
         iso_microseconds("created_at").alias("created_at"),
     )
-    checks = {name: F.expr(f"coalesce({name}, raise_error('A history record needs its {name}.'))") for name in _REQUIRED}
+    checks = {name: F.coalesce(name, F.raise_error(f"A history record needs its {name}.")) for name in _REQUIRED}
     checked = stage(records.withColumns(checks))
     warehouse.write(RUN_HISTORY, with_next_ids(checked, existing, "record_id", ["created_at", "run_id"]))

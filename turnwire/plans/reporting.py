@@ -106,7 +106,7 @@ def queue_mails(mails: DataFrame, warehouse: Warehouse) -> None:
 def report_and_score(selection: Selection, answered: DataFrame, setup: ReportSetup) -> DataFrame:
     """Write the digest, report and history record of each run that did not fail, and return every run's outcome.
 
-    ``answered`` holds the selected signals with their news. The caller records the outcomes once its own steps are done.
+    ``answered`` holds the selected signals with their news. The caller records the outcomes after its own steps.
     """
     runs, warehouse = selection.completed, setup.warehouse
     answered = stage(answered)

@@ -60,7 +60,8 @@ def archive_uploads(
     """Retire the workbooks that load to the archive, and list all files as they then lie."""
     data = Workspace(spark, folder, output)
     listing = ingestion.archive_uploads(data.read_spread("stored_files"), data.warehouse, clock)
-    return listing.selectExpr("file_id", "desk", "folder", "file_name", "bigint(length(file_bytes)) size_bytes", "moved")
+    size_bytes = "bigint(length(file_bytes)) AS size_bytes"
+    return listing.selectExpr("file_id", "desk", "folder", "file_name", size_bytes, "moved")
 
 
 def newest_upload(spark: SparkSession, folder: str) -> DataFrame:

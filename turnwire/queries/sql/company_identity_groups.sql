@@ -1,5 +1,7 @@
 WITH RECURSIVE uses AS (
-    SELECT DISTINCT symbol, term FROM signal_rows LEFT JOIN normalize_names USING (company_name) WHERE symbol IS NOT NULL
+    SELECT DISTINCT symbol, term
+    FROM signal_rows LEFT JOIN normalize_names USING (company_name)
+    WHERE symbol IS NOT NULL
 ), reach(symbol, other) AS (
     SELECT symbol, symbol FROM uses
     UNION

@@ -6,4 +6,8 @@ SELECT call_id, block_no,
         WHEN 'paragraph'
             THEN regexp_replace(regexp_replace(text, '\*\*(.*?)\*\*', '<b>\1</b>', 'g'), '\*(.*?)\*', '<i>\1</i>', 'g')
         ELSE text[3:] END AS block_text
-FROM (SELECT call_id, block_no, in_table, string_agg(line, E'\n' ORDER BY line_no) AS text FROM reply_lines GROUP BY ALL)
+FROM (
+    SELECT call_id, block_no, in_table, string_agg(line, E'\n' ORDER BY line_no) AS text
+    FROM reply_lines
+    GROUP BY ALL
+)

@@ -1,5 +1,6 @@
 """Calling a remote service from Spark tasks, at a set pace and with retries."""
 
+import math
 import time
 from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from dataclasses import dataclass
@@ -8,6 +9,7 @@ from functools import partial
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -29,11 +31,13 @@ class ServiceError(Exception):
 class Pace:
     """How fast a service may be called: ``calls_per_second`` in all, shared equally by ``tasks`` tasks.
 
-    Without a rate there is no waiting; without a number of tasks every core calls.
+    Without a rate there is no waiting; without a number of tasks every core calls. Paced calls are made in lots that
+    take about ``lot_seconds``, and each lot is stored before the next begins, so a job that dies loses only one.
     """
 
     calls_per_second: float | None = None
     tasks: int | None = None
+    lot_seconds: float = 600.0
 
 
 @dataclass(frozen=True)
@@ -65,11 +69,11 @@ def call_service(
     pace: Pace,
     retries: Retries,
     retry_on: Collection[str] | None = None,
-) -> DataFrame:
+) -> Iterator[DataFrame]:
     """Call ``client`` for each request, with the columns other than ``keys`` as its arguments in order.
 
-    Returns the keys with ``outcome``, ``attempts`` and ``reply``. The result is staged, so no later step repeats a
-    call; only the calls of a task that is lost before it ends are made again.
+    Yields lots of the keys with ``outcome``, ``attempts`` and ``reply``. Evaluating a lot makes its calls, so it must
+    be stored before it is used. Only the calls of a task that is lost before it ends are then made again.
     """
     arguments = [column for column in requests.columns if column not in keys]
     tasks = pace.tasks or requests.sparkSession.sparkContext.defaultParallelism
@@ -86,7 +90,18 @@ def call_service(
             if results:
                 yield pa.record_batch([*[batch[key] for key in keys], *map(list, zip(*results))], schema=arrow_schema)
 
-    return stage(requests.repartition(tasks, *keys).mapInArrow(call_batches, schema))
+    for lot in _lots(requests, keys, pace):
+        yield lot.repartition(tasks, *keys).mapInArrow(call_batches, schema)
+
+
+def _lots(requests: DataFrame, keys: Sequence[str], pace: Pace) -> Iterator[DataFrame]:
+    if not pace.calls_per_second:
+        yield requests
+        return
+    requests = stage(requests)
+    lots = max(1, math.ceil(requests.count() / (pace.calls_per_second * pace.lot_seconds)))
+    for lot in range(lots):
+        yield requests.where(F.pmod(F.xxhash64(*keys), lots) == lot)
 
 
 def _paced(client: Callable[..., str], interval: float, delay: float) -> Callable[..., str]:

@@ -1,6 +1,6 @@
 """The language model that suggests search terms and answers the analysis prompts."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -14,12 +14,15 @@ _PROMPT = ["run_id", "prompt_no"]
 
 
 class Model(Protocol):
-    """Answers each request's ``full_prompt``: one row with its key and its last ``outcome``, ``attempts``, ``reply``."""
+    """Answers each request's ``full_prompt``, in one or more lots.
 
-    def look_up(self, requests: DataFrame) -> DataFrame:
+    Every request gets one row with its key, its last ``outcome``, the ``attempts`` made and the ``reply``.
+    """
+
+    def look_up(self, requests: DataFrame) -> Iterable[DataFrame]:
         """Answer the name lookups, keyed by ``run_id``."""
 
-    def analyse(self, requests: DataFrame) -> DataFrame:
+    def analyse(self, requests: DataFrame) -> Iterable[DataFrame]:
         """Answer the analysis prompts, keyed by ``run_id`` and ``prompt_no``."""
 
 
@@ -34,10 +37,10 @@ class LiveModel:
     pace: Pace = Pace()
     retries: Retries = Retries()
 
-    def look_up(self, requests: DataFrame) -> DataFrame:
+    def look_up(self, requests: DataFrame) -> Iterable[DataFrame]:
         return call_service(requests.select("run_id", "full_prompt"), ["run_id"], self.ask, self.pace, self.retries)
 
-    def analyse(self, requests: DataFrame) -> DataFrame:
+    def analyse(self, requests: DataFrame) -> Iterable[DataFrame]:
         prompts = requests.select(*_PROMPT, "full_prompt")
         return call_service(prompts, _PROMPT, self.ask, self.pace, self.retries, TRANSIENT_OUTCOMES)
 
@@ -50,14 +53,14 @@ class RecordedModel:
     model_calls: DataFrame
     attempts: int = Retries.attempts
 
-    def look_up(self, requests: DataFrame) -> DataFrame:
+    def look_up(self, requests: DataFrame) -> Iterable[DataFrame]:
         replies = self.lookup_replies.selectExpr("run_id", "'ok' AS outcome", "1 AS attempts", "reply")
-        return self._answer(requests, replies, ["run_id"])
+        return [self._answer(requests, replies, ["run_id"])]
 
-    def analyse(self, requests: DataFrame) -> DataFrame:
+    def analyse(self, requests: DataFrame) -> Iterable[DataFrame]:
         attempts = top_k(self.model_calls.distinct(), _PROMPT, ["called_at", "call_id"], self.attempts, "attempts")
         final = first_per_key(attempts.where(~F.col("outcome").isin(*TRANSIENT_OUTCOMES)), _PROMPT, ["attempts"])
-        return self._answer(requests, final, _PROMPT)
+        return [self._answer(requests, final, _PROMPT)]
 
     def _answer(self, requests: DataFrame, replies: DataFrame, keys: list[str]) -> DataFrame:
         answered = requests.select(*keys).join(replies.select(*keys, "outcome", "attempts", "reply"), keys, "left")

@@ -1,6 +1,6 @@
 """The remote news search."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import date
 from typing import NamedTuple, Protocol
@@ -30,8 +30,10 @@ class SearchRequest(NamedTuple):
 
 
 class NewsSearch(Protocol):
-    def search(self, requests: DataFrame) -> DataFrame:
-        """Answer requests with at most one row each of ``run_id``, ``symbol``, ``body`` and ``error_message``."""
+    """Answers search requests, in one or more lots."""
+
+    def search(self, requests: DataFrame) -> Iterable[DataFrame]:
+        """At most one row per request, of ``run_id``, ``symbol``, ``body`` and ``error_message``."""
 
 
 @dataclass(frozen=True)
@@ -45,18 +47,19 @@ class LiveSearch:
     pace: Pace = Pace(calls_per_second=1.0)
     retries: Retries = Retries(attempts=1)
 
-    def search(self, requests: DataFrame) -> DataFrame:
+    def search(self, requests: DataFrame) -> Iterable[DataFrame]:
         fetch = self.fetch
         requests = stage(requests.where("search_query != ''").withColumn("question", F.struct(*_QUESTION)))
         questions = requests.select("question", *_QUESTION).distinct()
-        replies = call_service(
+        lots = call_service(
             questions, ["question"], lambda *question: fetch(SearchRequest(*question)), self.pace, self.retries
         )
-        return requests.join(replies, "question").selectExpr(
-            *_ASKER,
-            "CASE WHEN outcome = 'ok' THEN reply END AS body",
-            "CASE WHEN outcome != 'ok' THEN reply END AS error_message",
-        )
+        for replies in lots:
+            yield requests.join(stage(replies), "question").selectExpr(
+                *_ASKER,
+                "CASE WHEN outcome = 'ok' THEN reply END AS body",
+                "CASE WHEN outcome != 'ok' THEN reply END AS error_message",
+            )
 
 
 @dataclass(frozen=True)
@@ -71,5 +74,5 @@ class RecordedSearch:
         newest = first_per_key(addressed, _ASKER, [F.desc("received_at"), F.desc("response_id")])
         return newest.select(*_ASKER, "body", "error_message")
 
-    def search(self, requests: DataFrame) -> DataFrame:
-        return self.latest().join(requests, _ASKER, "left_semi")
+    def search(self, requests: DataFrame) -> Iterable[DataFrame]:
+        return [self.latest().join(requests, _ASKER, "left_semi")]

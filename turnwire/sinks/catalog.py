@@ -171,3 +171,5 @@ MODELS = Table(
     ("model",),
 )
 NEWS_THEMES = Table("news_themes", "model string, theme int, articles bigint, leading_words array<string>", ("model",))
+
+TABLES = tuple(value for value in list(globals().values()) if isinstance(value, Table))

@@ -6,14 +6,17 @@ rows however large the table is. One job at a time may write to a table.
 """
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from turnwire.execution import shared_folder, stage
+from turnwire.execution import hadoop_path, shared_folder, stage
+
+_FINISHED, _SNAPSHOT = "/_SUCCESS", "/_SNAPSHOT"
 
 
 @dataclass(frozen=True)
@@ -30,6 +33,14 @@ class Table:
     partition: str | None = None
     write_once: bool = False
 
+    @cached_property
+    def fields(self) -> StructType:
+        return StructType.fromDDL(self.schema)
+
+    def shape(self, rows: DataFrame) -> DataFrame:
+        """The table's columns of some rows, in its order and types. An absent column is an error."""
+        return rows.selectExpr(*self.fields.names).to(self.fields)
+
 
 class Warehouse:
     """The output tables under one folder, on any file system that Spark can reach."""
@@ -47,34 +58,28 @@ class Warehouse:
         return f"{self.folder}/{name}"
 
     def exists(self, table: Table) -> bool:
-        return bool(self._finished_batches(table))
+        return bool(self._batches(table, _FINISHED))
 
     def read(self, table: Table) -> DataFrame:
         """The table's current rows; none if it was never written."""
-        batches = self._finished_batches(table)
+        batches = self._current_batches(table)
         if not batches:
-            return self.spark.createDataFrame([], table.schema).limit(0)
+            return self.spark.range(0).limit(0).to(table.fields)
         rows = self._scan(table, batches)
         if len(batches) > 1 and not table.write_once:
             newest = rows.groupBy(*table.key).agg(F.max("batch").alias("batch"))
             rows = rows.join(newest, [*table.key, "batch"], "left_semi")
-        return _in_table_shape(rows, table)
+        return table.shape(rows)
 
     def write(self, table: Table, rows: DataFrame) -> int:
         """Add rows as the next batch, creating the table if it is absent. Returns the batch's number."""
-        batch = max(self._batches(table, ""), default=0) + 1
-        rows = _in_table_shape(rows, table)
-        if table.partition:
-            # Rebalancing gives a quiet day one file and shares a busy day among many tasks.
-            writer = rows.hint("rebalance", table.partition).write.partitionBy(table.partition)
-        else:
-            writer = rows.write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(self._batch_path(table, batch))
+        batch = self._next_batch(table)
+        _writer(table, rows).parquet(self._batch_path(table, batch))
         return batch
 
     def keep(self, table: Table, rows: DataFrame) -> DataFrame:
         """Write rows and return them as stored, so that later steps never compute them again."""
-        return _in_table_shape(self._scan(table, [self.write(table, rows)]), table)
+        return table.shape(self._scan(table, [self.write(table, rows)]))
 
     def missing(self, table: Table, rows: DataFrame) -> DataFrame:
         """The rows whose key the table does not hold yet."""
@@ -84,12 +89,12 @@ class Warehouse:
         """Add the rows whose key the table does not hold yet."""
         self.write(table, self.missing(table, rows))
 
-    def recall(self, table: Table, requests: DataFrame, answer: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """The stored rows for the requests' keys, after storing what ``answer`` gives for those that had none."""
-        if not self.exists(table):
-            return self.keep(table, answer(requests))
-        self.write(table, answer(self.missing(table, requests)))
-        return self.read(table).join(requests, list(table.key), "left_semi")
+    def recall(self, table: Table, requests: DataFrame, ask: Callable[[DataFrame], Iterable[DataFrame]]) -> DataFrame:
+        """The stored rows for the requests' keys, after storing each lot that ``ask`` yields for those without any."""
+        had_rows = self.exists(table)
+        for answers in ask(self.missing(table, requests)):
+            self.write(table, answers)
+        return self.read(table).join(requests, list(table.key), "left_semi") if had_rows else self.read(table)
 
     def merge(self, table: Table, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Upsert: store what ``combine`` makes of the new rows and the stored rows with the same keys.
@@ -98,10 +103,19 @@ class Warehouse:
         """
         rows = combine(rows)
         if self.exists(table):
-            rows = stage(_in_table_shape(rows, table))
+            rows = stage(table.shape(rows))
             rows = combine(self.read(table).join(rows, list(table.key), "left_semi").unionByName(rows))
         self.write(table, rows)
 
+    def compact(self, table: Table) -> int:
+        """Write the current rows as one batch and return its number. Readers ignore the batches before it."""
+        rows, batch = self.read(table), self._next_batch(table)
+        file_system, marker = hadoop_path(self.spark, self._batch_path(table, batch) + _SNAPSHOT)
+        file_system.create(marker, False).close()
+        merged = rows if table.partition else rows.hint("rebalance")
+        _writer(table, merged).mode("append").parquet(self._batch_path(table, batch))
+        return batch
+
     def _scan(self, table: Table, batches: Sequence[int]) -> DataFrame:
         reader = self.spark.read.schema(f"{table.schema}, batch bigint").option("basePath", self.path(table.name))
         return reader.parquet(*[self._batch_path(table, batch) for batch in batches])
@@ -109,14 +123,25 @@ class Warehouse:
     def _batch_path(self, table: Table, batch: int) -> str:
         return self.path(f"{table.name}/batch={batch}")
 
-    def _finished_batches(self, table: Table) -> list[int]:
-        return self._batches(table, "/_SUCCESS")
+    def _next_batch(self, table: Table) -> int:
+        return max(self._batches(table), default=0) + 1
+
+    def _current_batches(self, table: Table) -> list[int]:
+        finished = self._batches(table, _FINISHED)
+        snapshot = max(finished & self._batches(table, _SNAPSHOT), default=0)
+        return sorted(batch for batch in finished if batch >= snapshot)
 
-    def _batches(self, table: Table, holding: str) -> list[int]:
-        pattern = self.spark._jvm.org.apache.hadoop.fs.Path(self.path(f"{table.name}/batch=*{holding}"))
-        found = pattern.getFileSystem(self.spark._jsc.hadoopConfiguration()).globStatus(pattern) or []
-        return sorted(int(entry.getPath().toString().removesuffix(holding).rpartition("=")[2]) for entry in found)
+    def _batches(self, table: Table, marker: str = "") -> set[int]:
+        file_system, pattern = hadoop_path(self.spark, self.path(f"{table.name}/batch=*{marker}"))
+        paths = [entry.getPath().toString() for entry in file_system.globStatus(pattern) or []]
+        return {int(path.removesuffix(marker).rpartition("=")[2]) for path in paths}
 
 
-def _in_table_shape(rows: DataFrame, table: Table) -> DataFrame:
-    return rows.to(StructType.fromDDL(table.schema))
+def _writer(table: Table, rows: DataFrame) -> DataFrameWriter:
+    rows = table.shape(rows)
+    if table.partition:
+        # Rebalancing gives a quiet day one file and shares a busy day among many tasks.
+        writer = rows.hint("rebalance", table.partition).write.partitionBy(table.partition)
+    else:
+        writer = rows.write
+    return writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)

@@ -12,7 +12,7 @@ _ARTICLE_LINE = r"(?s)\A- \*\*(?>(.*?)\*\* \()(.*)\) - ([0-9]{4}-[0-9]{2}-[0-9]{
 
 
 def scan_digests(files: DataFrame) -> DataFrame:
-    """The text of each file in a ``digests`` folder, with invalid UTF-8 replaced and line feeds for all line endings."""
+    """The text of each file in a ``digests`` folder, with invalid UTF-8 replaced and line endings unified."""
     return files.where("folder = 'digests'").select(
         "file_id",
         "desk",

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from turnwire.execution import hadoop_path
 from turnwire.functions.text import base_name
 
 WAITING_WORKBOOK = "folder = 'uploads' AND endswith(file_name, '.xlsx')"
@@ -30,11 +31,10 @@ def read_folder(spark: SparkSession, path: str, desk: str = "default", folder: s
 
 def _empty_files(spark: SparkSession, path: str) -> list[tuple]:
     """Spark's file source passes over files without content, but an upload that broke off must not go unnoticed."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    entries = location.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(location)
+    file_system, location = hadoop_path(spark, path)
     return [
         (entry.getPath().toString(), entry.getModificationTime(), 0, b"")
-        for entry in entries
+        for entry in file_system.listStatus(location)
         if entry.getLen() == 0 and entry.isFile() and not entry.getPath().getName().startswith((".", "_"))
     ]
 

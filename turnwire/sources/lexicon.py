@@ -37,7 +37,8 @@ class Lexicon:
         """Add ``<list>_hits`` for each list: how often its words occur in the array column ``words``."""
         on_any_list = f"filter({words}, word -> {self._is_listed(*list_names)}) AS _hits"
         counts = [f"bigint(size(filter(_hits, word -> {self._is_listed(name)}))) AS {name}_hits" for name in list_names]
-        return self._prepared(frame, words).selectExpr("*", on_any_list).selectExpr("*", *counts).drop("_hits", "_listed")
+        with_hits = self._prepared(frame, words).selectExpr("*", on_any_list)
+        return with_hits.selectExpr("*", *counts).drop("_hits", "_listed")
 
     def _is_listed(self, *list_names: str) -> str:
         """A SQL test of whether ``word`` is on any of the lists, for a frame that went through `_prepared`."""

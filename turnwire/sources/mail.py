@@ -13,8 +13,8 @@ from turnwire.sources.mime import read_message
 SUBJECT_TERM = "DOW30"
 WORKBOOK_TYPE = "application/vnd.openxmlformats-officedocument.spreadsheetml.sheet"
 
-_MESSAGE_FIELDS = """subject string,
-    parts array<struct<part_no: int, content_type: string, file_name: string, size_bytes: bigint, file_bytes: binary>>"""
+_MESSAGE_FIELDS = """subject string, parts array<
+    struct<part_no: int, content_type: string, file_name: string, size_bytes: bigint, file_bytes: binary>>"""
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
@@ -38,8 +38,8 @@ def mail_parts(decoded: DataFrame) -> DataFrame:
 def triage_messages(messages: DataFrame, subject_term: str = SUBJECT_TERM) -> DataFrame:
     """One row per message, with a ``status`` and, if that is ``accepted``, its first workbook.
 
-    The other statuses are ``undecodable``, ``already_read``, ``other_subject`` and ``no_workbook``. The subject must hold
-    the term as a whole word, in any case. Only unread messages are parsed.
+    The other statuses are ``undecodable``, ``already_read``, ``other_subject`` and ``no_workbook``. The subject must
+    hold the term as a whole word, in any case. Only unread messages are parsed.
     """
     literal_term = "".join(rf"\x{{{ord(character):x}}}" for character in subject_term)
     on_subject = F.col("message.subject").rlike(f"(?iu)(^|[^{WORD_CHARACTER}]){literal_term}(?![{WORD_CHARACTER}])")
