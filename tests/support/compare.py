@@ -37,9 +37,9 @@ def stated(folder: str, name: str) -> list[dict]:
         return [dict(zip(result.columns, row)) for row in result.fetchall()]
 
 
-def assert_same(frame: DataFrame, expected: list[dict]) -> None:
+def assert_same(result: DataFrame | list[dict], expected: list[dict]) -> None:
     """The same columns in the same order, and the same rows up to rounding."""
-    actual = records(frame)
+    actual = records(result) if isinstance(result, DataFrame) else result
     assert len(actual) == len(expected)
     for found, wanted in zip(sorted(actual, key=_identity), sorted(expected, key=_identity)):
         assert list(found) == list(wanted)

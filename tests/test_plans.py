@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql.classic.dataframe import DataFrame
 
 from tests.support.builders import write_tables
+from tests.support.parallel import run_selected
 from turnwire.cli import named_queries
 from turnwire.queries import intake, news
 from turnwire.sinks.warehouse import Warehouse
@@ -24,41 +25,44 @@ def plan_of(frame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.fixture
-def plans(monkeypatch, configure):
-    """Collects the plans of everything that is staged or written, as planned for inputs too large to broadcast."""
-    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "2000"})
-    seen, checkpoint, write = [], DataFrame.checkpoint, Warehouse.write
+def scalable(frame):
+    plan = plan_of(frame)
+    assert [step for step in UNSCALABLE if re.search(step, plan)] == []
+    return frame
 
-    def noted(frame):
-        seen.append(plan_of(frame))
-        return frame
 
-    monkeypatch.setattr(DataFrame, "checkpoint", lambda frame: checkpoint(noted(frame)))
-    monkeypatch.setattr(Warehouse, "write", lambda warehouse, table, rows: write(warehouse, table, noted(rows)))
-    return seen
+@pytest.fixture(scope="module")
+def large_input_session(spark):
+    """A session that plans as it would for inputs too large to broadcast."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.maxMetadataStringLength", "2000")
+    return session
 
 
 @pytest.fixture(scope="module")
-def empty(spark, tmp_path_factory):
-    return write_tables(tmp_path_factory.mktemp("empty"), word_lists=[])
+def results_without_input(request, large_input_session, tmp_path_factory):
+    """Runs the queries on empty tables, checking the plan of everything that they stage, write or return."""
+    empty = write_tables(tmp_path_factory.mktemp("empty"), word_lists=[])
+    checkpoint, write = DataFrame.checkpoint, Warehouse.write
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrame, "checkpoint", lambda frame: checkpoint(scalable(frame)))
+        patch.setattr(Warehouse, "write", lambda warehouse, table, rows: write(warehouse, table, scalable(rows)))
+        return run_selected(request, lambda name: scalable(QUERIES[name](large_input_session, empty)).collect())
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_no_step_pairs_all_rows_or_gathers_them_in_one_task(spark, empty, plans, name):
-    result = QUERIES[name](spark, empty)
-    plans.append(plan_of(result))
-    assert [step for step in UNSCALABLE if any(re.search(step, plan) for plan in plans)] == []
-    assert result.collect() == []
+def test_no_step_pairs_all_rows_or_gathers_them_in_one_task(results_without_input, name):
+    assert results_without_input[name].result() == []
 
 
-def test_the_news_search_filters_at_the_scan_and_ranks_before_shuffling(spark, samples, plans):
-    plan = plan_of(news.top_articles(spark, samples / "sf0.001"))
+def test_the_news_search_filters_at_the_scan_and_ranks_before_shuffling(large_input_session, samples):
+    plan = plan_of(news.top_articles(large_input_session, samples / "sf0.001"))
     (scan,) = re.findall(r"FileScan parquet.*", plan)
     assert "EqualTo(lang,en)" in scan and "fetched_at" not in scan
     assert re.search(r"WindowGroupLimit .* 5, Partial", plan)
     assert plan.count("regexp_extract_all") == 2
 
 
-def test_listing_files_reads_no_bytes(spark, samples, plans):
-    assert "file_bytes" not in plan_of(intake.newest_upload(spark, samples / "sf0.001"))
+def test_listing_files_reads_no_bytes(large_input_session, samples):
+    assert "file_bytes" not in plan_of(intake.newest_upload(large_input_session, samples / "sf0.001"))

@@ -2,15 +2,21 @@
 
 import pytest
 
-from tests.support.compare import assert_same, stated
+from tests.support.compare import assert_same, records, stated
+from tests.support.parallel import run_selected
 from turnwire.cli import named_queries
 from turnwire.queries import sql
 
 QUERIES = named_queries()
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, folder):
+    return run_selected(request, lambda name: records(QUERIES[name](spark, folder)))
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if sql.has_statement(name)])
-def test_query_matches_its_statement(spark, folder, name):
+def test_query_matches_its_statement(results, folder, name):
     expected = stated(folder, name)
     assert expected
-    assert_same(QUERIES[name](spark, folder), expected)
+    assert_same(results[name].result(), expected)

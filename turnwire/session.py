@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression takes longer than building the expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Spark describes the plan anew after every stage; the long form takes a tenth of a small job's planning.
+    "spark.sql.ui.explainMode": "simple",
     # One report job generates more classes than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
@@ -29,6 +31,7 @@ def local_session(cores: int, memory: str = "8g", settings: Mapping[str, str] |
         {
             "spark.master": f"local[{cores}]",
             "spark.driver.memory": memory,
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
             "spark.sql.shuffle.partitions": str(cores),
             "spark.ui.showConsoleProgress": "false",
             # A local disk lists folders faster than a Spark job can be started to do it.
