@@ -105,3 +105,20 @@ def test_json_must_be_one_strict_value(spark):
     invalid = ["[1] x", "[1]]", "[1],[2]", "[1],2]", "[1,]", "['1']", "[NaN]", "[01]", "[1]//", "{}", "1", "", None]
     found = evaluate(spark, lambda column: strict_json(column, "array<int>"), [" [1, null]\n", "[]", *invalid])
     assert found == [[1, None], []] + [None] * len(invalid)
+
+
+def test_damaged_objects_are_read_exactly_when_python_reads_them(spark):
+    def python_reads(document: str) -> bool:
+        try:
+            return isinstance(json.loads(document), dict)
+        except ValueError:
+            return False
+
+    # A made-up answer, damaged at every place in several ways.
+    whole = '{"status": "ok", "n": [true, -1.5], "articles": [{"title": "a", "source": {"name": null}}, {}]}'
+    damages = ["", " ", ",", ":", "x ", "0", '"', "'", "[", "]", "{", "}", "\\", "\t", "],[", "},{"]
+    places = [(at, cut) for at in range(len(whole) + 1) for cut in (0, 1, 3)]
+    documents = [whole[:at] + damage + whole[at + cut :] for at, cut in places for damage in damages]
+    fields = "status: string, articles: array<struct<title: string, source: struct<name: string>>>"
+    found = evaluate(spark, lambda column: strict_json(column, f"struct<{fields}>"), documents)
+    assert [document for document, record in zip(documents, found) if bool(record) != python_reads(document)] == []

@@ -61,7 +61,7 @@ def test_the_news_search_filters_at_the_scan_and_ranks_before_shuffling(large_in
     (scan,) = re.findall(r"FileScan parquet.*", plan)
     assert "EqualTo(lang,en)" in scan and "fetched_at" not in scan
     assert re.search(r"WindowGroupLimit .* 5, Partial", plan)
-    assert plan.count("regexp_extract_all") == 2
+    assert plan.count("regexp_extract_all") == 1
 
 
 def test_listing_files_reads_no_bytes(large_input_session, samples):

@@ -28,9 +28,12 @@ def unix_newlines(text: Column | str) -> Column:
     return F.regexp_replace(text, r"\r\n?", "\n")
 
 
-def words(text: Column | str) -> Column:
-    """The lower-cased runs of letters and numbers: the unit by which company names are matched."""
-    return find_all(F.lower(text), f"[{LETTER_OR_NUMBER}]+")
+def words(*texts: Column | str) -> Column:
+    """The lower-cased runs of letters and numbers: the unit by which company names are matched. Null has none.
+
+    Between several texts stands the word ``BREAK``, which no lower-cased word can equal.
+    """
+    return find_all(F.concat_ws(" BREAK ", *map(F.lower, texts)), f"[{LETTER_OR_NUMBER}]+")
 
 
 def letter_tokens(text: Column | str) -> Column:

@@ -29,14 +29,10 @@ def flatten_articles(feed: DataFrame) -> DataFrame:
 def searchable(articles: DataFrame) -> DataFrame:
     """The English ones of flattened or stored articles, with their ``text`` and ``words``.
 
-    An empty word parts title from body, so that no phrase spans both.
+    No phrase spans title and body.
     """
-    return articles.where(f"lang = '{LANGUAGE}'").withColumns(
-        {
-            "text": F.concat_ws(" ", "title", "body"),
-            "words": F.concat(words(F.expr("nvl(title, '')")), F.expr("array('')"), words(F.expr("nvl(body, '')"))),
-        }
-    )
+    english = articles.where(f"lang = '{LANGUAGE}'")
+    return english.withColumns({"text": F.concat_ws(" ", "title", "body"), "words": words("title", "body")})
 
 
 def english_articles(feed: DataFrame) -> DataFrame:

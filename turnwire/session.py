@@ -34,6 +34,8 @@ def local_session(cores: int, memory: str = "8g", settings: Mapping[str, str] |
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
             "spark.sql.shuffle.partitions": str(cores),
             "spark.ui.showConsoleProgress": "false",
+            # Text work is heavy per byte, so even a small shuffle is worth sharing among the cores.
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
             # A local disk lists folders faster than a Spark job can be started to do it.
             "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
             **(settings or {}),
