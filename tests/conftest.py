@@ -13,8 +13,12 @@ from turnwire.sinks.warehouse import Warehouse
 
 @pytest.fixture(scope="session")
 def spark():
-    # A zone with summer time and an odd offset shows up any dependence on the session's.
-    session = local_session(4, "6g", {"spark.sql.session.timeZone": "America/St_Johns"})
+    # An odd time zone with summer time and a poor default charset show up any dependence on either.
+    hostile = {
+        "spark.sql.session.timeZone": "America/St_Johns",
+        "spark.driver.defaultJavaOptions": "-Dfile.encoding=US-ASCII",
+    }
+    session = local_session(4, "6g", hostile)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -14,7 +14,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from turnwire.functions import dates, text
-from turnwire.functions.json_text import json_string, strict_json
+from turnwire.functions.json_text import json_shape, json_string
 from turnwire.functions.numbers import finite, plain_decimal
 from turnwire.functions.porter import stem, stem_text
 
@@ -103,7 +103,7 @@ def test_decimals_are_shortest_and_plain(spark):
 
 def test_json_must_be_one_strict_value(spark):
     invalid = ["[1] x", "[1]]", "[1],[2]", "[1],2]", "[1,]", "['1']", "[NaN]", "[01]", "[1]//", "{}", "1", "", None]
-    found = evaluate(spark, lambda column: strict_json(column, "array<int>"), [" [1, null]\n", "[]", *invalid])
+    found = evaluate(spark, lambda column: json_shape(column, "array<int>"), [" [1, null]\n", "[]", *invalid])
     assert found == [[1, None], []] + [None] * len(invalid)
 
 
@@ -120,5 +120,5 @@ def test_damaged_objects_are_read_exactly_when_python_reads_them(spark):
     places = [(at, cut) for at in range(len(whole) + 1) for cut in (0, 1, 3)]
     documents = [whole[:at] + damage + whole[at + cut :] for at, cut in places for damage in damages]
     fields = "status: string, articles: array<struct<title: string, source: struct<name: string>>>"
-    found = evaluate(spark, lambda column: strict_json(column, f"struct<{fields}>"), documents)
+    found = evaluate(spark, lambda column: json_shape(column, f"struct<{fields}>"), documents)
     assert [document for document, record in zip(documents, found) if bool(record) != python_reads(document)] == []

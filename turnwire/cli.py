@@ -133,6 +133,13 @@ def _articles(data: Workspace, options: argparse.Namespace) -> DataFrame:
     return english_articles(data.read_spread("news_articles"))
 
 
+def _client(name: str) -> Callable:
+    try:
+        return pkgutil.resolve_name(name)
+    except (ImportError, AttributeError) as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+
+
 def _model(options: argparse.Namespace) -> Model | None:
     return LiveModel(options.model, Pace(options.model_rate)) if options.model else None
 
@@ -159,7 +166,7 @@ def _parser() -> argparse.ArgumentParser:
     data, output, model, search, corpus = (_Parser(add_help=False) for _ in range(5))
     data.add_argument("--data", required=True, help="folder of the input tables")
     output.add_argument("--output", required=True, help="folder of the job's output tables; one per kind of job")
-    client = {"type": pkgutil.resolve_name, "metavar": "MODULE:FUNCTION"}
+    client = {"type": _client, "metavar": "MODULE:FUNCTION"}
     model.add_argument("--model", **client, help="function from a prompt to the model's answer")
     model.add_argument("--model-rate", type=float, help="model calls per second, over all executors")
     search.add_argument("--search", **client, help="function from a search request to the JSON answer")
@@ -198,5 +205,5 @@ def _parser() -> argparse.ArgumentParser:
 
     export = command("export", _export, "write a job's digests or reports as plain files", output)
     export.add_argument("table", choices=list(_EXPORTS))
-    export.add_argument("--to", required=True, help="absolute path or URI that all executors can write to")
+    export.add_argument("--to", required=True, help="path or URI that all executors can write to")
     return parser

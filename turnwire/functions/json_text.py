@@ -1,15 +1,21 @@
-"""Reading JSON strictly and writing JSON values."""
+"""Checking JSON strictly and writing JSON values."""
+
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def strict_json(text: str, data_type: str) -> Column:
-    """Read a column that holds exactly one JSON value as ``data_type``; null for anything else.
+def json_shape(text: str, data_type: str) -> Column:
+    """View a column that holds exactly one JSON value as ``data_type``; null for anything else.
 
     Parts of the value that do not fit the type become null. Spark's parsers stop after the first value and ignore what
     follows, so the text is parsed as the first element of an array whose second is the text's own hash. The hash is
     found there only if nothing came between.
+
+    Use the result to judge the text, and ``from_json`` to read its strings: Spark decodes those of a variant in the
+    JVM's default charset, which garbles all but ASCII on a machine without a UTF-8 locale.
     """
     return F.expr(f"""
         transform(
@@ -18,14 +24,15 @@ def strict_json(text: str, data_type: str) -> Column:
                 THEN try_variant_get(pair, '$[0]', '{data_type}') END)[0]""")
 
 
-def json_objects(text: str) -> Column:
-    """Read a JSON array as one map per entry; an entry that is no object is null. JSON nulls stay apart from gaps."""
-    return strict_json(text, "array<map<string, variant>>")
+def is_object_array(text: str, *required_keys: str) -> Column:
+    """Whether a column holds one JSON array of objects, each with a string or null under every required key."""
 
+    def is_complete(entry: Column) -> Column:
+        # Of all JSON values, only strings can be cast to bytes.
+        values = [entry[key].try_cast("binary").isNotNull() | F.is_variant_null(entry[key]) for key in required_keys]
+        return reduce(and_, values, entry.isNotNull())
 
-def is_string_or_null(value: str) -> str:
-    """A SQL test of a value of `json_objects`. Of all JSON values, only strings can be cast to bytes."""
-    return f"(try_cast({value} AS binary) IS NOT NULL OR is_variant_null({value}))"
+    return F.coalesce(F.forall(json_shape(text, "array<map<string, variant>>"), is_complete), F.lit(False))
 
 
 def json_string(text: Column | str) -> Column:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from turnwire.execution import computed_once
 from turnwire.functions.dates import leading_day, week_start
 from turnwire.functions.numbers import finite
 from turnwire.operators.ordering import first_per_key
@@ -80,7 +81,7 @@ def newest_upload(files: DataFrame) -> DataFrame:
 
 def pending_inputs(files: DataFrame, runs: DataFrame, history: DataFrame) -> DataFrame:
     """Uploads whose bytes their desk has not archived, and loaded runs that the history does not record."""
-    hashed = files.withColumn("sha256", F.sha2("file_bytes", 256))
+    hashed = computed_once(files, "sha256", F.sha2("file_bytes", 256))
     archived = hashed.where("folder = 'completed'").select("desk", "sha256").distinct()
     uploads = waiting_workbooks(hashed).join(archived, ["desk", "sha256"], "left_anti")
     unrecorded = runs.join(history.select("run_id").dropna().distinct(), "run_id", "left_anti")

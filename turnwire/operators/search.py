@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from turnwire.execution import computed_once, stage
-from turnwire.functions.json_text import strict_json
+from turnwire.functions.json_text import json_shape
 from turnwire.operators.digests import digest_line
 from turnwire.operators.news import DAYS_BACK
 from turnwire.operators.ordering import first_per_key, number_rows
@@ -13,8 +13,7 @@ DAILY_ALLOWANCE = 100
 
 # 2^13 registers keep the standard error of a distinct count near 1%.
 _SKETCH_BITS = 13
-_BODY = """struct<status: string,
-    articles: array<struct<title: string, source: struct<name: string>, publishedAt: string, url: string>>>"""
+_HIT = "struct<title: string, source: struct<name: string>, publishedAt: string, url: string>"
 
 
 def read_responses(responses: DataFrame) -> DataFrame:
@@ -23,20 +22,23 @@ def read_responses(responses: DataFrame) -> DataFrame:
     ``is_readable`` if the call succeeded and the body is one JSON object, ``is_ok`` if its status is ``ok`` too, and
     ``hits``: the title, source name, day and url of each of its articles, empty unless it is ok.
     """
-    parsed = computed_once(responses, "_body", F.when(F.isnull("error_message"), strict_json("body", _BODY)))
-    hits = """transform(_body.articles, hit -> struct(
-        hit.title AS title, hit.source.name AS source_name, left(hit.publishedAt, 10) AS published, hit.url AS url))"""
-    return parsed.selectExpr(
-        "* EXCEPT (_body)",
-        "_body IS NOT NULL AS is_readable",
-        "_body.status <=> 'ok' AS is_ok",
-        f"coalesce(CASE WHEN _body.status = 'ok' THEN {hits} END, array()) AS hits",
+    shape = F.when(F.isnull("error_message"), json_shape("body", "struct<status: string>"))
+    judged = computed_once(responses, "_shape", shape).selectExpr(
+        "* EXCEPT (_shape)", "_shape IS NOT NULL AS is_readable", "_shape.status <=> 'ok' AS is_ok"
     )
+    # One entry that is no object fails the typed list, which is then read entry by entry.
+    entries = f"""coalesce(from_json(body, 'articles array<{_HIT}>').articles,
+        transform(from_json(body, 'articles array<string>').articles, entry -> from_json(entry, '{_HIT}')))"""
+    hits = f"""transform({entries}, hit -> struct(
+        hit.title AS title, hit.source.name AS source_name, left(hit.publishedAt, 10) AS published, hit.url AS url))"""
+    return judged.withColumn("hits", F.expr(f"coalesce(CASE WHEN is_ok THEN {hits} END, array())"))
 
 
 def search_articles(read: DataFrame) -> DataFrame:
     """One row per article of responses that `read_responses` has read, with its line for the digest."""
-    return read.selectExpr("response_id", "run_id", "symbol", "posexplode(hits) AS (index, hit)").select(
+    # For an inner explode Spark would add a filter that parses every body a second time.
+    entries = read.selectExpr("*", "posexplode_outer(hits) AS (index, hit)").where("index IS NOT NULL")
+    return entries.select(
         "response_id",
         F.expr("index + 1 AS article_no"),
         "run_id",

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from turnwire.execution import computed_once, join_splittable
-from turnwire.functions.json_text import is_string_or_null, json_objects
+from turnwire.functions.json_text import is_object_array
 from turnwire.functions.text import strip, words
 from turnwire.operators.ordering import first_per_key
 from turnwire.sources.lexicon import Lexicon
@@ -28,29 +28,23 @@ def company_terms(signals: DataFrame, lexicon: Lexicon) -> DataFrame:
 
 
 def read_replies(replies: DataFrame) -> DataFrame:
-    """Add each lookup reply's ``entries`` and whether it ``is_valid``.
+    """Add whether each lookup reply ``is_valid`` and, if so, its ``entries``.
 
     Without its code fences, a valid reply is one JSON array whose entries all hold a string or null under both
     ``Symbol`` and ``SearchQuery``. A model that got one entry wrong is not trusted for the others.
     """
     unfenced = computed_once(replies, "_json", strip(F.expr("replace(replace(reply, '```json'), '```')")))
-    is_complete = " AND ".join(is_string_or_null(f"entry['{key}']") for key in ("Symbol", "SearchQuery"))
-    is_valid = F.expr(f"forall(entries, entry -> {is_complete}) IS TRUE")
-    return computed_once(unfenced, "entries", json_objects("_json")).withColumn("is_valid", is_valid).drop("_json")
+    judged = computed_once(unfenced, "is_valid", is_object_array("_json", "Symbol", "SearchQuery"))
+    entries = F.from_json("_json", "array<struct<Symbol: string, SearchQuery: string>>")
+    return judged.withColumn("entries", F.when(F.col("is_valid"), entries)).drop("_json")
 
 
 def parse_lookup_replies(replies: DataFrame) -> DataFrame:
     """One row per run and symbol of the valid replies. A symbol that is repeated keeps its last entry."""
     entries = (
         read_replies(replies)
-        .where("is_valid")
-        .selectExpr("run_id", "posexplode(entries) AS (index, entry)")
-        .selectExpr(
-            "run_id",
-            "string(entry['Symbol']) AS symbol",
-            "index + 1 AS entry_no",
-            "string(entry['SearchQuery']) AS search_query",
-        )
+        .selectExpr("run_id", "posexplode_outer(entries) AS (index, entry)")
+        .selectExpr("run_id", "entry.Symbol AS symbol", "index + 1 AS entry_no", "entry.SearchQuery AS search_query")
     )
     return first_per_key(entries.where("symbol IS NOT NULL"), ["run_id", "symbol"], [F.desc("entry_no")])
 

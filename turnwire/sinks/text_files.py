@@ -1,5 +1,6 @@
 """Digests and reports as plain files, for people to open."""
 
+import os
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -10,11 +11,12 @@ from pyspark.sql import DataFrame
 def export_texts(texts: DataFrame, name: str, text: str, folder: str) -> int:
     """Write each run's ``text`` column as UTF-8 to ``<folder>/<run_date>/<run_id>/<name>``; return how many there are.
 
-    The executors write the files, so ``folder`` must be an absolute path on a shared mount or a URI that PyArrow knows.
+    The executors write the files, so ``folder`` must be on a shared mount or a URI that PyArrow knows.
     """
+    location = folder if "://" in folder else os.path.abspath(folder)
 
     def write_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = FileSystem.from_uri(folder)
+        file_system, root = FileSystem.from_uri(location)
         for batch in batches:
             for row in batch.to_pylist():
                 run_folder = f"{root}/{row['run_date']}/{row['run_id']}"

@@ -6,8 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from turnwire.execution import computed_once
-from turnwire.functions.json_text import json_objects
+from turnwire.functions.json_text import is_object_array
 from turnwire.functions.text import stripped_pieces, unix_newlines
 
 ANALYSIS_PROMPTS = "prompts/analysis.txt"
@@ -68,29 +67,21 @@ def _prompts_in(text: str) -> Column:
 
 def scan_watchlists(config_files: DataFrame) -> DataFrame:
     """One row per entry of every ``watchlists/NAME.json`` that is one JSON array of objects."""
-    return (
-        _watchlist_files(config_files)
-        .where("readable")
-        .selectExpr("watchlist", "posexplode(entries) AS (index, entry)")
-        .selectExpr(
-            "watchlist",
-            "index + 1 AS entry_no",
-            "string(entry['Ticker']) AS symbol",
-            "string(entry['Company Name']) AS company_name",
-        )
+    entries = F.from_json("file_text", "array<struct<Ticker: string, `Company Name`: string>>")
+    readable = _watchlist_files(config_files).where(is_object_array("file_text"))
+    listed = readable.select(
+        F.regexp_extract("file_path", _WATCHLIST_PATH, 1).alias("watchlist"),
+        F.posexplode(entries).alias("index", "entry"),
+    )
+    return listed.selectExpr(
+        "watchlist", "index + 1 AS entry_no", "entry.Ticker AS symbol", "entry.`Company Name` AS company_name"
     )
 
 
 def unreadable_watchlists(config_files: DataFrame) -> DataFrame:
     """The watchlist files that `scan_watchlists` passes over."""
-    return _watchlist_files(config_files).where("NOT readable").select("file_path", "file_text")
+    return _watchlist_files(config_files).where(~is_object_array("file_text"))
 
 
 def _watchlist_files(config_files: DataFrame) -> DataFrame:
-    files = config_files.where(F.col("file_path").rlike(_WATCHLIST_PATH))
-    return computed_once(files, "entries", json_objects("file_text")).withColumns(
-        {
-            "watchlist": F.regexp_extract("file_path", _WATCHLIST_PATH, 1),
-            "readable": F.expr("forall(entries, entry -> entry IS NOT NULL) IS TRUE"),
-        }
-    )
+    return config_files.where(F.col("file_path").rlike(_WATCHLIST_PATH))
