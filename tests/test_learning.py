@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 
 from tests.support import plain
 from tests.support.compare import assert_same, read_table, records, rows, stated
-from turnwire.learning import follow_through
-from turnwire.learning.classifier import score_with_saved
+from turnwire.learning import follow_through, news_direction
 from turnwire.queries import analyses
 from turnwire.queries.analyses import SPLIT_DAY
 from turnwire.queries.wiring import Workspace
 from turnwire.sinks import catalog
 
+LATER = f"date(started_at) >= '{SPLIT_DAY}'"
+
 
 @pytest.fixture
 def large(samples):
@@ -46,9 +47,8 @@ def test_follow_through_beats_the_indicator_alone_and_can_be_reloaded(spark, lar
     assert warehouse.read(catalog.MODELS).first().held_out_auc == pytest.approx(quality, abs=1e-3)
 
     data = Workspace(spark, large)
-    cases = follow_through.follow_through_cases(data.runs, data.signals, SPLIT_DAY).where("NOT is_training")
-    reloaded = score_with_saved(cases, warehouse, follow_through.MODEL_NAME)
-    assert_same(reloaded.select(*scored.columns), records(scored))
+    reloaded = follow_through.score_follow_through(data.runs.where(LATER), data.signals, warehouse)
+    assert_same(reloaded, records(scored))
 
 
 def test_later_runs_do_not_affect_training(spark, awkward, warehouse):
@@ -80,6 +80,14 @@ def test_news_wording_predicts_direction(spark, large):
     assert plain.area_under_roc(labels, [row[4] for row in found]) > (by_word_lists + 0.5) / 2
 
 
+def test_the_saved_wording_model_scores_new_runs(spark, awkward, warehouse):
+    trained = records(analyses.learn_direction_from_news(spark, awkward, warehouse.folder))
+    assert len({row["probability"] for row in trained}) > 1
+    data = Workspace(spark, awkward)
+    selected = data.selection.rows.where(LATER)
+    assert_same(news_direction.score_direction(selected, data.articles, data.lexicon, warehouse), trained)
+
+
 @pytest.mark.parametrize("query", [analyses.learn_follow_through, analyses.learn_direction_from_news])
 def test_without_training_runs_every_probability_is_a_half(spark, awkward, query):
     assert set(rows(query(spark, awkward, split_day=date(2000, 1, 1)), "probability")) == {(0.5,)}

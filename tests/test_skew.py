@@ -5,7 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support.compare import assert_same, rows, stated
-from turnwire.execution import join_splittable
+from turnwire.execution import join_splittable, semi_join
 from turnwire.operators.analyses import run_fences
 from turnwire.operators.ordering import number_rows, previous_value
 from turnwire.operators.selection import select_signals
@@ -50,6 +50,14 @@ def test_a_hot_key_is_split_in_a_join_with_its_own_aggregate(spark, configure):
     assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.mark.parametrize("most_keys, broadcasts", [(10, True), (2, False)])
+def test_wanted_keys_are_broadcast_only_if_they_are_few(spark, configure, skewed, most_keys, broadcasts):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    picked = semi_join(skewed, spark.range(-1, 3).selectExpr("int(id) AS id"), ["id"], most_keys)
+    assert ("BroadcastExchange" in picked._jdf.queryExecution().executedPlan().toString()) == broadcasts
+    assert rows(picked, "id") == [(0,), (1,), (2,)]
+
+
 def test_previous_value(skewed):
     expected = skewed.withColumn("before", F.lag("id").over(Window.partitionBy("key").orderBy("time", "id")))
     lagged = previous_value(skewed, ["key"], ["time", "id"], "id", "before")

@@ -10,6 +10,9 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# The most 64-bit key hashes that `semi_join` broadcasts.
+BROADCAST_KEYS = 2_000_000
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as the cluster names it in ``spark.checkpoint.dir``.
@@ -65,6 +68,18 @@ def join_splittable(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], ho
     return rows.join(per_key, [*keys, "_key_hash"], how).drop("_key_hash")
 
 
+def semi_join(wide: DataFrame, wanted: DataFrame, keys: Sequence[str], most_keys: int = BROADCAST_KEYS) -> DataFrame:
+    """The rows of a table of files or texts whose key is in ``wanted``, which should be cheap to count.
+
+    If few are wanted, their hashes are broadcast and the other rows are dropped before the join can shuffle them.
+    """
+    wanted = wanted.select(*[F.col(key).cast(wide.schema[key].dataType) for key in keys])
+    if wanted.count() <= most_keys:
+        hashes = F.broadcast(wanted.select(F.xxhash64(*keys).alias("_wanted")))
+        wide = wide.join(hashes, F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
+    return wide.join(wanted, list(keys), "left_semi")
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run independent Spark actions side by side; return their results, or raise once all have ended."""
     with ThreadPoolExecutor(len(steps)) as pool:

@@ -7,7 +7,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.sql import DataFrame
 
-from turnwire.learning.classifier import started_before, train_and_score
+from turnwire.learning.classifier import score_with_saved, started_before, train_and_score
 from turnwire.operators.selection import directed
 from turnwire.sinks.warehouse import Warehouse
 
@@ -21,6 +21,7 @@ _FIGURES = (
     "remaining_days",
 )
 _CATEGORY_SLOTS = 256
+_RESULT = ("run_id", "row_no", "followed", "probability")
 
 
 def follow_through_cases(runs: DataFrame, signals: DataFrame, split_day: date) -> DataFrame:
@@ -59,4 +60,9 @@ def learn_follow_through(runs: DataFrame, signals: DataFrame, split_day: date, w
         ]
     )
     scored = train_and_score(follow_through_cases(runs, signals, split_day), estimator, warehouse, MODEL_NAME)
-    return scored.select("run_id", "row_no", "followed", "probability")
+    return scored.select(*_RESULT)
+
+
+def score_follow_through(runs: DataFrame, signals: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Score the signals of new runs with the saved model."""
+    return score_with_saved(follow_through_cases(runs, signals, date.min), warehouse, MODEL_NAME).select(*_RESULT)

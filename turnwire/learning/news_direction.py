@@ -8,8 +8,8 @@ from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from turnwire.execution import stage
-from turnwire.learning.classifier import started_before, train_and_score
+from turnwire.execution import semi_join, stage
+from turnwire.learning.classifier import score_with_saved, started_before, train_and_score
 from turnwire.operators.news import with_searches, with_top_articles
 from turnwire.operators.scoring import with_tokens
 from turnwire.operators.selection import directed
@@ -39,10 +39,10 @@ def wording_cases(signals: DataFrame, articles: DataFrame, lexicon: Lexicon) ->
     A word counts once per article, which keeps one long article from drowning the other four.
     """
     key = ["article_ids", "is_up", "is_training", "weight"]
-    members = (
+    members = stage(
         signals.groupBy(*key[:-1]).agg(F.expr("count(*) AS weight")).withColumn("article_id", F.explode("article_ids"))
     )
-    cited = articles.join(members, "article_id", "left_semi")
+    cited = semi_join(articles, members, ["article_id"])
     wording = with_tokens(cited, lexicon).selectExpr("article_id", "array_distinct(tokens) AS tokens").distinct()
     return (
         members.join(wording, "article_id")
@@ -65,6 +65,16 @@ def learn_direction_from_news(
     )
     signals = stage(signals_with_news(selected, articles, lexicon, split_day))
     scored = train_and_score(wording_cases(signals, articles, lexicon), estimator, warehouse, MODEL_NAME)
+    return _per_signal(signals, scored)
+
+
+def score_direction(selected: DataFrame, articles: DataFrame, lexicon: Lexicon, warehouse: Warehouse) -> DataFrame:
+    """Score the signals of new runs with the saved model."""
+    signals = stage(signals_with_news(selected, articles, lexicon, date.min))
+    return _per_signal(signals, score_with_saved(wording_cases(signals, articles, lexicon), warehouse, MODEL_NAME))
+
+
+def _per_signal(signals: DataFrame, scored: DataFrame) -> DataFrame:
     return signals.join(scored, ["article_ids", "is_up", "is_training"]).selectExpr(
         "run_id", "row_no", "bigint(size(article_ids)) AS articles", "is_up", "probability"
     )

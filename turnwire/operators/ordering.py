@@ -19,7 +19,7 @@ Order = Sequence[Column | str]
 
 
 def top_k(frame: DataFrame, keys: Sequence[str], order: Order, k: int, name: str) -> DataFrame:
-    """The first ``k`` rows of each group, ranked from 1. For ``k`` up to 1,000 no task shuffles more than that."""
+    """The first ``k`` rows of each group, ranked from 1. Up to 1,000, the others are dropped before the shuffle."""
     ranked = frame.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
     return ranked.where(f"{name} <= {k}")
 

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from turnwire.execution import concurrently, stage
+from turnwire.execution import concurrently, semi_join, stage
 from turnwire.sinks import catalog
 from turnwire.sinks.warehouse import Warehouse
 from turnwire.sources.folders import waiting_workbooks
@@ -36,7 +36,7 @@ def load_workbooks(files: DataFrame, warehouse: Warehouse) -> Workbooks:
     concurrently(
         warehouse.spark,
         lambda: warehouse.write(catalog.WORKBOOK_SIGNALS, workbooks.signals),
-        lambda: quarantine_rejected(workbooks, waiting, warehouse),
+        lambda: quarantine_files(workbooks.rejected, waiting, warehouse),
     )
     warehouse.write(catalog.WORKBOOKS, workbooks.files)
     return workbooks
@@ -48,10 +48,10 @@ def loaded_signals(warehouse: Warehouse) -> DataFrame:
     return warehouse.read(catalog.WORKBOOK_SIGNALS).join(emptied, "file_id", "left_anti")
 
 
-def quarantine_rejected(workbooks: Workbooks, files: DataFrame, warehouse: Warehouse) -> None:
-    """Keep a copy of each rejected file, with the reason."""
-    rejected = workbooks.rejected.join(files.select("file_id", "file_bytes"), "file_id")
-    warehouse.write(catalog.QUARANTINED_WORKBOOKS, rejected)
+def quarantine_files(rejected: DataFrame, files: DataFrame, warehouse: Warehouse) -> None:
+    """Keep a copy of each rejected file, with its ``reason`` and ``detail``."""
+    copies = semi_join(files, rejected, ["file_id"]).join(rejected.select("file_id", "reason", "detail"), "file_id")
+    warehouse.write(catalog.QUARANTINED_WORKBOOKS, copies)
 
 
 def record_uploads(workbooks: Workbooks, warehouse: Warehouse) -> None:
@@ -69,7 +69,7 @@ def archive_files(done: DataFrame, files: DataFrame, warehouse: Warehouse, clock
     taken = earlier.select("desk", "file_name").distinct().withColumn("is_taken", F.lit(True))
     stamped = F.regexp_replace("file_name", r"\.xlsx\z", f"_{clock:%Y%m%d%H%M%S}.xlsx")
     retired = (
-        files.join(done, "file_id", "left_semi")
+        semi_join(files, done, ["file_id"])
         .join(taken, ["desk", "file_name"], "left")
         .withColumn("file_name", F.when(F.col("is_taken"), stamped).otherwise(F.col("file_name")))
         .withColumn("folder", F.lit("completed"))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from turnwire.execution import concurrently, stage
 from turnwire.operators import profiling, search, selection, terms
+from turnwire.plans.ingestion import quarantine_files
 from turnwire.sinks import catalog
 from turnwire.sinks.warehouse import Warehouse
 from turnwire.sources import settings
@@ -60,6 +61,6 @@ def profile_workbooks(files: DataFrame, warehouse: Warehouse) -> DataFrame:
     concurrently(
         warehouse.spark,
         lambda: warehouse.write(catalog.WORKBOOK_PREVIEWS, profiling.previews(readable)),
-        lambda: warehouse.write(catalog.QUARANTINED_WORKBOOKS, waiting.join(errors, "file_id")),
+        lambda: quarantine_files(errors, waiting, warehouse),
     )
     return profiling.profile_columns(readable)

@@ -10,14 +10,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from turnwire.execution import concurrently
+from turnwire.execution import concurrently, semi_join, spread, stage
 from turnwire.operators.digests import corpus_answers
 from turnwire.operators.monitoring import newest_workbooks
 from turnwire.operators.news import with_searches, with_top_articles
 from turnwire.operators.reports import MARKDOWN_MAIL_BODY, report_mails
 from turnwire.operators.selection import DEFAULT_MODE, Selection, select_signals, with_mode
 from turnwire.plans.history import with_next_ids
-from turnwire.plans.ingestion import archive_files, ingest_mail, quarantine_rejected
+from turnwire.plans.ingestion import archive_files, ingest_mail, quarantine_files
 from turnwire.plans.reporting import JobResult, ReportSetup, queue_mails, report_and_score, unfinished
 from turnwire.sinks import catalog
 from turnwire.sinks.warehouse import Warehouse
@@ -75,12 +75,11 @@ def report_mailbox(
     An attachment cannot change, so one that fails is quarantined and not tried again.
     """
     warehouse = setup.warehouse
-    attachments = _with_run_ids(ingest_mail(messages, warehouse, subject_term), warehouse)
-    pending = warehouse.missing(catalog.RUN_OUTCOMES, attachments).selectExpr(
-        "run_id AS file_id", "desk", "'uploads' AS folder", "file_name", "received_at AS modified_at", "file_bytes"
-    )
+    attachments = ingest_mail(messages, warehouse, subject_term)
+    open_runs = warehouse.missing(catalog.RUN_OUTCOMES, _number_runs(attachments, warehouse))
     handled = warehouse.read(catalog.RUN_OUTCOMES).limit(0)
-    if not pending.isEmpty():
+    if not open_runs.isEmpty():
+        pending = _as_uploads(attachments, open_runs)
         handled = _report_workbooks(pending, articles, setup)
         issued = handled.where("status = 'completed'").selectExpr("run_id", "report_name AS file_name")
         addressed = handled.withColumn("recipients", F.lit(setup.settings.recipients))
@@ -99,12 +98,21 @@ def report_mailbox(
     return JobResult(outcomes, handled)
 
 
-def _with_run_ids(attachments: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Give each attachment a run number that it keeps for good."""
+def _number_runs(attachments: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Each accepted message with the run number that it keeps for good."""
     new = warehouse.missing(catalog.MAIL_RUNS, attachments.select("message_id", "received_at"))
     numbered = with_next_ids(new, warehouse.read(catalog.MAIL_RUNS), "run_id", ["received_at", "message_id"])
     warehouse.write(catalog.MAIL_RUNS, numbered)
-    return attachments.join(warehouse.read(catalog.MAIL_RUNS), "message_id")
+    return warehouse.read(catalog.MAIL_RUNS)
+
+
+def _as_uploads(attachments: DataFrame, runs: DataFrame) -> DataFrame:
+    """The attachments of some runs as waiting files, picked once from all that were ever stored."""
+    picked = semi_join(attachments, runs, ["message_id"]).join(runs, "message_id")
+    files = picked.selectExpr(
+        "run_id AS file_id", "desk", "'uploads' AS folder", "file_name", "received_at AS modified_at", "file_bytes"
+    )
+    return spread(stage(files), "file_id")
 
 
 def _report_workbooks(
@@ -114,7 +122,7 @@ def _report_workbooks(
     selection, _ = concurrently(
         setup.warehouse.spark,
         lambda: select_from_workbooks(workbooks, mode, row_limit),
-        lambda: quarantine_rejected(workbooks, files, setup.warehouse),
+        lambda: quarantine_files(workbooks.rejected, files, setup.warehouse),
     )
     answered = corpus_answers(with_top_articles(with_searches(selection.rows, setup.lexicon), articles))
     return report_and_score(selection, answered, setup)

@@ -18,6 +18,8 @@ from turnwire.execution import stage
 # Failures that may pass by themselves.
 TRANSIENT_OUTCOMES = ("quota", "server_error", "unavailable")
 
+_SLOW_ANSWER_SECONDS = 20
+
 
 class ServiceError(Exception):
     """What a caller's client raises to say how a call failed. Any other exception has the outcome ``error``."""
@@ -31,14 +33,19 @@ class ServiceError(Exception):
 class Pace:
     """How fast a service may be called: ``calls_per_second`` in all, shared equally by ``tasks`` tasks.
 
-    Without a rate there is no waiting; without a number of tasks every core calls. Paced calls are made in lots that
-    take about ``lot_seconds``, and each lot is stored before the next begins, so a job that dies loses only one.
+    Without a rate there is no waiting. Paced calls are made in lots that take about ``lot_seconds``, and each lot is
+    stored before the next begins, so a job that dies loses only one.
     """
 
     calls_per_second: float | None = None
     tasks: int | None = None
     lot_seconds: float = 600.0
 
+    def task_count(self, cores: int) -> int:
+        """``tasks``, or by default no more of the cores than it takes to keep up the rate with slow answers."""
+        needed = math.ceil(self.calls_per_second * _SLOW_ANSWER_SECONDS) if self.calls_per_second else cores
+        return self.tasks or min(cores, needed)
+
 
 @dataclass(frozen=True)
 class Retries:
@@ -76,7 +83,7 @@ def call_service(
     be stored before it is used. Only the calls of a task that is lost before it ends are then made again.
     """
     arguments = [column for column in requests.columns if column not in keys]
-    tasks = pace.tasks or requests.sparkSession.sparkContext.defaultParallelism
+    tasks = pace.task_count(requests.sparkSession.sparkContext.defaultParallelism)
     interval = tasks / pace.calls_per_second if pace.calls_per_second else 0.0
     result_fields = StructType.fromDDL("outcome string, attempts int, reply string")
     schema = StructType([*[requests.schema[key] for key in keys], *result_fields])

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from turnwire.execution import hadoop_path, shared_folder, stage
+from turnwire.execution import hadoop_path, semi_join, shared_folder, stage
 
 _FINISHED, _SNAPSHOT = "/_SUCCESS", "/_SNAPSHOT"
 
@@ -67,8 +67,9 @@ class Warehouse:
             return self.spark.range(0).limit(0).to(table.fields)
         rows = self._scan(table, batches)
         if len(batches) > 1 and not table.write_once:
-            newest = rows.groupBy(*table.key).agg(F.max("batch").alias("batch"))
-            rows = rows.join(newest, [*table.key, "batch"], "left_semi")
+            # The first batch replaces nothing, and after compacting it holds most of the table.
+            rewrites = rows.where(f"batch > {batches[0]}").groupBy(*table.key).agg(F.expr("max(batch) AS newest"))
+            rows = rows.join(rewrites, list(table.key), "left").where("newest IS NULL OR batch = newest")
         return table.shape(rows)
 
     def write(self, table: Table, rows: DataFrame) -> int:
@@ -104,7 +105,7 @@ class Warehouse:
         rows = combine(rows)
         if self.exists(table):
             rows = stage(table.shape(rows))
-            rows = combine(self.read(table).join(rows, list(table.key), "left_semi").unionByName(rows))
+            rows = combine(semi_join(self.read(table), rows, table.key).unionByName(rows))
         self.write(table, rows)
 
     def compact(self, table: Table) -> int:
