@@ -31,7 +31,6 @@ def local_session(cores: int, memory: str = "8g", settings: Mapping[str, str] |
         {
             "spark.master": f"local[{cores}]",
             "spark.driver.memory": memory,
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
             "spark.sql.shuffle.partitions": str(cores),
             "spark.ui.showConsoleProgress": "false",
             # Text work is heavy per byte, so even a small shuffle is worth sharing among the cores.

@@ -50,7 +50,7 @@ def _parse(package: zipfile.ZipFile, part: str) -> Element:
 
 
 def _links(package: zipfile.ZipFile, part: str) -> dict[str, str]:
-    """The parts that a part refers to, under both the id and the type of each reference."""
+    """The parts that a part refers to, under both the id and the type of each link."""
     folder, name = posixpath.split(part)
     links = {}
     for link in _parse(package, posixpath.join(folder, "_rels", f"{name}.rels")):
