@@ -43,6 +43,17 @@ def number_rows(
     return _carry(numbered, offsets, piece, name, f"{name} + coalesce(_carried, 0)")
 
 
+def running_total(frame: DataFrame, keys: Sequence[str], order: Order, column: str, name: str) -> DataFrame:
+    """Add the sum of the non-null ``column`` over the group's rows up to and including this one."""
+    sliced, piece = _sorted_slices(frame, keys, order), [*keys, "_slice"]
+    earlier_slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    totals = sliced.groupBy(*piece).agg(F.sum(column).alias("_total"))
+    offsets = totals.select(*piece, F.sum("_total").over(earlier_slices).alias("_carried"))
+    so_far = Window.partitionBy(*piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    summed = _slice_per_task(sliced).withColumn(name, F.sum(column).over(so_far))
+    return _carry(summed, offsets, piece, name, f"{name} + coalesce(_carried, 0)")
+
+
 def previous_value(frame: DataFrame, keys: Sequence[str], order: Sequence[str], column: str, name: str) -> DataFrame:
     """Add the non-null ``column`` of the row before in the group's ascending order; null for a group's first row."""
     sliced, piece = _sorted_slices(frame, keys, order), [*keys, "_slice"]
@@ -59,7 +70,7 @@ def _sorted_slices(frame: DataFrame, keys: Sequence[str], order: Order) -> DataF
 
 def _slice_per_task(sliced: DataFrame) -> DataFrame:
     # Hashing would put several slices of a hot group into one task and leave others idle.
-    slices = sliced.rdd.getNumPartitions()
+    slices = int(sliced.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return sliced.repartitionById(slices, "_slice") if slices > 1 else sliced
 
 
