@@ -56,7 +56,8 @@ def drop_near_copies(
     in one class already and are not compared with each other again, so a flood of near copies takes linear time.
     """
     _, nodes = _collapse(documents, similarity)
-    members = _members(nodes, documents)
+    # Nothing is counted, so a link may be used wherever it is seen, whichever bucket it belongs to.
+    members = _members(nodes, documents).withColumn("buckets", F.col("bands"))
     settled = stage(_verify(_blocks_with_home(members, block_texts), similarity).where("neighbour = home"))
     flags = settled.selectExpr("home", "node", "true AS settled").distinct()
     members = members.join(flags, ["home", "node"], "left").fillna(False, "settled")
