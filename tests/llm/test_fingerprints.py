@@ -29,7 +29,8 @@ def containments(spark, pairs: list[tuple], **parameters) -> list[float]:
 def test_keeping_every_hash_is_exact(spark):
     draw = Random(10)
     pairs = [tuple(" ".join(draw.choices("aAb", k=draw.randint(0, 30))) for _ in "ab") for _ in range(200)]
-    assert containments(spark, pairs, fraction=1) == [len(shingles(a) & shingles(b)) / len(shingles(a)) for a, b in pairs]
+    expected = [len(shingles(a) & shingles(b)) / len(shingles(a)) for a, b in pairs]
+    assert containments(spark, pairs, fraction=1) == expected
 
 
 def test_a_sketch_is_every_hash_below_the_threshold(spark):

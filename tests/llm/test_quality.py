@@ -51,7 +51,8 @@ def test_marginals_equal_an_enumeration_of_all_labellings():
 def test_fitting_recovers_the_model_that_drew_the_labels():
     draw, truth = np.random.default_rng(19), ChainCrf(np.array([1.0, -0.5]), -0.4, 1.5)
     features = draw.normal(size=(3000, 5, 2))
-    drawn = [draw.choice(options, p=chances) for options, chances in (labelling_probabilities(truth, f) for f in features)]
+    chains = [labelling_probabilities(truth, chain) for chain in features]
+    drawn = [draw.choice(labellings, p=chances) for labellings, chances in chains]
     fitted = fit_chain_crf(features.reshape(-1, 2), np.concatenate(drawn), np.arange(0, 15_001, 5), 0.0, 0.1)
     assert [*fitted.weights, fitted.bias, fitted.coupling] == pytest.approx([1.0, -0.5, -0.4, 1.5], abs=0.1)
 

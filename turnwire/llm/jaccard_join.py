@@ -149,8 +149,8 @@ def _tile_links(tile: pa.RecordBatch, similarity: Similarity) -> pa.Table:
     links[left] += linked @ copies[right]
     links[right] += copies[left] @ linked
     rows, columns = np.nonzero(linked)
-    roots, found = least_connected(len(tile), left[rows], right[columns]), links > 0
-    return pa.table({"home": home[found], "node": nodes[found], "neighbour": nodes[roots[found]], "links": links[found]})
+    roots = least_connected(len(tile), left[rows], right[columns])
+    return pa.table({"home": home, "node": nodes, "neighbour": nodes[roots], "links": links}).filter(links > 0)
 
 
 def _with_keepers(nodes: DataFrame, links: DataFrame) -> DataFrame:

@@ -53,7 +53,7 @@ def ngram_hashes(texts: pa.Array, ngram_words: int) -> tuple[np.ndarray, np.ndar
 
 
 def signatures(texts: pa.Array, similarity: Similarity) -> pa.Array:
-    """Each text's digest of its ``wording``, its number of n-grams as ``size`` and the hash of each of its ``bands``."""
+    """Per text: a digest of its ``wording``, its number of n-grams as ``size``, and the hashes of its ``bands``."""
     n_bands, n_rows = similarity.banding()
     ngrams, offsets = ngram_hashes(texts, similarity.ngram_words)
     values = scramble(ngrams).astype(np.uint32) | np.uint32(1)

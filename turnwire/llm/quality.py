@@ -15,7 +15,7 @@ from turnwire.llm.line_features import FEATURES, measure_lines, with_neighbours
 THRESHOLD = 0.7
 # The probability of a good line before any label has been seen.
 _PRIOR = 0.9
-_QUALITY = "struct<score: double, lines: array<struct<line_no: int, n_chars: int, p_good: double, good: boolean>>>"
+_QUALITY = "score double, lines array<struct<line_no: bigint, n_chars: bigint, p_good: double, good: boolean>>"
 
 
 def fit_quality(
@@ -75,9 +75,7 @@ def _quality(model: ChainCrf) -> Column:
         p_good = model.marginals(with_neighbours(lines.features, lines.offsets), lines.offsets)
         text, _ = expand(np.diff(lines.offsets))
         good_chars, all_chars = (np.bincount(text, part, len(texts)) for part in (p_good * lines.chars, lines.chars))
-        labelled = struct_array(
-            line_no=lines.numbers.astype(np.int32), n_chars=lines.chars.astype(np.int32), p_good=p_good, good=p_good > 0.5
-        )
+        labelled = struct_array(line_no=lines.numbers, n_chars=lines.chars, p_good=p_good, good=p_good > 0.5)
         return struct_array(score=good_chars / np.maximum(all_chars, 1), lines=list_array(lines.offsets, labelled))
 
     return text_function(judge, _QUALITY)(whole_text())
