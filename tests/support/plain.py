@@ -2,6 +2,7 @@
 
 import base64
 import email
+import email.message
 import email.policy
 import html
 import io
@@ -12,6 +13,7 @@ from collections import Counter, defaultdict
 from dataclasses import dataclass, field
 from datetime import date, datetime, timedelta
 from functools import cache
+from itertools import groupby
 
 from tests.support.compare import read_table, stated
 from turnwire.functions.porter import stem
@@ -199,6 +201,10 @@ def messages(folder: str) -> list[dict]:
     return [{**row, **_judge(row)} for row in distinct.values()]
 
 
+def _parameters(part: email.message.EmailMessage, header: str = "content-type") -> dict:
+    return part[header].params if header in part else {}
+
+
 def _judge(row: dict) -> dict:
     text = row["raw_message"]
     if text is None or not re.fullmatch(r"([\w-]{4})*([\w-]{2}(==)?|[\w-]{3}=?)?", text, re.ASCII):
@@ -210,7 +216,7 @@ def _judge(row: dict) -> dict:
             "part_no": part_no,
             "subject": subject,
             "content_type": part.get_content_type(),
-            "file_name": part.get_filename(),
+            "file_name": _parameters(part, "content-disposition").get("filename", _parameters(part).get("name")),
             "size_bytes": None if part.is_multipart() else len(part.get_payload(decode=True)),
             "content": part.get_payload(decode=True),
         }
@@ -226,12 +232,17 @@ def _judge(row: dict) -> dict:
     return {"parts": parts, "status": status, "attachment": books[0] if status == "accepted" else None}
 
 
-@cache
-def article_count(folder: str, company_name: str | None, as_of: date) -> int:
-    """How many articles of the week up to ``as_of`` name a company."""
+def name_term(folder: str, company_name: str | None) -> str:
     words = re.findall(r"[^\W_]+", (company_name or "").lower())
     while len(words) > 1 and words[-1] in word_list(folder, "suffix"):
         words.pop()
+    return " ".join(words)
+
+
+@cache
+def article_count(folder: str, company_name: str | None, as_of: date) -> int:
+    """How many articles of the week up to ``as_of`` name a company."""
+    words = name_term(folder, company_name).split()
     return sum(
         f" {' '.join(words)} " in f" {' '.join(article['words'])} "
         for article in stated(folder, "english_articles")
@@ -247,3 +258,27 @@ def area_under_roc(labels: list[bool], ranks: list[float]) -> float:
         wins += tallies[rank, True] * (lower_negatives + tallies[rank, False] / 2)
         lower_negatives += tallies[rank, False]
     return wins / (sum(labels) * lower_negatives)
+
+
+def markdown_blocks(text: str) -> list[tuple[str, object]]:
+    """The kind and text of each block. In place of its text, a table has its rows and whether the first is a header."""
+    blocks = []
+    for is_table, group in groupby(text.split("\n"), lambda line: line.lstrip().startswith("|")):
+        lines = list(group)
+        if not is_table:
+            blocks += map(_text_block, lines)
+            continue
+        separators = [place for place, line in enumerate(lines) if re.fullmatch(r"[-|:\s]*", line)]
+        lines = [lines[0], *lines[separators[0] + 1 :]] if separators else lines
+        grid = [[cell.strip() for cell in line.split("|") if cell.strip()] for line in lines]
+        width = max(1, *map(len, grid))
+        blocks.append(("table", ([cells + [""] * (width - len(cells)) for cells in grid], bool(separators))))
+    return blocks
+
+
+def _text_block(line: str) -> tuple[str, str]:
+    for prefix, kind in {"# ": "heading1", "## ": "heading2", "### ": "heading3", "* ": "bullet"}.items():
+        if line.startswith(prefix):
+            return kind, line.removeprefix(prefix)
+    tagged = re.sub(r"\*(.*?)\*", r"<i>\1</i>", re.sub(r"\*\*(.*?)\*\*", r"<b>\1</b>", line))
+    return ("paragraph", tagged) if line.strip() else ("blank", "")

@@ -25,14 +25,14 @@ def test_uploads_from_a_folder_to_exported_reports(tmp_path, warehouse, capsys):
     data, inbox = write_tables(tmp_path / "data", config_files=PROMPTS), tmp_path / "inbox"
     inbox.mkdir()
     command = ["uploads", "big_movers", "--data", data, "--output", warehouse.folder, "--folder", str(inbox)]
-    assert cli.main(command) == 2
+    assert cli.main([*command, "--dry-run"]) == 2
     assert "waiting" in capsys.readouterr().err
 
     (inbox / "old.xlsx").write_bytes(b"no workbook")
     os.utime(inbox / "old.xlsx", (1e9, 1e9))
     (inbox / "new.xlsx").write_bytes(workbook(HEADERS, signal("SMALL", 1), signal("BIG", 9)))
     assert cli.main([*command, "--newest", "--limit", "1", "--model", "string:capwords"]) == 0
-    assert cli.main([*command, "--file", "old.xlsx"]) == 3
+    assert cli.main([*command, "--file", "old.xlsx", "--dry-run"]) == 3
     outcomes = rows(warehouse.read(catalog.RUN_OUTCOMES), "input_filename", "reason", "symbols")
     assert outcomes == [("new.xlsx", None, "BIG"), ("old.xlsx", "unreadable", None)]
     assert sorted(file.name for file in inbox.iterdir()) == ["new.xlsx", "old.xlsx"]
@@ -53,7 +53,7 @@ def test_mailbox_with_another_subject_term_searches_the_article_store(tmp_path,
     store = str(tmp_path / "store")
     assert cli.main(["query", "upsert_article_store", "--data", data, "--output", store]) == 0
     options = ["--output", warehouse.folder, "--subject-term", "S&P500", "--article-store", store]
-    assert cli.main(["mailbox", "--data", data, *options]) == 0
+    assert cli.main(["mailbox", "--data", data, "--dry-run", *options]) == 0
     assert rows(warehouse.read(catalog.RUN_OUTCOMES), "run_id", "articles") == [(1, 1)]
     assert rows(warehouse.read(catalog.UNMAILED_RUNS)) == [(1, "no_recipients")]
 
@@ -63,3 +63,34 @@ def test_runs_without_input_and_wrong_usage_exit_differently(tmp_path, warehouse
     with pytest.raises(SystemExit) as stop:
         cli.main(["uploads", "no_such_mode"])
     assert stop.value.code == 1
+
+
+@pytest.mark.parametrize("job", ["mailbox", "uploads"])
+def test_no_report_is_filled_without_a_model_unless_that_is_asked_for(tmp_path, awkward, capsys, job):
+    with pytest.raises(SystemExit) as stop:
+        cli.main([job, "--data", awkward, "--output", str(tmp_path / "output")])
+    assert stop.value.code == 1 and "--dry-run --model is required" in capsys.readouterr().err
+    assert not (tmp_path / "output").exists()
+
+
+def test_workbooks_from_a_folder_to_exported_rule_reports_and_queries(tmp_path, warehouse, capsys):
+    stories = [{"article_id": 1, "title": "Big rose", "published_at": "2025-09-25"}]
+    data, inbox = write_tables(tmp_path / "data", news_articles=stories), tmp_path / "inbox"
+    inbox.mkdir()
+    (inbox / "_dow30.xlsx").write_bytes(workbook(HEADERS, signal("SMALL", 1), [*signal("BIG", 9), 6, 5, 2, "Energy"]))
+    os.utime(inbox / "_dow30.xlsx", (NOON.timestamp(), NOON.timestamp()))
+    options = ["--data", data, "--output", warehouse.folder, "--folder", str(inbox), "--limit=1", "--days-back=20"]
+    assert [cli.main(["workbooks", "big_movers", *options]) for _ in range(2)] == [0, 2]
+
+    assert cli.main(["export", "rule_reports", "--output", warehouse.folder, "--to", str(tmp_path / "a b")]) == 0
+    (report,) = (tmp_path / "a b").rglob("Summary-*.md")
+    assert [line for line in report.read_text().splitlines() if line.startswith(("| BIG", "| 1 ", "No data"))] == [
+        "| BIG | BIG Inc. | 2025-10-10 | up | 1.0 | 1.0 | 1.0 |",
+        "| 1 | Energy | 1 | 0 |  |  |",
+        "| BIG | High | 0.33 | Big rose |  |",
+        "| BIG | 0.67 | supported | no |",
+        "| 1 | BIG | 2.0 | 1 |",
+        "No data available.",
+    ]
+    assert cli.main(["query", "latest_signals", "--data", data, "--loaded", warehouse.folder]) == 0
+    assert "SMALL" in capsys.readouterr().out

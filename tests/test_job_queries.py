@@ -1,10 +1,15 @@
 """The end-to-end jobs give, for a whole batch, what each input would give alone."""
 
+from collections import Counter
+
+import pytest
+
 from tests.support import plain
-from tests.support.compare import assert_same, read_table, rows, stated
+from tests.support.builders import write_tables
+from tests.support.compare import assert_same, read_table, records, rows, stated
 from tests.support.plain import grouped, pick
-from turnwire.queries import jobs, reports, streams
-from turnwire.schemas import SCORES
+from turnwire.queries import analyses, jobs, reports, streams
+from turnwire.schemas import REPORT_COLUMNS, SCORES
 from turnwire.sinks import catalog
 
 
@@ -35,10 +40,20 @@ def test_mailbox_job(spark, folder):
     assert_same(jobs.mailbox_to_outbox(spark, folder), mail_outcomes(folder))
 
 
-def test_streamed_mailbox_job(spark, awkward):
+def test_streamed_mailbox_job(spark, awkward, warehouse):
     columns = ["message_id", "status", "selected_rows", "articles", "report_name"]
     expected = [pick(row, *columns) for row in mail_outcomes(awkward)]
-    assert_same(streams.stream_ingest(spark, awkward).select(*columns), expected)
+    streamed = streams.stream_ingest(spark, awkward, warehouse.folder)
+    assert_same(streamed.select(*columns), expected)
+
+    written = warehouse.read(catalog.REPORTS).join(warehouse.read(catalog.MAIL_RUNS), "run_id")
+    attachments = {message["message_id"]: message["attachment"] for message in plain.messages(awkward)}
+    scored = []
+    for message_id, report in rows(written, "message_id", "report"):
+        selected = plain.read_sheet(attachments[message_id]["content"]).selected()
+        signals = [{**row, "search_query": plain.name_term(awkward, row["company_name"])} for row in selected]
+        scored.append({"message_id": message_id, **pick(plain.scores(awkward, report, signals), *SCORES)})
+    assert_same(streamed.where("status = 'completed'").select("message_id", *SCORES), scored)
 
 
 def test_upload_job(spark, folder):
@@ -73,20 +88,131 @@ def test_core_job(spark, folder, warehouse):
 
     assert_same(jobs.runs_to_scored_reports(spark, folder, warehouse.folder), expected)
     assert_same(warehouse.read(catalog.REPORTS), stated(folder, "write_reports"))
+    assert_same(warehouse.read(catalog.REPORT_BLOCKS), layout(folder))
     assert_same(warehouse.read(catalog.DIGESTS), stated(folder, "write_news_digests"))
     assert rows(warehouse.read(catalog.RUN_HISTORY), "run_id") == [(run_id,) for run_id in sorted(written)]
     failures = [(run["run_id"], run["status"]) for run in stated(folder, "validate_runs") if run["status"] != "ok"]
     assert rows(warehouse.read(catalog.FAILED_RUNS), "run_id", "reason") == sorted(failures)
 
 
-def test_offline_lookup_covers_every_selected_symbol(spark, awkward):
-    selected = stated(awkward, "select_signals")
-    expected = [(row["run_id"], row["row_no"], "name" if row["symbol"] is None else "lookup") for row in selected]
-    assert rows(reports.live_name_lookup(spark, awkward), "run_id", "row_no", "origin") == sorted(expected)
+def layout(folder: str) -> list[dict]:
+    listings, responses = (grouped(stated(folder, name), "run_id") for name in ("signal_listing", "generate_responses"))
+    titles = {row["prompt_no"]: row["title"] for row in stated(folder, "build_prompts")}
+    expected = []
+    for run in stated(folder, "sound_runs"):
+        signals = sorted(listings[run["run_id"]], key=lambda row: row["pos"])
+        grid = [[c.header for c in REPORT_COLUMNS], *([row[c.name] for c in REPORT_COLUMNS] for row in signals)]
+        blocks = [
+            (None, "heading1", f"Signal Report - {run['run_date']}"),
+            (None, "heading2", "Subset Data Listing"),
+            (None, "table", (grid, True)) if signals else (None, "paragraph", "No data available."),
+            (None, "heading2", "Analysis"),
+        ]
+        for number, response in sorted((row["prompt_no"], row["response"]) for row in responses[run["run_id"]]):
+            blocks += [(number, *block) for block in [("heading3", titles[number]), *plain.markdown_blocks(response)]]
+        blocks.append((None, "footer", "This content was created with Artificial Intelligence"))
+        blocks.append((None, "footer", f"Generated on: {run['started_at']:%Y-%m-%d %H:%M:%S}"))
+        for block_no, (prompt_no, kind, content) in enumerate(blocks, 1):
+            (lines, has_header), first = (content, 1) if kind == "table" else (([[content]], False), 0)
+            expected += [
+                (run["run_id"], block_no, row_no, column_no, prompt_no, kind, has_header and row_no == 1, cell)
+                for row_no, line in enumerate(lines, first)
+                for column_no, cell in enumerate(line, first)
+            ]
+    return [dict(zip(catalog.REPORT_BLOCKS.fields.names, row)) for row in expected]
+
+
+def test_report_layout(spark, folder):
+    assert_same(reports.report_layout(spark, folder), layout(folder))
+
+
+def test_the_backtest_stores_its_tally(spark, samples, warehouse):
+    analyses.backtest_signal_ratings(spark, samples / "sf0.01", warehouse.folder)
+    followed = stated(str(samples / "sf0.01"), "backtest_signal_ratings")
+    tally = Counter((row["potential"], row["outcome"]) for row in followed)
+    assert rows(warehouse.read(catalog.RATING_OUTCOMES)) == sorted((*key, count) for key, count in tally.items())
+
+
+def workbooks(folder: str) -> list[dict]:
+    """The uploaded and the mailed workbooks, each with its ``sheet`` and a made-up ``run_id``."""
+    found = [
+        {**file, "origin": "upload", "input_id": str(file["file_id"]), "started_at": file["modified_at"]}
+        for file in plain.uploads(folder)
+    ]
+    for message in plain.messages(folder):
+        if attachment := message["attachment"]:
+            named = {"origin": "mail", "input_id": message["message_id"], "file_name": attachment["file_name"]}
+            sheet = plain.read_sheet(attachment["content"])
+            found.append({**named, "desk": message["desk"], "started_at": message["received_at"], "sheet": sheet})
+    return [{**book, "run_id": run_id} for run_id, book in enumerate(found)]
+
+
+@pytest.fixture(scope="module")
+def as_runs(folder, tmp_path_factory) -> str:
+    """Input tables in which each sound workbook is a loaded run, with the recordings that would answer for it."""
+    kept = {name: read_table(folder, name) for name in ("news_articles", "config_files", "word_lists")}
+    made = {name: [] for name in ("signal_runs", "signal_rows", "lookup_replies", "model_calls", "search_responses")}
+    recorded = {name: grouped(read_table(folder, name), "run_id") for name in ("lookup_replies", "model_calls")}
+    desks = grouped(read_table(folder, "signal_runs"), "desk")
+    responses = grouped(sorted(read_table(folder, "search_responses"), key=lambda row: row["response_id"]), "symbol")
+    for book in workbooks(folder):
+        sheet, own, start = book["sheet"], pick(book, "run_id"), book["started_at"]
+        if sheet.reason:
+            continue
+        made["signal_runs"].append({**book, "headers": list(sheet.headers.values())})
+        for row in sheet.signals:
+            date_text = row["reversal_date"] and str(row["reversal_date"])
+            made["signal_rows"].append({**row, **own, "reversal_date": date_text})
+        earlier = [(run["started_at"], run["run_id"]) for run in desks[book["desk"]] if run["started_at"] <= start]
+        for name, by_run in recorded.items():
+            made[name] += [{**row, **own} for row in by_run[max(earlier)[1]]] if earlier else []
+        for row in (row for symbol in {row["symbol"] for row in sheet.signals} for row in responses[symbol]):
+            if 0 <= (start.date() - row["received_at"].date()).days <= 7:
+                made["search_responses"].append({**row, **own, "response_id": len(made["search_responses"])})
+    return write_tables(tmp_path_factory.mktemp("as_runs"), **kept, **made)
+
+
+def test_mailed_workbooks_are_reported_like_loaded_runs_with_the_same_recordings(spark, folder, as_runs, warehouse):
+    signals, responses, digests, written = (
+        grouped(stated(as_runs, name), "run_id")
+        for name in ("answered_signals", "generate_responses", "write_news_digests", "write_reports")
+    )
+    expected = []
+    for book in (book for book in workbooks(folder) if book["origin"] == "mail"):
+        own = signals[book["run_id"]]
+        (digest,) = digests.get(book["run_id"], [{"digest": None}])
+        (report,) = written.get(book["run_id"], [{"report": "", "report_name": None}])
+        results = {
+            "selected_rows": len(own),
+            "looked_up_rows": sum(row["origin"] == "lookup" for row in own),
+            "rows_with_news": sum(row["status"] == "found" for row in own),
+            "answered_prompts": sum(row["status"] == "ok" for row in responses[book["run_id"]]),
+            "digest": digest["digest"],
+            "report_name": report["report_name"],
+            **pick(plain.scores(folder, report["report"], own), *SCORES),
+        }
+        names = {"message_id": book["input_id"], "desk": book["desk"]}
+        expected.append({**names, **outcome(results, book["sheet"].reason)})
+    assert_same(jobs.mailbox_to_searched_reports(spark, folder, warehouse.folder), expected)
+    completed = sum(row["status"] == "completed" for row in expected)
+    for table in (catalog.REPORTS, catalog.RUN_HISTORY, catalog.ARCHIVE, catalog.OUTBOX):
+        assert warehouse.read(table).count() == completed
 
 
-def test_offline_analysis_sees_every_selected_signal(spark, awkward):
-    sizes = {row["run_id"]: row["selected_rows"] for row in stated(awkward, "signals_json")}
-    answers = rows(reports.live_model_analysis(spark, awkward), "run_id", "prompt_no", "response")
-    assert [answer[:2] for answer in answers] == [(run_id, number) for run_id in sorted(sizes) for number in (1, 2)]
-    assert all(f"Signals: {sizes[run_id]} (" in response for run_id, _, response in answers)
+def test_loaded_workbooks_feed_the_analyses(spark, folder, as_runs, warehouse):
+    summaries = {row["run_id"]: row for row in stated(as_runs, "rule_based_reports")}
+    columns = list(next(iter(summaries.values())))[1:]
+    expected = []
+    for book in workbooks(folder):
+        summary = summaries.get(book["run_id"], dict.fromkeys(columns))
+        results = outcome({"loaded_rows": len(book["sheet"].signals), **pick(summary, *columns)}, book["sheet"].reason)
+        expected.append({**pick(book, "origin", "input_id", "desk", "file_name"), **results})
+    assert_same(jobs.workbooks_to_rule_reports(spark, folder, warehouse.folder), expected)
+
+    made_up = {(book["origin"], book["input_id"]): book for book in workbooks(folder)}
+    books = {run_id: made_up[origin, name] for origin, name, run_id in rows(warehouse.read(catalog.WORKBOOK_RUNS))}
+    setups = records(analyses.top_setups(spark, (folder, warehouse.folder)))
+    assert_same([{**row, **pick(books[row["run_id"]], "run_id")} for row in setups], stated(as_runs, "top_setups"))
+    reasons = {run_id: book["sheet"].reason for run_id, book in books.items() if book["sheet"].reason}
+    assert dict(rows(warehouse.read(catalog.QUARANTINED_WORKBOOKS), "file_id", "reason")) == reasons
+    assert {run_id for (run_id,) in rows(warehouse.read(catalog.RULE_REPORTS), "run_id")} == books.keys() - reasons

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.support import plain
 from tests.support.compare import assert_same, read_table, records, rows, stated
 from turnwire.learning import follow_through, news_direction
+from turnwire.learning import themes as news_themes
 from turnwire.queries import analyses
 from turnwire.queries.analyses import SPLIT_DAY
 from turnwire.queries.wiring import Workspace
@@ -110,6 +111,23 @@ def test_articles_lie_nearest_to_their_own_theme(spark, folder, warehouse):
     distances = np.array([np.linalg.norm(vectors - centre, axis=1) for centre in centres])
     assert (distances.argmin(axis=0) == themes).mean() >= 0.95
     assert rows(warehouse.read(catalog.NEWS_THEMES), "theme", "articles") == sorted(Counter(themes).items())
+    for theme, leading in rows(warehouse.read(catalog.NEWS_THEMES), "theme", "leading_words"):
+        assert leading == leading_words(vocabulary, vectors > 0, themes, theme)
+
+
+def leading_words(vocabulary: list[str], used: np.ndarray, themes: np.ndarray, theme: int) -> list[str]:
+    """The words whose share of the theme's articles most exceeds their share in all the themes that use them."""
+    uses = np.array([used[themes == other].sum(axis=0) for other in range(8)])
+    sizes = np.bincount(themes)[:, None]
+    lifts = uses[theme] / sizes[theme] - uses.sum(axis=0) / (sizes * (uses > 0)).sum(axis=0)
+    return [word for _, word, count in sorted(zip(-lifts, vocabulary, uses[theme])) if count][:10]
+
+
+def test_themes_that_do_not_settle_are_refused(spark, awkward, monkeypatch):
+    monkeypatch.setattr(news_themes, "_STARTS", 2)
+    data = Workspace(spark, awkward)
+    with pytest.raises(RuntimeError, match="No start of k-means settled"):
+        news_themes.learn_themes(data.articles, data.lexicon, settled_share=1.01)
 
 
 @pytest.mark.parametrize(

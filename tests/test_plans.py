@@ -8,7 +8,7 @@ from pyspark.sql.classic.dataframe import DataFrame
 from tests.support.builders import write_tables
 from tests.support.parallel import run_selected
 from turnwire.cli import named_queries
-from turnwire.queries import intake, news
+from turnwire.queries import intake, news, signals
 from turnwire.sinks.warehouse import Warehouse
 
 QUERIES = named_queries()
@@ -60,9 +60,16 @@ def test_the_news_search_filters_at_the_scan_and_ranks_before_shuffling(large_in
     plan = plan_of(news.top_articles(large_input_session, samples / "sf0.001"))
     (scan,) = re.findall(r"FileScan parquet.*", plan)
     assert "EqualTo(lang,en)" in scan and "fetched_at" not in scan
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(published_at,2025-.*LessThan\(published_at,2025-", scan)
     assert re.search(r"WindowGroupLimit .* 5, Partial", plan)
     assert plan.count("regexp_extract_all") == 1
 
 
 def test_listing_files_reads_no_bytes(large_input_session, samples):
     assert "file_bytes" not in plan_of(intake.newest_upload(large_input_session, samples / "sf0.001"))
+
+
+@pytest.mark.parametrize("query, limit", [(signals.big_movers, 10), (signals.limit_signals, 2)])
+def test_limited_runs_drop_their_other_rows_before_the_shuffle(spark, samples, query, limit):
+    selected = query(spark, samples / "sf0.001")
+    assert re.search(rf"WindowGroupLimit .* {limit}, Partial", plan_of(selected))

@@ -1,6 +1,7 @@
 """Jobs and streams that are stopped half-way and started again end as if nothing had happened."""
 
 from datetime import datetime
+from pathlib import Path
 from random import Random
 
 import pytest
@@ -8,9 +9,9 @@ from pyspark.errors import StreamingQueryException
 
 from tests.support.awkward import awkward_tables
 from tests.support.builders import land, write_tables
-from tests.support.compare import assert_same, records
+from tests.support.compare import assert_same, records, stated
 from turnwire.plans.reporting import ExitStatus, report_runs
-from turnwire.plans.workbook_jobs import report_mailbox, report_uploads
+from turnwire.plans.workbook_jobs import accept_mail, report_by_rules, report_mail, report_uploads
 from turnwire.queries import streams
 from turnwire.queries.wiring import Workspace
 from turnwire.services.offline import OFFLINE_MODEL
@@ -40,8 +41,18 @@ def stop_at(monkeypatch):
     return lambda when, table: stops.update({table.name: when})
 
 
+def batch_folders(output) -> list[Path]:
+    return sorted(Path(output).glob("*/batch=*"))
+
+
 def mailbox_job(data: Workspace):
-    return report_mailbox(data.read("mail_messages"), data.articles, data.report_setup(OFFLINE_MODEL), CLOCK)
+    runs = accept_mail(data.read("mail_messages"), data.warehouse)
+    return report_mail(runs, data.articles, data.report_setup(OFFLINE_MODEL), CLOCK)
+
+
+def rule_job(data: Workspace):
+    files, messages = data.read("stored_files"), data.read("mail_messages")
+    return report_by_rules(files, messages, data.articles, data.lexicon, data.warehouse)
 
 
 def upload_job(data: Workspace):
@@ -57,6 +68,7 @@ def core_job(data: Workspace):
     [
         (mailbox_job, [catalog.CONSUMED_MESSAGES, catalog.RUN_OUTCOMES], ExitStatus.NO_INPUT),
         (upload_job, [catalog.REPORTS, catalog.RUN_OUTCOMES], ExitStatus.FAILED_RUNS),
+        (rule_job, [catalog.RULE_SUMMARIES], ExitStatus.NO_INPUT),
         (core_job, [catalog.MODEL_REPLIES, catalog.RUN_OUTCOMES], ExitStatus.FAILED_RUNS),
     ],
 )
@@ -70,7 +82,9 @@ def test_a_restarted_job_loses_and_repeats_nothing(spark, awkward, tmp_path, sto
         assert disturbed.warehouse.exists(catalog.REPORTS) or not disturbed.warehouse.exists(catalog.ARCHIVE)
 
     assert job(disturbed).exit_status() == ExitStatus.FAILED_RUNS
+    before = batch_folders(disturbed.warehouse.folder)
     again = job(disturbed)
+    assert batch_folders(disturbed.warehouse.folder) == before
     assert again.exit_status() == last_status
     assert again.handled.where("status = 'completed'").isEmpty()
     for table in filter(undisturbed.warehouse.exists, catalog.TABLES):
@@ -81,6 +95,7 @@ def test_a_restarted_job_loses_and_repeats_nothing(spark, awkward, tmp_path, sto
     "query, source, stop",
     [
         (streams.stream_mailbox_once, "mail_messages", catalog.MAIL_SIGNALS),
+        (streams.stream_ingest, "mail_messages", catalog.REPORTS),
         (streams.stream_upload_ledger, "stored_files", catalog.WORKBOOK_SIGNALS),
         (streams.stream_report_scores, "report_documents", catalog.REPORT_SCORES),
         (streams.stream_top_articles, "news_articles", catalog.TOP_ARTICLES),
@@ -103,3 +118,20 @@ def test_a_stream_ignores_batching_order_and_restarts(spark, awkward, tmp_path,
     expected = records(query(spark, awkward))
     for _ in range(2):
         assert_same(query(spark, folder, output), expected)
+
+
+@pytest.mark.parametrize(
+    "query, source",
+    [
+        (streams.stream_top_articles, "signal_runs"),
+        (streams.stream_watchlist_news, "config_files"),
+        (streams.stream_contrary_news_alerts, "signal_runs"),
+    ],
+)
+def test_a_news_stream_with_more_to_look_for_sees_the_consumed_articles(spark, awkward, tmp_path, query, source):
+    tables = awkward_tables()
+    folder, output = write_tables(tmp_path / "input", **{**tables, source: tables[source][:3]}), tmp_path / "output"
+    expected = stated(awkward, query.__name__)
+    assert query(spark, folder, output).count() != len(expected)
+    land(folder, source, tables[source][3:])
+    assert_same(query(spark, folder, output), expected)

@@ -7,10 +7,13 @@ from pathlib import Path
 
 import pytest
 
-from tests.support.builders import NOON
-from tests.support.compare import rows
+from tests.support.builders import HEADERS, NOON, mail, raw, workbook, write_tables
+from tests.support.compare import rows, stated
+from turnwire.operators.prompts import LOOKUP_INSTRUCTIONS
 from turnwire.plans import reporting
-from turnwire.services.calling import TRANSIENT_OUTCOMES, Pace, Retries, ServiceError, call_service
+from turnwire.plans.workbook_jobs import Scope
+from turnwire.queries import jobs, reports
+from turnwire.services.calling import TRANSIENT_OUTCOMES, Pace, Retries, ServiceError, call_service, in_lots
 from turnwire.services.model import LiveModel
 from turnwire.services.news_search import LiveSearch
 from turnwire.sinks import catalog
@@ -116,7 +119,7 @@ def test_equal_searches_share_a_call_and_errors_stay_with_their_symbol(spark, wa
 
 def test_the_rate_holds_over_all_tasks(spark):
     requests = spark.range(24).selectExpr("id", "'x' AS prompt")
-    (replies,) = call_service(requests, ["id"], lambda _: str(time.time()), Pace(10, tasks=3), NO_WAITING)
+    replies = call_service(requests, ["id"], lambda _: str(time.time()), Pace(10, tasks=3), NO_WAITING)
     starts = sorted(float(reply) for (reply,) in rows(replies, "reply"))
     assert starts[-1] - starts[0] >= (24 - 3) / 10 - 0.01
 
@@ -128,3 +131,64 @@ def test_lots_that_were_stored_survive_a_stop(spark, warehouse, call_log):
     warehouse.write(catalog.MODEL_REPLIES, next(model.analyse(requests)))
     assert 0 < len(calls()) < 12
     assert rows(reporting.generate_responses(requests, model, warehouse), "response") == [("1",)] * 12
+
+
+def test_an_unpaced_job_that_is_stopped_late_repeats_at_most_one_lot(spark, warehouse, tmp_path):
+    log = tmp_path / "calls"
+
+    def ask(prompt: str) -> str:
+        with log.open("ab", buffering=0) as file:
+            file.write(b".")
+            if file.tell() == 200:
+                raise SystemExit("stopped")
+        return prompt
+
+    requests = spark.range(200).selectExpr("id AS run_id", "1 AS prompt_no", "string(id) AS full_prompt")
+    with pytest.raises(Exception, match="stopped"):
+        reporting.generate_responses(requests, LiveModel(ask), warehouse)
+    assert reporting.generate_responses(requests, LiveModel(ask), warehouse).where("response = run_id").count() == 200
+    assert 200 < log.stat().st_size <= 200 + Pace().lot_size(spark.sparkContext.defaultParallelism)
+
+
+def test_no_lot_reads_the_files_of_another(spark):
+    lots = [(lot.inputFiles(), rows(lot)) for lot in in_lots(spark.range(100), ["id"], Pace(lot_calls=25))]
+    files = [file for own, _ in lots for file in own]
+    assert len(lots) == 4 and len(set(files)) == len(files)
+    assert sorted(row for _, own in lots for row in own) == [(number,) for number in range(100)]
+
+
+def test_the_callers_model_gets_the_full_prompts(spark, awkward):
+    echoed = reports.generate_responses(spark, awkward, model=LiveModel(lambda prompt: prompt))
+    expected = [(row["run_id"], row["prompt_no"], row["full_prompt"]) for row in stated(awkward, "build_prompts")]
+    assert rows(echoed, "run_id", "prompt_no", "response") == sorted(expected)
+
+
+def test_a_mailed_workbook_goes_through_the_callers_lookup_search_and_model(spark, tmp_path, warehouse, call_log):
+    note, calls = call_log
+
+    def ask(prompt: str) -> str:
+        is_lookup = prompt.startswith(LOOKUP_INSTRUCTIONS)
+        note("lookup" if is_lookup else "analysis")
+        return '[{"Symbol": "ACM", "SearchQuery": "Acme Rockets"}]' if is_lookup else f"Seen: {'Lift-off' in prompt}"
+
+    def fetch(request) -> str:
+        note(f"search {request.query} {request.from_date} {request.to_date}")
+        return '{"status": "ok", "articles": [{"title": "Lift-off"}]}'
+
+    sheet = workbook(HEADERS, ["ACM", "Acme Inc.", NOON], ["OO", "Oh Oh Co", NOON], ["CUT", "Beyond the limit", NOON])
+    folder = write_tables(
+        tmp_path / "input",
+        mail_messages=[{"message_id": "m", "raw_message": raw(mail("DOW30", ("a.xlsx", sheet)))}],
+        config_files=[
+            {"file_path": "prompts/analysis.txt", "file_text": "Outlook"},
+            {"file_path": "recipients.txt", "file_text": "desk@north.example"},
+        ],
+    )
+    services, scope = (LiveModel(ask), LiveSearch(fetch, Pace()), LiveModel(ask)), Scope(row_limit=2, days_back=3)
+    for _ in range(2):
+        done = jobs.mailbox_to_searched_reports(spark, folder, warehouse.folder, *services, scope)
+        assert rows(done, "selected_rows", "looked_up_rows", "rows_with_news", "answered_prompts") == [(2, 1, 2, 1)]
+    searches = [f"search {term} 2025-10-07 2025-10-10" for term in ("Acme Rockets", "Oh Oh Co")]
+    assert calls() == ["analysis", "lookup", *searches]
+    assert "Seen: True" in warehouse.read(catalog.REPORTS).first().report
+    assert rows(warehouse.read(catalog.OUTBOX), "recipients") == [("desk@north.example",)]

@@ -4,11 +4,13 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tests.support.builders import table
 from tests.support.compare import assert_same, rows, stated
-from turnwire.execution import join_splittable, semi_join
+from turnwire.execution import join_splittable, semi_join, without_copies
+from turnwire.operators import ordering
 from turnwire.operators.analyses import run_fences
-from turnwire.operators.ordering import number_rows, previous_value
-from turnwire.operators.selection import select_signals
+from turnwire.operators.ordering import number_rows, previous_value, running_max, running_total
+from turnwire.operators.selection import parse_signals, select_signals
 from turnwire.queries.wiring import Workspace
 
 
@@ -68,6 +70,29 @@ def test_large_runs_give_the_same_selection_and_fences(spark, awkward):
     data = Workspace(spark, awkward)
     selection = select_signals(data.runs, data.signals, task_rows=3)
     expected = stated(awkward, "select_signals")
-    assert not selection.small_runs
+    assert 0 < selection.big_runs.count() < selection.completed.count()
     assert_same(selection.rows.select(*expected[0]), expected)
-    assert rows(run_fences(selection.rows, small_runs=False)) == rows(run_fences(selection.rows, small_runs=True))
+    assert rows(run_fences(selection.rows, selection.big_runs)) == rows(run_fences(selection.rows, None))
+
+
+@pytest.mark.parametrize("running, aggregate", [(running_total, F.sum), (running_max, F.max)])
+@pytest.mark.parametrize("keys", [["key"], []])
+def test_running_aggregates(skewed, running, aggregate, keys):
+    expected = skewed.withColumn("so_far", aggregate("id").over(Window.partitionBy(*keys).orderBy("time", "id")))
+    assert rows(running(skewed, keys, ["time", "id"], "id", "so_far"), "id", "so_far") == rows(expected, "id", "so_far")
+
+
+def test_only_the_big_run_is_sliced(spark, monkeypatch):
+    sliced, stage = [], ordering.stage
+    monkeypatch.setattr(ordering, "stage", lambda frame: sliced.append(frame) or stage(frame))
+    runs = table(spark, "signal_runs", [{"run_id": 1}, {"run_id": 2}, {"run_id": 3, "row_limit": 2}])
+    signals = [{"run_id": run_id, "row_no": row} for run_id, size in ((1, 50), (2, 5), (3, 50)) for row in range(size)]
+    selection = select_signals(runs, parse_signals(table(spark, "signal_rows", signals)), task_rows=10)
+    assert rows(selection.rows.groupBy("run_id").max("pos")) == [(1, 50), (2, 5), (3, 2)]
+    assert [set(rows(frame, "run_id")) for frame in sliced] == [{(1,)}]
+
+
+@pytest.mark.parametrize("most_keys", [1000, 2])
+def test_copies_are_dropped_and_a_table_without_any_is_left_alone(skewed, most_keys):
+    assert without_copies(skewed, "id", most_keys) is skewed
+    assert rows(without_copies(skewed.union(skewed.where("id < 9")), "id", most_keys)) == rows(skewed)

@@ -1,18 +1,21 @@
 """Sources beyond the input tables, and what the jobs set aside."""
 
+import json
+from collections import defaultdict
 from datetime import date, datetime
 
 from tests.support import plain
-from tests.support.builders import NOON, Cell, raw, shared_strings, styles, table, workbook
-from tests.support.compare import rows, stated
+from tests.support.builders import NOON, Cell, raw, shared_strings, styles, table, workbook, write_tables
+from tests.support.compare import assert_same, read_table, rows, stated
 from turnwire.operators.profiling import sheet_cells
 from turnwire.plans import ingestion
-from turnwire.queries import analyses, intake, reports, searches, signals
+from turnwire.queries import analyses, intake, reports, searches, signals, streams
+from turnwire.schemas import REPORT_COLUMNS
 from turnwire.sinks import catalog
 from turnwire.sources.digest_files import scan_digests
 from turnwire.sources.documents import decode_documents, document_texts
 from turnwire.sources.folders import read_folder
-from turnwire.sources.mail import decode_messages, mail_parts
+from turnwire.sources.mail import WORKBOOK_TYPE, decode_messages, mail_parts, triage_messages
 from turnwire.sources.tables import Tables
 from turnwire.sources.workbooks import read_sheets
 
@@ -59,11 +62,13 @@ def test_real_folders(spark, tmp_path, warehouse):
     inbox = tmp_path / "in box"
     (inbox / "completed").mkdir(parents=True)
     contents = {"a b.xlsx": workbook(["Reversal Date"], [NOON]), "empty.xlsx": b"", "completed/old.xlsx": b"old"}
+    contents |= {"_dow30.xlsx": workbook(["Symbol"]), ".lock.xlsx": b"?"}
     for name, content in {**contents, "NewsSummary-2025-10-01.txt": b"a\r\n"}.items():
         (inbox / name).write_bytes(content)
 
     loaded = ingestion.load_workbooks(read_folder(spark, inbox), warehouse)
-    assert rows(loaded.files, "file_name", "reason") == [("a b.xlsx", None), ("empty.xlsx", "unreadable")]
+    reasons = {"a b.xlsx": None, "_dow30.xlsx": None, "empty.xlsx": "unreadable", ".lock.xlsx": "unreadable"}
+    assert rows(loaded.files, "file_name", "reason") == sorted(reasons.items())
     assert rows(loaded.signals, "reversal_date") == [(NOON,)]
     digests = scan_digests(read_folder(spark, inbox / "NewsSummary-2025-10-01.txt", folder="digests"))
     assert rows(digests, "digest_date", "digest") == [(date(2025, 10, 1), "a\n")]
@@ -147,10 +152,118 @@ def test_every_run_is_mailed_once_or_listed(spark, awkward, warehouse):
 
 def test_rule_based_reports_hold_summary_listing_and_analyses(spark, awkward, warehouse):
     sizes = dict(rows(analyses.rule_based_reports(spark, awkward, warehouse.folder), "run_id", "signals"))
-    written = dict(rows(warehouse.read(catalog.RULE_REPORTS), "run_id", "report"))
+    written = defaultdict(str)
+    for run_id, *_, line in rows(warehouse.read(catalog.RULE_REPORTS), "run_id", "section_no", "place", "line"):
+        written[run_id] += f"{line}\n"
+    setups = plain.grouped(sorted(stated(awkward, "top_setups"), key=lambda row: row["setup_rank"]), "run_id")
+    outliers = plain.grouped(stated(awkward, "signal_outliers"), "run_id")
+    sectors = plain.grouped(stated(awkward, "sector_pressure"), "run_id")
     assert written.keys() == sizes.keys()
     for run_id, report in written.items():
         _, summary, listing, *sections = report.split("\n## ")
         assert f"Signals: {sizes[run_id]} (" in summary
         assert listing.count("\n|") == (sizes[run_id] + 2 if sizes[run_id] else 0)
-        assert len(sections) == 5
+        lengths = [len(sectors[run_id]), sizes[run_id], sizes[run_id], len(setups[run_id]), len(outliers[run_id])]
+        assert [section.count("\n|") for section in sections] == [length and length + 2 for length in lengths]
+        assert [line.split(" | ")[1] for line in sections[3].split("\n|")[3:]] == [
+            (row["symbol"] or "").replace("|", " ") for row in setups[run_id]
+        ]
+
+
+def test_file_names_stay_as_they_were_sent(spark):
+    # Made-up messages that consist of one attachment.
+    names = [" a.xlsx", "b.xlsx ", "<c.xlsx>"]
+    header = f'Subject: DOW30\nContent-Type: {WORKBOOK_TYPE}\nContent-Disposition: attachment; filename="%s"\n\n'
+    sent = [{"message_id": name, "raw_message": raw((header % name).encode())} for name in names]
+    mailbox = table(spark, "mail_messages", sent)
+    assert dict(rows(mail_parts(decode_messages(mailbox)), "message_id", "file_name")) == dict(zip(names, names))
+    assert rows(triage_messages(mailbox), "message_id", "status", "file_name") == [
+        (" a.xlsx", "accepted", " a.xlsx"),
+        ("<c.xlsx>", "no_workbook", None),
+        ("b.xlsx ", "no_workbook", None),
+    ]
+
+
+def test_mail_that_defeats_the_parser_is_set_aside_with_its_own_reason(spark, warehouse):
+    nested = raw(b"Content-Type: message/rfc822\n\n" * 5000)
+    sent = [{"message_id": "deep", "raw_message": nested}, {"message_id": "garbled", "raw_message": "?"}]
+    ingestion.ingest_mail(table(spark, "mail_messages", sent), warehouse)
+    quarantined = rows(warehouse.read(catalog.QUARANTINED_MESSAGES), "message_id", "status", "raw_message")
+    assert quarantined == [("deep", "unparsable", nested), ("garbled", "undecodable", "?")]
+
+
+def test_settings_may_be_of_any_size(spark, tmp_path):
+    texts = {"primer.txt": "é" * 9_000_000, "prompts/analysis.txt": "Short\n\nLong\n" + "x" * 9_000_000}
+    settings = [{"file_path": path, "file_text": text} for path, text in texts.items()]
+    folder = write_tables(tmp_path, signal_runs=[{"run_id": 1}], config_files=settings)
+    (_, short), (_, long) = rows(reports.build_prompts(spark, folder), "prompt_no", "full_prompt")
+    assert short.count("é") == 10_000 and short.endswith("\nDATA: []\nTASK: Short")
+    assert long == short.removesuffix("Short") + "Long\n" + "x" * 9_000_000
+
+
+def test_neither_size_nor_repeated_keys_make_json_unreadable(spark, tmp_path):
+    huge = "x" * 21_000_000
+    bodies = [
+        json.dumps({"status": "ok", "articles": [{"title": "small", "content": huge}, {"title": huge}]}),
+        '{"status": "error", "status": "ok", "totalResults": 1, "totalResults": 2, "articles": [{"title": "twice é"}]}',
+        '{"%s": %s, "deep": %s, "status": "ok", "articles": [{"title": "odd"}]}'
+        % ("k" * 60_000, "9" * 5000, "[" * 1500 + "]" * 1500),
+        '{"status": "ok", "status": "ok", "articles": [{"title": NaN}]}',
+    ]
+    replies = [
+        '[{"Symbol": "A", "SearchQuery": "a", "note": 1, "note": 2}]',
+        '[{"Symbol": "B", "SearchQuery": 1, "SearchQuery": "last"}]',
+        '[{"Symbol": "C", "SearchQuery": "first", "SearchQuery": 2}]',
+    ]
+    folder = write_tables(
+        tmp_path,
+        search_responses=[{"response_id": number, "body": body} for number, body in enumerate(bodies)],
+        lookup_replies=[{"run_id": number, "reply": reply} for number, reply in enumerate(replies)],
+        config_files=[{"file_path": "watchlists/w.json", "file_text": '[{"Ticker": "OLD", "Ticker": "NEW"}]'}],
+    )
+    titles = searches.scan_search_articles(spark, folder).selectExpr("response_id", "left(title, 7)", "length(title)")
+    assert rows(titles) == [(0, "small", 5), (0, "xxxxxxx", 21_000_000), (1, "twice é", 7), (2, "odd", 3)]
+    assert rows(signals.parse_lookup_replies(spark, folder)) == [(0, "A", 1, "a"), (1, "B", 1, "last")]
+    assert rows(intake.scan_watchlists(spark, folder)) == [("w", 1, "NEW", None)]
+
+
+def test_mended_input_leaves_the_lists(spark, tmp_path, warehouse):
+    def lists(name: str, mended: bool) -> list[list[tuple]]:
+        runs = [{"run_id": 1, "row_limit": 1 if mended else -1, "recipients": "a@b.example"}, {"run_id": 2}]
+        folder = write_tables(
+            tmp_path / name,
+            signal_runs=[*runs, {"run_id": 3, "row_limit": -1}],
+            signal_rows=[{"run_id": 2, "row_no": 2, "reversal_date": "2025-10-09" if mended else "soon"}],
+            report_documents=[{"run_id": 1, "page_texts": []}] if mended else [],
+            stored_files=[{"file_id": 7, "file_bytes": workbook(["Symbol"]) if mended else b"?"}],
+        )
+        for query in (signals.select_signals, signals.validate_runs, reports.build_outbox, intake.load_workbooks):
+            query(spark, folder, warehouse.folder)
+        kept = catalog.FAILED_RUNS, catalog.BAD_DATE_ROWS, catalog.UNMAILED_RUNS, catalog.QUARANTINED_WORKBOOKS
+        return [[key for (key,) in rows(warehouse.read(listed), *listed.key)] for listed in kept]
+
+    assert lists("faulty", mended=False) == [[1, 2, 3], [2], [1, 2, 3], [7]]
+    assert lists("mended", mended=True) == [[3], [], [2, 3], []]
+    assert lists("faulty again", mended=False)[:2] == [[1, 2, 3], [2]]
+
+
+def test_the_mail_stream_stores_each_accepted_workbooks_latest_signals(spark, awkward, warehouse):
+    streams.stream_mailbox_once(spark, awkward, warehouse.folder)
+    names = [column.name for column in REPORT_COLUMNS]
+    expected = [
+        {"message_id": message["message_id"], "row_no": row["row_no"], "pos": pos, **plain.pick(row, *names)}
+        for message in plain.messages(awkward)
+        if message["attachment"]
+        for pos, row in enumerate(plain.read_sheet(message["attachment"]["content"]).selected(), 1)
+    ]
+    assert_same(warehouse.read(catalog.MAIL_SIGNALS), expected)
+
+
+def test_the_scoring_stream_lists_unreadable_documents(spark, awkward, warehouse):
+    streams.stream_report_scores(spark, awkward, warehouse.folder)
+    expected = [
+        (row["run_id"], row["file_name"], "no pages" if row["error_message"] is None else row["error_message"])
+        for row in read_table(awkward, "report_documents")
+        if row["error_message"] is not None or row["page_texts"] is None
+    ]
+    assert expected and rows(warehouse.read(catalog.UNREADABLE_DOCUMENTS)) == sorted(expected)

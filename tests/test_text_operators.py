@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 from tests.support.builders import table, word_lists
 from tests.support.compare import records, rows
 from turnwire.operators import markdown, scoring
-from turnwire.operators.corpus import english_articles
+from turnwire.operators.corpus import english_articles, news_sentiment
 from turnwire.operators.news import match_news
-from turnwire.operators.phrases import candidate_phrases
+from turnwire.operators.phrases import SLOTS, candidate_phrases
 from turnwire.operators.terms import with_name_term
 from turnwire.sources.lexicon import Lexicon
 
 
-@pytest.fixture(params=[1000, 2], ids=["inline", "joined"])
+@pytest.fixture(params=[1000, 2, 0], ids=["inline", "mixed", "joined"])
 def lexicon(spark, request):
     return Lexicon(table(spark, "word_lists", word_lists()), inline_words=request.param)
 
@@ -27,6 +27,8 @@ def test_listed_words_are_dropped_and_counted(spark, lexicon):
     unlisted = [(3, ["x"]), (4, []), (5, None)]
     frame = spark.createDataFrame([(1, words), (2, words), *unlisted], "id int, words array<string>")
     assert rows(lexicon.drop_listed(frame, "words", "stop")) == [(1, words[1:-1]), (2, words[1:-1]), *unlisted]
+    kept = lexicon.keep_listed(frame.where("id < 4"), "words", "negative", key="id")
+    assert rows(kept, "id", "words") == [(1, ["lawsuit"] * 2), (2, ["lawsuit"] * 2), (3, [])]
     counted = lexicon.count_listed(frame.where("id < 5"), "words", ["positive", "negative", "company", "absent"])
     assert rows(counted.drop("words")) == [(1, 1, 2, 2, 0), (2, 1, 2, 2, 0), (3, 0, 0, 0, 0), (4, 0, 0, 0, 0)]
 
@@ -57,6 +59,19 @@ def test_phrase_matching_equals_brute_force(spark, slots):
     assert rows(found, "article_id", "term", "start") == sorted(expected)
 
 
+def test_a_long_list_changes_no_plan_that_does_not_use_it(spark):
+    lists = table(spark, "word_lists", word_lists()).union(spark.range(50).selectExpr("'stop'", "string(id)"))
+    toned = news_sentiment(english_articles(table(spark, "news_articles", [{"article_id": 1}])), Lexicon(lists, 20))
+    assert "Join" not in toned._jdf.queryExecution().executedPlan().toString()
+
+
+def test_few_other_words_pass_a_summary_as_full_as_at_five_million_terms(spark):
+    slots = 1 << 14
+    phrases = spark.range(5_000_000 * slots // SLOTS).selectExpr("array('term' || id) AS words")
+    texts = spark.range(50_000).selectExpr("array('other' || id) AS words")
+    assert candidate_phrases(texts, phrases, [], slots).count() < 0.003 * 50_000
+
+
 def test_a_search_covers_eight_days_and_whole_texts(spark):
     feed = [
         *[{"article_id": day, "title": "Kel Varro", "published_at": f"2025-10-{day:02}"} for day in (2, 3, 10, 11)],

@@ -1,5 +1,6 @@
 """Output tables, and the jobs that keep one up to date."""
 
+import json
 from dataclasses import replace
 from datetime import date, datetime
 from pathlib import Path
@@ -17,7 +18,7 @@ from turnwire.plans.history import append_history
 from turnwire.queries import news
 from turnwire.queries.wiring import Workspace
 from turnwire.sinks import catalog
-from turnwire.sinks.warehouse import Table
+from turnwire.sinks.warehouse import Table, Warehouse
 
 NOTES = Table("notes", "key int, day date, note string", ["key"], "day")
 MONDAY, TUESDAY = date(2025, 10, 6), date(2025, 10, 7)
@@ -45,8 +46,7 @@ def test_writing_a_key_replaces_its_rows_and_touches_no_file(spark, warehouse):
 
 def test_an_unfinished_batch_is_invisible_and_no_obstacle(spark, warehouse):
     warehouse.write(NOTES, notes(spark, (1, MONDAY, "kept")))
-    unmarked = notes(spark, (1, MONDAY, "half")).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-    unmarked.partitionBy("day").parquet(warehouse.path("notes/batch=2"))
+    notes(spark, (1, MONDAY, "unlisted")).write.partitionBy("day").parquet(warehouse.path("notes/batch=2"))
     warehouse.write(NOTES, notes(spark, (2, MONDAY, "new")))
     assert rows(warehouse.read(NOTES), "note") == [("kept",), ("new",)]
 
@@ -61,6 +61,42 @@ def test_compacting_keeps_the_rows_and_retires_earlier_batches(spark, warehouse,
     assert not any("batch=1" in path or "batch=2" in path for path in warehouse.read(kept).inputFiles())
 
 
+@pytest.mark.parametrize("kept", [NOTES, replace(NOTES, partition=None)])
+def test_an_update_writes_only_what_differs_and_retires_what_is_gone(spark, warehouse, kept):
+    stored = notes(spark, (1, MONDAY, "a"), (1, MONDAY, None), (2, MONDAY, "b"), (3, MONDAY, "c"), (4, MONDAY, "d"))
+    for batch in (notes(spark), stored, stored):
+        warehouse.update(kept, batch, among=batch)
+    assert [path.name for path in Path(warehouse.folder).glob("notes/batch=*")] == ["batch=1"]
+    warehouse.update(kept, notes(spark, (1, MONDAY, "a"), (2, MONDAY, "b")), among=stored.where("key < 4"))
+    assert rows(warehouse.read(kept), "key", "note") == [(1, "a"), (2, "b"), (4, "d")]
+    assert rows(spark.read.parquet(warehouse.path("notes/batch=2")), "key") == [(1,), (3,)]
+
+
+def test_batches_are_merged_as_they_pile_up(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("turnwire.sinks.warehouse.MERGED_BATCHES", 3)
+    expected = {}
+    for step in range(13):
+        if step == 10:
+            warehouse.update(NOTES, notes(spark), among=notes(spark, (0, MONDAY, expected.pop(0))))
+        else:
+            expected[step % 7] = str(step)
+            assert rows(warehouse.keep(NOTES, notes(spark, (step % 7, MONDAY, str(step)))), "note") == [(str(step),)]
+    assert len(warehouse.batches(NOTES)) == 3
+    assert dict(rows(Warehouse(spark, warehouse.folder).read(NOTES), "key", "note")) == expected
+    assert rows(warehouse.pick(NOTES, notes(spark, (0, MONDAY, ""), (5, MONDAY, ""))), "note") == [("12",)]
+
+
+def test_an_old_table_is_opened_with_a_few_probes(spark, warehouse, monkeypatch):
+    warehouse.write(NOTES, notes(spark, (1, MONDAY, "old")))
+    warehouse.write(NOTES, notes(spark, (1, MONDAY, "new")))
+    for version in range(3, 5001):
+        Path(warehouse.path(f"notes/_manifests/{version}.json")).write_text(json.dumps([[1 + version // 5000, 1]]))
+    probes, has_path = [], Warehouse.has_path
+    monkeypatch.setattr(Warehouse, "has_path", lambda *arguments: probes.append(1) or has_path(*arguments))
+    assert rows(Warehouse(spark, warehouse.folder).read(NOTES), "note") == [("new",)]
+    assert len(probes) < 30
+
+
 def test_rows_that_lack_a_column_are_refused(spark, warehouse):
     with pytest.raises(PySparkException, match="note"):
         warehouse.write(NOTES, notes(spark).drop("note"))
@@ -112,6 +148,7 @@ def test_article_store_ignores_batching_order_and_replays(spark, awkward, wareho
     feed = read_table(awkward, "news_articles")
     for batch in shuffled_batches(feed):
         upserts.upsert_articles(table(spark, "news_articles", batch), warehouse)
+    assert warehouse.batches(catalog.ARTICLE_STORE) == [1, 2, 3]
     assert_same(warehouse.read(catalog.ARTICLE_STORE), article_store(awkward))
     invalid = {row["article_id"] for row in feed} - {row["article_id"] for row in valid_articles(awkward)}
     quarantined = rows(warehouse.read(catalog.QUARANTINED_ARTICLES), "article_id", "reason")

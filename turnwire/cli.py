@@ -9,13 +9,16 @@ from datetime import datetime
 from typing import NoReturn
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from turnwire.operators.corpus import english_articles, searchable
 from turnwire.operators.monitoring import recent_runs
+from turnwire.operators.news import DAYS_BACK
 from turnwire.operators.selection import BIG_MOVERS, DEFAULT_MODE
+from turnwire.plans import workbook_jobs
 from turnwire.plans.history import read_history
 from turnwire.plans.reporting import ExitStatus, JobResult, report_runs
-from turnwire.plans.workbook_jobs import report_mailbox, report_uploads
+from turnwire.plans.workbook_jobs import News, RemoteNews, Scope
 from turnwire.queries import analyses, intake, jobs, news, reports, scores, searches, signals, streams
 from turnwire.queries.wiring import Workspace
 from turnwire.services.calling import Pace
@@ -30,15 +33,15 @@ from turnwire.sources.folders import read_folder
 from turnwire.sources.mail import SUBJECT_TERM
 from turnwire.streaming.arrivals import follow_mailbox_to_reports
 
-# What can be exported: the table, and its columns for the file's name and text.
+# What can be exported: the table, the file's name and text, and the order of a text that comes in many rows.
 _EXPORTS = {
-    "digests": (catalog.DIGESTS, "file_name", "digest"),
-    "reports": (catalog.REPORTS, "report_name", "report"),
-    "rule_reports": (catalog.RULE_REPORTS, "report_name", "report"),
+    "digests": (catalog.DIGESTS, "file_name", "digest", ()),
+    "reports": (catalog.REPORTS, "report_name", "report", ()),
+    "rule_reports": (catalog.RULE_REPORTS, "report_name", r"line || '\n'", ("section_no", "place", "line")),
 }
 _PROBLEMS = {
     ExitStatus.NO_INPUT: "no new workbook or run is waiting",
-    ExitStatus.FAILED_RUNS: "some runs failed; the table run_outcomes has the reasons",
+    ExitStatus.FAILED_RUNS: "some runs failed; the tables run_outcomes and quarantined_workbooks have the reasons",
 }
 
 
@@ -59,39 +62,40 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _mailbox(options: argparse.Namespace) -> ExitStatus | None:
-    data = _workspace(options)
-    setup = data.report_setup(_model(options) or OFFLINE_MODEL)
+    data, scope = _workspace(options), _scope(options)
+    setup = data.report_setup(OFFLINE_MODEL if options.dry_run else _model(options))
     if options.watch:
         stream = data.stream("mail_messages")
         query = follow_mailbox_to_reports(
-            stream, lambda: _articles(data, options), setup, options.watch, options.subject_term
+            stream, lambda: _news(data, options), setup, options.watch, options.subject_term, scope
         )
         return query.awaitTermination()
-    messages = data.read_spread("mail_messages")
-    return _status(report_mailbox(messages, _articles(data, options), setup, datetime.now(), options.subject_term))
+    runs = workbook_jobs.accept_mail(data.read_spread("mail_messages"), data.warehouse, options.subject_term)
+    return _status(workbook_jobs.report_mail(runs, _news(data, options), setup, datetime.now(), scope))
 
 
 def _uploads(options: argparse.Namespace) -> ExitStatus:
-    data = _workspace(options)
-    files = read_folder(data.spark, options.folder) if options.folder else data.read_spread("stored_files")
-    setup = data.report_setup(_model(options) or OFFLINE_MODEL)
-    result = report_uploads(
-        files,
-        _articles(data, options),
-        setup,
-        datetime.now(),
-        mode=options.mode,
-        row_limit=options.limit,
-        file_name=options.file,
-        newest_only=options.newest,
+    data, scope = _workspace(options), _scope(options)
+    setup = data.report_setup(OFFLINE_MODEL if options.dry_run else _model(options))
+    result = workbook_jobs.report_uploads(
+        _files(data, options), _news(data, options), setup, datetime.now(), scope, options.file, options.newest
+    )
+    return _status(result)
+
+
+def _workbooks(options: argparse.Namespace) -> ExitStatus:
+    data, scope = _workspace(options), _scope(options)
+    files, messages, articles = _files(data, options), data.read_spread("mail_messages"), _articles(data, options)
+    result = workbook_jobs.report_by_rules(
+        files, messages, articles, data.lexicon, data.warehouse, scope, options.subject_term
     )
     return _status(result)
 
 
 def _runs(options: argparse.Namespace) -> ExitStatus:
-    data = _workspace(options)
-    setup = data.report_setup(_model(options) or data.recorded_model)
-    return _status(report_runs(data.runs, data.signals, _search(options) or data.recorded_search, setup))
+    data = Workspace(build_session(), (options.data, options.loaded), options.output)
+    setup, search = data.report_setup(_model(options) or data.recorded_model), _search(options) or data.recorded_search
+    return _status(report_runs(data.runs, data.signals, search, setup, options.days_back))
 
 
 def _query(options: argparse.Namespace) -> None:
@@ -100,7 +104,7 @@ def _query(options: argparse.Namespace) -> None:
     arguments = {name: value for name, value in given.items() if value}
     if unused := arguments.keys() - inspect.signature(query).parameters.keys():
         sys.exit(f"turnwire: {options.name} takes no {' and no '.join(sorted(unused))}")
-    result = query(build_session(), options.data, **arguments)
+    result = query(build_session(), (options.data, options.loaded), **arguments)
     if options.save:
         result.write.parquet(options.save)
     else:
@@ -112,21 +116,34 @@ def _history(options: argparse.Namespace) -> None:
 
 
 def _export(options: argparse.Namespace) -> None:
-    table, name, text = _EXPORTS[options.table]
-    count = export_texts(Warehouse(build_session(), options.output).read(table), name, text, options.to)
+    table, name, text, order = _EXPORTS[options.table]
+    count = export_texts(Warehouse(build_session(), options.output).read(table), name, F.expr(text), options.to, order)
     print(f"{count} files written to {options.to}")
 
 
 def _compact(options: argparse.Namespace) -> None:
     warehouse = Warehouse(build_session(), options.output)
     for table in filter(warehouse.exists, catalog.TABLES):
-        print(f"{table.name}: batches before {warehouse.compact(table)} are no longer read")
+        warehouse.compact(table)
+        print(f"{table.name}: batches before {warehouse.batches(table)[0]} are no longer read")
 
 
 def _workspace(options: argparse.Namespace) -> Workspace:
     return Workspace(build_session(), options.data, options.output)
 
 
+def _scope(options: argparse.Namespace) -> Scope:
+    return Scope(options.mode, options.limit, options.days_back)
+
+
+def _files(data: Workspace, options: argparse.Namespace) -> DataFrame:
+    return read_folder(data.spark, options.folder) if options.folder else data.read_spread("stored_files")
+
+
+def _news(data: Workspace, options: argparse.Namespace) -> News:
+    return RemoteNews(_search(options), _model(options)) if options.search else _articles(data, options)
+
+
 def _articles(data: Workspace, options: argparse.Namespace) -> DataFrame:
     if options.article_store:
         return searchable(Warehouse(data.spark, options.article_store).read(catalog.ARTICLE_STORE))
@@ -140,6 +157,12 @@ def _client(name: str) -> Callable:
         raise argparse.ArgumentTypeError(str(error)) from error
 
 
+def _count(text: str) -> int:
+    if not text.isdecimal():
+        raise argparse.ArgumentTypeError(f"{text} is not a whole number of zero or more")
+    return int(text)
+
+
 def _model(options: argparse.Namespace) -> Model | None:
     return LiveModel(options.model, Pace(options.model_rate)) if options.model else None
 
@@ -163,15 +186,27 @@ class _Parser(argparse.ArgumentParser):
 
 
 def _parser() -> argparse.ArgumentParser:
-    data, output, model, search, corpus = (_Parser(add_help=False) for _ in range(5))
+    data, loaded, output, model, writer, search, corpus, days, scope, mail, folder = (
+        _Parser(add_help=False) for _ in range(11)
+    )
     data.add_argument("--data", required=True, help="folder of the input tables")
     output.add_argument("--output", required=True, help="folder of the job's output tables; one per kind of job")
     client = {"type": _client, "metavar": "MODULE:FUNCTION"}
-    model.add_argument("--model", **client, help="function from a prompt to the model's answer")
-    model.add_argument("--model-rate", type=float, help="model calls per second, over all executors")
+    loaded.add_argument("--loaded", help="output folder of the workbooks job, whose runs replace those of --data")
+    author = writer.add_mutually_exclusive_group(required=True)
+    author.add_argument("--dry-run", action="store_true", help="fill the reports without a model; use a spare --output")
+    for choice, rate in ((model, model), (author, writer)):
+        choice.add_argument("--model", **client, help="function from a prompt to the model's answer")
+        rate.add_argument("--model-rate", type=float, help="model calls per second, over all executors")
     search.add_argument("--search", **client, help="function from a search request to the JSON answer")
     search.add_argument("--search-rate", type=float, default=1.0, help="searches per second, over all executors")
     corpus.add_argument("--article-store", help="output folder whose article store is searched instead of the feed")
+    days.add_argument("--days-back", type=_count, default=DAYS_BACK, help="days of news before each run's date")
+    scope.add_argument("mode", nargs="?", choices=[DEFAULT_MODE, BIG_MOVERS], default=DEFAULT_MODE)
+    scope.add_argument("--limit", type=_count, help="report on at most this many signals per workbook")
+    mail.add_argument("--subject-term", default=SUBJECT_TERM, help="word that the subject must hold")
+    folder.add_argument("--folder", help="read the uploads from this folder instead of the table")
+    from_workbooks = data, output, scope, days, corpus
 
     parser = _Parser(prog="turnwire", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -181,21 +216,19 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    mailbox = command("mailbox", _mailbox, "report on the workbooks in unread mail", data, output, model, corpus)
-    mailbox.add_argument("--subject-term", default=SUBJECT_TERM, help="word that the subject must hold")
+    mailbox = command("mailbox", _mailbox, "report on workbooks in unread mail", *from_workbooks, writer, search, mail)
     mailbox.add_argument("--watch", metavar="INTERVAL", help="keep polling, for example every '10 minutes'")
 
-    uploads = command("uploads", _uploads, "report on uploaded workbooks", data, output, model, corpus)
-    uploads.add_argument("mode", choices=[DEFAULT_MODE, BIG_MOVERS])
-    uploads.add_argument("--limit", type=int, help="report on at most this many signals per workbook")
-    uploads.add_argument("--folder", help="read the workbooks from this folder instead of the table")
+    uploads = command("uploads", _uploads, "report on uploaded workbooks", *from_workbooks, writer, search, folder)
     which = uploads.add_mutually_exclusive_group()
     which.add_argument("--file", help="take only the workbook of this name")
     which.add_argument("--newest", action="store_true", help="take only each desk's newest waiting workbook")
 
-    command("runs", _runs, "report on loaded runs; services default to their recordings", data, output, model, search)
+    command("workbooks", _workbooks, "load workbooks as runs and report by rules", *from_workbooks, mail, folder)
+    summary = "report on loaded runs; services default to their recordings"
+    command("runs", _runs, summary, data, loaded, output, days, model, search)
 
-    query = command("query", _query, "run a ready-made query", data, model, search)
+    query = command("query", _query, "run a ready-made query", data, loaded, model, search)
     query.add_argument("name", choices=sorted(named_queries()), metavar="NAME", help="one of: %(choices)s")
     query.add_argument("--output", help="folder for the tables that the query keeps")
     query.add_argument("--save", help="new folder for the whole result as Parquet, instead of a preview")

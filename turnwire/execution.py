@@ -4,13 +4,14 @@ import re
 import tempfile
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import quote
 
 from py4j.java_gateway import JavaObject
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# The most 64-bit key hashes that `semi_join` broadcasts.
+# The most 64-bit key hashes that `semi_join` and `without_copies` broadcast.
 BROADCAST_KEYS = 2_000_000
 
 
@@ -37,6 +38,14 @@ def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def arrow_uri(spark: SparkSession, path: str) -> str:
+    """A path as PyArrow takes it. One without a scheme lies on the cluster's default file system, as for Spark."""
+    file_system, location = hadoop_path(spark, str(path))
+    uri = file_system.makeQualified(location).toUri()
+    scheme = {"s3a": "s3"}.get(uri.getScheme(), uri.getScheme())
+    return f"{scheme}://{uri.getAuthority() or ''}{quote(uri.getPath())}"
+
+
 def stage(frame: DataFrame) -> DataFrame:
     """Compute a frame now and keep it in the shared folder, where it outlives any executor."""
     shared_folder(frame.sparkSession)
@@ -80,6 +89,22 @@ def semi_join(wide: DataFrame, wanted: DataFrame, keys: Sequence[str], most_keys
     return wide.join(wanted, list(keys), "left_semi")
 
 
+def without_copies(wide: DataFrame, key: str, most_keys: int = BROADCAST_KEYS) -> DataFrame:
+    """One row per ``key`` of a table of files or texts in which rows with the same key are copies.
+
+    The repeated keys are found from that column alone. If they are few, no other row is shuffled.
+    """
+    repeated = wide.groupBy(F.xxhash64(key).alias("_repeated")).count().where("count > 1").drop("count")
+    count = repeated.count()
+    if count > most_keys:
+        return wide.dropDuplicates([key])
+    if not count:
+        return wide
+    repeated, is_repeated = F.broadcast(repeated), F.xxhash64(key) == F.col("_repeated")
+    copies = wide.join(repeated, is_repeated, "left_semi").dropDuplicates([key])
+    return wide.join(repeated, is_repeated, "left_anti").unionByName(copies)
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run independent Spark actions side by side; return their results, or raise once all have ended."""
     with ThreadPoolExecutor(len(steps)) as pool:

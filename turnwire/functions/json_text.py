@@ -1,20 +1,66 @@
-"""Checking JSON strictly and writing JSON values."""
+"""Checking JSON strictly, reading it, and writing JSON values.
 
+Spark's strict parser judges almost every text. It also refuses valid ones that are very large or repeat a key, so the
+few that it refuses get a second opinion from Python's, for which a repeated key keeps its last value.
+"""
+
+import json
+from collections.abc import Callable
 from functools import reduce
 from operator import and_
+from typing import NoReturn
 
-from pyspark.sql import Column
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from turnwire.execution import computed_once
+
+# Spark's readers refuse much longer keys and deeper values than these, and no job reads any.
+_LONGEST_KEY, _DEEPEST_VALUE = 10_000, 100
+
+
+class _Number(str):
+    """A JSON number, kept as it was written however long it is."""
+
+
+def with_object(frame: DataFrame, text: str, name: str) -> DataFrame:
+    """Add JSON for `read_json` where the SQL expression ``text`` is exactly one JSON object, and otherwise null."""
+    is_object = json_shape(text, "struct<_any: string>").isNotNull()
+    return _with_checked(frame, text, name, is_object, lambda value: isinstance(value, dict))
+
+
+def with_object_array(frame: DataFrame, text: str, name: str, *required_keys: str) -> DataFrame:
+    """As `with_object`, for one array of objects that each have a string or null under every required key."""
+
+    def is_complete(entry: Column) -> Column:
+        # Of all JSON values, only strings can be cast to bytes.
+        values = [entry[key].try_cast("binary").isNotNull() | F.is_variant_null(entry[key]) for key in required_keys]
+        return reduce(and_, values, entry.isNotNull())
+
+    def accepts(value: object) -> bool:
+        return isinstance(value, list) and all(
+            isinstance(entry, dict) and all(type(entry.get(key, False)) in (str, type(None)) for key in required_keys)
+            for entry in value
+        )
+
+    is_array = F.forall(json_shape(text, "array<map<string, variant>>"), is_complete)
+    return _with_checked(frame, text, name, is_array, accepts)
+
+
+def read_json(text: str, data_type: str) -> str:
+    """SQL that reads checked JSON as ``data_type``, with strings of any length."""
+    return f"from_json({text}, '{data_type}', map('maxStringLen', '{2**31 - 1}'))"
+
 
 def json_shape(text: str, data_type: str) -> Column:
-    """View a column that holds exactly one JSON value as ``data_type``; null for anything else.
+    """View a column that holds exactly one JSON value as ``data_type``; null for anything else that Spark refuses.
 
     Parts of the value that do not fit the type become null. Spark's parsers stop after the first value and ignore what
     follows, so the text is parsed as the first element of an array whose second is the text's own hash. The hash is
     found there only if nothing came between.
 
-    Use the result to judge the text, and ``from_json`` to read its strings: Spark decodes those of a variant in the
+    Use the result to judge the text, and `read_json` to read its strings: Spark decodes those of a variant in the
     JVM's default charset, which garbles all but ASCII on a machine without a UTF-8 locale.
     """
     return F.expr(f"""
@@ -24,15 +70,37 @@ def json_shape(text: str, data_type: str) -> Column:
                 THEN try_variant_get(pair, '$[0]', '{data_type}') END)[0]""")
 
 
-def is_object_array(text: str, *required_keys: str) -> Column:
-    """Whether a column holds one JSON array of objects, each with a string or null under every required key."""
+def _with_checked(
+    frame: DataFrame, text: str, name: str, spark_accepts: Column, accepts: Callable[[object], bool]
+) -> DataFrame:
+    @F.arrow_udf("string")
+    def second_opinion(refused: pa.Array) -> pa.Array:
+        return pa.array([_rewritten(one, accepts) if one else None for one in refused.to_pylist()], pa.string())
+
+    accepted, value = F.col("_accepted"), F.expr(text)
+    judged = computed_once(frame, "_accepted", F.coalesce(spark_accepts, F.lit(False)))
+    checked = F.coalesce(F.when(accepted, value), second_opinion(F.when(~accepted, value)))
+    return computed_once(judged, name, checked).drop("_accepted")
+
+
+def _rewritten(text: str, accepts: Callable[[object], bool]) -> str | None:
+    try:
+        value = json.loads(text, parse_int=_Number, parse_float=_Number, parse_constant=_refuse)
+    except (ValueError, RecursionError):
+        return None
+    return json.dumps(_readable_part(value, _DEEPEST_VALUE)) if accepts(value) else None
+
+
+def _refuse(constant: str) -> NoReturn:
+    raise ValueError(f"{constant} is not JSON.")
 
-    def is_complete(entry: Column) -> Column:
-        # Of all JSON values, only strings can be cast to bytes.
-        values = [entry[key].try_cast("binary").isNotNull() | F.is_variant_null(entry[key]) for key in required_keys]
-        return reduce(and_, values, entry.isNotNull())
 
-    return F.coalesce(F.forall(json_shape(text, "array<map<string, variant>>"), is_complete), F.lit(False))
+def _readable_part(value: object, depth: int) -> object:
+    if not depth:
+        return None
+    if isinstance(value, dict):
+        return {key: _readable_part(item, depth - 1) for key, item in value.items() if len(key) <= _LONGEST_KEY}
+    return [_readable_part(item, depth - 1) for item in value] if isinstance(value, list) else value
 
 
 def json_string(text: Column | str) -> Column:

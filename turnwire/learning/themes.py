@@ -1,32 +1,49 @@
 """Grouping the news into themes by k-means on word counts."""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import CountVectorizerModel, Normalizer
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from turnwire.execution import stage
-from turnwire.functions.text import is_one_of
+from turnwire.execution import stage, without_copies
 from turnwire.operators.ordering import top_k
 from turnwire.operators.scoring import with_tokens
 from turnwire.sources.lexicon import Lexicon
 
 THEME_COUNT = 8
 LEADING_WORDS = 10
+# The share of the articles that must lie nearest to the mean of their own theme.
+SETTLED_SHARE = 0.95
 
 # A word is in the vocabulary if one in this many articles has it.
 _ARTICLES_PER_USE = 100
+# Every task gets the vocabulary and a centre per theme of its length.
+_MOST_WORDS = 2_000_000
 _ARTICLES_PER_TASK = 250_000
 _LEAST_TASKS = 8
-_SEEDS = 5
+_ENOUGH_POINTS = 100
+_STARTS = 12
 
 
-def learn_themes(articles: DataFrame, lexicon: Lexicon, themes: int = THEME_COUNT) -> DataFrame:
-    """One row per article with its vocabulary ``tokens`` and its ``theme``, null if it has no such token."""
-    texts = stage(with_tokens(articles, lexicon).select("article_id", "tokens").distinct())
+def learn_themes(
+    articles: DataFrame, lexicon: Lexicon, themes: int = THEME_COUNT, settled_share: float = SETTLED_SHARE
+) -> DataFrame:
+    """One row per article with its vocabulary ``tokens`` and its ``theme``, null if it has no such token.
+
+    A grouping is returned only if enough articles are settled and, given a hundred different ones, every theme is used.
+    Otherwise k-means starts anew, with twice the steps and half the tolerance. RuntimeError says that none would do.
+    """
+    texts = stage(with_tokens(without_copies(articles, "article_id"), lexicon).select("article_id", "tokens"))
     size = texts.count()
-    vocabulary = _vocabulary(texts, size)
-    known = texts.withColumn("tokens", F.expr(f"filter(tokens, token -> {is_one_of('token', vocabulary)})"))
+    common = stage(_common_words(texts, size))
+    vocabulary = sorted(row.word for row in common.take(_MOST_WORDS + 1))
+    if len(vocabulary) > _MOST_WORDS:
+        raise RuntimeError(f"Over {_MOST_WORDS} words are common to the articles, which is too many for k-means.")
+    known = Lexicon(common).keep_listed(texts, "tokens", "common", key="article_id")
     if not vocabulary:
         return known.withColumn("theme", F.expr("int(NULL)"))
 
@@ -34,21 +51,38 @@ def learn_themes(articles: DataFrame, lexicon: Lexicon, themes: int = THEME_COUN
     scaler = Normalizer(inputCol="counts", outputCol="features")
     vectors = stage(scaler.transform(counter.transform(known)).drop("counts"))
     points = stage(_distinct_points(vectors, size))
-    possible_themes = min(themes, points.count())
-    for seed in range(_SEEDS):
-        model = KMeans(k=themes, seed=seed, weightCol="weight", maxIter=40, tol=0.005).fit(points)
-        theme = F.expr("CASE WHEN size(tokens) > 0 THEN prediction END AS theme")
-        themed = model.transform(vectors).select("article_id", "tokens", theme)
-        # Now and then a centre ends up without articles; another start cures that.
-        if sum(map(bool, model.summary.clusterSizes)) == possible_themes:
-            break
-    return themed
-
-
-def _vocabulary(texts: DataFrame, size: int) -> list[str]:
-    """The common words: at most a hundred times as many as an average article has, whatever the corpus's size."""
+    # A few vectors may differ by rounding alone, so it takes many to be sure that they can fill every theme.
+    least_themes = themes if points.count() >= max(_ENOUGH_POINTS, 10 * themes) else 1
+    for start in range(_STARTS):
+        model = KMeans(k=themes, seed=start, weightCol="weight", maxIter=40 << start, tol=0.005 / 2**start).fit(points)
+        uses_all = sum(map(bool, model.summary.clusterSizes)) >= least_themes
+        if uses_all and _settled_share(model.transform(points)) >= settled_share:
+            theme = F.expr("CASE WHEN size(tokens) > 0 THEN prediction END AS theme")
+            return model.transform(vectors).select("article_id", "tokens", theme)
+    raise RuntimeError(f"No start of k-means settled on {themes} themes.")
+
+
+def _common_words(texts: DataFrame, size: int) -> DataFrame:
+    """The vocabulary as a word list: at most a hundred times as many words as an average article has."""
     uses = texts.selectExpr("explode(array_distinct(tokens)) AS word").groupBy("word").count()
-    return sorted(row.word for row in uses.where(f"count * {_ARTICLES_PER_USE} >= {size}").collect())
+    return uses.where(f"count * {_ARTICLES_PER_USE} >= {size}").selectExpr("'common' AS list_name", "word")
+
+
+def _settled_share(assigned: DataFrame) -> float:
+    """The weighted share of the points that are no nearer to another cluster's mean than to that of their own."""
+    means = assigned.groupBy("prediction").agg(Summarizer.mean(F.col("features"), F.col("weight").cast("double")))
+    clusters, centres = map(np.array, zip(*[(cluster, mean.toArray()) for cluster, mean in sorted(means.collect())]))
+
+    @F.arrow_udf("boolean")
+    def is_settled(features: pa.Array, cluster: pa.Array) -> pa.Array:
+        points = features.flatten().to_numpy().reshape(len(features), -1)
+        # A point's own length adds the same to each of its squared distances.
+        distances = (centres**2).sum(axis=1) - 2 * points @ centres.T
+        own = distances[np.arange(len(points)), np.searchsorted(clusters, cluster.to_numpy())]
+        return pa.array(own <= distances.min(axis=1) + 1e-12)
+
+    judged = assigned.select("weight", is_settled(vector_to_array(F.col("features")), "prediction").alias("settled"))
+    return judged.selectExpr("sum(if(settled, weight, 0)) / sum(weight)").first()[0]
 
 
 def _distinct_points(vectors: DataFrame, size: int) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from turnwire.execution import join_splittable
 from turnwire.functions.dates import week_start
 from turnwire.operators.corpus import CATALYSTS, LEADING_CATALYST, with_tone
-from turnwire.operators.news import with_searches, with_top_articles
+from turnwire.operators.news import DAYS_BACK, with_searches, with_top_articles
 from turnwire.operators.ordering import first_per_key, number_rows, top_k
 from turnwire.sources.lexicon import Lexicon
 
@@ -20,14 +20,14 @@ MEASURES = ("expected_magnitude_pct", "expected_duration_days", "hr1_value")
 FENCE = "if(measure = 'hr1_value', q1 - 1.5D * (q3 - q1), q3 + 1.5D * (q3 - q1))"
 
 
-def with_evidence(selected: DataFrame, articles: DataFrame, lexicon: Lexicon) -> DataFrame:
+def with_evidence(selected: DataFrame, articles: DataFrame, lexicon: Lexicon, days_back: int = DAYS_BACK) -> DataFrame:
     """Add each signal's top articles with their tone, and what follows from them.
 
     An article is ``supporting`` if its sentiment has the sign of the signal's direction and ``opposing`` if it has the
     other. ``risk`` is the share of opposing articles after adding one of each kind, so it is 0.5 without any.
     """
     signals = with_top_articles(
-        with_searches(selected, lexicon), with_tone(articles, lexicon), ["title", "sentiment", "catalyst"]
+        with_searches(selected, lexicon), with_tone(articles, lexicon), ["title", "sentiment", "catalyst"], days_back
     )
     sign = "CASE lower(direction) WHEN 'up' THEN 1 WHEN 'down' THEN -1 ELSE 0 END"
     weighed = signals.selectExpr(
@@ -93,11 +93,19 @@ def measure_values(signals: DataFrame, *columns: str) -> DataFrame:
     return signals.unpivot(list(columns), values, "measure", "measure_value").where("measure_value IS NOT NULL")
 
 
-def run_fences(selected: DataFrame, small_runs: bool = False) -> DataFrame:
+def run_fences(selected: DataFrame, big_runs: DataFrame | None) -> DataFrame:
     """The outlier ``fence`` of each run and measure, from exact, linearly interpolated quartiles.
 
-    The values are ranked and those next to a quartile picked out, so no task has to hold all of a run's values.
+    The values are ranked and those next to a quartile picked out. Those of ``big_runs`` are ranked in slices, so no
+    task gets all of them.
     """
+    if big_runs is None:
+        return _fences(selected, small_runs=True)
+    small, big = (selected.join(big_runs, "run_id", how) for how in ("left_anti", "left_semi"))
+    return _fences(small, small_runs=True).unionByName(_fences(big, small_runs=False))
+
+
+def _fences(selected: DataFrame, small_runs: bool) -> DataFrame:
     group = ["run_id", "measure"]
     values = measure_values(selected, "run_id", "row_no")
     ranked = number_rows(values, group, ["measure_value", "row_no"], "place", small_runs)

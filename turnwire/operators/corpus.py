@@ -42,7 +42,7 @@ def english_articles(feed: DataFrame) -> DataFrame:
 
 def with_tone(articles: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Add hits per word list, a ``sentiment`` from -1 to 1, and the ``catalyst`` with most hits, if any has one."""
-    return lexicon.count_listed(articles, "words", [*TONE_LISTS, *CATALYSTS]).withColumns(
+    return lexicon.count_listed(articles, "words", [*TONE_LISTS, *CATALYSTS], key="article_id").withColumns(
         {"sentiment": F.expr(f"coalesce({TONE_BALANCE}, 0D)"), "catalyst": F.expr(LEADING_CATALYST)}
     )
 

@@ -1,6 +1,6 @@
 """The news digest of a run: one dated text with a section per selected signal."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from turnwire.functions.text import fill, join_in_order
@@ -32,6 +32,7 @@ def corpus_answers(signals: DataFrame) -> DataFrame:
     return signals.selectExpr(
         "* EXCEPT (top_articles)",
         "term AS search_query",
+        "'name' AS origin",
         f"{hits} AS hits",
         "if(size(top_articles) > 0, 'found', 'no_news') AS status",
         "string(NULL) AS message",
@@ -40,14 +41,7 @@ def corpus_answers(signals: DataFrame) -> DataFrame:
 
 def news_digests(runs: DataFrame, answered: DataFrame) -> DataFrame:
     """One digest per run, from its selected signals' ``search_query``, ``status``, ``hits`` and ``message``."""
-    symbol, term = F.expr("coalesce(symbol, 'Unknown')"), F.expr("coalesce(search_query, 'None')")
-    entries = F.array_join(F.transform("hits", digest_line), "")
-    section = (
-        F.when(F.expr("status = 'found'"), fill(_FOUND, symbol, term, entries))
-        .when(F.expr("status = 'no_news'"), fill(_NO_NEWS, symbol, term))
-        .otherwise(fill(_ERROR, symbol, "message"))
-    )
-    sections = answered.groupBy("run_id").agg(join_in_order(section, "pos").alias("sections"))
+    sections = answered.groupBy("run_id").agg(join_in_order(_section(), "pos").alias("sections"))
     return (
         runs.selectExpr("run_id", "date(started_at) AS run_date")
         .join(sections, "run_id", "left")
@@ -58,3 +52,35 @@ def news_digests(runs: DataFrame, answered: DataFrame) -> DataFrame:
             F.concat_ws("", fill(_HEADING, F.expr("string(run_date)")), "sections").alias("digest"),
         )
     )
+
+
+def leading_sections(answered: DataFrame, characters: int) -> DataFrame:
+    """Enough of each run's first signals for a digest of over ``characters``, if all of them would make one."""
+    shortest_section = min(len(layout.replace("%s", "")) for layout in (_FOUND, _NO_NEWS, _ERROR))
+    return answered.where(f"pos <= {characters // shortest_section + 1}")
+
+
+def articles_within(answered: DataFrame, characters: int) -> DataFrame:
+    """For each ``run_id`` and ``pos`` of the `leading_sections`, how many of its entries end within ``characters``."""
+    up_to_here = Window.partitionBy("run_id").orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
+    measured = leading_sections(answered, characters).select(
+        "run_id",
+        "pos",
+        F.length(_section()).alias("section"),
+        F.transform("hits", lambda hit: F.length(digest_line(hit))).alias("entries"),
+    )
+    # A section ends with its entries, so the last of them are lost for as long as the digest is still too long.
+    excess = len(_HEADING % "yyyy-MM-dd") + F.sum("section").over(up_to_here) - characters
+    lost = """aggregate(reverse(entries), (excess AS excess, 0 AS lost),
+        (state, entry) -> (state.excess - entry AS excess, state.lost + int(state.excess > 0) AS lost)).lost"""
+    return measured.withColumn("excess", excess).selectExpr("run_id", "pos", f"size(entries) - {lost} AS articles_sent")
+
+
+def _section() -> Column:
+    symbol, term = F.expr("coalesce(symbol, 'Unknown')"), F.expr("coalesce(search_query, 'None')")
+    entries = F.array_join(F.transform("hits", digest_line), "")
+    return (
+        F.when(F.expr("status = 'found'"), fill(_FOUND, symbol, term, entries))
+        .when(F.expr("status = 'no_news'"), fill(_NO_NEWS, symbol, term))
+        .otherwise(fill(_ERROR, symbol, "message"))
+    )

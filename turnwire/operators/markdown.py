@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from turnwire.execution import computed_once, join_splittable
+from turnwire.execution import computed_once, join_splittable, without_copies
 from turnwire.functions.text import SPACE, find_all
 
 RATINGS = ("High", "Medium", "Low")
@@ -20,7 +20,8 @@ _FILLED_CELL = rf"[^|{SPACE}](?:[^|]*[^|{SPACE}])?"
 
 def model_answers(calls: DataFrame) -> DataFrame:
     """The distinct successful calls, with their reply as ``text``."""
-    return calls.where("outcome = 'ok'").selectExpr("call_id", "run_id", "called_at", "reply AS text").distinct()
+    answers = calls.where("outcome = 'ok'").selectExpr("call_id", "run_id", "called_at", "reply AS text")
+    return without_copies(answers, "call_id")
 
 
 def tag_emphasis(text: Column | str) -> Column:
@@ -28,6 +29,11 @@ def tag_emphasis(text: Column | str) -> Column:
     return F.regexp_replace(F.regexp_replace(text, r"(?s)\*\*(.*?)\*\*", "<b>$1</b>"), r"\*([^*]*)\*", "<i>$1</i>")
 
 
+def raw_blocks(text: str) -> Column:
+    """A text's blocks as they are written."""
+    return F.regexp_extract_all(F.concat(text, F.lit("\n")), F.lit(_BLOCK), 1)
+
+
 def markdown_blocks(texts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per block of each ``text``: a run of table lines, or any other single line."""
     block = F.col("block")
@@ -36,9 +42,8 @@ def markdown_blocks(texts: DataFrame, keys: Sequence[str]) -> DataFrame:
         kind = kind.when(block.startswith(prefix), name)
     unmarked = "CASE kind WHEN 'table' THEN block WHEN 'blank' THEN '' ELSE substr(block, instr(block, ' ') + 1) END"
     block_text = F.when(F.expr("kind = 'paragraph'"), tag_emphasis(block)).otherwise(F.expr(unmarked))
-    blocks = F.regexp_extract_all(F.concat("text", F.lit("\n")), F.lit(_BLOCK), 1)
     return (
-        texts.select(*keys, F.posexplode(blocks).alias("index", "block"))
+        texts.select(*keys, F.posexplode(raw_blocks("text")).alias("index", "block"))
         .withColumn("kind", kind.otherwise("paragraph"))
         .select(*keys, F.expr("index + 1 AS block_no"), "kind", block_text.alias("block_text"))
     )
@@ -49,26 +54,46 @@ def table_grids(texts: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     With a separator line, the table's first line is the header and the body starts after the separator.
     """
-    tables = texts.select(*keys, F.posexplode(find_all("text", _TABLE)).alias("index", "table_text")).select(
-        *keys, F.expr("index + 1 AS table_no"), F.split("table_text", "\n").alias("lines")
+    tables = texts.select(*keys, F.posexplode(find_all("text", _TABLE)).alias("index", "table_text"))
+    return _with_grid(tables, F.col("table_text")).selectExpr(*keys, "index + 1 AS table_no", "has_header", "grid")
+
+
+def table_cells(texts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per cell of each table, with short rows padded to the table's width."""
+    return _grid_cells(table_grids(texts, keys), [*keys, "table_no"])
+
+
+def block_cells(texts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`markdown_blocks` with each table broken up as by `table_cells`. Any other block is cell 0 of row 0."""
+    blocks = _with_grid(markdown_blocks(texts, keys), F.expr("CASE WHEN kind = 'table' THEN block_text END"))
+    gridded = blocks.withColumn("grid", F.expr("coalesce(grid, array(array(block_text)))"))
+    return _grid_cells(gridded, [*keys, "block_no", "kind"]).selectExpr(
+        *keys,
+        "block_no",
+        "if(kind = 'table', row_no, 0) AS row_no",
+        "if(kind = 'table', column_no, 0) AS column_no",
+        "kind",
+        "is_header IS TRUE AS is_header",
+        "cell_text AS content",
     )
+
+
+def _with_grid(frame: DataFrame, table_text: Column) -> DataFrame:
     separator_at = F.array_position(F.transform("lines", lambda line: line.rlike(_SEPARATOR)), True).cast("int")
     rows = F.expr("concat(slice(lines, 1, least(separator_at, 1)), slice(lines, separator_at + 1, size(lines)))")
-    located = computed_once(tables, "separator_at", separator_at)
+    located = computed_once(frame.withColumn("lines", F.split(table_text, "\n")), "separator_at", separator_at)
     gridded = computed_once(located, "grid", F.transform(rows, lambda line: find_all(line, _FILLED_CELL)))
-    return gridded.selectExpr(*keys, "table_no", "separator_at > 0 AS has_header", "grid")
+    return gridded.withColumn("has_header", F.expr("separator_at > 0"))
 
 
-def table_cells(texts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per cell of each table, with short rows padded to the table's width."""
+def _grid_cells(grids: DataFrame, keys: Sequence[str]) -> DataFrame:
     width = F.expr("greatest(array_max(transform(grid, cells -> size(cells))), 1)")
     return (
-        computed_once(table_grids(texts, keys), "width", width)
-        .selectExpr(*keys, "table_no", "has_header", "width", "posexplode(grid) AS (index, cells)")
+        computed_once(grids, "width", width)
+        .selectExpr(*keys, "has_header", "width", "posexplode(grid) AS (index, cells)")
         .withColumn("column_no", F.expr("explode(sequence(1, width))"))
         .selectExpr(
             *keys,
-            "table_no",
             "index + 1 AS row_no",
             "column_no",
             "has_header AND index = 0 AS is_header",

@@ -5,6 +5,7 @@ matched and ranked per distinct search and only then joined back to the signals.
 """
 
 from collections.abc import Sequence
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +24,10 @@ _SEARCH = ["term", "as_of"]
 
 
 def with_searches(selected: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Add each selected signal's search. The result is staged, since it yields the searches and takes their hits."""
+    """Add each selected signal's search.
+
+    The result is staged, since it yields the searches and takes their hits, so pass only the columns that are needed.
+    """
     return stage(with_name_term(selected, lexicon).withColumn("as_of", F.to_date("started_at")))
 
 
@@ -36,7 +40,7 @@ def in_search_windows(articles: DataFrame, searches: DataFrame, days_back: int =
     """The articles published on a day that some search covers."""
     # The calendar bounds this side: four-digit years have fewer than four million days.
     days = F.broadcast(_search_days(searches, days_back).select("published_date").distinct())
-    return articles.join(days, "published_date", "left_semi")
+    return _in_period(articles, searches, days_back).join(days, "published_date", "left_semi")
 
 
 def match_news(
@@ -69,11 +73,13 @@ def best_matches(
     return rank_matches(best_of_day.join(_search_days(searches, days_back), ["term", "published_date"]), count)
 
 
-def with_top_articles(signals: DataFrame, articles: DataFrame, carry: Sequence[str] = CITATION) -> DataFrame:
+def with_top_articles(
+    signals: DataFrame, articles: DataFrame, carry: Sequence[str] = CITATION, days_back: int = DAYS_BACK
+) -> DataFrame:
     """Add ``top_articles`` to signals with searches: an array in rank order, empty without news."""
     article = F.struct("article_rank", "article_id", "mentions", "published_date", *carry)
     lists = (
-        best_matches(articles, signals, carry)
+        best_matches(articles, signals, carry, days_back)
         .groupBy(*_SEARCH)
         .agg(F.sort_array(F.collect_list(article)).alias("top_articles"))
     )
@@ -81,10 +87,10 @@ def with_top_articles(signals: DataFrame, articles: DataFrame, carry: Sequence[s
     return cited.withColumn("top_articles", F.expr("coalesce(top_articles, array())"))
 
 
-def news_coverage(signals: DataFrame, articles: DataFrame) -> DataFrame:
+def news_coverage(signals: DataFrame, articles: DataFrame, days_back: int = DAYS_BACK) -> DataFrame:
     """Add to signals with searches how many articles and outlets name the company, how recently, and a ``status``."""
     totals = (
-        match_news(articles, signals, ["source_name"])
+        match_news(articles, signals, ["source_name"], days_back)
         .groupBy(*_SEARCH)
         .agg(
             F.expr("count(*) AS articles"),
@@ -108,10 +114,19 @@ def _search_days(searches: DataFrame, days_back: int) -> DataFrame:
 
 
 def _daily_hits(articles: DataFrame, searches: DataFrame, carry: Sequence[str], days_back: int) -> DataFrame:
-    """Count mentions within the period that the searches span.
+    return count_candidates(_in_period(articles, searches, days_back), searches, ["published_date", *carry])
+
+
+def _in_period(articles: DataFrame, searches: DataFrame, days_back: int) -> DataFrame:
+    """The articles of the period that the searches span.
 
-    As constants, its bounds reach the scan: other days of a dated store are not read, and no other text is split.
+    As constants, its bounds reach the scan: they pick the days of a dated store, and the row groups of the feed, whose
+    raw ``published_at`` sorts like the day that it starts with.
     """
-    first, last = searches.selectExpr(f"min(unix_date(as_of)) - {days_back}", "max(unix_date(as_of))").first()
-    period = f"published_date BETWEEN date_from_unix_date({first}) AND date_from_unix_date({last})"
-    return count_candidates(articles.where("false" if last is None else period), searches, ["published_date", *carry])
+    first, last = searches.agg(F.min("as_of"), F.max("as_of")).first()
+    if last is None:
+        return articles.limit(0)
+    first = date.fromordinal(max(first.toordinal() - days_back, 1))
+    if "published_at" in articles.columns and last < date.max:
+        articles = articles.where(f"published_at >= '{first}' AND published_at < '{last + timedelta(days=1)}'")
+    return articles.where(f"published_date BETWEEN date'{first}' AND date'{last}'")

@@ -5,7 +5,7 @@ sorted data into slices of equal size and carry a single value from each slice t
 the order must be total within a group.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -45,13 +45,12 @@ def number_rows(
 
 def running_total(frame: DataFrame, keys: Sequence[str], order: Order, column: str, name: str) -> DataFrame:
     """Add the sum of the non-null ``column`` over the group's rows up to and including this one."""
-    sliced, piece = _sorted_slices(frame, keys, order), [*keys, "_slice"]
-    earlier_slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    totals = sliced.groupBy(*piece).agg(F.sum(column).alias("_total"))
-    offsets = totals.select(*piece, F.sum("_total").over(earlier_slices).alias("_carried"))
-    so_far = Window.partitionBy(*piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    summed = _slice_per_task(sliced).withColumn(name, F.sum(column).over(so_far))
-    return _carry(summed, offsets, piece, name, f"{name} + coalesce(_carried, 0)")
+    return _running(frame, keys, order, F.sum, column, name, f"{name} + coalesce(_carried, 0)")
+
+
+def running_max(frame: DataFrame, keys: Sequence[str], order: Order, column: str, name: str) -> DataFrame:
+    """Add the greatest ``column`` of the group's rows up to and including this one; null while all are null."""
+    return _running(frame, keys, order, F.max, column, name, f"greatest({name}, _carried)")
 
 
 def previous_value(frame: DataFrame, keys: Sequence[str], order: Sequence[str], column: str, name: str) -> DataFrame:
@@ -63,6 +62,18 @@ def previous_value(frame: DataFrame, keys: Sequence[str], order: Sequence[str],
     return _carry(lagged, last_values.select(*piece, handed_on), piece, name, f"coalesce({name}, _carried)")
 
 
+def _running(
+    frame: DataFrame, keys: Sequence[str], order: Order, aggregate: Callable, column: str, name: str, combined: str
+) -> DataFrame:
+    sliced, piece = _sorted_slices(frame, keys, order), [*keys, "_slice"]
+    earlier_slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    totals = sliced.groupBy(*piece).agg(aggregate(column).alias("_total"))
+    handed_on = totals.select(*piece, aggregate("_total").over(earlier_slices).alias("_carried"))
+    so_far = Window.partitionBy(*piece).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    within = _slice_per_task(sliced).withColumn(name, aggregate(column).over(so_far))
+    return _carry(within, handed_on, piece, name, combined)
+
+
 def _sorted_slices(frame: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     # Staging pins the sampled slice boundaries, so that every reader and every retry sees the same ones.
     return stage(frame.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))

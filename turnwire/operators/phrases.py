@@ -1,9 +1,9 @@
 """Finding any number of phrases in any number of texts with equi-joins only.
 
-Text is never shuffled, and the phrases are never assumed to fit in memory. They are summarised in two tables of bounded
-size. One says, for the hash of a first word, how long the phrases that start with it are; the other holds the hashes of
-whole phrases. Each task probes them with the words it reads and emits only the passages that pass both. Joining these
-to the real phrases makes the result exact; hash collisions cost a little work, never a match.
+The phrases are never assumed to fit in memory. They are summarised in bounded space: for the hash of a first word, the
+lengths of the phrases that start with it, and a Bloom filter of whole phrases. Each task probes the summary with the
+words it reads and emits only the passages that pass. Joining these to the real phrases makes the result exact; hash
+collisions cost a little work, never a match.
 """
 
 from collections.abc import Sequence
@@ -13,33 +13,68 @@ from pyspark.sql import functions as F
 
 from turnwire.execution import join_splittable
 
-# Each broadcast summary has at most this many rows of one to three integers, however many phrases there are.
-# It must be a power of two.
+# The most rows of either broadcast summary, a power of two. A slot holds 64 bits of the Bloom filter, which lets about
+# one in a thousand other passages through at five million phrases.
 SLOTS = 1 << 21
+# The slots of a single run's summary.
+RUN_SLOTS = 1 << 6
+_BLOOM_BITS = 5
+_PASSAGE = "slice(words, start + 1, length)"
 
 
-def candidate_phrases(
-    texts: DataFrame, phrases: DataFrame, carry: Sequence[str], separator: str = " ", slots: int = SLOTS
-) -> DataFrame:
-    """Every occurrence of a phrase in a text, among some other passages. Both come as arrays of ``words``.
+def candidate_phrases(texts: DataFrame, phrases: DataFrame, carry: Sequence[str], slots: int = SLOTS) -> DataFrame:
+    """Every occurrence of a phrase in a text, among a few other passages. Both come as arrays of ``words``.
 
     A row has the text's ``carry`` columns, the passage's words joined as ``term``, and the index of its ``start``.
+    The summary is broadcast, so no text is shuffled.
     """
-    phrases, mask = phrases.where("size(words) > 0"), slots - 1
-    # Shifts count modulo 64, so a very long phrase shares its bit with a shorter length.
+    phrases, mask = phrases.where("size(words) > 0").withColumn("print", F.xxhash64("words")), slots - 1
     openings = phrases.groupBy(F.expr(f"hash(words[0]) & {mask} AS slot")).agg(
-        F.expr("max(size(words)) AS longest"),
-        F.expr("bit_or(shiftleft(1L, size(words))) AS lengths"),
+        F.expr("collect_set(size(words)) AS lengths")
+    )
+    bloom = phrases.groupBy(F.expr(f"print & {mask} AS block")).agg(F.expr(f"bit_or({_bloom_bits()}) AS bits"))
+    opened = texts.selectExpr(*carry, "words", "posexplode_outer(words) AS (start, word)").join(
+        F.broadcast(openings), F.expr(f"hash(word) & {mask} = slot")
     )
-    fingerprints = phrases.selectExpr(f"hash(words) & {mask} AS fingerprint").distinct()
-    passage = "slice(words, start + 1, length)"
     return (
-        texts.selectExpr(*carry, "words", "posexplode_outer(words) AS (start, word)")
-        .join(F.broadcast(openings), F.expr(f"hash(word) & {mask} = slot"))
-        .selectExpr("*", "explode(sequence(1, least(longest, size(words) - start))) AS length")
-        .where("shiftright(lengths, length) & 1 = 1")
-        .join(F.broadcast(fingerprints), F.expr(f"hash({passage}) & {mask} = fingerprint"), "left_semi")
-        .selectExpr(*carry, f"concat_ws('{separator}', {passage}) AS term", "start")
+        _passages(opened)
+        .join(F.broadcast(bloom), F.expr(f"print & {mask} = block AND ~bits & {_bloom_bits()} = 0"), "left_semi")
+        .selectExpr(*carry, f"concat_ws(' ', {_PASSAGE}) AS term", "start")
+    )
+
+
+def candidates_within_runs(texts: DataFrame, phrases: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """As `candidate_phrases`, where a phrase counts only in the texts of its own ``run_id``.
+
+    Each text is joined to a small summary of its own run, so other runs' phrases cost it nothing. The words are joined
+    with nothing between them, and a row also has the words ``before`` and ``after`` the passage, if there are any.
+    """
+    mask = RUN_SLOTS - 1
+    summaries = (
+        phrases.where("size(words) > 0")
+        .withColumn("print", F.xxhash64("words"))
+        .groupBy("run_id", F.expr(f"hash(words[0]) & {mask} AS slot"))
+        .agg(F.expr(f"(collect_set(size(words)) AS lengths, bit_or({_bloom_bits()}) AS bits) AS opening"))
+        .groupBy("run_id")
+        .agg(F.expr("map_from_entries(collect_list((slot, opening))) AS by_slot"))
+        .selectExpr("run_id", f"transform(sequence(0, {mask}), slot -> by_slot[slot]) AS openings")
+    )
+    opened = (
+        texts.select("run_id", *carry, "words")
+        .join(summaries, "run_id")
+        .selectExpr("*", "posexplode_outer(words) AS (start, word)")
+        .withColumns({part: F.expr(f"openings[hash(word) & {mask}].{part}") for part in ("lengths", "bits")})
+    )
+    return (
+        _passages(opened)
+        .where(f"~bits & {_bloom_bits()} = 0")
+        .selectExpr(
+            "run_id",
+            *carry,
+            f"concat_ws('', {_PASSAGE}) AS term",
+            "get(words, start - 1) AS before",
+            "get(words, start + length) AS after",
+        )
     )
 
 
@@ -57,3 +92,14 @@ def named_terms(articles: DataFrame, terms: DataFrame, carry: Sequence[str] = ()
 
 def _candidate_terms(articles: DataFrame, terms: DataFrame, carry: Sequence[str]) -> DataFrame:
     return candidate_phrases(articles, terms.selectExpr("split(term, ' ') AS words"), ["article_id", *carry])
+
+
+def _passages(opened: DataFrame) -> DataFrame:
+    """One row, with its hash as ``print``, for each of the ``lengths`` that fits into the text from ``start`` on."""
+    passages = opened.selectExpr("*", "explode(lengths) AS length").where("start + length <= size(words)")
+    return passages.withColumn("print", F.expr(f"xxhash64({_PASSAGE})"))
+
+
+def _bloom_bits() -> str:
+    """SQL for the bits that the high end of ``print`` picks. Shifts count modulo 64, so each takes six of its bits."""
+    return "(" + " | ".join(f"shiftleft(1L, int(shiftright(print, {58 - 6 * n})))" for n in range(_BLOOM_BITS)) + ")"

@@ -1,7 +1,5 @@
 """What the model is asked, and how its replies are worded in a report."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,10 +10,7 @@ from turnwire.functions.text import fill, join_in_order
 from turnwire.operators.selection import has_header
 from turnwire.schemas import REPORT_COLUMNS, SheetColumn
 from turnwire.services.calling import TRANSIENT_OUTCOMES
-from turnwire.sources.settings import Prompt, Settings
-
-# How many characters of the primer and of the digest a request has room for.
-CONTEXT_CHARACTERS = 10_000
+from turnwire.sources.settings import CONTEXT_CHARACTERS, Settings
 
 # The wording of requests and of the texts that stand in for a failed answer.
 _ANALYSIS_REQUEST = "You are a financial analyst.\nCONTEXT: %s\nNEWS SUMMARY: %s\nDATA: %s\nTASK: %s"
@@ -59,10 +54,9 @@ def lookup_requests(selected: DataFrame) -> DataFrame:
     return selected.where("symbol IS NOT NULL").groupBy("run_id").agg(prompt.alias("full_prompt"))
 
 
-def for_each_prompt(runs: DataFrame, prompts: Sequence[Prompt]) -> DataFrame:
-    """One row per run and prompt, with the prompt's number, title and text."""
-    listed = F.array(*[F.struct(*map(F.lit, prompt)) for prompt in prompts])
-    return runs.select("*", F.inline(listed.cast("array<struct<prompt_no: int, title: string, prompt_text: string>>")))
+def for_each_prompt(runs: DataFrame, settings: Settings) -> DataFrame:
+    """One row per run and ``prompt_no``."""
+    return runs.selectExpr("*", f"explode(array_remove(sequence(0, {settings.prompt_count}), 0)) AS prompt_no")
 
 
 def analysis_requests(digests: DataFrame, data: DataFrame, settings: Settings) -> DataFrame:
@@ -73,11 +67,9 @@ def analysis_requests(digests: DataFrame, data: DataFrame, settings: Settings) -
         f"left(digest, {CONTEXT_CHARACTERS}) AS news",
         f"length(digest) > {CONTEXT_CHARACTERS} AS digest_cut",
     )
-    primer = F.lit(settings.primer[:CONTEXT_CHARACTERS])
-    full_prompt = fill(_ANALYSIS_REQUEST, primer, "news", "data_json", "prompt_text")
-    return for_each_prompt(context, settings.prompts).select(
-        "run_id", "prompt_no", "title", full_prompt.alias("full_prompt"), "digest_cut"
-    )
+    full_prompt = fill(_ANALYSIS_REQUEST, F.lit(settings.primer), "news", "data_json", "prompt_text")
+    tasks = for_each_prompt(context, settings).join(settings.prompts, "prompt_no")
+    return tasks.select("run_id", "prompt_no", "title", full_prompt.alias("full_prompt"), "digest_cut")
 
 
 def worded_responses(replies: DataFrame) -> DataFrame:

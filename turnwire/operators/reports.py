@@ -1,6 +1,6 @@
 """A run's report as Markdown, and the mail that announces it."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,15 +9,18 @@ from turnwire.functions.dates import iso_seconds
 from turnwire.functions.numbers import plain_decimal
 from turnwire.functions.text import base_name, join_in_order, stripped_pieces
 from turnwire.schemas import REPORT_COLUMNS, SheetColumn
-from turnwire.sources.settings import Prompt
 
 # The fixed wording of reports and mails.
 NO_DATA = "No data available."
-_MODEL_NOTICE = "This content was created with Artificial Intelligence"
+LISTING_HEADING, ANALYSIS_HEADING = "Subset Data Listing", "Analysis"
+MODEL_NOTICE = "This content was created with Artificial Intelligence"
 _MAIL_SUBJECT = "Summary and Analysis"
 PDF_MAIL_BODY = "Please see the attached PDF document."
 MARKDOWN_MAIL_BODY = "Please see the attached report."
 
+# The headers of the signal listing, and the column under each.
+LISTING_CELLS = {column.header: column.name for column in REPORT_COLUMNS}
+
 
 def signal_listing(selected: DataFrame) -> DataFrame:
     """The seven report columns of each selected signal as display strings, empty where there is no value."""
@@ -31,44 +34,41 @@ def _display(column: SheetColumn) -> Column:
     return F.expr(f"coalesce({text}, '')")
 
 
-def markdown_table(cells: dict[str, str], order: Column | str) -> Column:
-    """Aggregate: a group as a Markdown table, given each header's SQL expression. No value can break the table."""
-    heading = "\n".join(f"| {' | '.join(line)} |" for line in (cells, ["---"] * len(cells)))
-    values = [rf"translate(coalesce(string({value}), ''), '|\r\n', '   ')" for value in cells.values()]
-    line = F.expr(rf"concat('\n| ', concat_ws(' | ', {', '.join(values)}), ' |')")
-    return F.concat(F.lit(heading), join_in_order(line, order))
+def table_heading(headers: Iterable[str]) -> str:
+    """The first two lines of a Markdown table."""
+    headers = list(headers)
+    return "\n".join(f"| {' | '.join(line)} |" for line in (headers, ["---"] * len(headers)))
 
 
-def listing_tables(selected: DataFrame) -> DataFrame:
-    """The table of selected signals, as ``listing``, of each run that has any."""
-    table = markdown_table({column.header: column.name for column in REPORT_COLUMNS}, "pos")
-    return signal_listing(selected).groupBy("run_id").agg(table.alias("listing"))
+def table_line(cells: Iterable[str]) -> Column:
+    """A line of a Markdown table, given each cell's SQL expression. No value can break the table."""
+    values = [rf"translate(coalesce(string({value}), ''), '|\r\n', '   ')" for value in cells]
+    return F.expr(f"concat('| ', concat_ws(' | ', {', '.join(values)}), ' |')")
 
 
-def dated_reports(runs: DataFrame, pieces: Sequence[Column]) -> DataFrame:
-    """One report per run: a dated title, the non-null pieces and the time of the run, parted by empty lines."""
+def report_frames(runs: DataFrame) -> DataFrame:
+    """What each run's start fixes about its report: ``run_date``, ``report_name``, ``title`` and ``footer``."""
     day = "string(date(started_at))"
-    title = F.expr(f"'# Signal Report - ' || {day}")
-    footer = F.concat(F.lit("Generated on: "), iso_seconds("started_at"))
     return runs.select(
         "run_id",
         F.expr("date(started_at) AS run_date"),
         F.expr(f"'Summary-' || {day} || '.md' AS report_name"),
-        F.concat_ws("\n\n", title, *pieces, footer).alias("report"),
+        F.expr(f"'Signal Report - ' || {day} AS title"),
+        F.concat(F.lit("Generated on: "), iso_seconds("started_at")).alias("footer"),
     )
 
 
-def model_reports(runs: DataFrame, selected: DataFrame, responses: DataFrame, prompts: Sequence[Prompt]) -> DataFrame:
+def model_reports(runs: DataFrame, selected: DataFrame, responses: DataFrame, prompts: DataFrame) -> DataFrame:
     """Each run's report: its signals, then the model's response under the title of each prompt."""
-    titles = F.create_map(*[F.lit(part) for prompt in prompts for part in (prompt.prompt_no, prompt.title)])
-    section = F.concat(F.lit("### "), titles.cast("map<int, string>")[F.col("prompt_no")], F.lit("\n\n"), "response")
-    analyses = responses.groupBy("run_id").agg(join_in_order(section, "prompt_no", "\n\n").alias("analysis"))
-    content = runs.join(listing_tables(selected), "run_id", "left").join(analyses, "run_id", "left")
-    listing = F.coalesce("listing", F.lit(NO_DATA))
-    return dated_reports(
-        content,
-        [F.lit("## Subset Data Listing"), listing, F.lit("## Analysis"), F.col("analysis"), F.lit(_MODEL_NOTICE)],
-    )
+    lines = join_in_order(table_line(LISTING_CELLS.values()), "pos", "\n")
+    table = F.concat(F.lit(table_heading(LISTING_CELLS) + "\n"), lines)
+    listings = signal_listing(selected).groupBy("run_id").agg(table.alias("listing"))
+    sections = join_in_order(F.expr(r"'### ' || title || '\n\n' || response"), "prompt_no", "\n\n")
+    analyses = responses.join(prompts, "prompt_no").groupBy("run_id").agg(sections.alias("analysis"))
+    report = rf"""concat_ws('\n\n', '# ' || title, '## {LISTING_HEADING}', coalesce(listing, '{NO_DATA}'),
+        '## {ANALYSIS_HEADING}', analysis, '{MODEL_NOTICE}', footer)"""
+    content = report_frames(runs).join(listings, "run_id", "left").join(analyses, "run_id", "left")
+    return content.selectExpr("run_id", "run_date", "report_name", f"{report} AS report")
 
 
 def report_mails(runs: DataFrame, issued: DataFrame, body: str = PDF_MAIL_BODY) -> DataFrame:

@@ -1,23 +1,19 @@
-"""Reports written from the rule-based analyses, for desks without a model."""
+"""Reports written from the rule-based analyses, for desks without a model.
+
+A report is a set of ordered lines, so that of a huge run is written by many tasks.
+"""
+
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from turnwire.operators import analyses
-from turnwire.operators.reports import NO_DATA, dated_reports, listing_tables, markdown_table
+from turnwire.execution import concurrently, stage
+from turnwire.operators import analyses, reports
 
 _COUNTS = ["signals", "high_signals", "medium_signals", "low_signals", "flagged_signals", "outlier_signals"]
-SUMMARY_COLUMNS = ["run_id", *_COUNTS, "pressured_sector", "best_row_no", "best_symbol"]
-
-# The report's sections in order: the column that holds each table, and its heading.
-_SECTIONS = {
-    "listing": "Subset Data Listing",
-    "sector_table": "Sectors Under Pressure",
-    "risk_table": "News Risk by Company",
-    "move_table": "Remaining Moves Against the News",
-    "setup_table": "Best Setups",
-    "outlier_table": "Outliers",
-}
+SUMMARY_COLUMNS = [*_COUNTS, "pressured_sector", "best_row_no", "best_symbol"]
+
 _SECTOR_CELLS = {
     "Rank": "pressure_rank",
     "Sector": "sector",
@@ -56,52 +52,72 @@ _SUMMARY = (
 )
 
 
-def run_findings(runs: DataFrame, evidence: DataFrame, small_runs: bool = False) -> DataFrame:
-    """One row per run with its `SUMMARY_COLUMNS` and a Markdown table per section. ``evidence`` should be staged."""
-    signals = evidence.groupBy("run_id").agg(
+@dataclass(frozen=True)
+class Findings:
+    """What the analyses found. Each part is staged, since both the summary and the report use it."""
+
+    evidence: DataFrame
+    sectors: DataFrame
+    setups: DataFrame
+    outliers: DataFrame
+
+
+def analyse(evidence: DataFrame, big_runs: DataFrame | None) -> Findings:
+    evidence = stage(evidence)
+    parts = concurrently(
+        evidence.sparkSession,
+        lambda: stage(analyses.sector_pressure(evidence)),
+        lambda: stage(analyses.top_setups(evidence)),
+        lambda: stage(analyses.signal_outliers(evidence, analyses.run_fences(evidence, big_runs))),
+    )
+    return Findings(evidence, *parts)
+
+
+def summarise(runs: DataFrame, findings: Findings) -> DataFrame:
+    """Add the `SUMMARY_COLUMNS` to each run."""
+    signals = findings.evidence.groupBy("run_id").agg(
         F.expr("count(*) AS signals"),
         F.expr("count_if(potential = 'High') AS high_signals"),
         F.expr("count_if(potential = 'Medium') AS medium_signals"),
         F.expr("count_if(potential = 'Low') AS low_signals"),
         F.expr("count_if(flagged) AS flagged_signals"),
-        markdown_table(_RISK_CELLS, "pos").alias("risk_table"),
-        markdown_table(_MOVE_CELLS, "pos").alias("move_table"),
-    )
-    sectors = (
-        analyses.sector_pressure(evidence)
-        .groupBy("run_id")
-        .agg(
-            F.expr("min(sector) FILTER (WHERE pressure_rank = 1 AND down_signals > 0) AS pressured_sector"),
-            markdown_table(_SECTOR_CELLS, "pressure_rank").alias("sector_table"),
-        )
-    )
-    setups = (
-        analyses.top_setups(evidence)
-        .groupBy("run_id")
-        .agg(
-            F.expr("min_by(row_no, setup_rank) AS best_row_no"),
-            F.expr("min_by(symbol, setup_rank) AS best_symbol"),
-            markdown_table(_SETUP_CELLS, "setup_rank").alias("setup_table"),
-        )
     )
-    outliers = (
-        analyses.signal_outliers(evidence, analyses.run_fences(evidence, small_runs))
-        .groupBy("run_id")
-        .agg(
-            F.expr("count(DISTINCT row_no) AS outlier_signals"),
-            markdown_table(_OUTLIER_CELLS, "row_no").alias("outlier_table"),
-        )
-    )
-    findings = runs.select("run_id", "started_at")
-    for part in (listing_tables(evidence), signals, sectors, setups, outliers):
-        findings = findings.join(part, "run_id", "left")
-    return findings.fillna(0, _COUNTS)
+    pressured = findings.sectors.where("pressure_rank = 1 AND down_signals > 0")
+    for part in (
+        signals,
+        pressured.groupBy("run_id").agg(F.expr("min(sector) AS pressured_sector")),
+        findings.setups.where("setup_rank = 1").selectExpr("run_id", "row_no AS best_row_no", "symbol AS best_symbol"),
+        findings.outliers.groupBy("run_id").agg(F.expr("count(DISTINCT row_no) AS outlier_signals")),
+    ):
+        runs = runs.join(part, "run_id", "left")
+    return runs.fillna(0, _COUNTS)
+
 
+def report_lines(summaries: DataFrame, findings: Findings) -> DataFrame:
+    """Each summarised run's report: an executive summary, the listing and the five analyses.
 
-def rule_reports(findings: DataFrame) -> DataFrame:
-    """Each run's report: an executive summary, the listing and the five analyses."""
+    Its Markdown is every ``line`` followed by a line feed, in the order of ``section_no``, ``place`` and ``line``.
+    The opening of a section has no place and comes first.
+    """
+    listing, evidence, any_signal = reports.signal_listing(findings.evidence), findings.evidence, "signals > 0"
+    # Each section's heading, its rows, their cells and place, and whether the summary says that there are any.
+    sections = [
+        (reports.LISTING_HEADING, listing, reports.LISTING_CELLS, "pos", any_signal),
+        ("Sectors Under Pressure", findings.sectors, _SECTOR_CELLS, "pressure_rank", any_signal),
+        ("News Risk by Company", evidence, _RISK_CELLS, "pos", any_signal),
+        ("Remaining Moves Against the News", evidence, _MOVE_CELLS, "pos", any_signal),
+        ("Best Setups", findings.setups, _SETUP_CELLS, "setup_rank", "best_row_no IS NOT NULL"),
+        ("Outliers", findings.outliers, _OUTLIER_CELLS, "row_no", "outlier_signals > 0"),
+    ]
+    frames = reports.report_frames(summaries)
     leaders = [F.expr("coalesce(pressured_sector, 'none')"), F.expr("coalesce(best_symbol, 'none')")]
-    pieces = [F.lit("## Executive Summary"), F.format_string(_SUMMARY, *_COUNTS, *leaders)]
-    for table, heading in _SECTIONS.items():
-        pieces += [F.lit(f"## {heading}"), F.coalesce(table, F.lit(NO_DATA))]
-    return dated_reports(findings, pieces)
+    openings = [F.format_string(f"# %s\n\n## Executive Summary\n\n{_SUMMARY}", "title", *_COUNTS, *leaders)]
+    for heading, _, cells, _, has_rows in sections:
+        start = F.when(F.expr(has_rows), reports.table_heading(cells)).otherwise(reports.NO_DATA)
+        openings.append(F.concat(F.lit(f"\n## {heading}\n\n"), start))
+    numbered = F.posexplode(F.array(*openings, F.concat(F.lit("\n"), "footer"))).alias("section_no", "line")
+
+    lines = summaries.join(frames, "run_id").select("run_id", numbered, F.lit(None).alias("place"))
+    for section_no, (_, rows, cells, place, _) in enumerate(sections, 1):
+        lines = lines.union(rows.select("run_id", F.lit(section_no), reports.table_line(cells.values()), place))
+    return lines.join(frames.drop("title", "footer"), "run_id")

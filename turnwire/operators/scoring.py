@@ -9,9 +9,12 @@ from turnwire.execution import computed_once, join_splittable, stage
 from turnwire.functions.porter import stem_text
 from turnwire.functions.text import SPACE, WORD_CHARACTER, find_all, letter_tokens
 from turnwire.operators.ordering import previous_value
-from turnwire.operators.phrases import candidate_phrases
+from turnwire.operators.phrases import candidates_within_runs
 from turnwire.sources.lexicon import Lexicon
 
+# What scoring needs of the selected signals.
+QUERY_COLUMNS = ("run_id", "pos", "search_query", "company_name", "symbol")
+
 _VOWELS = "aeiouyAEIOUY"
 
 # Smoothed inverse document frequency, 1 + ln(3 / (1 + df)), of a term that only one of two texts has.
@@ -89,10 +92,10 @@ def keyword_hits(reports: DataFrame, resolved: DataFrame) -> DataFrame:
     """
     word, gap = f"[{WORD_CHARACTER}]++", f"[^{WORD_CHARACTER}]++"
     keywords = stage(keyword_set(resolved.join(reports, "run_id", "left_semi")))
-    phrases = keywords.select(find_all("keyword", f"{word}|{gap}").alias("words"))
+    phrases = keywords.select("run_id", find_all("keyword", f"{word}|{gap}").alias("words"))
     # A gap at an edge of the text has no boundary there, so it comes out empty and matches nothing.
     pieces = F.regexp_extract_all(F.lower("text"), F.lit(rf"\A{gap}|({word}|{gap}(?!\z))|{gap}"), 1)
-    passages = candidate_phrases(reports.withColumn("words", pieces), phrases, ["run_id"], separator="")
+    passages = candidates_within_runs(reports.withColumn("words", pieces), phrases)
     found = passages.selectExpr("run_id", "term AS keyword").distinct().withColumn("is_found", F.lit(True))
     return keywords.join(found, ["run_id", "keyword"], "left").fillna(False, ["is_found"])
 

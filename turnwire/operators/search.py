@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from turnwire.execution import computed_once, stage
-from turnwire.functions.json_text import json_shape
+from turnwire.execution import computed_once, join_splittable, stage
+from turnwire.functions.json_text import read_json, with_object
 from turnwire.operators.digests import digest_line
 from turnwire.operators.news import DAYS_BACK
 from turnwire.operators.ordering import first_per_key, number_rows
@@ -22,16 +22,19 @@ def read_responses(responses: DataFrame) -> DataFrame:
     ``is_readable`` if the call succeeded and the body is one JSON object, ``is_ok`` if its status is ``ok`` too, and
     ``hits``: the title, source name, day and url of each of its articles, empty unless it is ok.
     """
-    shape = F.when(F.isnull("error_message"), json_shape("body", "struct<status: string>"))
-    judged = computed_once(responses, "_shape", shape).selectExpr(
-        "* EXCEPT (_shape)", "_shape IS NOT NULL AS is_readable", "_shape.status <=> 'ok' AS is_ok"
-    )
+    checked = with_object(responses, "CASE WHEN error_message IS NULL THEN body END", "_json")
+    read = computed_once(checked, "_answer", F.expr(read_json("_json", f"status string, articles array<{_HIT}>")))
     # One entry that is no object fails the typed list, which is then read entry by entry.
-    entries = f"""coalesce(from_json(body, 'articles array<{_HIT}>').articles,
-        transform(from_json(body, 'articles array<string>').articles, entry -> from_json(entry, '{_HIT}')))"""
+    untyped = read_json("_json", "articles array<string>")
+    entries = f"coalesce(_answer.articles, transform({untyped}.articles, entry -> {read_json('entry', _HIT)}))"
     hits = f"""transform({entries}, hit -> struct(
         hit.title AS title, hit.source.name AS source_name, left(hit.publishedAt, 10) AS published, hit.url AS url))"""
-    return judged.withColumn("hits", F.expr(f"coalesce(CASE WHEN is_ok THEN {hits} END, array())"))
+    status = f"coalesce(_answer.status, {read_json('_json', 'status string')}.status)"
+    return (
+        read.selectExpr("*", "_json IS NOT NULL AS is_readable", f"{status} <=> 'ok' AS is_ok")
+        .withColumn("hits", F.expr(f"coalesce(CASE WHEN is_ok THEN {hits} END, array())"))
+        .drop("_json", "_answer")
+    )
 
 
 def search_articles(read: DataFrame) -> DataFrame:
@@ -48,13 +51,13 @@ def search_articles(read: DataFrame) -> DataFrame:
     )
 
 
-def search_requests(resolved: DataFrame) -> DataFrame:
-    """One request per run and symbol, for the term of its first selected row and the week up to the run."""
+def search_requests(resolved: DataFrame, days_back: int = DAYS_BACK) -> DataFrame:
+    """One request per run and symbol, for the term of its first selected row and the days up to the run."""
     return first_per_key(resolved.where("symbol IS NOT NULL"), ["run_id", "symbol"], ["pos"]).selectExpr(
         "run_id",
         "symbol",
         "search_query",
-        f"date_sub(date(started_at), {DAYS_BACK}) AS from_date",
+        f"date_sub(date(started_at), {days_back}) AS from_date",
         "date(started_at) AS to_date",
     )
 
@@ -69,7 +72,7 @@ def with_answers(resolved: DataFrame, answers: DataFrame) -> DataFrame:
     )
     status = F.expr("CASE WHEN message IS NOT NULL THEN 'error' WHEN size(hits) > 0 THEN 'found' ELSE 'no_news' END")
     return (
-        resolved.join(outcomes, ["run_id", "symbol"], "left")
+        join_splittable(resolved, outcomes, ["run_id", "symbol"], "left")
         .withColumns({"message": F.expr("nvl2(hits, message, 'no response')"), "hits": F.expr("nvl(hits, array())")})
         .withColumn("status", status)
     )

@@ -1,6 +1,7 @@
 """Checking each run's workbook and selecting the signals that its report is about."""
 
 from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,24 +9,28 @@ from pyspark.sql import functions as F
 from turnwire.execution import computed_once, stage
 from turnwire.functions.dates import signal_timestamp
 from turnwire.functions.numbers import finite
-from turnwire.operators.ordering import TASK_ROWS, number_rows
+from turnwire.operators.ordering import TASK_ROWS, number_rows, top_k
 from turnwire.schemas import HEADER_ALIASES, REPORT_COLUMNS, SHEET_COLUMNS
 
 DEFAULT_MODE, BIG_MOVERS = "default", "big_movers"
 MOVER_COUNT = 10
 
+# The greatest limit for which Spark drops the other rows before it shuffles.
+_SHORT_LIMIT = 1000
+
 
 @dataclass(frozen=True)
 class Selection:
     """The outcome of `select_signals`.
 
     ``runs`` holds every run as `check_runs` gives it. ``rows`` holds the selected signals with their run's ``desk`` and
-    ``started_at`` and their place ``pos``. ``small_runs`` says that no run is too large for one task.
+    ``started_at`` and their place ``pos``. ``big_runs`` names the runs that may select too many rows for one task,
+    if there are any.
     """
 
     runs: DataFrame
     rows: DataFrame
-    small_runs: bool
+    big_runs: DataFrame | None
 
     @property
     def completed(self) -> DataFrame:
@@ -104,9 +109,9 @@ def latest_signals(checked_runs: DataFrame, signals: DataFrame) -> DataFrame:
         "desk",
         "started_at",
         "latest_date",
-        "row_limit",
+        _most_rows().alias("most_rows"),
         has_header("Reversal Date").alias("dated"),
-        (F.expr(f"run_mode <=> '{BIG_MOVERS}'") & has_header("Expected Magnitude %")).alias("by_magnitude"),
+        _by_magnitude().alias("by_magnitude"),
     )
     return signals.join(rules, "run_id").where("NOT dated OR reversal_date = latest_date")
 
@@ -114,17 +119,40 @@ def latest_signals(checked_runs: DataFrame, signals: DataFrame) -> DataFrame:
 def select_signals(runs: DataFrame, signals: DataFrame, task_rows: int = TASK_ROWS) -> Selection:
     """Select each run's latest signals: the ten biggest in mode ``big_movers``, and no more than its ``row_limit``.
 
-    A run with an invalid date or a negative limit fails and selects nothing. If any run has over ``task_rows`` rows,
-    they are numbered in slices so that none has to pass through a single task.
+    A run with an invalid date or a negative limit fails and selects nothing. Runs with a short limit lose their other
+    rows before the shuffle. Those that may select over ``task_rows`` rows, and only those, are numbered in slices so
+    that they need not pass through a single task.
     """
     checked = stage(check_runs(runs, signals))
-    small_runs = checked.where(f"status = 'ok' AND loaded_rows > {task_rows}").isEmpty()
-    latest = latest_signals(checked, signals).withColumn(
-        "magnitude", F.expr("CASE WHEN by_magnitude THEN expected_magnitude_pct END")
-    )
+    kind = F.when(_most_rows() <= _SHORT_LIMIT, "short").when(F.col("loaded_rows") > task_rows, "big")
+    sound = checked.where("status = 'ok'").withColumn("kind", kind.otherwise("plain"))
+    totals = sound.groupBy("kind").agg(F.sum("loaded_rows").alias("rows"), F.max(_most_rows()).alias("most_rows"))
+    kinds = {total.kind: total for total in totals.collect()}
+    order = [F.desc_nulls_last(F.expr("CASE WHEN by_magnitude THEN expected_magnitude_pct END")), "row_no"]
+
+    def latest(*wanted: str) -> DataFrame:
+        return latest_signals(sound.where(F.col("kind").isin(*wanted)), signals)
+
+    # Each part is a pass over the signals, which a few short runs among plain ones would not repay.
+    parts, plain = [], ["plain", "short"]
+    if "short" in kinds and ("plain" not in kinds or kinds["short"].rows > task_rows):
+        parts, plain = [top_k(latest("short"), ["run_id"], order, kinds["short"].most_rows, "pos")], ["plain"]
+    if "big" in kinds:
+        parts.append(number_rows(latest("big"), ["run_id"], order, "pos"))
+    if "plain" in kinds or not parts:
+        parts.append(number_rows(latest(*plain), ["run_id"], order, "pos", small_groups=True))
     rows = (
-        number_rows(latest, ["run_id"], [F.desc_nulls_last("magnitude"), "row_no"], "pos", small_runs)
-        .where(f"(row_limit IS NULL OR pos <= row_limit) AND (NOT by_magnitude OR pos <= {MOVER_COUNT})")
+        reduce(DataFrame.unionByName, parts)
+        .where("most_rows IS NULL OR pos <= most_rows")
         .selectExpr("run_id", "row_no", "int(pos) AS pos", "desk", "started_at", *[c.name for c in SHEET_COLUMNS])
     )
-    return Selection(checked, rows, small_runs)
+    return Selection(checked, rows, sound.where("kind = 'big'").select("run_id") if "big" in kinds else None)
+
+
+def _by_magnitude() -> Column:
+    return F.expr(f"run_mode <=> '{BIG_MOVERS}'") & has_header("Expected Magnitude %")
+
+
+def _most_rows() -> Column:
+    """How many rows a run may select; null for any number."""
+    return F.least("row_limit", F.when(_by_magnitude(), MOVER_COUNT))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from turnwire.execution import computed_once, join_splittable
-from turnwire.functions.json_text import is_object_array
+from turnwire.functions.json_text import read_json, with_object_array
 from turnwire.functions.text import strip, words
 from turnwire.operators.ordering import first_per_key
 from turnwire.sources.lexicon import Lexicon
@@ -12,7 +12,8 @@ from turnwire.sources.lexicon import Lexicon
 
 def with_name_term(companies: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Add ``term``: the words of ``company_name`` without the legal forms at its end; null if it has no word."""
-    trimmed = lexicon.trim_listed(companies.withColumn("_words", words("company_name")), "_words", "suffix")
+    named = companies.withColumn("_words", words("company_name"))
+    trimmed = lexicon.trim_listed(named, "_words", "suffix", key="company_name")
     joined = computed_once(trimmed, "term", F.array_join("_words", " "))
     return joined.withColumn("term", F.expr("nullif(term, '')")).drop("_words")
 
@@ -33,10 +34,12 @@ def read_replies(replies: DataFrame) -> DataFrame:
     Without its code fences, a valid reply is one JSON array whose entries all hold a string or null under both
     ``Symbol`` and ``SearchQuery``. A model that got one entry wrong is not trusted for the others.
     """
-    unfenced = computed_once(replies, "_json", strip(F.expr("replace(replace(reply, '```json'), '```')")))
-    judged = computed_once(unfenced, "is_valid", is_object_array("_json", "Symbol", "SearchQuery"))
-    entries = F.from_json("_json", "array<struct<Symbol: string, SearchQuery: string>>")
-    return judged.withColumn("entries", F.when(F.col("is_valid"), entries)).drop("_json")
+    unfenced = computed_once(replies, "_unfenced", strip(F.expr("replace(replace(reply, '```json'), '```')")))
+    return with_object_array(unfenced, "_unfenced", "_json", "Symbol", "SearchQuery").selectExpr(
+        "* EXCEPT (_unfenced, _json)",
+        "_json IS NOT NULL AS is_valid",
+        f"{read_json('_json', 'array<struct<Symbol: string, SearchQuery: string>>')} AS entries",
+    )
 
 
 def parse_lookup_replies(replies: DataFrame) -> DataFrame:
@@ -63,6 +66,11 @@ def resolve_search_terms(selected: DataFrame, replies: DataFrame) -> DataFrame:
     )
 
 
+def with_name_query(selected: DataFrame) -> DataFrame:
+    """`resolve_search_terms` without any lookup."""
+    return selected.withColumns({"search_query": F.expr("coalesce(company_name, '')"), "origin": F.lit("name")})
+
+
 def search_term_consensus(replies: DataFrame) -> DataFrame:
     """Each symbol's most often suggested search term, and how far the suggestions agree."""
     votes = parse_lookup_replies(replies).where("search_query != ''").groupBy("symbol", "search_query").count()

@@ -9,7 +9,7 @@ from turnwire.functions.text import base_name
 from turnwire.operators.ordering import Order, number_rows
 from turnwire.schemas import SCORES
 from turnwire.sinks.catalog import RUN_HISTORY
-from turnwire.sinks.warehouse import Warehouse
+from turnwire.sinks.warehouse import Table, Warehouse
 
 _REQUIRED = ("run_id", "input_filename", "output_filename", "created_at")
 
@@ -21,16 +21,27 @@ def with_next_ids(rows: DataFrame, existing: DataFrame, name: str, order: Order)
     return numbered.withColumn(name, F.expr(f"last_id + {name}")).drop("last_id")
 
 
+def number_runs(inputs: DataFrame, table: Table, order: Order, warehouse: Warehouse) -> DataFrame:
+    """Give each input that ``table`` does not hold yet the ``run_id`` that it keeps for good, and return the table."""
+    warehouse.write(table, with_next_ids(warehouse.missing(table, inputs), warehouse.read(table), "run_id", order))
+    return warehouse.read(table)
+
+
 def read_history(warehouse: Warehouse, earlier: DataFrame | None = None) -> DataFrame:
     """The warehouse's records, after the ``earlier`` ones of a history that is kept elsewhere."""
     appended = warehouse.read(RUN_HISTORY)
     return appended if earlier is None else earlier.unionByName(appended)
 
 
+def unrecorded(runs: DataFrame, history: DataFrame) -> DataFrame:
+    """The rows whose run has no record in a history."""
+    return runs.join(history.select("run_id").distinct(), "run_id", "left_anti")
+
+
 def append_history(scores: DataFrame, warehouse: Warehouse, earlier: DataFrame | None = None) -> None:
     """Add a record for each scored run that has none. One without both file names and a time fails the append."""
     existing = read_history(warehouse, earlier)
-    records = scores.join(existing.select("run_id").distinct(), "run_id", "left_anti").select(
+    records = unrecorded(scores, existing).select(
         "run_id",
         base_name("input_filename").alias("input_filename"),
         base_name("output_filename").alias("output_filename"),

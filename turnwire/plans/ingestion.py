@@ -5,28 +5,33 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from turnwire.execution import concurrently, semi_join, stage
+from turnwire.execution import concurrently, semi_join
 from turnwire.sinks import catalog
 from turnwire.sinks.warehouse import Warehouse
 from turnwire.sources.folders import waiting_workbooks
-from turnwire.sources.mail import SUBJECT_TERM, triage_messages
+from turnwire.sources.mail import SUBJECT_TERM, UNUSABLE, triage_messages
 from turnwire.sources.workbooks import Workbooks, read_workbooks
 
 
 def ingest_mail(messages: DataFrame, warehouse: Warehouse, subject_term: str = SUBJECT_TERM) -> DataFrame:
     """Store the workbook of each accepted message not seen before, and return all stored attachments.
 
-    Attachments are rows, so a sender's file name never becomes a path. A message counts as consumed only afterwards.
+    Attachments are rows, so a sender's file name never becomes a path. One write both stores a message's workbook and
+    marks the message as consumed.
     """
-    triaged = stage(triage_messages(warehouse.missing(catalog.CONSUMED_MESSAGES, messages), subject_term))
-    attachments = triaged.where("status = 'accepted'").withColumn("sha256", F.sha2("file_bytes", 256))
-    concurrently(
-        warehouse.spark,
-        lambda: warehouse.write_new(catalog.ATTACHMENTS, attachments),
-        lambda: warehouse.write(catalog.QUARANTINED_MESSAGES, triaged.where("status = 'undecodable'")),
+    triaged = triage_messages(warehouse.missing(catalog.CONSUMED_MESSAGES, messages), subject_term)
+    warehouse.write(catalog.CONSUMED_MESSAGES, triaged.withColumn("sha256", F.sha2("file_bytes", 256)))
+    consumed = warehouse.read(catalog.CONSUMED_MESSAGES)
+    warehouse.write_new(catalog.QUARANTINED_MESSAGES, consumed.where(UNUSABLE))
+    return consumed.where("status = 'accepted'").drop("status", "raw_message")
+
+
+def attached_files(runs: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """The stored attachments of some ``message_id`` as waiting files, each with the ``run_id`` given as its id."""
+    picked = warehouse.pick(catalog.CONSUMED_MESSAGES, runs).join(runs.select("message_id", "run_id"), "message_id")
+    return picked.selectExpr(
+        "run_id AS file_id", "desk", "'uploads' AS folder", "file_name", "received_at AS modified_at", "file_bytes"
     )
-    warehouse.write(catalog.CONSUMED_MESSAGES, triaged)
-    return warehouse.read(catalog.ATTACHMENTS)
 
 
 def load_workbooks(files: DataFrame, warehouse: Warehouse) -> Workbooks:
@@ -35,29 +40,28 @@ def load_workbooks(files: DataFrame, warehouse: Warehouse) -> Workbooks:
     workbooks = read_workbooks(waiting)
     concurrently(
         warehouse.spark,
-        lambda: warehouse.write(catalog.WORKBOOK_SIGNALS, workbooks.signals),
+        lambda: warehouse.update(catalog.WORKBOOK_SIGNALS, workbooks.signals, among=workbooks.files),
         lambda: quarantine_files(workbooks.rejected, waiting, warehouse),
     )
-    warehouse.write(catalog.WORKBOOKS, workbooks.files)
+    warehouse.update(catalog.WORKBOOKS, workbooks.files)
     return workbooks
 
 
 def loaded_signals(warehouse: Warehouse) -> DataFrame:
     """The rows of each workbook as it was last loaded; none for one that was then empty or rejected."""
-    emptied = warehouse.read(catalog.WORKBOOKS).where("coalesce(loaded_rows, 0) = 0")
-    return warehouse.read(catalog.WORKBOOK_SIGNALS).join(emptied, "file_id", "left_anti")
+    return warehouse.read(catalog.WORKBOOK_SIGNALS)
 
 
 def quarantine_files(rejected: DataFrame, files: DataFrame, warehouse: Warehouse) -> None:
-    """Keep a copy of each rejected file, with its ``reason`` and ``detail``."""
+    """Keep a copy of each rejected one of ``files``, with its ``reason`` and ``detail``, and release the others."""
     copies = semi_join(files, rejected, ["file_id"]).join(rejected.select("file_id", "reason", "detail"), "file_id")
-    warehouse.write(catalog.QUARANTINED_WORKBOOKS, copies)
+    warehouse.update(catalog.QUARANTINED_WORKBOOKS, copies, among=files)
 
 
 def record_uploads(workbooks: Workbooks, warehouse: Warehouse) -> None:
     """Enter each workbook in the ledger as ``completed`` or ``failed``."""
     status = F.expr("nvl2(reason, 'failed', 'completed')")
-    warehouse.write(catalog.UPLOAD_LEDGER, workbooks.files.withColumn("status", status))
+    warehouse.update(catalog.UPLOAD_LEDGER, workbooks.files.withColumn("status", status))
 
 
 def archive_files(done: DataFrame, files: DataFrame, warehouse: Warehouse, clock: datetime) -> None:

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from turnwire.execution import concurrently, spread, stage
-from turnwire.functions.text import join_in_order
-from turnwire.operators import prompts, reports, search
+from turnwire.operators import prompts, reports, rule_reports, search
 from turnwire.operators.digests import news_digests
-from turnwire.operators.markdown import markdown_blocks
+from turnwire.operators.layout import report_layout
+from turnwire.operators.news import DAYS_BACK
 from turnwire.operators.scoring import score_reports
 from turnwire.operators.selection import Selection
 from turnwire.operators.terms import resolve_search_terms
@@ -63,9 +63,11 @@ def look_up_terms(selected: DataFrame, model: Model, warehouse: Warehouse) -> Da
     return resolve_search_terms(selected, replies.where("outcome = 'ok'"))
 
 
-def fetch_articles(resolved: DataFrame, news: NewsSearch, warehouse: Warehouse) -> DataFrame:
+def fetch_articles(
+    resolved: DataFrame, news: NewsSearch, warehouse: Warehouse, days_back: int = DAYS_BACK
+) -> DataFrame:
     """Give signals with search terms their answers, asking the news search only for what is not stored yet."""
-    answers = warehouse.recall(catalog.SEARCH_ANSWERS, search.search_requests(resolved), news.search)
+    answers = warehouse.recall(catalog.SEARCH_ANSWERS, search.search_requests(resolved, days_back), news.search)
     return search.with_answers(resolved, answers)
 
 
@@ -79,19 +81,25 @@ def generate_responses(requests: DataFrame, model: Model, warehouse: Warehouse)
     return prompts.worded_responses(warehouse.recall(catalog.MODEL_REPLIES, requests, model.analyse))
 
 
-def draft_reports(runs: DataFrame, selected: DataFrame, responses: DataFrame, settings: Settings) -> DataFrame:
-    """Each run's report, staged for storing and scoring."""
-    return spread(stage(reports.model_reports(runs, selected, responses, settings.prompts)), "run_id")
-
-
-def write_reports(written: DataFrame, warehouse: Warehouse) -> None:
-    """Store each run's report under its date, and its blocks for typesetting, in place of the run's earlier ones."""
-    blocks = markdown_blocks(written.withColumnRenamed("report", "text"), ["run_id", "run_date"])
-    concurrently(
+def write_reports(
+    runs: DataFrame, selected: DataFrame, responses: DataFrame, settings: Settings, warehouse: Warehouse
+) -> DataFrame:
+    """Store each run's report under its date, and its layout for typesetting, in place of the run's earlier ones."""
+    sources = runs, selected, responses, settings.prompts
+    written, _ = concurrently(
         warehouse.spark,
-        lambda: warehouse.write(catalog.REPORTS, written),
-        lambda: warehouse.write(catalog.REPORT_BLOCKS, blocks),
+        lambda: warehouse.keep(catalog.REPORTS, reports.model_reports(*sources)),
+        lambda: warehouse.write(catalog.REPORT_BLOCKS, report_layout(*sources)),
     )
+    return written
+
+
+def write_rule_reports(selection: Selection, evidence: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Store the rule-based report of each run that did not fail, and return those runs with their summaries."""
+    findings = rule_reports.analyse(evidence, selection.big_runs)
+    summaries = stage(rule_reports.summarise(selection.completed, findings))
+    warehouse.write(catalog.RULE_REPORTS, rule_reports.report_lines(summaries, findings))
+    return summaries
 
 
 def queue_mails(mails: DataFrame, warehouse: Warehouse) -> None:
@@ -99,7 +107,7 @@ def queue_mails(mails: DataFrame, warehouse: Warehouse) -> None:
     concurrently(
         warehouse.spark,
         lambda: warehouse.write_new(catalog.OUTBOX, mails.where("reason IS NULL")),
-        lambda: warehouse.write(catalog.UNMAILED_RUNS, mails.where("reason IS NOT NULL")),
+        lambda: warehouse.update(catalog.UNMAILED_RUNS, mails.where("reason IS NOT NULL"), among=mails),
     )
 
 
@@ -110,19 +118,11 @@ def report_and_score(selection: Selection, answered: DataFrame, setup: ReportSet
     """
     runs, warehouse = selection.completed, setup.warehouse
     answered = stage(answered)
-    digests = stage(news_digests(runs, answered))
+    digests = write_digests(runs, answered, warehouse)
     requests = prompts.analysis_requests(digests, prompts.signals_json(runs, answered), setup.settings)
-    responses, _ = concurrently(
-        warehouse.spark,
-        lambda: generate_responses(requests, setup.model, warehouse),
-        lambda: warehouse.write(catalog.DIGESTS, digests),
-    )
-    written = draft_reports(runs, answered, responses, setup.settings)
-    outcomes, _ = concurrently(
-        warehouse.spark,
-        lambda: stage(_outcomes(selection, answered, responses, written, setup.lexicon)),
-        lambda: write_reports(written, warehouse),
-    )
+    responses = generate_responses(requests, setup.model, warehouse)
+    written = spread(write_reports(runs, answered, responses, setup.settings, warehouse), "run_id")
+    outcomes = stage(_outcomes(selection, answered, responses, written, setup.lexicon))
     records = outcomes.selectExpr("*", "report_name AS output_filename", "started_at AS created_at")
     append_history(records.where("status = 'completed'"), warehouse)
     return outcomes
@@ -136,10 +136,10 @@ def _outcomes(
         F.expr("count(*) AS selected_rows"),
         F.expr("count_if(status = 'found') AS rows_with_news"),
         F.expr("sum(size(hits)) AS articles"),
-        join_in_order(F.expr("coalesce(symbol, 'Unknown')"), "pos", ",").alias("symbols"),
+        F.expr("count_if(origin = 'lookup') AS looked_up_rows"),
     )
     answers = responses.groupBy("run_id").agg(F.expr("count_if(status = 'ok') AS answered_prompts"))
-    empty = {"selected_rows": "0", "symbols": "''", "rows_with_news": "0", "articles": "0", "answered_prompts": "0"}
+    counts = ["selected_rows", "looked_up_rows", "rows_with_news", "articles", "answered_prompts"]
     return (
         selection.runs.join(signals, "run_id", "left")
         .join(answers, "run_id", "left")
@@ -152,7 +152,8 @@ def _outcomes(
             "if(status = 'ok', 'completed', 'failed') AS status",
             "nullif(status, 'ok') AS reason",
             "CASE WHEN status = 'ok' THEN loaded_rows END AS loaded_rows",
-            *[f"CASE WHEN status = 'ok' THEN coalesce({name}, {value}) END AS {name}" for name, value in empty.items()],
+            *[f"CASE WHEN status = 'ok' THEN coalesce({name}, 0) END AS {name}" for name in counts],
+            "string(NULL) AS symbols",
             "report_name",
             *SCORES,
         )
@@ -164,11 +165,13 @@ def unfinished(runs: DataFrame, warehouse: Warehouse) -> DataFrame:
     return runs.join(warehouse.read(catalog.RUN_OUTCOMES).where("status = 'completed'"), "run_id", "left_anti")
 
 
-def report_runs(runs: DataFrame, signals: DataFrame, news: NewsSearch, setup: ReportSetup) -> JobResult:
+def report_runs(
+    runs: DataFrame, signals: DataFrame, news: NewsSearch, setup: ReportSetup, days_back: int = DAYS_BACK
+) -> JobResult:
     """The core job: take loaded runs through selection, name lookup, news search and analysis to scored reports."""
     warehouse = setup.warehouse
     selection = screening.select_signals(unfinished(runs, warehouse), signals, warehouse).staged()
     resolved = stage(look_up_terms(selection.rows, setup.model, warehouse))
-    outcomes = report_and_score(selection, fetch_articles(resolved, news, warehouse), setup)
-    warehouse.write(catalog.RUN_OUTCOMES, outcomes)
+    outcomes = report_and_score(selection, fetch_articles(resolved, news, warehouse, days_back), setup)
+    warehouse.update(catalog.RUN_OUTCOMES, outcomes)
     return JobResult(warehouse.read(catalog.RUN_OUTCOMES).join(runs, "run_id", "left_semi"), outcomes)

@@ -1,4 +1,7 @@
-"""Jobs that read dirty input and set aside what they cannot use, so that nothing disappears unnoticed."""
+"""Jobs that read dirty input and set aside what they cannot use, so that nothing disappears unnoticed.
+
+Input that has been mended since it was set aside leaves its list again.
+"""
 
 from pyspark.sql import DataFrame
 
@@ -9,46 +12,47 @@ from turnwire.sinks import catalog
 from turnwire.sinks.warehouse import Warehouse
 from turnwire.sources import settings
 from turnwire.sources.folders import waiting_workbooks
-from turnwire.sources.mail import decode_messages, mail_parts
+from turnwire.sources.mail import UNUSABLE, decode_messages, mail_parts
 from turnwire.sources.workbooks import read_sheets
 
 
 def select_signals(runs: DataFrame, signals: DataFrame, warehouse: Warehouse) -> selection.Selection:
     """Select each run's signals and list the runs that fail, with the reason."""
     selected = selection.select_signals(runs, signals)
-    warehouse.write(catalog.FAILED_RUNS, selected.failed)
+    warehouse.update(catalog.FAILED_RUNS, selected.failed, among=selected.runs)
     return selected
 
 
 def validate_runs(runs: DataFrame, signals: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Check each run's input and list the rows with bad dates."""
-    warehouse.write(catalog.BAD_DATE_ROWS, signals.where("bad_date"))
+    warehouse.update(catalog.BAD_DATE_ROWS, signals.where("bad_date"), among=runs)
     return selection.validate_runs(runs, signals)
 
 
 def parse_lookup_replies(replies: DataFrame, warehouse: Warehouse) -> DataFrame:
     """The search terms of the valid replies; the invalid ones are kept with their raw text."""
-    warehouse.write(catalog.INVALID_REPLIES, terms.read_replies(replies).where("NOT is_valid"))
+    warehouse.update(catalog.INVALID_REPLIES, terms.read_replies(replies).where("NOT is_valid"), among=replies)
     return terms.parse_lookup_replies(replies)
 
 
 def scan_search_articles(responses: DataFrame, warehouse: Warehouse) -> DataFrame:
     """The articles of the usable responses; bodies that are no JSON object are kept."""
     read = search.read_responses(responses)
-    warehouse.write(catalog.UNREADABLE_RESPONSES, read.where("error_message IS NULL AND NOT is_readable"))
+    unreadable = read.where("error_message IS NULL AND NOT is_readable")
+    warehouse.update(catalog.UNREADABLE_RESPONSES, unreadable, among=responses)
     return search.search_articles(read)
 
 
 def scan_watchlists(config_files: DataFrame, warehouse: Warehouse) -> DataFrame:
     """The entries of the readable watchlists; the other files are listed."""
-    warehouse.write(catalog.UNREADABLE_WATCHLISTS, settings.unreadable_watchlists(config_files))
+    warehouse.update(catalog.UNREADABLE_WATCHLISTS, settings.unreadable_watchlists(config_files), among=config_files)
     return settings.scan_watchlists(config_files)
 
 
 def scan_mail_parts(messages: DataFrame, warehouse: Warehouse) -> DataFrame:
     """The MIME parts of all messages; those that cannot be decoded are quarantined."""
     decoded = stage(decode_messages(messages))
-    warehouse.write(catalog.QUARANTINED_MESSAGES, decoded.where("undecodable"))
+    warehouse.update(catalog.QUARANTINED_MESSAGES, decoded.where(UNUSABLE), among=decoded)
     return mail_parts(decoded)
 
 
@@ -58,9 +62,12 @@ def profile_workbooks(files: DataFrame, warehouse: Warehouse) -> DataFrame:
     sheets = stage(read_sheets(waiting))
     readable = profiling.readable_sheets(sheets)
     errors = sheets.where("error IS NOT NULL").selectExpr("file_id", "'unreadable' AS reason", "error AS detail")
+    # A profile does not look at dates, so it releases no file that was quarantined for one.
+    misdated = warehouse.read(catalog.QUARANTINED_WORKBOOKS).where("reason != 'unreadable'")
+    judged = waiting.join(misdated, "file_id", "left_anti")
     concurrently(
         warehouse.spark,
-        lambda: warehouse.write(catalog.WORKBOOK_PREVIEWS, profiling.previews(readable)),
-        lambda: quarantine_files(errors, waiting, warehouse),
+        lambda: warehouse.update(catalog.WORKBOOK_PREVIEWS, profiling.previews(readable), among=waiting),
+        lambda: quarantine_files(errors, judged, warehouse),
     )
     return profiling.profile_columns(readable)

@@ -34,7 +34,7 @@ def upsert_articles(feed: DataFrame, warehouse: Warehouse) -> None:
     concurrently(
         warehouse.spark,
         lambda: warehouse.merge(catalog.ARTICLE_STORE, valid, _latest_revisions),
-        lambda: warehouse.write(catalog.QUARANTINED_ARTICLES, judged.where("reason IS NOT NULL").distinct()),
+        lambda: warehouse.update(catalog.QUARANTINED_ARTICLES, judged.where("reason IS NOT NULL").distinct()),
     )
 
 

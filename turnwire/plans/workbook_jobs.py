@@ -1,49 +1,81 @@
-"""The two jobs that start from workbook files: the scheduled one on mailboxes and the manual one on upload folders.
+"""The jobs that start from workbook files, in mailboxes and upload folders.
 
-Both search the local news corpus under the companies' own names. Each numbers its runs in its own way, so each needs
-its own warehouse.
+Each numbers its runs in its own way, so each needs its own warehouse.
 """
 
-from dataclasses import replace
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from turnwire.execution import concurrently, semi_join, spread, stage
+from turnwire.execution import concurrently, semi_join, stage
+from turnwire.functions.dates import iso_seconds
+from turnwire.functions.text import join_in_order
+from turnwire.operators import rule_reports
+from turnwire.operators.analyses import with_evidence
 from turnwire.operators.digests import corpus_answers
 from turnwire.operators.monitoring import newest_workbooks
-from turnwire.operators.news import with_searches, with_top_articles
+from turnwire.operators.news import DAYS_BACK, with_searches, with_top_articles
 from turnwire.operators.reports import MARKDOWN_MAIL_BODY, report_mails
 from turnwire.operators.selection import DEFAULT_MODE, Selection, select_signals, with_mode
-from turnwire.plans.history import with_next_ids
-from turnwire.plans.ingestion import archive_files, ingest_mail, quarantine_files
-from turnwire.plans.reporting import JobResult, ReportSetup, queue_mails, report_and_score, unfinished
+from turnwire.operators.terms import with_name_query
+from turnwire.plans import reporting
+from turnwire.plans.history import number_runs
+from turnwire.plans.ingestion import archive_files, attached_files, ingest_mail, quarantine_files
+from turnwire.plans.reporting import JobResult, ReportSetup
+from turnwire.services.model import Model
+from turnwire.services.news_search import NewsSearch
 from turnwire.sinks import catalog
 from turnwire.sinks.warehouse import Warehouse
 from turnwire.sources.folders import waiting_workbooks
+from turnwire.sources.lexicon import Lexicon
 from turnwire.sources.mail import SUBJECT_TERM
 from turnwire.sources.workbooks import Workbooks, read_workbooks
 
 
-def select_from_workbooks(workbooks: Workbooks, mode: str = DEFAULT_MODE, row_limit: int | None = None) -> Selection:
+@dataclass(frozen=True)
+class Scope:
+    """Which of a workbook's signals its report covers, and how many days of news before it."""
+
+    mode: str = DEFAULT_MODE
+    row_limit: int | None = None
+    days_back: int = DAYS_BACK
+
+    def __post_init__(self) -> None:
+        if min(self.days_back, self.row_limit or 0) < 0:
+            raise ValueError("Neither the row limit nor the look-back may be negative.")
+
+
+@dataclass(frozen=True)
+class RemoteNews:
+    """A news service, asked under the terms that the ``lookup`` model suggests or else under the companies' names."""
+
+    search: NewsSearch
+    lookup: Model | None = None
+
+
+# Where a report's news comes from: searchable articles of a corpus, or a service.
+News = DataFrame | RemoteNews
+
+
+def select_from_workbooks(workbooks: Workbooks, scope: Scope = Scope()) -> Selection:
     """Treat each workbook as a run, dated by the file's time, and select its signals. A rejected file's run fails."""
     runs = workbooks.files.selectExpr(
         "file_id AS run_id", "desk", "file_name AS input_filename", "modified_at AS started_at", "headers", "reason"
     )
     signals = workbooks.signals.withColumnRenamed("file_id", "run_id").withColumn("bad_date", F.lit(False))
-    selection = select_signals(with_mode(runs, mode, row_limit), signals)
+    selection = select_signals(with_mode(runs, scope.mode, scope.row_limit), signals)
     judged = selection.runs.withColumn("status", F.coalesce("reason", "status")).drop("reason")
     return replace(selection, runs=judged)
 
 
 def report_uploads(
     files: DataFrame,
-    articles: DataFrame,
+    news: News,
     setup: ReportSetup,
     clock: datetime,
-    mode: str = DEFAULT_MODE,
-    row_limit: int | None = None,
+    scope: Scope = Scope(),
     file_name: str | None = None,
     newest_only: bool = False,
 ) -> JobResult:
@@ -56,37 +88,42 @@ def report_uploads(
     if file_name is not None:
         chosen = chosen.where(F.col("file_name") == file_name)
     if newest_only:
-        chosen = chosen.join(newest_workbooks(unfinished(chosen, warehouse)), "file_id", "left_semi")
+        chosen = chosen.join(newest_workbooks(reporting.unfinished(chosen, warehouse)), "file_id", "left_semi")
 
-    pending = unfinished(chosen, warehouse)
+    pending = reporting.unfinished(chosen, warehouse)
     handled = warehouse.read(catalog.RUN_OUTCOMES).limit(0)
     if not pending.isEmpty():
-        handled = _report_workbooks(pending, articles, setup, mode, row_limit)
+        _, selection = _load_and_select(pending, scope, warehouse)
+        handled = _with_symbols(_report(selection, news, setup, scope), selection.rows)
         archive_files(_completed_files(handled), files, warehouse, clock)
-        warehouse.write(catalog.RUN_OUTCOMES, handled)
+        warehouse.update(catalog.RUN_OUTCOMES, handled)
     return JobResult(warehouse.read(catalog.RUN_OUTCOMES).join(chosen, "run_id", "left_semi"), handled)
 
 
-def report_mailbox(
-    messages: DataFrame, articles: DataFrame, setup: ReportSetup, clock: datetime, subject_term: str = SUBJECT_TERM
-) -> JobResult:
-    """Report on the workbook of each accepted message, archive it and queue the report for the recipients.
+def accept_mail(messages: DataFrame, warehouse: Warehouse, subject_term: str = SUBJECT_TERM) -> DataFrame:
+    """Store and number the workbooks of new messages. Returns the accepted ones that have no outcome yet, as runs."""
+    accepted = ingest_mail(messages, warehouse, subject_term).selectExpr("message_id", "desk", "received_at started_at")
+    numbers = number_runs(accepted, catalog.MAIL_RUNS, ["started_at", "message_id"], warehouse)
+    return stage(warehouse.missing(catalog.RUN_OUTCOMES, numbers).join(accepted, "message_id"))
+
+
+def report_mail(runs: DataFrame, news: News, setup: ReportSetup, clock: datetime, scope: Scope = Scope()) -> JobResult:
+    """Report on the workbook of each run of `accept_mail`, archive it and queue the report for the recipients.
 
     An attachment cannot change, so one that fails is quarantined and not tried again.
     """
     warehouse = setup.warehouse
-    attachments = ingest_mail(messages, warehouse, subject_term)
-    open_runs = warehouse.missing(catalog.RUN_OUTCOMES, _number_runs(attachments, warehouse))
     handled = warehouse.read(catalog.RUN_OUTCOMES).limit(0)
-    if not open_runs.isEmpty():
-        pending = _as_uploads(attachments, open_runs)
-        handled = _report_workbooks(pending, articles, setup)
+    if not runs.isEmpty():
+        files = attached_files(runs, warehouse)
+        _, selection = _load_and_select(files.hint("rebalance"), scope, warehouse)
+        handled = _report(selection, news, setup, scope)
         issued = handled.where("status = 'completed'").selectExpr("run_id", "report_name AS file_name")
-        addressed = handled.withColumn("recipients", F.lit(setup.settings.recipients))
+        addressed = handled.withColumn("recipients", setup.settings.recipients.scalar())
         concurrently(
             warehouse.spark,
-            lambda: archive_files(_completed_files(handled), pending, warehouse, clock),
-            lambda: queue_mails(report_mails(addressed, issued, MARKDOWN_MAIL_BODY), warehouse),
+            lambda: archive_files(_completed_files(handled), files, warehouse, clock),
+            lambda: reporting.queue_mails(report_mails(addressed, issued, MARKDOWN_MAIL_BODY), warehouse),
         )
         warehouse.write(catalog.RUN_OUTCOMES, handled)
 
@@ -98,34 +135,79 @@ def report_mailbox(
     return JobResult(outcomes, handled)
 
 
-def _number_runs(attachments: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Each accepted message with the run number that it keeps for good."""
-    new = warehouse.missing(catalog.MAIL_RUNS, attachments.select("message_id", "received_at"))
-    numbered = with_next_ids(new, warehouse.read(catalog.MAIL_RUNS), "run_id", ["received_at", "message_id"])
-    warehouse.write(catalog.MAIL_RUNS, numbered)
-    return warehouse.read(catalog.MAIL_RUNS)
-
+def report_by_rules(
+    files: DataFrame,
+    messages: DataFrame,
+    articles: DataFrame,
+    lexicon: Lexicon,
+    warehouse: Warehouse,
+    scope: Scope = Scope(),
+    subject_term: str = SUBJECT_TERM,
+) -> JobResult:
+    """Load each new uploaded or mailed workbook as a run with its rows, and write its rule-based report.
 
-def _as_uploads(attachments: DataFrame, runs: DataFrame) -> DataFrame:
-    """The attachments of some runs as waiting files, picked once from all that were ever stored."""
-    picked = semi_join(attachments, runs, ["message_id"]).join(runs, "message_id")
-    files = picked.selectExpr(
-        "run_id AS file_id", "desk", "'uploads' AS folder", "file_name", "received_at AS modified_at", "file_bytes"
+    The tables ``signal_runs`` and ``signal_rows`` of the warehouse can stand in for the input tables in any query.
+    """
+    uploads = waiting_workbooks(files)
+    inputs = uploads.selectExpr("'upload' AS origin", "string(file_id) AS input_id", "modified_at").union(
+        ingest_mail(messages, warehouse, subject_term).selectExpr("'mail'", "message_id", "received_at")
     )
-    return spread(stage(files), "file_id")
+    numbers = number_runs(inputs, catalog.WORKBOOK_RUNS, ["modified_at", "origin", "input_id"], warehouse)
+    runs = stage(warehouse.missing(catalog.RULE_SUMMARIES, numbers))
+    handled = warehouse.read(catalog.RULE_SUMMARIES).limit(0)
+    if not runs.isEmpty():
+        workbooks, selection = _load_and_select(_files_of(runs, uploads, warehouse), scope, warehouse)
+        loaded_runs = selection.completed.withColumn("recipients", F.lit(None).cast("string"))
+        rows = workbooks.signals.withColumn("reversal_date", iso_seconds("reversal_date"))
+        evidence = with_evidence(selection.rows, articles, lexicon, scope.days_back)
+        summaries, _ = concurrently(
+            warehouse.spark,
+            lambda: reporting.write_rule_reports(selection, evidence, warehouse),
+            lambda: warehouse.write_new(catalog.SIGNAL_ROWS, rows.withColumnRenamed("file_id", "run_id")),
+        )
+        warehouse.write_new(catalog.SIGNAL_RUNS, loaded_runs)
+        outcomes = selection.runs.selectExpr(
+            "run_id", "desk", "input_filename AS file_name", "if(status = 'ok', 'completed', 'failed') AS status"
+        ).join(summaries.select("run_id", "loaded_rows", *rule_reports.SUMMARY_COLUMNS), "run_id", "left")
+        handled = warehouse.keep(catalog.RULE_SUMMARIES, outcomes)
+    return JobResult(numbers.join(warehouse.read(catalog.RULE_SUMMARIES), "run_id"), handled)
 
 
-def _report_workbooks(
-    files: DataFrame, articles: DataFrame, setup: ReportSetup, mode: str = DEFAULT_MODE, row_limit: int | None = None
-) -> DataFrame:
+def _files_of(runs: DataFrame, uploads: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """The workbooks that runs name by ``origin`` and ``input_id``, each with its ``run_id`` as its id."""
+    uploaded = runs.where("origin = 'upload'").selectExpr("try_cast(input_id AS bigint) AS file_id", "run_id")
+    mailed = runs.where("origin = 'mail'").selectExpr("input_id AS message_id", "run_id")
+    picked = semi_join(uploads, uploaded, ["file_id"]).join(uploaded, "file_id")
+    renumbered = picked.drop("file_id").withColumnRenamed("run_id", "file_id")
+    return renumbered.unionByName(attached_files(mailed, warehouse)).hint("rebalance")
+
+
+def _load_and_select(files: DataFrame, scope: Scope, warehouse: Warehouse) -> tuple[Workbooks, Selection]:
     workbooks = read_workbooks(files)
     selection, _ = concurrently(
-        setup.warehouse.spark,
-        lambda: select_from_workbooks(workbooks, mode, row_limit),
-        lambda: quarantine_files(workbooks.rejected, files, setup.warehouse),
+        warehouse.spark,
+        lambda: select_from_workbooks(workbooks, scope),
+        lambda: quarantine_files(workbooks.rejected, files, warehouse),
     )
-    answered = corpus_answers(with_top_articles(with_searches(selection.rows, setup.lexicon), articles))
-    return report_and_score(selection, answered, setup)
+    return workbooks, selection
+
+
+def _report(selection: Selection, news: News, setup: ReportSetup, scope: Scope) -> DataFrame:
+    if isinstance(news, RemoteNews):
+        rows, warehouse = stage(selection.rows), setup.warehouse
+        resolved = reporting.look_up_terms(rows, news.lookup, warehouse) if news.lookup else with_name_query(rows)
+        answered = reporting.fetch_articles(stage(resolved), news.search, warehouse, scope.days_back)
+    else:
+        searching = with_searches(selection.rows, setup.lexicon)
+        answered = corpus_answers(with_top_articles(searching, news, days_back=scope.days_back))
+    return reporting.report_and_score(selection, answered, setup)
+
+
+def _with_symbols(outcomes: DataFrame, selected: DataFrame) -> DataFrame:
+    """List the selected symbols of each completed run, for the person who asked for its report."""
+    symbols = join_in_order(F.expr("coalesce(symbol, 'Unknown')"), "pos", ",")
+    listed = outcomes.drop("symbols").join(selected.groupBy("run_id").agg(symbols.alias("symbols")), "run_id", "left")
+    return listed.withColumn("symbols", F.expr("CASE WHEN status = 'completed' THEN coalesce(symbols, '') END"))
 
 
 def _completed_files(outcomes: DataFrame) -> DataFrame:

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from turnwire.execution import stage
 from turnwire.learning import follow_through, news_direction, themes
 from turnwire.operators import analyses, rule_reports
+from turnwire.operators.backtest import backtest
 from turnwire.operators.markdown import table_ratings
 from turnwire.operators.news import with_top_articles
+from turnwire.plans.reporting import write_rule_reports
 from turnwire.queries.wiring import Workspace
-from turnwire.sinks.catalog import NEWS_THEMES, RULE_REPORTS
+from turnwire.sinks.catalog import NEWS_THEMES, RATING_OUTCOMES
 
 # Runs before this day train the models, unless the caller gives another.
 SPLIT_DAY = date(2025, 11, 1)
@@ -49,8 +51,9 @@ def top_setups(spark: SparkSession, folder: str) -> DataFrame:
 def signal_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Find selected signals with an unusually large magnitude, long duration or low HR1 for their run."""
     data = Workspace(spark, folder)
-    fences = analyses.run_fences(data.searching, data.selection.small_runs)
-    return analyses.signal_outliers(with_top_articles(data.searching, data.articles, carry=()), fences)
+    signals = data.searching(*_SIGNAL, *analyses.MEASURES)
+    fences = analyses.run_fences(signals, data.selection.big_runs)
+    return analyses.signal_outliers(with_top_articles(signals, data.articles, carry=()), fences)
 
 
 def model_rating_agreement(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,10 +65,17 @@ def model_rating_agreement(spark: SparkSession, folder: str) -> DataFrame:
 def rule_based_reports(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write each run's report from the computed analyses instead of a model, and return its executive summary."""
     data = Workspace(spark, folder, output)
-    selection = data.selection
-    findings = stage(rule_reports.run_findings(selection.completed, stage(data.evidence), selection.small_runs))
-    data.warehouse.write(RULE_REPORTS, rule_reports.rule_reports(findings))
-    return findings.select(*rule_reports.SUMMARY_COLUMNS)
+    summaries = write_rule_reports(data.selection, data.evidence, data.warehouse)
+    return summaries.select("run_id", *rule_reports.SUMMARY_COLUMNS)
+
+
+def backtest_signal_ratings(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """See whether each rated signal's expected move came in time, and store the tally of outcomes per rating."""
+    data = Workspace(spark, folder, output)
+    followed = stage(backtest(data.evidence, data.runs, data.signals))
+    tally = followed.groupBy("potential", "outcome").agg(F.expr("count(*) AS signals"))
+    data.warehouse.update(RATING_OUTCOMES, tally, among=data.warehouse.read(RATING_OUTCOMES))
+    return followed
 
 
 def learn_follow_through(

@@ -1,16 +1,19 @@
-"""The end-to-end jobs. Without a ``model``, the workbook jobs write their reports with the offline stand-in."""
+"""The end-to-end jobs. Without a ``model``, those that have no recording to replay use the offline stand-in."""
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from turnwire.operators.selection import BIG_MOVERS
 from turnwire.plans.reporting import report_runs
-from turnwire.plans.workbook_jobs import report_mailbox, report_uploads
+from turnwire.plans.workbook_jobs import RemoteNews, Scope, accept_mail, report_by_rules, report_mail, report_uploads
 from turnwire.queries.wiring import Workspace
 from turnwire.schemas import SCORES
-from turnwire.services.model import Model
+from turnwire.services.model import Model, latest_recorded_runs
+from turnwire.services.news_search import NewsSearch, RecentSearch
 from turnwire.services.offline import OFFLINE_MODEL
+from turnwire.sinks.catalog import DIGESTS
 
 
 def mailbox_to_outbox(
@@ -18,7 +21,8 @@ def mailbox_to_outbox(
 ) -> DataFrame:
     """Take the workbooks in unread mail through selection, news, report and scores to the archive and the outbox."""
     data = Workspace(spark, folder, output)
-    result = report_mailbox(data.read_spread("mail_messages"), data.articles, data.report_setup(model), datetime.now())
+    runs = accept_mail(data.read_spread("mail_messages"), data.warehouse)
+    result = report_mail(runs, data.articles, data.report_setup(model), datetime.now())
     return result.outcomes.selectExpr(
         "message_id",
         "desk",
@@ -32,13 +36,48 @@ def mailbox_to_outbox(
     )
 
 
+def mailbox_to_searched_reports(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    lookup: Model | None = None,
+    news: NewsSearch | None = None,
+    model: Model | None = None,
+    scope: Scope = Scope(),
+) -> DataFrame:
+    """Take mailed workbooks through name lookup, remote search and analysis to scored reports, archive and outbox.
+
+    A service that is not given is replayed: the model from the desk's latest recorded run, and the search from the
+    responses that arrived during the look-back.
+    """
+    data = Workspace(spark, folder, output)
+    runs = accept_mail(data.read_spread("mail_messages"), data.warehouse)
+    if not (lookup and model):
+        recorded = replace(data.recorded_model, stand_ins=latest_recorded_runs(runs, data.runs))
+        lookup, model = lookup or recorded, model or recorded
+    remote = RemoteNews(news or RecentSearch(data.read("search_responses")), lookup)
+    result = report_mail(runs, remote, data.report_setup(model), datetime.now(), scope)
+    counts = ["selected_rows", "looked_up_rows", "rows_with_news", "answered_prompts"]
+    digested = result.outcomes.join(data.warehouse.read(DIGESTS), "run_id", "left")
+    return digested.select("message_id", "desk", "status", *counts, "digest", "report_name", *SCORES)
+
+
+def workbooks_to_rule_reports(
+    spark: SparkSession, folder: str, output: str | None = None, scope: Scope = Scope()
+) -> DataFrame:
+    """Load uploaded and mailed workbooks as runs that the analyses can read, and write each one's rule-based report."""
+    data = Workspace(spark, folder, output)
+    files, messages = data.read("stored_files"), data.read_spread("mail_messages")
+    return report_by_rules(files, messages, data.articles, data.lexicon, data.warehouse, scope).outcomes.drop("run_id")
+
+
 def upload_folder_to_reports(
     spark: SparkSession, folder: str, output: str | None = None, model: Model = OFFLINE_MODEL
 ) -> DataFrame:
     """Turn the workbooks waiting in upload folders into scored big-mover reports, and archive them."""
     data = Workspace(spark, folder, output)
     files = data.read_spread("stored_files")
-    result = report_uploads(files, data.articles, data.report_setup(model), datetime.now(), BIG_MOVERS)
+    result = report_uploads(files, data.articles, data.report_setup(model), datetime.now(), Scope(BIG_MOVERS))
     return result.outcomes.selectExpr(
         "run_id AS file_id",
         "desk",

@@ -9,41 +9,45 @@ from turnwire.plans import upserts
 from turnwire.queries.wiring import Workspace
 from turnwire.sinks.catalog import ARTICLE_STORE
 
+_SIGNAL = ["run_id", "row_no", "symbol"]
+
 
 def filter_articles(spark: SparkSession, folder: str) -> DataFrame:
     """List the English articles that lie in the look-back window of some run's search."""
     data = Workspace(spark, folder)
-    recent = news.in_search_windows(data.articles, data.searching)
+    recent = news.in_search_windows(data.articles, data.searching())
     return recent.select("article_id", "published_date", *news.CITATION).distinct()
 
 
-def match_news(spark: SparkSession, folder: str) -> DataFrame:
-    """Find, for every selected company, the English articles of the past seven days that name it."""
+def match_news(spark: SparkSession, folder: str, days_back: int = news.DAYS_BACK) -> DataFrame:
+    """Find, for every selected company, the English articles of the past days, by default seven, that name it."""
     data = Workspace(spark, folder)
-    matches = news.match_news(data.articles, data.searching)
+    matches = news.match_news(data.articles, data.searching(), days_back=days_back)
     return matches.select("term", "as_of", "article_id", "published_date", "mentions")
 
 
-def top_articles(spark: SparkSession, folder: str) -> DataFrame:
+def top_articles(spark: SparkSession, folder: str, days_back: int = news.DAYS_BACK) -> DataFrame:
     """Pick the five most relevant recent articles for every selected signal."""
     data = Workspace(spark, folder)
-    cited = news.with_top_articles(data.searching, data.articles).selectExpr("*", "inline(top_articles)")
-    return cited.select(
+    cited = news.with_top_articles(data.searching(*_SIGNAL), data.articles, days_back=days_back)
+    return cited.selectExpr("*", "inline(top_articles)").select(
         "run_id", "row_no", "article_rank", "symbol", "article_id", "mentions", "published_date", *news.CITATION
     )
 
 
-def news_coverage(spark: SparkSession, folder: str) -> DataFrame:
+def news_coverage(spark: SparkSession, folder: str, days_back: int = news.DAYS_BACK) -> DataFrame:
     """Show for every selected signal whether there is recent news on it, how much and from how many outlets."""
     data = Workspace(spark, folder)
-    covered = news.news_coverage(data.searching, data.articles)
+    covered = news.news_coverage(data.searching(*_SIGNAL), data.articles, days_back)
     return covered.select("run_id", "row_no", "symbol", "term", "status", "articles", "outlets", "latest_date")
 
 
 def movers_with_news(spark: SparkSession, folder: str) -> DataFrame:
     """List every run's ten biggest movers with their five most relevant articles; rank 0 means that there is none."""
     data = Workspace(spark, folder)
-    movers = news.with_searches(select_signals(with_mode(data.runs, BIG_MOVERS), data.signals).rows, data.lexicon)
+    selected = select_signals(with_mode(data.runs, BIG_MOVERS), data.signals).rows
+    needed = selected.select(*_SIGNAL, "pos", "expected_magnitude_pct", "company_name", "started_at")
+    movers = news.with_searches(needed, data.lexicon)
     cited = news.with_top_articles(movers, data.articles, ["title"]).selectExpr("*", "inline_outer(top_articles)")
     return cited.selectExpr(
         "run_id",
@@ -80,7 +84,7 @@ def news_around_reversals(spark: SparkSession, folder: str) -> DataFrame:
 def outlet_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Profile the outlets by volume, tone, lateness and how often their articles reach reports."""
     data = Workspace(spark, folder)
-    cited = news.with_top_articles(data.searching, data.articles, ["source_name"])
+    cited = news.with_top_articles(data.searching(), data.articles, ["source_name"])
     return news_trends.outlet_profile(data.articles, cited, data.lexicon)
 
 

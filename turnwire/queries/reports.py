@@ -3,13 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from turnwire.execution import stage
-from turnwire.operators import markdown, prompts
-from turnwire.operators.digests import news_digests
+from turnwire.operators import audit, layout, markdown, prompts
 from turnwire.operators.reports import report_mails
 from turnwire.plans import reporting
 from turnwire.queries.wiring import Workspace
 from turnwire.services.model import Model
-from turnwire.services.offline import OFFLINE_MODEL
 from turnwire.sinks.catalog import OUTBOX
 from turnwire.sources.documents import READABLE
 
@@ -22,39 +20,37 @@ def signals_json(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_prompts(spark: SparkSession, folder: str) -> DataFrame:
     """Combine the primer and each run's digest and signals with every analysis prompt."""
-    data = Workspace(spark, folder)
-    runs, answered = data.selection.completed, stage(data.answered)
-    return prompts.analysis_requests(news_digests(runs, answered), prompts.signals_json(runs, answered), data.settings)
+    return Workspace(spark, folder).requests
 
 
-def generate_responses(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Replay the recorded attempts at every run's prompts, turning failures into error texts."""
-    return _recorded_responses(Workspace(spark, folder, output))
+def generate_responses(
+    spark: SparkSession, folder: str, output: str | None = None, model: Model | None = None
+) -> DataFrame:
+    """Put every run's prompts to ``model``, by default its recording, turning failures into error texts."""
+    return Workspace(spark, folder, output).responses(model)
 
 
-def live_name_lookup(
-    spark: SparkSession, folder: str, output: str | None = None, model: Model = OFFLINE_MODEL
-) -> DataFrame:
-    """Ask ``model`` once per run for each selected company's search term. The default model only restates the names."""
+def write_reports(spark: SparkSession, folder: str, output: str | None = None, model: Model | None = None) -> DataFrame:
+    """Assemble and store each run's report: dated title, signal table, the model's answers and the footer."""
     data = Workspace(spark, folder, output)
-    resolved = reporting.look_up_terms(data.selection.staged().rows, model, data.warehouse)
-    return resolved.select("run_id", "row_no", "symbol", "company_name", "search_query", "origin")
+    runs, selected = data.selection.completed, stage(data.selection.rows)
+    return reporting.write_reports(runs, selected, data.responses(model), data.settings, data.warehouse)
 
 
-def live_model_analysis(
-    spark: SparkSession, folder: str, output: str | None = None, model: Model = OFFLINE_MODEL
-) -> DataFrame:
-    """Have ``model`` write every run's analyses. The default model only counts what each request holds."""
-    return reporting.generate_responses(build_prompts(spark, folder), model, Workspace(spark, folder, output).warehouse)
+def report_layout(spark: SparkSession, folder: str, output: str | None = None, model: Model | None = None) -> DataFrame:
+    """Lay out each run's report for typesetting: its ordered blocks, with every table broken into cells."""
+    data = Workspace(spark, folder, output)
+    runs, selected = data.selection.completed, stage(data.selection.rows)
+    return layout.report_layout(runs, selected, data.responses(model), data.settings.prompts)
 
 
-def write_reports(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Assemble and store each run's report: dated title, signal table, the model's recorded answers and the footer."""
+def audit_answer_coverage(
+    spark: SparkSession, folder: str, output: str | None = None, model: Model | None = None
+) -> DataFrame:
+    """Show for every selected symbol how much of its news reached the model, and whether the answers name it."""
     data = Workspace(spark, folder, output)
-    runs, selected = data.selection.completed, data.selection.rows
-    written = reporting.draft_reports(runs, selected, _recorded_responses(data), data.settings)
-    reporting.write_reports(written, data.warehouse)
-    return written
+    answered = data.answered.select("run_id", "pos", "symbol", "search_query", "status", "hits", "message")
+    return audit.answer_coverage(stage(answered), data.responses(model))
 
 
 def build_outbox(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -79,8 +75,3 @@ def model_ratings(spark: SparkSession, folder: str) -> DataFrame:
     data = Workspace(spark, folder)
     ratings = markdown.model_ratings(data.model_answers, data.read("signal_rows"))
     return ratings.select("call_id", "table_no", "row_no", "run_id", "symbol", "rating", "in_workbook")
-
-
-def _recorded_responses(data: Workspace) -> DataFrame:
-    requests = prompts.for_each_prompt(data.selection.completed, data.settings.prompts)
-    return reporting.generate_responses(requests, data.recorded_model, data.warehouse)

@@ -2,10 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from turnwire.execution import stage
-from turnwire.functions.text import join_in_order
+from turnwire.execution import stage, without_copies
 from turnwire.operators import monitoring, scoring
-from turnwire.plans.history import append_history, read_history
+from turnwire.plans.history import append_history, read_history, unrecorded
 from turnwire.queries.wiring import Workspace
 from turnwire.schemas import SCORES
 from turnwire.sources.documents import document_texts, readable_texts
@@ -34,14 +33,14 @@ def clean_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def stem_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Reduce the English news to cleaned, stemmed text."""
     data = Workspace(spark, folder)
-    stemmed = scoring.with_stems(data.articles.select("article_id", "text").distinct(), data.lexicon)
+    stemmed = scoring.with_stems(without_copies(data.articles.select("article_id", "text"), "article_id"), data.lexicon)
     return stemmed.selectExpr("article_id", _TOKEN_COUNT, "stemmed_text")
 
 
 def relevance_query(spark: SparkSession, folder: str) -> DataFrame:
-    """Show the text that each run's report is compared with: its search terms, company names and symbols."""
+    """Show the text that each run's report is compared with, signal by signal: search term, name and symbol."""
     pieces = scoring.query_texts(Workspace(spark, folder).resolved).where("text != ''")
-    return pieces.groupBy("run_id").agg(join_in_order("text", "pos", " ").alias("query_text"))
+    return pieces.withColumnRenamed("text", "query_text")
 
 
 def pair_tfidf(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,7 +57,8 @@ def keyword_hits(spark: SparkSession, folder: str) -> DataFrame:
 
 def score_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Score every stored report for length, readability, relevance to its companies and keywords mentioned."""
-    return _scores(Workspace(spark, folder)).select("run_id", *SCORES, "keywords")
+    data = Workspace(spark, folder)
+    return _scores(data, _reports(data), data.resolved).select("run_id", *SCORES, "keywords")
 
 
 def report_similarity_to_previous(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,10 +68,12 @@ def report_similarity_to_previous(spark: SparkSession, folder: str) -> DataFrame
 
 
 def append_run_history(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Score the issued reports, add a record for each run that the history lacks, and return the whole history."""
+    """Score the issued reports of the runs that the history lacks, add their records and return the whole history."""
     data = Workspace(spark, folder, output)
     earlier = data.read("run_history")
-    append_history(_scores(data), data.warehouse, earlier)
+    history = read_history(data.warehouse, earlier)
+    scores = _scores(data, unrecorded(_reports(data), history), unrecorded(data.resolved, history))
+    append_history(scores, data.warehouse, earlier)
     return read_history(data.warehouse, earlier)
 
 
@@ -89,5 +91,6 @@ def _reports(data: Workspace) -> DataFrame:
     return readable_texts(data.read_spread("report_documents"))
 
 
-def _scores(data: Workspace) -> DataFrame:
-    return scoring.score_documents(_reports(data), data.selection.completed, stage(data.resolved), data.lexicon)
+def _scores(data: Workspace, reports: DataFrame, resolved: DataFrame) -> DataFrame:
+    resolved = stage(resolved.select(*scoring.QUERY_COLUMNS))
+    return scoring.score_documents(reports, data.selection.completed, resolved, data.lexicon)

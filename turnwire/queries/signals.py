@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from turnwire.operators import companies, reports, selection, signal_history, terms
-from turnwire.plans import screening, upserts
+from turnwire.plans import reporting, screening, upserts
 from turnwire.queries.wiring import Workspace
 from turnwire.schemas import REPORT_COLUMNS
+from turnwire.services.model import Model
 from turnwire.sinks.catalog import CURRENT_SIGNALS
 from turnwire.sources.settings import scan_watchlists
 
@@ -80,9 +81,13 @@ def parse_lookup_replies(spark: SparkSession, folder: str, output: str | None =
     return screening.parse_lookup_replies(data.read_spread("lookup_replies"), data.warehouse)
 
 
-def resolve_search_terms(spark: SparkSession, folder: str) -> DataFrame:
-    """Give every selected signal its search term from the lookup, falling back to the company name."""
-    return Workspace(spark, folder).resolved.select("run_id", "row_no", "symbol", "search_query", "origin")
+def resolve_search_terms(
+    spark: SparkSession, folder: str, output: str | None = None, model: Model | None = None
+) -> DataFrame:
+    """Give every selected signal its search term from ``model`` or its recording, falling back to the company name."""
+    data = Workspace(spark, folder, output)
+    resolved = reporting.look_up_terms(data.selection.staged().rows, model, data.warehouse) if model else data.resolved
+    return resolved.select("run_id", "row_no", "symbol", "search_query", "origin")
 
 
 def search_term_consensus(spark: SparkSession, folder: str) -> DataFrame:

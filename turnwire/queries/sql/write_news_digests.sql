@@ -1,15 +1,5 @@
-WITH entries AS (
-    SELECT response_id, string_agg(digest_line, '' ORDER BY article_no) AS lines FROM scan_search_articles GROUP BY ALL
-), sections AS (
-    SELECT run_id, pos, coalesce(symbol, 'Unknown') AS shown, coalesce(search_query, 'None') AS term,
-        CASE status
-            WHEN 'found' THEN printf(E'\n## News for %s (%s)\n%s', shown, term, lines)
-            WHEN 'no_news' THEN printf(E'\n## No news found for %s (%s)\n', shown, term)
-            ELSE printf(E'\nError fetching news for %s: %s\n', shown, message) END AS section
-    FROM answered_signals LEFT JOIN entries USING (response_id)
-)
 SELECT run_id, run_date, 'NewsSummary-' || run_date || '.txt' AS file_name,
     concat('News Summary generated on ', run_date, E'\n', repeat('=', 50), E'\n\n',
         string_agg(section, '' ORDER BY pos)) AS digest
-FROM sound_runs LEFT JOIN sections USING (run_id)
+FROM sound_runs LEFT JOIN digest_sections USING (run_id)
 GROUP BY run_id, run_date

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from turnwire.operators.news import distinct_searches
 from turnwire.queries.wiring import Workspace
 from turnwire.schemas import SCORES
 from turnwire.services.model import Model
@@ -48,25 +47,23 @@ def stream_report_scores(spark: SparkSession, folder: str, output: str | None =
 def stream_top_articles(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Keep every search's five best articles up to date while news keeps arriving."""
     data = Workspace(spark, folder, output)
-    searches = distinct_searches(data.searching)
-    news_feed.follow_top_articles(data.stream("news_articles"), searches, data.warehouse).awaitTermination()
-    return data.warehouse.read(catalog.TOP_ARTICLES)
+    news_feed.follow_top_articles(*_news(data), data.searches, data.warehouse).awaitTermination()
+    return news_feed.still_followed(data.warehouse, catalog.TOP_ARTICLES, catalog.FOLLOWED_SEARCHES)
 
 
 def stream_watchlist_news(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Keep daily article counts and tone for every watchlist company from the live feed."""
     data = Workspace(spark, folder, output)
-    feed, watchlists = data.stream("news_articles"), scan_watchlists(data.read("config_files"))
-    news_feed.follow_watchlist_news(feed, watchlists, data.lexicon, data.warehouse).awaitTermination()
-    return data.warehouse.read(catalog.WATCHLIST_NEWS)
+    watchlists = scan_watchlists(data.read("config_files"))
+    news_feed.follow_watchlist_news(*_news(data), watchlists, data.lexicon, data.warehouse).awaitTermination()
+    return news_feed.still_followed(data.warehouse, catalog.WATCHLIST_NEWS, catalog.FOLLOWED_WATCHLISTS)
 
 
 def stream_contrary_news_alerts(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Raise an alert when an arriving article's tone runs against a symbol's current signal."""
     data = Workspace(spark, folder, output)
-    feed = data.stream("news_articles")
-    news_feed.follow_contrary_news(feed, data.current_signals, data.lexicon, data.warehouse).awaitTermination()
-    return data.warehouse.read(catalog.ALERTS)
+    news_feed.follow_contrary_news(*_news(data), data.current_signals, data.lexicon, data.warehouse).awaitTermination()
+    return news_feed.still_followed(data.warehouse, catalog.ALERTS, catalog.FOLLOWED_WINDOWS)
 
 
 def stream_search_quota(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -74,3 +71,7 @@ def stream_search_quota(spark: SparkSession, folder: str, output: str | None = N
     data = Workspace(spark, folder, output)
     news_feed.follow_search_quota(data.stream("search_responses"), data.runs, data.warehouse).awaitTermination()
     return data.warehouse.read(catalog.SEARCH_QUOTA)
+
+
+def _news(data: Workspace) -> tuple[DataFrame, DataFrame]:
+    return data.stream("news_articles"), data.read("news_articles")

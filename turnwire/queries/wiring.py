@@ -7,16 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from turnwire.execution import stage
 from turnwire.operators.analyses import with_evidence
 from turnwire.operators.corpus import english_articles
+from turnwire.operators.digests import leading_sections, news_digests
 from turnwire.operators.markdown import model_answers
-from turnwire.operators.news import with_searches
+from turnwire.operators.news import distinct_searches, with_searches
+from turnwire.operators.prompts import analysis_requests, for_each_prompt, signals_json
 from turnwire.operators.search import with_answers
 from turnwire.operators.selection import Selection, parse_signals, select_signals
 from turnwire.operators.signal_history import dated_signals, newest_signals
 from turnwire.operators.terms import company_terms, resolve_search_terms
-from turnwire.plans.reporting import ReportSetup
+from turnwire.plans.reporting import ReportSetup, generate_responses
 from turnwire.services.model import Model, RecordedModel
 from turnwire.services.news_search import RecordedSearch
 from turnwire.sinks.warehouse import Warehouse
+from turnwire.sources.settings import CONTEXT_CHARACTERS
 from turnwire.sources.tables import Tables
 
 
@@ -54,15 +57,26 @@ class Workspace(Tables):
         """Selected signals with the recorded answers of the news search."""
         return with_answers(self.resolved, self.recorded_search.latest())
 
+    @cached_property
+    def requests(self) -> DataFrame:
+        """Every run's analysis prompts in full, with the recorded news."""
+        runs, answered = self.selection.completed, stage(self.answered)
+        digests = news_digests(runs, leading_sections(answered, CONTEXT_CHARACTERS))
+        return analysis_requests(digests, signals_json(runs, answered), self.settings)
+
     @cached_property
     def articles(self) -> DataFrame:
         """The English articles of the corpus."""
         return english_articles(self.read_spread("news_articles"))
 
+    def searching(self, *columns: str) -> DataFrame:
+        """Some columns of the selected signals, with their searches in the corpus."""
+        return with_searches(self.selection.rows.select("company_name", "started_at", *columns), self.lexicon)
+
     @cached_property
-    def searching(self) -> DataFrame:
-        """Selected signals with their searches in the corpus."""
-        return with_searches(self.selection.rows, self.lexicon)
+    def searches(self) -> DataFrame:
+        """The distinct searches of the selected signals."""
+        return distinct_searches(self.searching())
 
     @cached_property
     def evidence(self) -> DataFrame:
@@ -90,5 +104,11 @@ class Workspace(Tables):
     def recorded_search(self) -> RecordedSearch:
         return RecordedSearch(self.read_spread("search_responses", "run_id"))
 
+    def responses(self, model: Model | None = None) -> DataFrame:
+        """The responses of a model, by default the recorded one, to every run's prompts."""
+        # A recording answers by run and number, so its requests need no text.
+        requests = self.requests if model else for_each_prompt(self.selection.completed, self.settings)
+        return generate_responses(requests, model or self.recorded_model, self.warehouse)
+
     def report_setup(self, model: Model) -> ReportSetup:
         return ReportSetup(self.warehouse, model, self.settings, self.lexicon)

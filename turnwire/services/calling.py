@@ -2,6 +2,7 @@
 
 import math
 import time
+import uuid
 from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -13,12 +14,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from turnwire.execution import stage
+from turnwire.execution import hadoop_path, shared_folder
 
 # Failures that may pass by themselves.
 TRANSIENT_OUTCOMES = ("quota", "server_error", "unavailable")
 
 _SLOW_ANSWER_SECONDS = 20
+_UNPACED_CALLS_PER_TASK = 16
 
 
 class ServiceError(Exception):
@@ -33,19 +35,26 @@ class ServiceError(Exception):
 class Pace:
     """How fast a service may be called: ``calls_per_second`` in all, shared equally by ``tasks`` tasks.
 
-    Without a rate there is no waiting. Paced calls are made in lots that take about ``lot_seconds``, and each lot is
-    stored before the next begins, so a job that dies loses only one.
+    Without a rate there is no waiting. Calls are made in lots, and each lot is stored before the next begins, so a job
+    that dies loses only one. A lot has about ``lot_calls`` calls: by default as many as the rate allows in
+    ``lot_seconds``, or without a rate sixteen per task.
     """
 
     calls_per_second: float | None = None
     tasks: int | None = None
     lot_seconds: float = 600.0
+    lot_calls: int | None = None
 
     def task_count(self, cores: int) -> int:
         """``tasks``, or by default no more of the cores than it takes to keep up the rate with slow answers."""
         needed = math.ceil(self.calls_per_second * _SLOW_ANSWER_SECONDS) if self.calls_per_second else cores
         return self.tasks or min(cores, needed)
 
+    def lot_size(self, cores: int) -> int:
+        if self.calls_per_second:
+            return self.lot_calls or math.ceil(self.calls_per_second * self.lot_seconds)
+        return self.lot_calls or self.task_count(cores) * _UNPACED_CALLS_PER_TASK
+
 
 @dataclass(frozen=True)
 class Retries:
@@ -76,11 +85,11 @@ def call_service(
     pace: Pace,
     retries: Retries,
     retry_on: Collection[str] | None = None,
-) -> Iterator[DataFrame]:
+) -> DataFrame:
     """Call ``client`` for each request, with the columns other than ``keys`` as its arguments in order.
 
-    Yields lots of the keys with ``outcome``, ``attempts`` and ``reply``. Evaluating a lot makes its calls, so it must
-    be stored before it is used. Only the calls of a task that is lost before it ends are then made again.
+    Returns the keys with ``outcome``, ``attempts`` and ``reply``. Evaluating the result makes the calls, so it must be
+    stored before it is used. Only the calls of a task that is lost before it ends are then made again.
     """
     arguments = [column for column in requests.columns if column not in keys]
     tasks = pace.task_count(requests.sparkSession.sparkContext.defaultParallelism)
@@ -97,18 +106,28 @@ def call_service(
             if results:
                 yield pa.record_batch([*[batch[key] for key in keys], *map(list, zip(*results))], schema=arrow_schema)
 
-    for lot in _lots(requests, keys, pace):
-        yield lot.repartition(tasks, *keys).mapInArrow(call_batches, schema)
+    return requests.repartition(tasks, *keys).mapInArrow(call_batches, schema)
+
 
+def in_lots(requests: DataFrame, keys: Sequence[str], pace: Pace) -> Iterator[DataFrame]:
+    """Share requests among lots by their ``keys``, each of which takes one call.
 
-def _lots(requests: DataFrame, keys: Sequence[str], pace: Pace) -> Iterator[DataFrame]:
-    if not pace.calls_per_second:
-        yield requests
+    Several lots are written once to a new scratch folder, so that each reads only its own rows. That folder is removed
+    after the last lot, so each must be used before the next is asked for.
+    """
+    spark = requests.sparkSession
+    lots = math.ceil(requests.select(*keys).distinct().count() / pace.lot_size(spark.sparkContext.defaultParallelism))
+    if lots <= 1:
+        yield from [requests] * lots
         return
-    requests = stage(requests)
-    lots = max(1, math.ceil(requests.count() / (pace.calls_per_second * pace.lot_seconds)))
+    folder = f"{shared_folder(spark).rstrip('/')}/turnwire-lots-{uuid.uuid4().hex}"
+    numbered = requests.withColumn("_lot", F.pmod(F.xxhash64(*keys), F.lit(lots)))
+    numbered.hint("rebalance", "_lot").write.partitionBy("_lot").parquet(folder)
+    file_system, scratch = hadoop_path(spark, folder)
     for lot in range(lots):
-        yield requests.where(F.pmod(F.xxhash64(*keys), lots) == lot)
+        if file_system.exists(scratch.suffix(f"/_lot={lot}")):
+            yield spark.read.schema(requests.schema).parquet(f"{folder}/_lot={lot}")
+    file_system.delete(scratch, True)
 
 
 def _paced(client: Callable[..., str], interval: float, delay: float) -> Callable[..., str]:

@@ -4,11 +4,12 @@ from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from turnwire.operators.ordering import first_per_key, top_k
-from turnwire.services.calling import TRANSIENT_OUTCOMES, Pace, Retries, call_service
+from turnwire.execution import join_splittable, stage
+from turnwire.operators.ordering import first_per_key, running_max
+from turnwire.services.calling import TRANSIENT_OUTCOMES, Pace, Retries, call_service, in_lots
 
 _PROMPT = ["run_id", "prompt_no"]
 
@@ -38,30 +39,49 @@ class LiveModel:
     retries: Retries = Retries()
 
     def look_up(self, requests: DataFrame) -> Iterable[DataFrame]:
-        return call_service(requests.select("run_id", "full_prompt"), ["run_id"], self.ask, self.pace, self.retries)
+        for lot in in_lots(requests.select("run_id", "full_prompt"), ["run_id"], self.pace):
+            yield call_service(lot, ["run_id"], self.ask, self.pace, self.retries)
 
     def analyse(self, requests: DataFrame) -> Iterable[DataFrame]:
-        prompts = requests.select(*_PROMPT, "full_prompt")
-        return call_service(prompts, _PROMPT, self.ask, self.pace, self.retries, TRANSIENT_OUTCOMES)
+        for lot in in_lots(requests.select(*_PROMPT, "full_prompt"), _PROMPT, self.pace):
+            yield call_service(lot, _PROMPT, self.ask, self.pace, self.retries, TRANSIENT_OUTCOMES)
 
 
 @dataclass(frozen=True)
 class RecordedModel:
-    """Replays tables of past replies and calls. Where the recording ends, the model is unavailable."""
+    """Replays tables of past replies and calls. Where the recording ends, the model is unavailable.
+
+    A run replays its own recording, unless ``stand_ins`` gives each ``run_id`` a ``recorded_run_id``.
+    """
 
     lookup_replies: DataFrame
     model_calls: DataFrame
     attempts: int = Retries.attempts
+    stand_ins: DataFrame | None = None
 
     def look_up(self, requests: DataFrame) -> Iterable[DataFrame]:
         replies = self.lookup_replies.selectExpr("run_id", "'ok' AS outcome", "1 AS attempts", "reply")
         return [self._answer(requests, replies, ["run_id"])]
 
     def analyse(self, requests: DataFrame) -> Iterable[DataFrame]:
-        attempts = top_k(self.model_calls.distinct(), _PROMPT, ["called_at", "call_id"], self.attempts, "attempts")
+        # Copies of a call share a rank, so the one shuffle by prompt disposes of them too.
+        attempt = F.dense_rank().over(Window.partitionBy(*_PROMPT).orderBy("called_at", "call_id"))
+        attempts = self.model_calls.withColumn("attempts", attempt).where(f"attempts <= {self.attempts}")
         final = first_per_key(attempts.where(~F.col("outcome").isin(*TRANSIENT_OUTCOMES)), _PROMPT, ["attempts"])
         return [self._answer(requests, final, _PROMPT)]
 
     def _answer(self, requests: DataFrame, replies: DataFrame, keys: list[str]) -> DataFrame:
+        if self.stand_ins is not None:
+            lent = replies.withColumnRenamed("run_id", "recorded_run_id")
+            replies = join_splittable(self.stand_ins, lent, ["recorded_run_id"])
         answered = requests.select(*keys).join(replies.select(*keys, "outcome", "attempts", "reply"), keys, "left")
         return answered.fillna({"outcome": "unavailable", "attempts": self.attempts})
+
+
+def latest_recorded_runs(runs: DataFrame, recorded_runs: DataFrame) -> DataFrame:
+    """Stand-ins for runs without a recording: the desk's latest recorded run that started no later, if there is one."""
+    timeline = recorded_runs.selectExpr("desk", "started_at", "run_id", "(started_at, run_id) AS recorded").unionByName(
+        runs.select("desk", "started_at", "run_id"), allowMissingColumns=True
+    )
+    latest = running_max(timeline, ["desk"], ["started_at", F.isnull("recorded"), "run_id"], "recorded", "latest")
+    return stage(latest.where("recorded IS NULL").selectExpr("run_id", "latest.run_id AS recorded_run_id").dropna())

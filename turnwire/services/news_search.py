@@ -8,11 +8,11 @@ from typing import NamedTuple, Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from turnwire.execution import stage
+from turnwire.execution import join_splittable, stage
 from turnwire.operators.corpus import LANGUAGE
 from turnwire.operators.news import ARTICLE_COUNT
 from turnwire.operators.ordering import first_per_key
-from turnwire.services.calling import Pace, Retries, call_service
+from turnwire.services.calling import Pace, Retries, call_service, in_lots
 
 _ASKER = ["run_id", "symbol"]
 _QUESTION = ["search_query", "from_date", "to_date"]
@@ -49,13 +49,13 @@ class LiveSearch:
 
     def search(self, requests: DataFrame) -> Iterable[DataFrame]:
         fetch = self.fetch
-        requests = stage(requests.where("search_query != ''").withColumn("question", F.struct(*_QUESTION)))
-        questions = requests.select("question", *_QUESTION).distinct()
-        lots = call_service(
-            questions, ["question"], lambda *question: fetch(SearchRequest(*question)), self.pace, self.retries
-        )
-        for replies in lots:
-            yield requests.join(stage(replies), "question").selectExpr(
+        asked = requests.where("search_query != ''").withColumn("question", F.struct(*_QUESTION))
+        for lot in in_lots(asked, ["question"], self.pace):
+            questions = lot.select("question", *_QUESTION).distinct()
+            replies = call_service(
+                questions, ["question"], lambda *question: fetch(SearchRequest(*question)), self.pace, self.retries
+            )
+            yield lot.join(stage(replies), "question").selectExpr(
                 *_ASKER,
                 "CASE WHEN outcome = 'ok' THEN reply END AS body",
                 "CASE WHEN outcome != 'ok' THEN reply END AS error_message",
@@ -76,3 +76,26 @@ class RecordedSearch:
 
     def search(self, requests: DataFrame) -> Iterable[DataFrame]:
         return [self.latest().join(requests, _ASKER, "left_semi")]
+
+
+@dataclass(frozen=True)
+class RecentSearch:
+    """Answers from the past responses to any run: the symbol's last one that arrived within the request's days."""
+
+    responses: DataFrame
+
+    def search(self, requests: DataFrame) -> Iterable[DataFrame]:
+        window = ["symbol", "from_date", "to_date"]
+        last_of_day = self.responses.groupBy("symbol", F.to_date("received_at").alias("day")).agg(
+            F.expr("max((received_at, response_id)) AS last")
+        )
+        chosen = (
+            requests.select(*window)
+            .distinct()
+            .withColumn("day", F.expr("explode(sequence(unix_date(from_date), unix_date(to_date)))"))
+            .join(last_of_day.withColumn("day", F.unix_date("day")), ["symbol", "day"])
+            .groupBy(*window)
+            .agg(F.expr("max(last).response_id AS response_id"))
+            .join(self.responses.select("response_id", "body", "error_message"), "response_id")
+        )
+        return [join_splittable(requests, chosen, window).select(*_ASKER, "body", "error_message")]

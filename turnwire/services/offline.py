@@ -3,6 +3,7 @@
 import json
 
 from turnwire.operators.prompts import LOOKUP_INSTRUCTIONS
+from turnwire.services.calling import Pace
 from turnwire.services.model import LiveModel
 
 
@@ -23,4 +24,5 @@ def answer_offline(prompt: str) -> str:
     )
 
 
-OFFLINE_MODEL = LiveModel(answer_offline)
+# Its answers cost nothing, so losing a large lot of them does no harm.
+OFFLINE_MODEL = LiveModel(answer_offline, Pace(lot_calls=10_000_000))

@@ -7,16 +7,16 @@ _RUN, _FILE, _MESSAGE = ("run_id",), ("file_id",), ("message_id",)
 
 # Mail
 
-ATTACHMENTS = Table(
-    "attachments",
-    """message_id string, desk string, received_at timestamp_ntz, part_no int, file_name string, size_bytes bigint,
-    sha256 string, file_bytes binary""",
-    ("message_id", "part_no"),
+# An accepted message's row holds its workbook.
+CONSUMED_MESSAGES = Table(
+    "consumed_messages",
+    """message_id string, desk string, received_at timestamp_ntz, status string, part_no int, file_name string,
+    size_bytes bigint, sha256 string, file_bytes binary, raw_message string""",
+    _MESSAGE,
     write_once=True,
 )
-QUARANTINED_MESSAGES = Table("quarantined_messages", "message_id string, desk string, raw_message string", _MESSAGE)
-CONSUMED_MESSAGES = Table(
-    "consumed_messages", "message_id string, desk string, status string", _MESSAGE, write_once=True
+QUARANTINED_MESSAGES = Table(
+    "quarantined_messages", "message_id string, desk string, status string, raw_message string", _MESSAGE
 )
 MAIL_RUNS = Table("mail_runs", "message_id string, run_id bigint", _MESSAGE, write_once=True)
 MAIL_SIGNALS = Table("mail_signals", f"message_id string, row_no int, pos int, {REPORT_FIELDS}", _MESSAGE)
@@ -56,6 +56,11 @@ UPLOAD_LEDGER = Table(
     _FILE,
 )
 ARCHIVE = Table("archive", INPUT_TABLES["stored_files"], _FILE, write_once=True)
+WORKBOOK_RUNS = Table(
+    "workbook_runs", "origin string, input_id string, run_id bigint", ("origin", "input_id"), write_once=True
+)
+SIGNAL_RUNS = Table("signal_runs", INPUT_TABLES["signal_runs"], _RUN, write_once=True)
+SIGNAL_ROWS = Table("signal_rows", INPUT_TABLES["signal_rows"], _RUN, write_once=True)
 
 # Inputs set aside
 
@@ -99,10 +104,27 @@ DAILY_DIGESTS = Table(
     "digest_date",
 )
 REPORTS = Table("reports", "run_id bigint, run_date date, report_name string, report string", _RUN, "run_date")
-RULE_REPORTS = Table("rule_reports", REPORTS.schema, _RUN, "run_date")
 REPORT_BLOCKS = Table(
-    "report_blocks", "run_id bigint, run_date date, block_no int, kind string, block_text string", _RUN
+    "report_blocks",
+    """run_id bigint, block_no int, row_no int, column_no int, prompt_no int, kind string, is_header boolean,
+    content string""",
+    _RUN,
+)
+RULE_REPORTS = Table(
+    "rule_reports",
+    "run_id bigint, run_date date, report_name string, section_no int, place int, line string",
+    _RUN,
+    "run_date",
 )
+RULE_SUMMARIES = Table(
+    "rule_summaries",
+    """run_id bigint, desk string, file_name string, status string, loaded_rows bigint, signals bigint,
+    high_signals bigint, medium_signals bigint, low_signals bigint, flagged_signals bigint, outlier_signals bigint,
+    pressured_sector string, best_row_no int, best_symbol string""",
+    _RUN,
+    write_once=True,
+)
+RATING_OUTCOMES = Table("rating_outcomes", "potential string, outcome string, signals bigint", ("potential",))
 RUN_HISTORY = Table("run_history", INPUT_TABLES["run_history"], ("record_id",), write_once=True)
 REPORT_SCORES = Table(
     "report_scores",
@@ -113,8 +135,8 @@ REPORT_SCORES = Table(
 RUN_OUTCOMES = Table(
     "run_outcomes",
     f"""run_id bigint, desk string, input_filename string, status string, reason string, loaded_rows bigint,
-    selected_rows bigint, symbols string, rows_with_news bigint, articles bigint, answered_prompts bigint,
-    report_name string, {SCORE_FIELDS}""",
+    selected_rows bigint, symbols string, looked_up_rows bigint, rows_with_news bigint, articles bigint,
+    answered_prompts bigint, report_name string, {SCORE_FIELDS}""",
     _RUN,
 )
 
@@ -163,6 +185,16 @@ SEARCH_QUOTA = Table(
     ("desk", "request_date"),
 )
 
+# What each news stream has looked for in all the articles that it has consumed
+
+FOLLOWED_SEARCHES = Table("followed_searches", "term string, as_of date", ("term", "as_of"))
+FOLLOWED_WATCHLISTS = Table("followed_watchlists", "watchlist string, term string", ("watchlist", "term"))
+FOLLOWED_WINDOWS = Table(
+    "followed_windows",
+    "symbol string, direction string, term string, published_date date",
+    ("symbol", "direction", "term", "published_date"),
+)
+
 # Learned models
 
 MODELS = Table(

@@ -1,28 +1,35 @@
 """Digests and reports as plain files, for people to open."""
 
-import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from turnwire.execution import arrow_uri
 
-def export_texts(texts: DataFrame, name: str, text: str, folder: str) -> int:
-    """Write each run's ``text`` column as UTF-8 to ``<folder>/<run_date>/<run_id>/<name>``; return how many there are.
 
-    The executors write the files, so ``folder`` must be on a shared mount or a URI that PyArrow knows.
+def export_texts(texts: DataFrame, name: str, text: Column, folder: str, order: Sequence[str] = ()) -> int:
+    """Write each run's ``text`` as UTF-8 to ``<folder>/<run_date>/<run_id>/<name>``; return the number of files.
+
+    With an ``order``, a run's text comes in many rows, which are streamed into its file in that order. The executors
+    write the files, so ``folder`` must be on a file system that they share and PyArrow knows.
     """
-    location = folder if "://" in folder else os.path.abspath(folder)
+    location = arrow_uri(texts.sparkSession, folder)
 
     def write_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = FileSystem.from_uri(location)
-        for batch in batches:
-            for row in batch.to_pylist():
-                run_folder = f"{root}/{row['run_date']}/{row['run_id']}"
-                file_system.create_dir(run_folder)
-                with file_system.open_output_stream(f"{run_folder}/{row[name]}") as file:
-                    file.write(row[text].encode("utf-8"))
-            yield batch.select(["run_id"])
-
-    return texts.select("run_id", "run_date", name, text).mapInArrow(write_files, "run_id bigint").count()
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for (run_id, run_date, file_name), pieces in groupby(rows, itemgetter("run_id", "run_date", "name")):
+            file_system.create_dir(f"{root}/{run_date}/{run_id}")
+            with file_system.open_output_stream(f"{root}/{run_date}/{run_id}/{file_name}", buffer_size=1 << 16) as file:
+                file.writelines(piece["text"].encode("utf-8") for piece in pieces)
+            yield pa.record_batch({"run_id": [run_id]})
+
+    if order:
+        texts = texts.repartition("run_id").sortWithinPartitions("run_id", *order)
+    files = texts.select("run_id", "run_date", F.col(name).alias("name"), text.alias("text"))
+    return files.mapInArrow(write_files, "run_id bigint").count()

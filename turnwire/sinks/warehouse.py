@@ -1,22 +1,31 @@
 """Output tables as numbered batches of Parquet files.
 
-Each write adds a folder ``<table>/batch=N`` and counts once Spark has marked it with ``_SUCCESS``. Nothing is ever
-overwritten or deleted, so a job that dies half-way leaves every table as it was, and a write costs as much as its own
-rows however large the table is. One job at a time may write to a table.
+Each write adds a folder ``<table>/batch=N`` and counts once the table's next manifest lists it. Nothing that was ever
+listed is overwritten or deleted, so a job that dies half-way leaves every table as it was. Small batches are merged as
+they pile up, so a table has only a few dozen however old it is. One job at a time may write to a table.
 """
 
+import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import count
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from turnwire.execution import hadoop_path, semi_join, shared_folder, stage
 
-_FINISHED, _SNAPSHOT = "/_SUCCESS", "/_SNAPSHOT"
+# This many batches that each stand for the same number of writes are merged into one.
+MERGED_BATCHES = 16
+# Marks a row that holds only a key, and says that the key has no rows any more.
+_RETIRED = "_retired"
+
+# A table's current batches, oldest first, with the number of writes that each stands for.
+Manifest = dict[int, int]
 
 
 @dataclass(frozen=True)
@@ -48,6 +57,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self._last_seen: dict[str, tuple[int, Manifest]] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -57,30 +67,45 @@ class Warehouse:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
+    def has_path(self, name: str) -> bool:
+        file_system, location = hadoop_path(self.spark, self.path(name))
+        return file_system.exists(location)
+
+    def batches(self, table: Table) -> list[int]:
+        """The numbers of the batches that readers use. The folders of all others may be removed."""
+        return list(self._manifest(table)[1])
+
     def exists(self, table: Table) -> bool:
-        return bool(self._batches(table, _FINISHED))
+        """Whether any row was ever written to the table."""
+        return bool(self.batches(table))
 
     def read(self, table: Table) -> DataFrame:
         """The table's current rows; none if it was never written."""
-        batches = self._current_batches(table)
-        if not batches:
-            return self.spark.range(0).limit(0).to(table.fields)
-        rows = self._scan(table, batches)
-        if len(batches) > 1 and not table.write_once:
-            # The first batch replaces nothing, and after compacting it holds most of the table.
-            rewrites = rows.where(f"batch > {batches[0]}").groupBy(*table.key).agg(F.expr("max(batch) AS newest"))
-            rows = rows.join(rewrites, list(table.key), "left").where("newest IS NULL OR batch = newest")
-        return table.shape(rows)
-
-    def write(self, table: Table, rows: DataFrame) -> int:
-        """Add rows as the next batch, creating the table if it is absent. Returns the batch's number."""
-        batch = self._next_batch(table)
-        _writer(table, rows).parquet(self._batch_path(table, batch))
+        return self._current(table, self.batches(table))
+
+    def pick(self, table: Table, wanted: DataFrame) -> DataFrame:
+        """The current rows for the keys of ``wanted``. Of batches that hold none of them, only the keys are read."""
+        batches = self.batches(table)
+        if len(batches) > 1:
+            holding = self._scan(table, batches).join(wanted, list(table.key), "left_semi")
+            batches = sorted(row.batch for row in holding.select("batch").distinct().collect())
+        return semi_join(self._current(table, batches), wanted, table.key)
+
+    def write(self, table: Table, rows: DataFrame) -> int | None:
+        """Add rows as the next batch and return its number. No rows leave the table as it is."""
+        version, manifest = self._manifest(table)
+        batch = self._store(table, rows, manifest)
+        if batch is None:
+            return None
+        manifest = manifest | {batch: 1}
+        self._publish(table, version + 1, manifest)
+        self._merge_newest(table)
         return batch
 
     def keep(self, table: Table, rows: DataFrame) -> DataFrame:
         """Write rows and return them as stored, so that later steps never compute them again."""
-        return table.shape(self._scan(table, [self.write(table, rows)]))
+        batch = self.write(table, rows)
+        return self._current(table, [batch] if batch else [])
 
     def missing(self, table: Table, rows: DataFrame) -> DataFrame:
         """The rows whose key the table does not hold yet."""
@@ -90,59 +115,130 @@ class Warehouse:
         """Add the rows whose key the table does not hold yet."""
         self.write(table, self.missing(table, rows))
 
-    def recall(self, table: Table, requests: DataFrame, ask: Callable[[DataFrame], Iterable[DataFrame]]) -> DataFrame:
-        """The stored rows for the requests' keys, after storing each lot that ``ask`` yields for those without any."""
-        had_rows = self.exists(table)
-        for answers in ask(self.missing(table, requests)):
-            self.write(table, answers)
-        return self.read(table).join(requests, list(table.key), "left_semi") if had_rows else self.read(table)
+    def update(self, table: Table, rows: DataFrame, among: DataFrame | None = None) -> None:
+        """Write only those keys whose rows differ from the stored ones. Keys of ``among`` without rows are retired."""
+        if self.exists(table):
+            key, rows = list(table.key), stage(table.shape(rows))
+            judged = rows.select(key) if among is None else rows.select(key).union(among.select(key))
+            rows = _changes(table, self.pick(table, judged), rows)
+        self.write(table, rows)
 
     def merge(self, table: Table, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Upsert: store what ``combine`` makes of the new rows and the stored rows with the same keys.
+        """Upsert: store what ``combine`` makes of the new rows and the stored rows with the same keys, if it differs.
 
         ``combine`` must accept its own output and ignore repeats. Batching, order and replays then have no effect.
         """
         rows = combine(rows)
         if self.exists(table):
             rows = stage(table.shape(rows))
-            rows = combine(semi_join(self.read(table), rows, table.key).unionByName(rows))
+            stored = self.pick(table, rows)
+            rows = _changes(table, stored, table.shape(combine(stored.unionByName(rows))))
         self.write(table, rows)
 
-    def compact(self, table: Table) -> int:
-        """Write the current rows as one batch and return its number. Readers ignore the batches before it."""
-        rows, batch = self.read(table), self._next_batch(table)
-        file_system, marker = hadoop_path(self.spark, self._batch_path(table, batch) + _SNAPSHOT)
-        file_system.create(marker, False).close()
-        merged = rows if table.partition else rows.hint("rebalance")
-        _writer(table, merged).mode("append").parquet(self._batch_path(table, batch))
+    def recall(self, table: Table, requests: DataFrame, ask: Callable[[DataFrame], Iterable[DataFrame]]) -> DataFrame:
+        """The stored rows for the requests' keys, after storing each lot that ``ask`` yields for those without any."""
+        had_rows = self.exists(table)
+        for answers in ask(self.missing(table, requests)):
+            self.write(table, answers)
+        return self.pick(table, stage(requests.select(*table.key))) if had_rows else self.read(table)
+
+    def compact(self, table: Table) -> int | None:
+        """Write the current rows as the table's only batch and return its number."""
+        version, manifest = self._manifest(table)
+        batch = self._store(table, self.read(table), manifest, rebalance=True)
+        if batch:
+            self._publish(table, version + 1, {batch: sum(manifest.values())})
         return batch
 
-    def _scan(self, table: Table, batches: Sequence[int]) -> DataFrame:
-        reader = self.spark.read.schema(f"{table.schema}, batch bigint").option("basePath", self.path(table.name))
-        return reader.parquet(*[self._batch_path(table, batch) for batch in batches])
-
-    def _batch_path(self, table: Table, batch: int) -> str:
-        return self.path(f"{table.name}/batch={batch}")
+    def _merge_newest(self, table: Table) -> None:
+        version, manifest = self._manifest(table)
+        newest = list(manifest)[-MERGED_BATCHES:]
+        if len(newest) == MERGED_BATCHES and manifest[newest[0]] <= manifest[newest[-1]]:
+            batch = self._store(table, self._newest(table, newest), manifest, rebalance=True)
+            older = {number: writes for number, writes in manifest.items() if number < newest[0]}
+            self._publish(table, version + 1, older | {batch: sum(map(manifest.get, newest))})
+            self._merge_newest(table)
 
-    def _next_batch(self, table: Table) -> int:
-        return max(self._batches(table), default=0) + 1
-
-    def _current_batches(self, table: Table) -> list[int]:
-        finished = self._batches(table, _FINISHED)
-        snapshot = max(finished & self._batches(table, _SNAPSHOT), default=0)
-        return sorted(batch for batch in finished if batch >= snapshot)
-
-    def _batches(self, table: Table, marker: str = "") -> set[int]:
-        file_system, pattern = hadoop_path(self.spark, self.path(f"{table.name}/batch=*{marker}"))
-        paths = [entry.getPath().toString() for entry in file_system.globStatus(pattern) or []]
-        return {int(path.removesuffix(marker).rpartition("=")[2]) for path in paths}
+    def _current(self, table: Table, batches: Sequence[int]) -> DataFrame:
+        if not batches:
+            return self.spark.range(0).limit(0).to(table.fields)
+        rows = self._newest(table, batches)
+        return table.shape(rows if table.write_once else rows.where(f"{_RETIRED} IS NULL"))
 
+    def _newest(self, table: Table, batches: Sequence[int]) -> DataFrame:
+        rows = self._scan(table, batches)
+        if len(batches) == 1 or table.write_once:
+            return rows
+        # The first batch replaces nothing, and it tends to hold most of the table.
+        rewrites = rows.where(f"batch > {batches[0]}").groupBy(*table.key).agg(F.expr("max(batch) AS newest"))
+        return rows.join(rewrites, list(table.key), "left").where("newest IS NULL OR batch = newest")
 
-def _writer(table: Table, rows: DataFrame) -> DataFrameWriter:
-    rows = table.shape(rows)
-    if table.partition:
+    def _scan(self, table: Table, batches: Sequence[int]) -> DataFrame:
+        reader = self.spark.read.schema(f"{table.schema}, {_RETIRED} boolean, batch bigint")
+        paths = [self.path(f"{table.name}/batch={batch}") for batch in batches]
+        return reader.option("basePath", self.path(table.name)).parquet(*paths)
+
+    def _store(self, table: Table, rows: DataFrame, manifest: Manifest, rebalance: bool = False) -> int | None:
+        """Write rows to a new folder that no manifest lists yet. If there are none, take that folder back."""
+        numbers = count(max(manifest, default=0) + 1)
+        batch = next(number for number in numbers if not self.has_path(f"{table.name}/batch={number}"))
+        folder = self.path(f"{table.name}/batch={batch}")
+        fields = StructType([*table.fields, *(field for field in rows.schema if field.name == _RETIRED)])
+        rows, partitions = rows.selectExpr(*fields.names).to(fields), [table.partition] if table.partition else []
         # Rebalancing gives a quiet day one file and shares a busy day among many tasks.
-        writer = rows.hint("rebalance", table.partition).write.partitionBy(table.partition)
-    else:
-        writer = rows.write
-    return writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        rows = rows.hint("rebalance", *partitions) if rebalance or partitions else rows
+        rows.write.mode("errorifexists").partitionBy(partitions).parquet(folder)
+        stored = self._scan(table, [batch])
+        # Spark writes at most one file without rows.
+        if len(stored.inputFiles()) > 1 or not stored.isEmpty():
+            return batch
+        file_system, location = hadoop_path(self.spark, folder)
+        file_system.delete(location, True)
+        return None
+
+    def _manifest(self, table: Table) -> tuple[int, Manifest]:
+        """The newest version and its manifest. Versions have no gaps, so a few probes find it without a listing."""
+
+        def is_absent(version: int) -> bool:
+            return not self.has_path(_manifest_name(table, version))
+
+        seen, manifest = self._last_seen.get(table.name, (0, {}))
+        step = next(1 << power for power in count() if is_absent(seen + (1 << power)))
+        if step == 1:
+            return seen, manifest
+        version = bisect_left(range(seen + step), True, seen + step // 2, key=is_absent) - 1
+        file_system, location = hadoop_path(self.spark, self.path(_manifest_name(table, version)))
+        stream = file_system.open(location)
+        try:
+            manifest = dict(json.loads(stream.readAllBytes()))
+        finally:
+            stream.close()
+        self._last_seen[table.name] = version, manifest
+        return version, manifest
+
+    def _publish(self, table: Table, version: int, manifest: Manifest) -> None:
+        file_system, location = hadoop_path(self.spark, self.path(_manifest_name(table, version)))
+        draft = location.suffix(f".{uuid.uuid4().hex}")
+        stream = file_system.create(draft, False)
+        try:
+            stream.write(json.dumps(list(manifest.items())).encode())
+        finally:
+            stream.close()
+        if file_system.exists(location) or not file_system.rename(draft, location):
+            raise RuntimeError(f"Another job is writing to {self.path(table.name)}.")
+        self._last_seen[table.name] = version, manifest
+
+
+def _manifest_name(table: Table, version: int) -> str:
+    return f"{table.name}/_manifests/{version}.json"
+
+
+def _changes(table: Table, stored: DataFrame, rows: DataFrame) -> DataFrame:
+    """The rows of the keys for which ``rows`` and ``stored`` differ, and a retiring row for each that has none left."""
+    key = list(table.key)
+    content = F.to_json(F.struct(*table.fields.names), {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"})
+    new = rows.select(*key, F.sha2(content, 256).alias("_content"), F.lit(1).alias("_sign"))
+    old = stored.select(*key, F.sha2(content, 256), F.lit(-1))
+    changed = new.union(old).groupBy(*key, "_content").agg(F.sum("_sign").alias("_sign")).where("_sign != 0")
+    marked = changed.select(key).distinct().join(rows.withColumn("_kept", F.lit(True)), key, "left")
+    return marked.withColumn(_RETIRED, F.expr("CASE WHEN _kept IS NULL THEN true END")).drop("_kept")

@@ -1,42 +1,57 @@
 """Real folders, read into the shapes of the input tables."""
 
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnwire.execution import hadoop_path
+from turnwire.execution import arrow_uri, stage
 from turnwire.functions.text import base_name
 
 WAITING_WORKBOOK = "folder = 'uploads' AND endswith(file_name, '.xlsx')"
 
+_TASK_BYTES = 32 << 20
+
 
 def read_folder(spark: SparkSession, path: str, desk: str = "default", folder: str = "uploads") -> DataFrame:
     """The files directly in ``path`` (or the one file it names) as rows of ``stored_files``.
 
     The id hashes a file's path, time and size, so a file that is replaced under its old name is a new input. Bytes are
-    read only by queries that use them. As everywhere in Spark, names that start with ``.`` or ``_`` are hidden.
+    read only by queries that use them. Spark's own file source passes over empty files and names that start with ``.``
+    or ``_``, so the executors list and read the folder through PyArrow instead.
     """
-    listed = spark.read.format("binaryFile").load(str(path))
-    files = listed.selectExpr("path", "unix_millis(modificationTime) AS millis", "length", "content")
-    if empty_files := _empty_files(spark, str(path)):
-        files = files.union(spark.createDataFrame(empty_files, files.schema))
-    return files.select(
+    location = arrow_uri(spark, path)
+
+    def list_files(_: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, root = FileSystem.from_uri(location)
+        named = file_system.get_file_info(root)
+        entries = [named] if named.is_file else file_system.get_file_info(FileSelector(root))
+        if files := [(entry.path, entry.mtime_ns // 1_000_000, entry.size) for entry in entries if entry.is_file]:
+            yield pa.record_batch(list(zip(*files)), ["path", "millis", "length"])
+
+    @F.arrow_udf("binary")
+    def read_files(paths: pa.Array) -> pa.Array:
+        file_system, _ = FileSystem.from_uri(location)
+        return pa.array([_content(file_system, file) for file in paths.to_pylist()], pa.binary())
+
+    listed = stage(spark.range(0, 1, 1, 1).mapInArrow(list_files, "path string, millis bigint, length bigint"))
+    total_bytes = listed.agg(F.sum("length")).first()[0] or 0
+    tasks = max(spark.sparkContext.defaultParallelism, total_bytes // _TASK_BYTES)
+    return listed.repartition(tasks, "path").select(
         F.xxhash64("path", "millis", "length").alias("file_id"),
         F.lit(desk).alias("desk"),
         F.lit(folder).alias("folder"),
         base_name("path").alias("file_name"),
         F.expr("cast(timestamp_millis(millis) AS timestamp_ntz) AS modified_at"),
-        F.expr("content AS file_bytes"),
+        read_files("path").alias("file_bytes"),
     )
 
 
-def _empty_files(spark: SparkSession, path: str) -> list[tuple]:
-    """Spark's file source passes over files without content, but an upload that broke off must not go unnoticed."""
-    file_system, location = hadoop_path(spark, path)
-    return [
-        (entry.getPath().toString(), entry.getModificationTime(), 0, b"")
-        for entry in file_system.listStatus(location)
-        if entry.getLen() == 0 and entry.isFile() and not entry.getPath().getName().startswith((".", "_"))
-    ]
+def _content(file_system: FileSystem, path: str) -> bytes:
+    with file_system.open_input_stream(path, compression=None) as file:
+        return file.read()
 
 
 def waiting_workbooks(files: DataFrame) -> DataFrame:

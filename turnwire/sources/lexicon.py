@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from turnwire.execution import join_splittable
 from turnwire.functions.text import is_one_of
 
 INLINE_WORDS = 10_000
@@ -13,48 +14,82 @@ INLINE_WORDS = 10_000
 class Lexicon:
     """Looks up arrays of words in a table of ``list_name`` and ``word``.
 
-    Up to ``inline_words`` entries become constants of the plan, so a lookup needs no shuffle. A larger table stays
-    where it is and is joined.
+    A list of up to ``inline_words`` entries becomes constants of the plan, so a lookup in it needs no shuffle. A longer
+    one is joined to narrow rows of a word, its place and its row's ``key``: a column whose value determines the words,
+    or by default their digest.
     """
 
     def __init__(self, word_lists: DataFrame, inline_words: int = INLINE_WORDS):
         self.entries = word_lists.select("list_name", "word")
-        first_entries = self.entries.take(inline_words + 1)
-        self._inline = first_entries if len(first_entries) <= inline_words else None
+        self._inline_words = inline_words
+        self._first_entries = self.entries.take(inline_words + 1)
+        self._lists: dict[str, list[str] | None] = {}
 
-    def drop_listed(self, frame: DataFrame, words: str, list_name: str) -> DataFrame:
+    def drop_listed(self, frame: DataFrame, words: str, list_name: str, key: str | None = None) -> DataFrame:
         """Remove a list's words from the array column ``words``, keeping the order and repeats of the rest."""
-        kept = F.expr(f"filter({words}, word -> NOT {self._is_listed(list_name)})")
-        return self._prepared(frame, words).withColumn(words, kept).drop("_listed")
+        if self._is_short(list_name):
+            return frame.withColumn(words, F.expr(f"filter({words}, word -> NOT {self._is_listed(list_name)})"))
+        kept = F.expr(f"transform({_unlisted_places(words)}, place -> {words}[place])")
+        return self._with_places(frame, words, list_name, key).withColumn(words, kept).drop("_places")
 
-    def trim_listed(self, frame: DataFrame, words: str, list_name: str) -> DataFrame:
+    def keep_listed(self, frame: DataFrame, words: str, list_name: str, key: str | None = None) -> DataFrame:
+        """Remove all but a list's words from the array column ``words``, keeping their order and repeats."""
+        if self._is_short(list_name):
+            return frame.withColumn(words, F.expr(f"filter({words}, word -> {self._is_listed(list_name)})"))
+        kept = F.expr(f"transform(sort_array(coalesce(_places, array())), place -> {words}[place])")
+        return self._with_places(frame, words, list_name, key).withColumn(words, kept).drop("_places")
+
+    def trim_listed(self, frame: DataFrame, words: str, list_name: str, key: str | None = None) -> DataFrame:
         """Remove a list's words from the end of the array column ``words``. The first word always stays."""
-        ends = f"transform({words}, (word, index) -> if({self._is_listed(list_name)}, 1, index + 1))"
-        kept = F.expr(f"slice({words}, 1, coalesce(array_max({ends}), 0))")
-        return self._prepared(frame, words).withColumn(words, kept).drop("_listed")
+        if self._is_short(list_name):
+            places = f"transform({words}, (word, place) -> if({self._is_listed(list_name)}, 0, place))"
+        else:
+            frame, places = self._with_places(frame, words, list_name, key), _unlisted_places(words)
+        kept = F.expr(f"slice({words}, 1, coalesce(array_max({places}), 0) + 1)")
+        return frame.withColumn(words, kept).drop("_places")
 
-    def count_listed(self, frame: DataFrame, words: str, list_names: Sequence[str]) -> DataFrame:
+    def count_listed(
+        self, frame: DataFrame, words: str, list_names: Sequence[str], key: str | None = None
+    ) -> DataFrame:
         """Add ``<list>_hits`` for each list: how often its words occur in the array column ``words``."""
-        on_any_list = f"filter({words}, word -> {self._is_listed(*list_names)}) AS _hits"
-        counts = [f"bigint(size(filter(_hits, word -> {self._is_listed(name)}))) AS {name}_hits" for name in list_names]
-        with_hits = self._prepared(frame, words).selectExpr("*", on_any_list)
-        return with_hits.selectExpr("*", *counts).drop("_hits", "_listed")
-
-    def _is_listed(self, *list_names: str) -> str:
-        """A SQL test of whether ``word`` is on any of the lists, for a frame that went through `_prepared`."""
-        if self._inline is not None:
-            return is_one_of("word", [entry.word for entry in self._inline if entry.list_name in list_names])
-        return f"(exists(_listed, entry -> entry.word = word AND {is_one_of('entry.list_name', list_names)}) IS TRUE)"
-
-    def _prepared(self, frame: DataFrame, words: str) -> DataFrame:
-        """The frame as it is or, for large lists, with the entries that each row's words have as ``_listed``."""
-        if self._inline is not None:
-            return frame
-        keyed = frame.withColumn("_content", F.sha2(F.concat_ws(" ", words), 256))
-        listed = (
-            keyed.select("_content", F.explode(F.array_distinct(words)).alias("word"))
-            .join(self.entries, "word")
-            .groupBy("_content")
-            .agg(F.collect_set(F.struct("list_name", "word")).alias("_listed"))
+        short = [name for name in list_names if self._is_short(name)]
+        counts = {name: f"bigint(size(filter(_hits, word -> {self._is_listed(name)})))" for name in short}
+        counted = frame.selectExpr("*", f"filter({words}, word -> {self._is_listed(*short)}) AS _hits")
+        if long := [name for name in list_names if name not in short]:
+            totals = [f"count_if({is_one_of('list_name', [name])}) AS _{name}" for name in long]
+            counted = self._with_totals(counted, words, long, key, totals)
+            counts |= {name: f"coalesce(_{name}, 0)" for name in long}
+        return counted.selectExpr(*frame.columns, *[f"{counts[name]} AS {name}_hits" for name in list_names])
+
+    def _is_short(self, list_name: str) -> bool:
+        if list_name not in self._lists:
+            entries = self._first_entries
+            if len(entries) > self._inline_words:
+                entries = self.entries.where(F.col("list_name") == list_name).take(self._inline_words + 1)
+            listed = [entry.word for entry in entries if entry.list_name == list_name]
+            self._lists[list_name] = listed if len(listed) <= self._inline_words else None
+        return self._lists[list_name] is not None
+
+    def _is_listed(self, *short_lists: str) -> str:
+        """A SQL test of whether ``word`` is on any of the lists."""
+        return is_one_of("word", [word for name in short_lists for word in self._lists[name]])
+
+    def _with_places(self, frame: DataFrame, words: str, list_name: str, key: str | None) -> DataFrame:
+        return self._with_totals(frame, words, [list_name], key, ["collect_list(place) AS _places"])
+
+    def _with_totals(
+        self, frame: DataFrame, words: str, long_lists: Sequence[str], key: str | None, totals: Sequence[str]
+    ) -> DataFrame:
+        """Add aggregates over the ``place`` and ``list_name`` of each row's listed words; null if it has none."""
+        keyed = frame.withColumn("_key", F.col(key) if key else F.sha2(F.concat_ws(" ", words), 256))
+        found = (
+            keyed.select("_key", F.posexplode_outer(words).alias("place", "word"))
+            .join(self.entries.where(F.col("list_name").isin(*long_lists)), "word")
+            .select("_key", "place", "list_name")
+            .distinct()
         )
-        return keyed.join(listed, "_content", "left").drop("_content")
+        return join_splittable(keyed, found.groupBy("_key").agg(*map(F.expr, totals)), ["_key"], "left").drop("_key")
+
+
+def _unlisted_places(words: str) -> str:
+    return f"array_except(transform({words}, (word, place) -> place), coalesce(_places, array()))"

@@ -6,11 +6,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from turnwire.execution import computed_once
+from turnwire.execution import computed_once, without_copies
 from turnwire.functions.text import WORD_CHARACTER
 from turnwire.sources.mime import read_message
 
 SUBJECT_TERM = "DOW30"
+# A message is undecodable if it is not base64url, and unparsable if its MIME parts cannot be taken apart, for example
+# because they are nested about a thousand deep.
+UNUSABLE = "status IN ('undecodable', 'unparsable')"
 WORKBOOK_TYPE = "application/vnd.openxmlformats-officedocument.spreadsheetml.sheet"
 
 _MESSAGE_FIELDS = """subject string, parts array<
@@ -18,13 +21,13 @@ _MESSAGE_FIELDS = """subject string, parts array<
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
-    """One row per message with its ``subject`` and ``parts``. An undecodable one keeps its ``raw_message`` instead."""
+    """One row per message with its ``subject`` and ``parts``. An `UNUSABLE` one keeps its ``raw_message``."""
     decoded = _with_content(messages).withColumn("message", _parse(F.col("content")))
     return decoded.selectExpr(
         "message_id",
         "desk",
         "message.*",
-        "message IS NULL AS undecodable",
+        "CASE WHEN content IS NULL THEN 'undecodable' WHEN message IS NULL THEN 'unparsable' ELSE 'ok' END AS status",
         "CASE WHEN message IS NULL THEN raw_message END AS raw_message",
     )
 
@@ -38,16 +41,17 @@ def mail_parts(decoded: DataFrame) -> DataFrame:
 def triage_messages(messages: DataFrame, subject_term: str = SUBJECT_TERM) -> DataFrame:
     """One row per message, with a ``status`` and, if that is ``accepted``, its first workbook.
 
-    The other statuses are ``undecodable``, ``already_read``, ``other_subject`` and ``no_workbook``. The subject must
-    hold the term as a whole word, in any case. Only unread messages are parsed.
+    The other statuses are the `UNUSABLE` ones, ``already_read``, ``other_subject`` and ``no_workbook``. The subject
+    must hold the term as a whole word, in any case. Only unread messages are parsed.
     """
     literal_term = "".join(rf"\x{{{ord(character):x}}}" for character in subject_term)
     on_subject = F.col("message.subject").rlike(f"(?iu)(^|[^{WORD_CHARACTER}]){literal_term}(?![{WORD_CHARACTER}])")
     first_workbook = F.expr(f"""get(filter(
         message.parts, part -> part.content_type = '{WORKBOOK_TYPE}' AND endswith(part.file_name, '.xlsx')), 0)""")
     status = F.expr("""CASE
-        WHEN content IS NULL OR (unread AND message IS NULL) THEN 'undecodable'
+        WHEN content IS NULL THEN 'undecodable'
         WHEN NOT unread THEN 'already_read'
+        WHEN message IS NULL THEN 'unparsable'
         WHEN on_subject IS NOT TRUE THEN 'other_subject'
         WHEN workbook IS NULL THEN 'no_workbook'
         ELSE 'accepted' END""")
@@ -66,7 +70,7 @@ def triage_messages(messages: DataFrame, subject_term: str = SUBJECT_TERM) -> Da
             "workbook.file_name",
             "workbook.size_bytes",
             "workbook.file_bytes",
-            "CASE WHEN status = 'undecodable' THEN raw_message END AS raw_message",
+            f"CASE WHEN {UNUSABLE} THEN raw_message END AS raw_message",
         )
     )
 
@@ -77,7 +81,7 @@ def _with_content(messages: DataFrame) -> DataFrame:
         CASE WHEN raw_message RLIKE r'\A[\w-]*+={0,2}\z'
             AND if(endswith(raw_message, '='), octet_length(raw_message) % 4 = 0, octet_length(raw_message) % 4 != 1)
         THEN unbase64(replace(replace(raw_message, '-', '+'), '_', '/')) END""")
-    return computed_once(messages.distinct(), "content", content)
+    return computed_once(without_copies(messages, "message_id"), "content", content)
 
 
 def _parse(content: Column, keep_type: str | None = None) -> Column:

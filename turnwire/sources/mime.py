@@ -4,6 +4,7 @@ import email
 import email.policy
 from collections.abc import Iterator
 from email.message import Message
+from email.utils import collapse_rfc2231_value
 
 _ATTACHED_MESSAGE = "message/rfc822"
 
@@ -29,7 +30,7 @@ class _PlainHeaders(email.policy.Compat32):
 
 
 def read_message(content: bytes | None, keep_type: str | None = None) -> dict | None:
-    """The subject and the parts, depth first; None if there is no message to read.
+    """The subject and the parts, depth first; None if there is no message or it defeats the parser.
 
     Only parts of the content type ``keep_type`` come with their bytes.
     """
@@ -50,12 +51,18 @@ def _parts(message: _Part, keep_type: str | None) -> Iterator[dict]:
         yield {
             "part_no": part_no,
             "content_type": content_type,
-            "file_name": _decoded(part.get_filename()),
+            "file_name": _decoded(_file_name(part)),
             "size_bytes": None if payload is None else len(payload),
             "file_bytes": payload if content_type == keep_type else None,
         }
 
 
+def _file_name(part: _Part) -> str | None:
+    """The name as it was sent. The standard library's own getter would strip blanks and brackets from it."""
+    name = part.get_param("filename", part.get_param("name"), "content-disposition")
+    return collapse_rfc2231_value(name) if isinstance(name, tuple) else name
+
+
 def _decoded(header: str | None) -> str | None:
     """A header's text with its encoded words decoded."""
     if header is None:

@@ -1,53 +1,47 @@
 """Prompts, primer, recipients and watchlists, from a table of ``file_path`` and ``file_text``."""
 
 from dataclasses import dataclass
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from turnwire.functions.json_text import is_object_array
+from turnwire.functions.json_text import read_json, with_object_array
 from turnwire.functions.text import stripped_pieces, unix_newlines
 
 ANALYSIS_PROMPTS = "prompts/analysis.txt"
 PRIMER = "primer.txt"
 RECIPIENTS = "recipients.txt"
 
-# The three files above become constants of query plans, so each is refused beyond this size.
-MAX_SETTING_BYTES = 8 << 20
+# How many characters of the primer and of the digest a request has room for.
+CONTEXT_CHARACTERS = 10_000
 
 _WATCHLIST_PATH = r"(?s)\Awatchlists/(.*)\.json\z"
 
 
-class Prompt(NamedTuple):
-    prompt_no: int
-    title: str
-    prompt_text: str
-
-
 @dataclass(frozen=True)
 class Settings:
-    """What all runs of a job share: the questions for the model, its background text and who gets the reports."""
+    """What all runs of a job share: the questions for the model, its background text and who gets the reports.
 
-    prompts: tuple[Prompt, ...] = ()
-    primer: str = ""
-    recipients: str = ""
+    ``prompts`` has ``prompt_count`` rows of ``prompt_no``, ``title`` and ``prompt_text``. ``primer`` is as much of that
+    text as a request holds. ``recipients`` has the addresses, between commas, in one row or none.
+    """
+
+    prompts: DataFrame
+    prompt_count: int
+    primer: str
+    recipients: DataFrame
 
 
 def read_settings(config_files: DataFrame) -> Settings:
-    """Load the three settings files; an absent one counts as empty."""
-    names = (ANALYSIS_PROMPTS, PRIMER, RECIPIENTS)
-    checked_text = f"""CASE WHEN octet_length(file_text) <= {MAX_SETTING_BYTES} THEN file_text
-        ELSE raise_error(file_path || ' is too large for a settings file') END"""
-    found = (
-        config_files.where(F.col("file_path").isin(*names))
-        .withColumn("file_text", F.expr(checked_text))
-        .withColumn("prompts", F.when(F.col("file_path") == ANALYSIS_PROMPTS, _prompts_in("file_text")))
-        .take(len(names))
-    )
-    texts = {file.file_path: file.file_text for file in found}
-    prompts = tuple(Prompt(*prompt) for file in found for prompt in file.prompts or ())
-    return Settings(prompts, texts.get(PRIMER, ""), texts.get(RECIPIENTS, ""))
+    """The three settings files, of any size; an absent one counts as empty."""
+    path = F.col("file_path")
+    primer, prompt_count = config_files.agg(
+        F.max(F.when(path == PRIMER, F.substring("file_text", 1, CONTEXT_CHARACTERS))),
+        F.max(F.when(path == ANALYSIS_PROMPTS, F.size(_prompts_in("file_text")))),
+    ).first()
+    prompts = scan_prompts(config_files.where(path == ANALYSIS_PROMPTS)).drop("file_path")
+    recipients = config_files.where(path == RECIPIENTS).select("file_text")
+    return Settings(prompts, prompt_count or 0, primer or "", recipients)
 
 
 def scan_prompts(config_files: DataFrame) -> DataFrame:
@@ -67,9 +61,8 @@ def _prompts_in(text: str) -> Column:
 
 def scan_watchlists(config_files: DataFrame) -> DataFrame:
     """One row per entry of every ``watchlists/NAME.json`` that is one JSON array of objects."""
-    entries = F.from_json("file_text", "array<struct<Ticker: string, `Company Name`: string>>")
-    readable = _watchlist_files(config_files).where(is_object_array("file_text"))
-    listed = readable.select(
+    entries = F.expr(read_json("_json", "array<struct<Ticker: string, `Company Name`: string>>"))
+    listed = _watchlist_files(config_files).select(
         F.regexp_extract("file_path", _WATCHLIST_PATH, 1).alias("watchlist"),
         F.posexplode(entries).alias("index", "entry"),
     )
@@ -80,8 +73,8 @@ def scan_watchlists(config_files: DataFrame) -> DataFrame:
 
 def unreadable_watchlists(config_files: DataFrame) -> DataFrame:
     """The watchlist files that `scan_watchlists` passes over."""
-    return _watchlist_files(config_files).where(~is_object_array("file_text"))
+    return _watchlist_files(config_files).where("_json IS NULL").drop("_json")
 
 
 def _watchlist_files(config_files: DataFrame) -> DataFrame:
-    return config_files.where(F.col("file_path").rlike(_WATCHLIST_PATH))
+    return with_object_array(config_files.where(F.col("file_path").rlike(_WATCHLIST_PATH)), "file_text", "_json")

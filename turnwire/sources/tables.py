@@ -1,23 +1,35 @@
 """The input tables, read at rest or as streams with their declared schemas."""
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from turnwire.execution import spread
 from turnwire.schemas import INPUT_TABLES
+from turnwire.sinks.catalog import SIGNAL_ROWS, SIGNAL_RUNS
+from turnwire.sinks.warehouse import Warehouse
 from turnwire.sources.lexicon import Lexicon
 from turnwire.sources.settings import Settings, read_settings
 
+_LOADED = {table.name: table for table in (SIGNAL_RUNS, SIGNAL_ROWS)}
+
 
 class Tables:
-    """A folder that holds each input table as ``<name>.parquet``, one file or a folder of files."""
+    """A folder that holds each input table as ``<name>.parquet``, one file or a folder of files.
+
+    Given a pair of folders, the runs and their rows are instead those that a workbook job has loaded into the second.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str | Sequence[str]):
+        folder, loaded = folder if isinstance(folder, (tuple, list)) else (folder, None)
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self._loaded = Warehouse(spark, loaded) if loaded else None
 
     def read(self, name: str) -> DataFrame:
+        if self._loaded and name in _LOADED:
+            return self._loaded.read(_LOADED[name])
         return self.spark.read.schema(INPUT_TABLES[name]).parquet(f"{self.folder}/{name}.parquet")
 
     def read_spread(self, name: str, key: str | None = None) -> DataFrame:

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from turnwire.execution import concurrently, spread, stage
-from turnwire.operators.scoring import score_documents
+from turnwire.operators.scoring import QUERY_COLUMNS, score_documents
 from turnwire.plans.ingestion import load_workbooks, record_uploads
 from turnwire.plans.reporting import ReportSetup
-from turnwire.plans.workbook_jobs import report_mailbox, select_from_workbooks
+from turnwire.plans.workbook_jobs import News, Scope, accept_mail, report_mail, select_from_workbooks
 from turnwire.sinks import catalog
 from turnwire.sinks.warehouse import Warehouse
 from turnwire.sources.documents import document_texts, readable_texts
@@ -38,7 +38,7 @@ def follow_mailbox(messages: DataFrame, warehouse: Warehouse, poll_interval: str
 
 def _mail_ledger(triaged: DataFrame, completed: DataFrame, selected: DataFrame) -> DataFrame:
     loaded = completed.selectExpr("run_id AS message_id", "latest_date", "true AS is_loaded")
-    status = """CASE WHEN is_loaded THEN 'completed' WHEN status = 'accepted' THEN 'failed'
+    status = """CASE WHEN is_loaded THEN 'completed' WHEN status IN ('accepted', 'unparsable') THEN 'failed'
         WHEN status = 'undecodable' THEN status ELSE 'skipped' END"""
     return (
         triaged.join(loaded, "message_id", "left")
@@ -49,15 +49,17 @@ def _mail_ledger(triaged: DataFrame, completed: DataFrame, selected: DataFrame)
 
 def follow_mailbox_to_reports(
     messages: DataFrame,
-    read_articles: Callable[[], DataFrame],
+    news: Callable[[], News],
     setup: ReportSetup,
     poll_interval: str | None = None,
     subject_term: str = SUBJECT_TERM,
+    scope: Scope = Scope(),
 ) -> StreamingQuery:
-    """Run the whole mailbox job on mail as it lands. The corpus is read anew for each batch, to see the latest news."""
+    """Run the whole mailbox job on mail as it lands. ``news`` is called for each batch, to see the latest corpus."""
 
     def handle(batch: DataFrame) -> None:
-        report_mailbox(spread(batch, "message_id"), read_articles(), setup, datetime.now(), subject_term)
+        runs = accept_mail(spread(batch, "message_id"), setup.warehouse, subject_term)
+        report_mail(runs, news(), setup, datetime.now(), scope)
 
     return follow(messages, handle, setup.warehouse, "mailbox_reports", poll_interval)
 
@@ -81,14 +83,16 @@ def follow_report_scores(
     poll_interval: str | None = None,
 ) -> StreamingQuery:
     """Score the document of each of ``runs`` against its ``resolved`` signals, once; set unreadable documents aside."""
+    resolved = stage(warehouse.missing(catalog.REPORT_SCORES, resolved).select(*QUERY_COLUMNS))
 
     def handle(batch: DataFrame) -> None:
-        texts = readable_texts(spread(batch, "run_id"))
+        texts = warehouse.missing(catalog.REPORT_SCORES, readable_texts(spread(batch, "run_id")))
         scores = score_documents(texts, runs, stage(resolved.join(texts, "run_id", "left_semi")), lexicon)
+        unreadable = document_texts(batch).where("status = 'error'")
         concurrently(
             warehouse.spark,
-            lambda: warehouse.write_new(catalog.REPORT_SCORES, scores),
-            lambda: warehouse.write(catalog.UNREADABLE_DOCUMENTS, document_texts(batch).where("status = 'error'")),
+            lambda: warehouse.write(catalog.REPORT_SCORES, scores),
+            lambda: warehouse.update(catalog.UNREADABLE_DOCUMENTS, unreadable, among=batch),
         )
 
     return follow(documents, handle, warehouse, "report_scores", poll_interval)

@@ -1,4 +1,10 @@
-"""Streams over the crawler's feed and the news search's answers. Late and repeated rows change no result."""
+"""Streams over the crawler's feed and the news search's answers. Late and repeated rows change no result.
+
+A news stream takes the ``feed`` as a stream and the same table at rest as its ``corpus``. When it is started again with
+more to look for, it first looks for that in the corpus, since it will not see the consumed articles again.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -10,54 +16,71 @@ from turnwire.operators.news import best_matches, rank_matches
 from turnwire.operators.search import search_quota
 from turnwire.operators.terms import with_name_term
 from turnwire.sinks import catalog
-from turnwire.sinks.warehouse import Warehouse
+from turnwire.sinks.warehouse import Table, Warehouse
 from turnwire.sources.lexicon import Lexicon
-from turnwire.streaming.runner import follow
+from turnwire.streaming.runner import follow, has_started
 
 
 def follow_top_articles(
-    feed: DataFrame, searches: DataFrame, warehouse: Warehouse, poll_interval: str | None = None
+    feed: DataFrame, corpus: DataFrame, searches: DataFrame, warehouse: Warehouse, poll_interval: str | None = None
 ) -> StreamingQuery:
-    """Keep each search's best articles stored. A batch rewrites only the lists that it has matches for."""
-    searches = stage(searches)
+    """Keep each search's best articles stored. A batch rewrites only the lists that it changes."""
 
-    def handle(batch: DataFrame) -> None:
-        best = best_matches(_arrived(batch), searches)
+    def handle(articles: DataFrame, wanted: DataFrame) -> None:
+        best = best_matches(articles, wanted)
         warehouse.merge(catalog.TOP_ARTICLES, best, lambda rows: rank_matches(rows.drop("article_rank").distinct()))
 
-    return follow(feed, handle, warehouse, "top_articles", poll_interval)
+    followed = catalog.FOLLOWED_SEARCHES
+    return _follow_news(feed, corpus, searches, followed, handle, warehouse, "top_articles", poll_interval)
 
 
 def follow_watchlist_news(
-    feed: DataFrame, watchlists: DataFrame, lexicon: Lexicon, warehouse: Warehouse, poll_interval: str | None = None
+    feed: DataFrame,
+    corpus: DataFrame,
+    watchlists: DataFrame,
+    lexicon: Lexicon,
+    warehouse: Warehouse,
+    poll_interval: str | None = None,
 ) -> StreamingQuery:
     """Keep daily article counts and tone stored for each watchlist's companies.
 
     Mentions are stored once each, and the days that a batch touches are counted again from them. Nothing is ever
     incremented, so a repeated article or batch cannot count twice.
     """
-    watched = stage(with_name_term(watchlists, lexicon).select("watchlist", "term").dropna().distinct())
 
-    def handle(batch: DataFrame) -> None:
-        mentions = stage(news_trends.toned_mentions(_arrived(batch), watched, lexicon))
+    def handle(articles: DataFrame, wanted: DataFrame) -> None:
+        mentions = stage(news_trends.toned_mentions(articles, wanted, lexicon))
         warehouse.write_new(catalog.WATCHLIST_MENTIONS, mentions)
         touched_days = mentions.select("term", "published_date").distinct()
         touched = warehouse.read(catalog.WATCHLIST_MENTIONS).join(touched_days, touched_days.columns, "left_semi")
-        warehouse.write(catalog.WATCHLIST_NEWS, news_trends.daily_tone(touched).join(watched, "term"))
+        warehouse.update(catalog.WATCHLIST_NEWS, news_trends.daily_tone(touched).join(wanted, "term"))
 
-    return follow(feed, handle, warehouse, "watchlist_news", poll_interval)
+    watched = with_name_term(watchlists, lexicon).select("watchlist", "term").dropna().distinct()
+    followed = catalog.FOLLOWED_WATCHLISTS
+    return _follow_news(feed, corpus, watched, followed, handle, warehouse, "watchlist_news", poll_interval)
 
 
 def follow_contrary_news(
-    feed: DataFrame, current: DataFrame, lexicon: Lexicon, warehouse: Warehouse, poll_interval: str | None = None
+    feed: DataFrame,
+    corpus: DataFrame,
+    current: DataFrame,
+    lexicon: Lexicon,
+    warehouse: Warehouse,
+    poll_interval: str | None = None,
 ) -> StreamingQuery:
     """Append an alert for each article whose tone runs against one of the ``current`` signals. Nothing is sent."""
-    windows = stage(news_trends.alert_windows(current, lexicon))
 
-    def handle(batch: DataFrame) -> None:
-        warehouse.write_new(catalog.ALERTS, news_trends.contrary_news(_arrived(batch), windows, lexicon))
+    def handle(articles: DataFrame, wanted: DataFrame) -> None:
+        warehouse.write_new(catalog.ALERTS, news_trends.contrary_news(articles, wanted, lexicon))
+
+    windows, followed = news_trends.alert_windows(current, lexicon), catalog.FOLLOWED_WINDOWS
+    return _follow_news(feed, corpus, windows, followed, handle, warehouse, "contrary_news", poll_interval)
+
 
-    return follow(feed, handle, warehouse, "contrary_news", poll_interval)
+def still_followed(warehouse: Warehouse, results: Table, followed: Table) -> DataFrame:
+    """A news stream's results without those for what it no longer looks for, such as a superseded signal's alerts."""
+    shared = [column for column in followed.key if column in results.fields.names]
+    return results.shape(warehouse.read(results).join(warehouse.read(followed), shared, "left_semi"))
 
 
 def follow_search_quota(
@@ -66,10 +89,29 @@ def follow_search_quota(
     """Keep each desk's daily use of the news search stored. The state holds one small row per desk and day."""
 
     def handle(changed_days: DataFrame) -> None:
-        warehouse.write(catalog.SEARCH_QUOTA, changed_days)
+        warehouse.update(catalog.SEARCH_QUOTA, changed_days)
 
     return follow(search_quota(responses, runs), handle, warehouse, "search_quota", poll_interval, "update")
 
 
+def _follow_news(
+    feed: DataFrame,
+    corpus: DataFrame,
+    wanted: DataFrame,
+    followed: Table,
+    handle: Callable[[DataFrame, DataFrame], None],
+    warehouse: Warehouse,
+    name: str,
+    poll_interval: str | None,
+) -> StreamingQuery:
+    wanted = stage(wanted)
+    if has_started(warehouse, name):
+        added = stage(warehouse.missing(followed, wanted))
+        if not added.isEmpty():
+            handle(_arrived(corpus), added)
+    warehouse.update(followed, wanted, among=warehouse.read(followed))
+    return follow(feed, lambda batch: handle(_arrived(batch), wanted), warehouse, name, poll_interval)
+
+
 def _arrived(batch: DataFrame) -> DataFrame:
     return english_articles(spread(batch, "article_id"))

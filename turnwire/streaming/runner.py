@@ -8,6 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 from turnwire.sinks.warehouse import Warehouse
 
 
+def has_started(warehouse: Warehouse, name: str) -> bool:
+    """Whether a stream has run in this warehouse before, and so may have consumed input."""
+    return warehouse.has_path(f"stream_progress/{name}")
+
+
 def follow(
     stream: DataFrame,
     handle: Callable[[DataFrame], object],
