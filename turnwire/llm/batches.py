@@ -4,11 +4,12 @@ A ragged array is kept flat, with ``offsets`` that say where each of its rows be
 """
 
 from collections.abc import Callable, Iterable, Iterator
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -16,6 +17,21 @@ from pyspark.sql.types import StructType
 # Texts are worked on in slices of about this size, so that temporary arrays stay small and in the processor's cache.
 SLICE_BYTES = 1 << 20
 
+Made = TypeVar("Made")
+
+
+def once_per_worker(spark: SparkSession, make: Callable[[], Made]) -> Callable[[], Made]:
+    """A function for tasks that gives all tasks of one Python worker the same object, until it turns to another job."""
+    # A worker unpacks a broadcast value once, and drops it when a task comes that does not use it.
+    holder = spark.sparkContext.broadcast([])
+
+    def shared() -> Made:
+        if not holder.value:
+            holder.value.append(make())
+        return holder.value[0]
+
+    return shared
+
 
 def slices(texts: pa.Array, most_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut non-null texts into runs of about ``most_bytes``. A single text is never cut."""

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from turnwire.execution import stage
-from turnwire.llm.batches import expand, list_array
+from turnwire.llm.batches import expand, list_array, once_per_worker
 from turnwire.llm.documents import doc_id, whole_text
 from turnwire.llm.tokens import Encoder, Vocabulary, checksums
 
@@ -27,9 +27,10 @@ def cut_pieces(documents: DataFrame, vocabulary: Vocabulary, capacity: int, with
     One row per piece: ``doc_id``, ``piece`` from 0, ``start`` within the document, ``length``, ``ids_crc32`` and, if
     wanted, the ``ids``. A null or empty text is its end id alone. Repeated rows are each cut on their own.
     """
+    encoder = once_per_worker(documents.sparkSession, lambda: Encoder(vocabulary))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for doc_ids, ids, offsets in Encoder(vocabulary).encode_batches(batches):
+        for doc_ids, ids, offsets in encoder().encode_batches(batches):
             lengths = np.diff(offsets)
             document, piece = expand(-(-lengths // capacity))
             start = np.maximum(piece * capacity - (-lengths % capacity)[document], 0)

@@ -15,7 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from turnwire.llm.batches import list_array, offsets_of
+from turnwire.llm.batches import list_array, offsets_of, once_per_worker
 from turnwire.llm.documents import doc_id, whole_text
 from turnwire.llm.tokens import Encoder, Vocabulary, checksums
 
@@ -66,10 +66,11 @@ class TokenStore:
         A null or empty text is its end id alone. Rows with the same id are all stored, in an order fixed by their
         texts, and rows without an id come last. Spark chooses the number of shards unless it is given.
         """
+        encoder = once_per_worker(self.spark, lambda: Encoder(vocabulary))
 
         def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             shard, written = TaskContext.get().partitionId(), 0
-            for doc_ids, ids, offsets in Encoder(vocabulary).encode_batches(batches):
+            for doc_ids, ids, offsets in encoder().encode_batches(batches):
                 yield pa.record_batch(
                     {
                         "doc_id": doc_ids,
@@ -106,7 +107,7 @@ class TokenStore:
         return self._placed(self._tokens())
 
     def read_range(self, start: int, stop: int) -> DataFrame:
-        """The stream from position ``start`` to before ``stop``, as `read` gives it but with the outer documents cut."""
+        """The stream from position ``start`` to before ``stop``, as `read` gives it, with the outer documents cut."""
         touched = self.shards().where(f"start < {stop} AND start + n_tokens > {start} AND {start} < {stop}")
         first, last = touched.selectExpr("min((shard, start))", "max((shard, start))").first()
         if first is None:

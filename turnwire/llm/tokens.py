@@ -1,6 +1,7 @@
-"""Token ids from a ``tokenizers`` file, with each distinct word of a task encoded only once."""
+"""Token ids from a ``tokenizers`` file, with each distinct word encoded only once per worker."""
 
 import os
+import re
 import string
 import zlib
 from collections.abc import Iterator
@@ -9,9 +10,10 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import AddedToken, Tokenizer
+import pyarrow.compute as pc
+from tokenizers import Tokenizer
 
-from turnwire.llm.batches import SLICE_BYTES, list_array, offsets_of, slices, utf8
+from turnwire.llm.batches import SLICE_BYTES, list_array, slices, utf8
 
 _BYTES = np.arange(256)
 _LETTER = np.isin(_BYTES, list(string.ascii_letters.encode()))
@@ -19,11 +21,10 @@ _PUNCTUATION = np.isin(_BYTES, list(b".,;:!?\n"))
 # First bytes of characters that cannot be white space.
 _VISIBLE = np.isin(_BYTES, [*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)])
 
-# Stands between words that are encoded in one call. It holds a cut, so no word can contain it.
-_SEPARATOR = "< >"
-_WORDS_PER_CALL = 32
-_CACHE_BYTES, _ENTRY_BYTES = 128 << 20, 150
-_PROBE = "It's one of the few, e.g. in the U.S.:\nsee a.com; x!? Café  n°12 \u00a0 \u0301b\n\n  c\t d...\nof the 世界 "
+# The Latin, Greek and Cyrillic letters.
+_PLAIN_LETTERS = list(filter(str.isalpha, map(chr, range(0x530))))
+_CACHE_BYTES = 48 << 20
+_PROBE = "It's one of the few, e.g. in the U.S.:\na.com; YouTube!? Café  n°12 \u00a0 \u0301b\n\n  c\t d...\n世界 "
 
 
 @dataclass(frozen=True)
@@ -43,26 +44,25 @@ class Encoder:
     """Encodes texts as the library does with ``add_special_tokens=False``, and appends the end id.
 
     The names of special tokens are ordinary text, so a document cannot smuggle one in. Most tokenizers never merge
-    across the space before a word or the punctuation after it. Texts are cut there and the words' ids are cached, which
-    is several times faster. A tokenizer that encodes a probe text differently that way is given whole texts instead.
+    across the space before a word or the punctuation after it. Texts are cut there and the words' ids are cached. A new
+    word of plain letters goes straight to the tokenizer's model, spelled as its earlier steps would spell it. That is
+    about ten times faster. A tokenizer that encodes a probe text differently this way is given whole texts instead.
     """
 
     def __init__(self, vocabulary: Vocabulary):
-        self._end_id = vocabulary.end_id
-        self._cache, self._cache_bytes = {}, 0
-        self._tokenizer = _load(vocabulary)
+        self._end_id, self._tokenizer = vocabulary.end_id, _load(vocabulary)
+        spellings = _spellings(self._tokenizer)
+        self._spelling = str.maketrans(spellings)
+        self._plain_word = re.compile(f" ?[a{''.join(spellings).strip()}]+")
+        self._words, self._word_ids = pa.array([], pa.large_utf8()), pa.array([], pa.list_(pa.int32()))
         probe = pa.array([_PROBE])
-        expected, _ = self._by_text(probe)
-        self._tokenizer.add_tokens([AddedToken(_SEPARATOR, normalized=False)])
-        self._separator_id = self._tokenizer.token_to_id(_SEPARATOR)
-        self.cuts_words = np.array_equal(self._by_word(probe)[0], expected)
-        if not self.cuts_words:
-            self._tokenizer = _load(vocabulary)
+        self.cuts_words = self._by_word(probe).equals(self._each(probe, are_words=False))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of non-null texts, flat, and their offsets."""
-        ids, offsets = self._by_word(texts) if self.cuts_words else self._by_text(texts)
-        return np.insert(ids, offsets[1:], self._end_id), offsets + np.arange(len(offsets))
+        encoded = self._by_word(texts) if self.cuts_words else self._each(texts, are_words=False)
+        offsets = encoded.offsets.to_numpy()
+        return np.insert(encoded.values.to_numpy(), offsets[1:], self._end_id), offsets + np.arange(len(offsets))
 
     def encode_batches(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
         """The ``doc_id`` column, ids and offsets of a few megabytes of ``text`` at a time."""
@@ -70,33 +70,37 @@ class Encoder:
             for part in slices(batch["text"], 4 * SLICE_BYTES):
                 yield batch["doc_id"][part], *self.encode(batch["text"][part])
 
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int32)
-
-    def _by_text(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        encoded = [self._ids(text) for text in texts.to_pylist()]
-        return np.concatenate(encoded), offsets_of(list(map(len, encoded)))
-
-    def _by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def _each(self, texts: pa.Array, are_words: bool) -> pa.ListArray:
+        ids, offsets, by_model = [], [0], self._tokenizer.model.tokenize
+        for text in texts.to_numpy(zero_copy_only=False):
+            if are_words and self._plain_word.fullmatch(text):
+                ids += [token.id for token in by_model(text.translate(self._spelling))]
+            else:
+                ids += self._tokenizer.encode(text, add_special_tokens=False).ids
+            offsets.append(len(ids))
+        return list_array(np.array(offsets), np.array(ids, np.int32))
+
+    def _by_word(self, texts: pa.Array) -> pa.ListArray:
         data, offsets = utf8(texts)
         cuts = _cuts(data, offsets)
         words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
         words = words.dictionary_encode()
-        encoded = self._look_up(words.dictionary.to_numpy(zero_copy_only=False).tolist()).take(words.indices)
-        return encoded.values.to_numpy(), encoded.offsets.to_numpy()[np.searchsorted(cuts, offsets)].astype(np.int64)
-
-    def _look_up(self, words: list[str]) -> pa.ListArray:
-        if self._cache_bytes > _CACHE_BYTES:
-            self._cache, self._cache_bytes = {}, 0
-        if new := [word for word in words if word not in self._cache]:
-            calls = (new[start : start + _WORDS_PER_CALL] for start in range(0, len(new), _WORDS_PER_CALL))
-            ids = np.concatenate([self._ids(_SEPARATOR.join([*call, ""])) for call in calls])
-            ends, packed = (4 * np.flatnonzero(ids == self._separator_id)).tolist(), ids.tobytes()
-            self._cache.update(zip(new, [packed[a + 4 : b] for a, b in zip([-4, *ends], ends)], strict=True))
-            self._cache_bytes += len(packed) + sum(map(len, new)) + _ENTRY_BYTES * len(new)
-        found = list(map(self._cache.get, words))
-        lengths = np.fromiter(map(len, found), np.int64, len(found)) // 4
-        return list_array(offsets_of(lengths), np.frombuffer(b"".join(found), np.int32))
+        encoded = self._look_up(words.dictionary).take(words.indices)
+        return list_array(encoded.offsets.to_numpy()[np.searchsorted(cuts, offsets)], encoded.values)
+
+    def _look_up(self, words: pa.Array) -> pa.ListArray:
+        """The ids of distinct words. A full cache keeps its older half, where the frequent words are."""
+        while self._words.nbytes + self._word_ids.nbytes > _CACHE_BYTES:
+            self._words, self._word_ids = (cached[: len(cached) // 2] for cached in (self._words, self._word_ids))
+        # Searching this way round builds the smaller hash table.
+        wanted_as = pc.index_in(self._words, words)
+        rows = np.full(len(words), -1)
+        rows[wanted_as.drop_null().to_numpy()] = pc.indices_nonzero(wanted_as.is_valid()).to_numpy()
+        new = words.filter(rows < 0)
+        rows[rows < 0] = len(self._words) + np.arange(len(new))
+        self._word_ids = pa.concat_arrays([self._word_ids, self._each(new, are_words=True)])
+        self._words = pa.concat_arrays([self._words, new])
+        return self._word_ids.take(rows)
 
 
 def checksums(ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -106,8 +110,6 @@ def checksums(ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def _load(vocabulary: Vocabulary) -> Tokenizer:
-    # Spark has given this task one core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(vocabulary.definition)
     tokenizer.encode_special_tokens = True
     tokenizer.no_truncation()
@@ -115,8 +117,21 @@ def _load(vocabulary: Vocabulary) -> Tokenizer:
     return tokenizer
 
 
+def _spellings(tokenizer: Tokenizer) -> dict[str, str]:
+    """What the model is given for a word's leading space, and for each letter that leaves a word in one piece."""
+
+    def pieces(text: str) -> list[str]:
+        text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        splitter = tokenizer.pre_tokenizer
+        return [piece for piece, _ in splitter.pre_tokenize_str(text)] if splitter else [text]
+
+    within_word = {letter: pieces(f"a{letter}a") for letter in _PLAIN_LETTERS}
+    letters = {letter: found[0][1:-1] for letter, found in within_word.items() if len(found) == 1}
+    return {" ": "".join(pieces(" a"))[:-1], **letters}
+
+
 def _cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Cut between texts, before a space that precedes a visible character, and between a letter and punctuation."""
+    """Where words begin: at a text, at a space before a visible character, and at punctuation after a letter."""
     is_cut = np.zeros(len(data) + 1, bool)
     marks = np.flatnonzero(data[1:-1] < ord("A")) + 1
     found = data[marks]
