@@ -133,9 +133,9 @@ def select_signals(runs: DataFrame, signals: DataFrame, task_rows: int = TASK_RO
     def latest(*wanted: str) -> DataFrame:
         return latest_signals(sound.where(F.col("kind").isin(*wanted)), signals)
 
-    # Each part is a pass over the signals, which a few short runs among plain ones would not repay.
+    # Each part is a pass over the signals, which a few short runs among more plain ones would not repay.
     parts, plain = [], ["plain", "short"]
-    if "short" in kinds and ("plain" not in kinds or kinds["short"].rows > task_rows):
+    if "short" in kinds and ("plain" not in kinds or kinds["short"].rows > min(task_rows, kinds["plain"].rows)):
         parts, plain = [top_k(latest("short"), ["run_id"], order, kinds["short"].most_rows, "pos")], ["plain"]
     if "big" in kinds:
         parts.append(number_rows(latest("big"), ["run_id"], order, "pos"))
