@@ -33,6 +33,7 @@ FEATURES = [
     "starts_upper",
     "ends_sentence",
     "repeated_line",
+    "share_of_text",
 ]
 
 
@@ -77,6 +78,7 @@ def measure_lines(texts: pa.Array) -> Lines:
             np.isin(data[offsets[:-1]], list(_CLASSES["upper"])),
             np.isin(data[offsets[1:] - 1], list(b'.?!"')),
             ~np.isin(np.arange(count), first_of_kind),
+            chars / np.bincount(text, chars)[text],
         ]
     )
     return Lines(features, numbers, chars, offsets_of(np.bincount(text, minlength=len(texts))))
