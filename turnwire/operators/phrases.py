@@ -81,7 +81,7 @@ def candidates_within_runs(texts: DataFrame, phrases: DataFrame, carry: Sequence
 def count_candidates(articles: DataFrame, terms: DataFrame, carry: Sequence[str]) -> DataFrame:
     """One row per article and passage that could be a term, with its ``mentions``. Copies of an article count once."""
     occurrences = _candidate_terms(articles, terms, carry)
-    return occurrences.groupBy("article_id", *carry, "term").agg(F.expr("int(count(DISTINCT start)) AS mentions"))
+    return occurrences.groupBy("article_id", *carry, "term").agg(F.expr("size(collect_set(start)) AS mentions"))
 
 
 def named_terms(articles: DataFrame, terms: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
