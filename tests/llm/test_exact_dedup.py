@@ -1,6 +1,7 @@
 """Exact duplicates against a dictionary of texts and against their SQL statement."""
 
 import hashlib
+import re
 from collections import defaultdict
 from random import Random
 
@@ -8,7 +9,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import documents, odd_rows, ordered
+from tests.llm.corpus import documents, odd_rows, ordered, plan_of
 from tests.support.compare import rows
 from turnwire.llm import exact_dedup, queries
 from turnwire.llm.exact_dedup import drop_copies, find_copies
@@ -61,6 +62,12 @@ def test_one_whole_row_of_each_group_stays(spark):
     assert set(rows(left, "doc_id", "text", "lang", "source")) <= set(odd_rows())
 
 
+def test_fetching_the_kept_rows_shuffles_the_texts_once(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plan = plan_of(drop_copies(documents(spark, [(1, "a")])))
+    assert len(re.findall(r"Exchange hashpartitioning\((?:cast\()?row_key", plan)) == 2
+
+
 def test_an_empty_table_has_no_copies(spark):
     assert rows(find_copies(documents(spark, []))) == []
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-ROW_KEY = "row_key struct<doc_id: bigint, checksum: bigint>"
+ROW_KEY_TYPE = "struct<doc_id: bigint, checksum: bigint>"
 
 
 def whole_text(column: str = "text") -> Column:
@@ -23,5 +23,6 @@ def row_key(documents: DataFrame) -> Column:
 
 def with_documents(wanted: DataFrame, documents: DataFrame) -> DataFrame:
     """Give each row that names a ``row_key`` that row of ``documents``, as the struct ``document``."""
-    rows = documents.select(row_key(documents), F.struct("*").alias("document"))
+    # Keys that differ even in nullability would be cast for the join, which would shuffle the texts a second time.
+    rows = documents.select(row_key(documents).cast(ROW_KEY_TYPE).alias("row_key"), F.struct("*").alias("document"))
     return wanted.join(rows.dropDuplicates(["row_key"]).hint("merge"), "row_key")

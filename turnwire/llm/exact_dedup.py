@@ -17,13 +17,15 @@ from pyspark.sql import functions as F
 
 from turnwire.execution import stage
 from turnwire.llm.batches import scan_rows
-from turnwire.llm.documents import ROW_KEY, row_key, whole_text, with_documents
+from turnwire.llm.documents import ROW_KEY_TYPE, row_key, whole_text, with_documents
 
 # Splitters are sampled and sent to every task, so they hold this many leading bytes and a checksum of the rest.
 SPLITTER_BYTES = 64
 
 Keep = Literal["smallest", "largest"]
 
+_MEMBERS = f"run bigint, row_key {ROW_KEY_TYPE}, size bigint, text_sha256 string, edge binary"
+
 
 def ascii_lower(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
@@ -49,7 +51,7 @@ def find_copies(
         .sortWithinPartitions("head", "checksum", "content", *preference)
     )
     # Staging pins the sampled splitters, and with them the numbers of the runs.
-    members = stage(scan_rows(ordered, _runs, f"run bigint, {ROW_KEY}, size bigint, text_sha256 string, edge binary"))
+    members = stage(scan_rows(ordered, _runs, _MEMBERS))
 
     leaders = members.where("size IS NOT NULL")
     whole = leaders.where("edge IS NULL").selectExpr("run", "(run, row_key) AS keeper", "size", "text_sha256")
