@@ -112,8 +112,7 @@ def call_service(
 def in_lots(requests: DataFrame, keys: Sequence[str], pace: Pace) -> Iterator[DataFrame]:
     """Share requests among lots by their ``keys``, each of which takes one call.
 
-    Several lots are written once to a new scratch folder, so that each reads only its own rows. That folder is removed
-    after the last lot, so each must be used before the next is asked for.
+    Several lots are written once to a new folder in the shared one, so that each reads only its own rows.
     """
     spark = requests.sparkSession
     lots = math.ceil(requests.select(*keys).distinct().count() / pace.lot_size(spark.sparkContext.defaultParallelism))
@@ -127,7 +126,6 @@ def in_lots(requests: DataFrame, keys: Sequence[str], pace: Pace) -> Iterator[Da
     for lot in range(lots):
         if file_system.exists(scratch.suffix(f"/_lot={lot}")):
             yield spark.read.schema(requests.schema).parquet(f"{folder}/_lot={lot}")
-    file_system.delete(scratch, True)
 
 
 def _paced(client: Callable[..., str], interval: float, delay: float) -> Callable[..., str]:
