@@ -34,7 +34,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """A path's file system, with the session's credentials, and the path as that file system takes it."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -94,6 +94,10 @@ def without_copies(wide: DataFrame, key: str, most_keys: int = BROADCAST_KEYS) -
 
     The repeated keys are found from that column alone. If they are few, no other row is shuffled.
     """
+    partitioning = wide._jdf.queryExecution().sparkPlan().outputPartitioning().toString()
+    if re.fullmatch(rf"hashpartitioning\({key}#\w+, \d+\)", partitioning):
+        # The copies of a table that was `spread` by its key lie together already.
+        return wide.dropDuplicates([key])
     repeated = wide.groupBy(F.xxhash64(key).alias("_repeated")).count().where("count > 1").drop("count")
     count = repeated.count()
     if count > most_keys:

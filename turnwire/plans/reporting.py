@@ -1,5 +1,6 @@
 """From selected signals to scored reports, for any number of runs at once."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from enum import IntEnum
 
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from turnwire.execution import concurrently, spread, stage
 from turnwire.operators import prompts, reports, rule_reports, search
-from turnwire.operators.digests import news_digests
+from turnwire.operators.digests import leading_sections, news_digests
 from turnwire.operators.layout import report_layout
 from turnwire.operators.news import DAYS_BACK
 from turnwire.operators.scoring import score_reports
@@ -22,7 +23,7 @@ from turnwire.services.news_search import NewsSearch
 from turnwire.sinks import catalog
 from turnwire.sinks.warehouse import Warehouse
 from turnwire.sources.lexicon import Lexicon
-from turnwire.sources.settings import Settings
+from turnwire.sources.settings import CONTEXT_CHARACTERS, Settings
 
 
 class ExitStatus(IntEnum):
@@ -81,17 +82,31 @@ def generate_responses(requests: DataFrame, model: Model, warehouse: Warehouse)
     return prompts.worded_responses(warehouse.recall(catalog.MODEL_REPLIES, requests, model.analyse))
 
 
+def analysis_requests(runs: DataFrame, answered: DataFrame, settings: Settings) -> DataFrame:
+    """Each run's prompts in full. Only as much of its digest is put together as they have room for."""
+    digests = news_digests(runs, leading_sections(answered, CONTEXT_CHARACTERS))
+    return prompts.analysis_requests(digests, prompts.signals_json(runs, answered), settings)
+
+
 def write_reports(
-    runs: DataFrame, selected: DataFrame, responses: DataFrame, settings: Settings, warehouse: Warehouse
+    runs: DataFrame,
+    selected: DataFrame,
+    responses: DataFrame,
+    settings: Settings,
+    warehouse: Warehouse,
+    then: Callable[[DataFrame], DataFrame] = lambda written: written,
 ) -> DataFrame:
-    """Store each run's report under its date, and its layout for typesetting, in place of the run's earlier ones."""
+    """Store each run's report under its date, and its layout for typesetting, in place of the run's earlier ones.
+
+    Returns what ``then`` makes of the stored reports, which it may do while the layout is still being written.
+    """
     sources = runs, selected, responses, settings.prompts
-    written, _ = concurrently(
+    result, _ = concurrently(
         warehouse.spark,
-        lambda: warehouse.keep(catalog.REPORTS, reports.model_reports(*sources)),
+        lambda: then(warehouse.keep(catalog.REPORTS, reports.model_reports(*sources))),
         lambda: warehouse.write(catalog.REPORT_BLOCKS, report_layout(*sources)),
     )
-    return written
+    return result
 
 
 def write_rule_reports(selection: Selection, evidence: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -118,11 +133,16 @@ def report_and_score(selection: Selection, answered: DataFrame, setup: ReportSet
     """
     runs, warehouse = selection.completed, setup.warehouse
     answered = stage(answered)
-    digests = write_digests(runs, answered, warehouse)
-    requests = prompts.analysis_requests(digests, prompts.signals_json(runs, answered), setup.settings)
-    responses = generate_responses(requests, setup.model, warehouse)
-    written = spread(write_reports(runs, answered, responses, setup.settings, warehouse), "run_id")
-    outcomes = stage(_outcomes(selection, answered, responses, written, setup.lexicon))
+    responses, _ = concurrently(
+        warehouse.spark,
+        lambda: generate_responses(analysis_requests(runs, answered, setup.settings), setup.model, warehouse),
+        lambda: warehouse.write(catalog.DIGESTS, news_digests(runs, answered)),
+    )
+
+    def score(written: DataFrame) -> DataFrame:
+        return stage(_outcomes(selection, answered, responses, spread(written, "run_id"), setup.lexicon))
+
+    outcomes = write_reports(runs, answered, responses, setup.settings, warehouse, then=score)
     records = outcomes.selectExpr("*", "report_name AS output_filename", "started_at AS created_at")
     append_history(records.where("status = 'completed'"), warehouse)
     return outcomes

@@ -7,19 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from turnwire.execution import stage
 from turnwire.operators.analyses import with_evidence
 from turnwire.operators.corpus import english_articles
-from turnwire.operators.digests import leading_sections, news_digests
 from turnwire.operators.markdown import model_answers
 from turnwire.operators.news import distinct_searches, with_searches
-from turnwire.operators.prompts import analysis_requests, for_each_prompt, signals_json
+from turnwire.operators.prompts import for_each_prompt
 from turnwire.operators.search import with_answers
 from turnwire.operators.selection import Selection, parse_signals, select_signals
 from turnwire.operators.signal_history import dated_signals, newest_signals
 from turnwire.operators.terms import company_terms, resolve_search_terms
-from turnwire.plans.reporting import ReportSetup, generate_responses
+from turnwire.plans.reporting import ReportSetup, analysis_requests, generate_responses
 from turnwire.services.model import Model, RecordedModel
 from turnwire.services.news_search import RecordedSearch
 from turnwire.sinks.warehouse import Warehouse
-from turnwire.sources.settings import CONTEXT_CHARACTERS
 from turnwire.sources.tables import Tables
 
 
@@ -60,9 +58,7 @@ class Workspace(Tables):
     @cached_property
     def requests(self) -> DataFrame:
         """Every run's analysis prompts in full, with the recorded news."""
-        runs, answered = self.selection.completed, stage(self.answered)
-        digests = news_digests(runs, leading_sections(answered, CONTEXT_CHARACTERS))
-        return analysis_requests(digests, signals_json(runs, answered), self.settings)
+        return analysis_requests(self.selection.completed, stage(self.answered), self.settings)
 
     @cached_property
     def articles(self) -> DataFrame:

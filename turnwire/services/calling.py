@@ -43,14 +43,14 @@ class Pace:
     calls_per_second: float | None = None
     tasks: int | None = None
     lot_seconds: float = 600.0
-    lot_calls: int | None = None
+    lot_calls: float | None = None
 
     def task_count(self, cores: int) -> int:
         """``tasks``, or by default no more of the cores than it takes to keep up the rate with slow answers."""
         needed = math.ceil(self.calls_per_second * _SLOW_ANSWER_SECONDS) if self.calls_per_second else cores
         return self.tasks or min(cores, needed)
 
-    def lot_size(self, cores: int) -> int:
+    def lot_size(self, cores: int) -> float:
         if self.calls_per_second:
             return self.lot_calls or math.ceil(self.calls_per_second * self.lot_seconds)
         return self.lot_calls or self.task_count(cores) * _UNPACED_CALLS_PER_TASK
@@ -115,7 +115,8 @@ def in_lots(requests: DataFrame, keys: Sequence[str], pace: Pace) -> Iterator[Da
     Several lots are written once to a new folder in the shared one, so that each reads only its own rows.
     """
     spark = requests.sparkSession
-    lots = math.ceil(requests.select(*keys).distinct().count() / pace.lot_size(spark.sparkContext.defaultParallelism))
+    lot_size = pace.lot_size(spark.sparkContext.defaultParallelism)
+    lots = 1 if math.isinf(lot_size) else math.ceil(requests.select(*keys).distinct().count() / lot_size)
     if lots <= 1:
         yield from [requests] * lots
         return

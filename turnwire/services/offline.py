@@ -1,6 +1,7 @@
 """A stand-in for a hosted model, for dry runs and machines without network. It restates its input and says so."""
 
 import json
+import math
 
 from turnwire.operators.prompts import LOOKUP_INSTRUCTIONS
 from turnwire.services.calling import Pace
@@ -24,5 +25,5 @@ def answer_offline(prompt: str) -> str:
     )
 
 
-# Its answers cost nothing, so losing a large lot of them does no harm.
-OFFLINE_MODEL = LiveModel(answer_offline, Pace(lot_calls=10_000_000))
+# Its answers cost nothing, so they need no lots.
+OFFLINE_MODEL = LiveModel(answer_offline, Pace(lot_calls=math.inf))

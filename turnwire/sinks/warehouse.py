@@ -188,14 +188,22 @@ class Warehouse:
         # Rebalancing gives a quiet day one file and shares a busy day among many tasks.
         rows = rows.hint("rebalance", *partitions) if rebalance or partitions else rows
         rows.write.mode("errorifexists").partitionBy(partitions).parquet(folder)
-        stored = self._scan(table, [batch])
-        # Spark writes at most one file without rows.
-        if len(stored.inputFiles()) > 1 or not stored.isEmpty():
+        if self._has_rows(folder):
             return batch
         file_system, location = hadoop_path(self.spark, folder)
         file_system.delete(location, True)
         return None
 
+    def _has_rows(self, folder: str) -> bool:
+        """For no rows Spark writes at most one file, so one footer tells and no job is needed."""
+        file_system, location = hadoop_path(self.spark, folder)
+        entries = (entry for entry in file_system.listStatus(location) if entry.getPath().getName()[0] not in "_.")
+        first, second = next(entries, None), next(entries, None)
+        if first is None or second is not None or first.isDirectory():
+            return first is not None
+        parquet = self.spark._jvm.org.apache.parquet.hadoop.ParquetFileReader
+        return not parquet.readFooter(self.spark._jsc.hadoopConfiguration(), first).getBlocks().isEmpty()
+
     def _manifest(self, table: Table) -> tuple[int, Manifest]:
         """The newest version and its manifest. Versions have no gaps, so a few probes find it without a listing."""
 
