@@ -1,6 +1,7 @@
 """Jobs and streams that are stopped half-way and started again end as if nothing had happened."""
 
 from datetime import datetime
+from functools import partial
 from pathlib import Path
 from random import Random
 
@@ -10,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from tests.support.awkward import awkward_tables
 from tests.support.builders import land, write_tables
 from tests.support.compare import assert_same, records, stated
+from tests.support.parallel import run_selected
 from turnwire.plans.reporting import ExitStatus, report_runs
 from turnwire.plans.workbook_jobs import accept_mail, report_by_rules, report_mail, report_uploads
 from turnwire.queries import streams
@@ -25,20 +27,22 @@ class Stopped(Exception):
     pass
 
 
-@pytest.fixture
-def stop_at(monkeypatch):
-    """Make the next write to a table fail, before it starts or just after it has finished."""
+@pytest.fixture(scope="module")
+def stop_at():
+    """Make the next write to a table of some output folder fail, before it starts or just after it has finished."""
     write, stops = Warehouse.write, {}
 
     def interrupted_write(warehouse, table, rows):
-        if table.name not in stops:
+        when = stops.pop((warehouse.folder, table.name), None)
+        if when is None:
             return write(warehouse, table, rows)
-        if stops.pop(table.name) == "after":
+        if when == "after":
             write(warehouse, table, rows)
         raise Stopped(table.name)
 
-    monkeypatch.setattr(Warehouse, "write", interrupted_write)
-    return lambda when, table: stops.update({table.name: when})
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Warehouse, "write", interrupted_write)
+        yield lambda when, output, table: stops.update({(str(output), table.name): when})
 
 
 def batch_folders(output) -> list[Path]:
@@ -63,20 +67,11 @@ def core_job(data: Workspace):
     return report_runs(data.runs, data.signals, data.recorded_search, data.report_setup(data.recorded_model))
 
 
-@pytest.mark.parametrize(
-    "job, stops, last_status",
-    [
-        (mailbox_job, [catalog.CONSUMED_MESSAGES, catalog.RUN_OUTCOMES], ExitStatus.NO_INPUT),
-        (upload_job, [catalog.REPORTS, catalog.RUN_OUTCOMES], ExitStatus.FAILED_RUNS),
-        (rule_job, [catalog.RULE_SUMMARIES], ExitStatus.NO_INPUT),
-        (core_job, [catalog.MODEL_REPLIES, catalog.RUN_OUTCOMES], ExitStatus.FAILED_RUNS),
-    ],
-)
-def test_a_restarted_job_loses_and_repeats_nothing(spark, awkward, tmp_path, stop_at, job, stops, last_status):
+def restarted_job(job, stops, last_status, spark, awkward, tmp_path, stop_at):
     undisturbed, disturbed = (Workspace(spark, awkward, tmp_path / name) for name in ("undisturbed", "disturbed"))
     job(undisturbed)
     for table in stops:
-        stop_at("before", table)
+        stop_at("before", disturbed.warehouse.folder, table)
         with pytest.raises(Stopped):
             job(disturbed)
         assert disturbed.warehouse.exists(catalog.REPORTS) or not disturbed.warehouse.exists(catalog.ARCHIVE)
@@ -91,27 +86,15 @@ def test_a_restarted_job_loses_and_repeats_nothing(spark, awkward, tmp_path, sto
         assert_same(disturbed.warehouse.read(table), records(undisturbed.warehouse.read(table)))
 
 
-@pytest.mark.parametrize(
-    "query, source, stop",
-    [
-        (streams.stream_mailbox_once, "mail_messages", catalog.MAIL_SIGNALS),
-        (streams.stream_ingest, "mail_messages", catalog.REPORTS),
-        (streams.stream_upload_ledger, "stored_files", catalog.WORKBOOK_SIGNALS),
-        (streams.stream_report_scores, "report_documents", catalog.REPORT_SCORES),
-        (streams.stream_top_articles, "news_articles", catalog.TOP_ARTICLES),
-        (streams.stream_watchlist_news, "news_articles", catalog.WATCHLIST_MENTIONS),
-        (streams.stream_contrary_news_alerts, "news_articles", catalog.ALERTS),
-        (streams.stream_search_quota, "search_responses", catalog.SEARCH_QUOTA),
-    ],
-)
-def test_a_stream_ignores_batching_order_and_restarts(spark, awkward, tmp_path, stop_at, query, source, stop):
+def restarted_stream(query, source, stop, spark, awkward, tmp_path, stop_at):
+    """The rows arrive in no order and in two batches, the second of which is interrupted."""
     tables = awkward_tables()
     arriving = Random(9).sample(tables[source], len(tables[source]))
     folder, output = write_tables(tmp_path / "input", **{**tables, source: arriving[0::2]}), tmp_path / "output"
     query(spark, folder, output)
 
     land(folder, source, arriving[1::2])
-    stop_at("after", stop)
+    stop_at("after", output, stop)
     with pytest.raises(StreamingQueryException, match="Stopped"):
         query(spark, folder, output)
 
@@ -120,18 +103,52 @@ def test_a_stream_ignores_batching_order_and_restarts(spark, awkward, tmp_path,
         assert_same(query(spark, folder, output), expected)
 
 
-@pytest.mark.parametrize(
-    "query, source",
-    [
-        (streams.stream_top_articles, "signal_runs"),
-        (streams.stream_watchlist_news, "config_files"),
-        (streams.stream_contrary_news_alerts, "signal_runs"),
-    ],
-)
-def test_a_news_stream_with_more_to_look_for_sees_the_consumed_articles(spark, awkward, tmp_path, query, source):
+def widened_stream(query, source, spark, awkward, tmp_path, stop_at):
+    """The stream has consumed all articles by the time it is given more to look for."""
     tables = awkward_tables()
     folder, output = write_tables(tmp_path / "input", **{**tables, source: tables[source][:3]}), tmp_path / "output"
     expected = stated(awkward, query.__name__)
     assert query(spark, folder, output).count() != len(expected)
     land(folder, source, tables[source][3:])
     assert_same(query(spark, folder, output), expected)
+
+
+CASES = {
+    restarted_job: [
+        (mailbox_job, [catalog.CONSUMED_MESSAGES, catalog.RUN_OUTCOMES], ExitStatus.NO_INPUT),
+        (upload_job, [catalog.REPORTS, catalog.RUN_OUTCOMES], ExitStatus.FAILED_RUNS),
+        (rule_job, [catalog.RULE_SUMMARIES], ExitStatus.NO_INPUT),
+        (core_job, [catalog.MODEL_REPLIES, catalog.RUN_OUTCOMES], ExitStatus.FAILED_RUNS),
+    ],
+    restarted_stream: [
+        (streams.stream_ingest, "mail_messages", catalog.REPORTS),
+        (streams.stream_mailbox_once, "mail_messages", catalog.MAIL_SIGNALS),
+        (streams.stream_upload_ledger, "stored_files", catalog.WORKBOOK_SIGNALS),
+        (streams.stream_report_scores, "report_documents", catalog.REPORT_SCORES),
+        (streams.stream_top_articles, "news_articles", catalog.TOP_ARTICLES),
+        (streams.stream_watchlist_news, "news_articles", catalog.WATCHLIST_MENTIONS),
+        (streams.stream_contrary_news_alerts, "news_articles", catalog.ALERTS),
+        (streams.stream_search_quota, "search_responses", catalog.SEARCH_QUOTA),
+    ],
+    widened_stream: [
+        (streams.stream_top_articles, "signal_runs"),
+        (streams.stream_watchlist_news, "config_files"),
+        (streams.stream_contrary_news_alerts, "signal_runs"),
+    ],
+}
+SCENARIOS = {
+    f"{scenario.__name__}-{case[0].__name__}": partial(scenario, *case)
+    for scenario, cases in CASES.items()
+    for case in cases
+}
+
+
+@pytest.fixture(scope="module")
+def played(request, spark, awkward, tmp_path_factory, stop_at):
+    folder = tmp_path_factory.mktemp("restarts")
+    return run_selected(request, lambda name: SCENARIOS[name](spark, awkward, folder / name, stop_at))
+
+
+@pytest.mark.parametrize("name", SCENARIOS)
+def test_a_restart_loses_and_repeats_nothing(played, name):
+    played[name].result()
