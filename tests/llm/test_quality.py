@@ -48,6 +48,22 @@ def test_marginals_equal_an_enumeration_of_all_labellings():
     assert chain.marginals(features, offsets) == pytest.approx(expected)
 
 
+@pytest.mark.parametrize("coupling, scale", [(2.0, 1.0), (-3.0, 2.0), (12.0, 0.01), (25.0, 800.0)])
+def test_long_chains_equal_the_item_by_item_recurrence(coupling, scale):
+    def messages(emissions: np.ndarray) -> np.ndarray:
+        odds = [0.0]
+        for emission in emissions:
+            odds.append(emission + np.logaddexp(odds[-1] + coupling, 0) - np.logaddexp(odds[-1], coupling))
+        return np.array(odds[1:])
+
+    emissions, offsets = np.random.default_rng(26).normal(scale=scale, size=9000), np.array([0, 3, 4099, 4099, 9000])
+    odds = [messages(chain) + messages(chain[::-1])[::-1] - chain for chain in np.split(emissions, offsets[1:-1])]
+    model = ChainCrf(np.ones(1), 0.0, coupling)
+    found = model.marginals(emissions[:, None], offsets)
+    assert found == pytest.approx(np.exp(-np.logaddexp(0, -np.concatenate(odds))))
+    assert found[3:4099].tolist() == model.marginals(emissions[3:4099, None], np.array([0, 4096])).tolist()
+
+
 def test_fitting_recovers_the_model_that_drew_the_labels():
     draw, truth = np.random.default_rng(19), ChainCrf(np.array([1.0, -0.5]), -0.4, 1.5)
     features = draw.normal(size=(3000, 5, 2))

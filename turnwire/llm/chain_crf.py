@@ -10,6 +10,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from turnwire.llm.batches import expand
+
 
 @dataclass(frozen=True)
 class ChainCrf:
@@ -50,15 +52,34 @@ def fit_chain_crf(
 
 def _messages(emissions: np.ndarray, offsets: np.ndarray, coupling: float) -> tuple[np.ndarray, np.ndarray]:
     """Each item's log-odds given itself and the items before it, and given itself and those after it."""
-    forward, backward = emissions.copy(), emissions.copy()
-    firsts, lasts = offsets[:-1], offsets[1:] - 1
-    for step in range(1, np.diff(offsets).max(initial=0)):
-        long_enough = lasts - firsts >= step
-        firsts, lasts = firsts[long_enough], lasts[long_enough]
-        for odds, at, source in ((forward, firsts + step, -1), (backward, lasts - step, 1)):
-            neighbour = odds[at + source]
-            odds[at] += np.logaddexp(neighbour + coupling, 0) - np.logaddexp(neighbour, coupling)
-    return forward, backward
+    lengths = np.diff(offsets)
+    transitions = np.broadcast_to(_odds(coupling * np.eye(2))[..., None], (2, 2, len(emissions)))
+    return _forward(emissions, lengths, transitions), _forward(emissions[::-1], lengths[::-1], transitions)[::-1]
+
+
+def _forward(emissions: np.ndarray, lengths: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+    """The forward messages, where ``transitions[s, t, i]`` weighs the label t at item i after the label s.
+
+    Summing out every other item leaves chains of half the length, so a million items take twenty passes.
+    """
+    if not len(emissions):
+        return emissions
+    _, place = expand(lengths)
+    kept, skipped = np.flatnonzero(place & 1), np.flatnonzero(~place & 1)
+    into, onwards = transitions.take(kept - 1, axis=2), transitions.take(kept, axis=2)
+    bridged = into[:, :1] * onwards[0] + _odds(emissions[kept - 1]) * into[:, 1:] * onwards[1]
+
+    messages = np.zeros(len(emissions))
+    messages[kept] = _forward(emissions[kept], lengths // 2, bridged / bridged.sum(axis=(0, 1)))
+    from_negative, from_positive = transitions.take(skipped, axis=2)
+    negative, positive = from_negative + _odds(np.where(place[skipped], messages[skipped - 1], 0)) * from_positive
+    messages[skipped] = emissions[skipped] + np.log(positive / negative)
+    return messages
+
+
+def _odds(log_odds: np.ndarray) -> np.ndarray:
+    """Odds this long are certainty to a double, and longer ones could overflow a product."""
+    return np.exp(np.clip(log_odds, -300, 300))
 
 
 def _sigmoid(odds: np.ndarray) -> np.ndarray:
