@@ -87,6 +87,16 @@ def test_odd_rows_under_a_budget_beyond_the_supply(spark):
     assert rows(mixed, "doc_id", "text", "lang", "source") == ordered(2 * wanted)
 
 
+def test_the_repeats_of_one_row_are_fetched_by_several_tasks(spark, many_partitions, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    corpus = [(0, "again")] * 6000 + [(number, f"text {number}") for number in range(1, 40)]
+    table = documents(spark, corpus)
+    mixed = mixed_documents(table, schedule(table, IN_TURN), task_rows=1000)
+    found = mixed.select("document.doc_id", "document.text", F.spark_partition_id().alias("task")).collect()
+    assert sorted(row[:2] for row in found) == corpus
+    assert max(Counter(row.task for row in found).values()) < 3000
+
+
 @pytest.mark.parametrize("corpus, expected", [([], []), ([(1, None)], [(1, 0, 0, 0.0, 0, None)])])
 def test_a_corpus_without_words_gives_nothing(spark, corpus, expected):
     assert rows(taken_sizes(schedule(documents(spark, corpus), IN_TURN))) == expected

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from turnwire.execution import stage
 from turnwire.llm.documents import row_key, whole_text, with_documents
-from turnwire.operators.ordering import number_rows, running_total
+from turnwire.operators.ordering import TASK_ROWS, number_rows, running_total
 
 # Gives a table of ``source`` and ``source_size`` its column ``weight``.
 Weighting = Callable[[DataFrame], DataFrame]
@@ -104,10 +104,19 @@ def taken_sizes(scheduled: DataFrame) -> DataFrame:
     return taken.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
-def mixed_documents(documents: DataFrame, scheduled: DataFrame) -> DataFrame:
-    """The mix itself: ``position``, ``epoch`` and the ``document`` for each time that their `schedule` chose one."""
+def mixed_documents(documents: DataFrame, scheduled: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
+    """The mix itself: ``position``, ``epoch`` and the ``document`` for each time that their `schedule` chose one.
+
+    The texts are shuffled once. If the repeats of one whole row are chosen more than ``task_rows`` times, the choices
+    are salted, and a second shuffle takes one copy of the row to each salt.
+    """
     chosen = scheduled.where("chosen").select("row_key", "position", "epoch")
-    return with_documents(chosen, documents).drop("row_key")
+    most_uses = chosen.groupBy("row_key").count().agg(F.max("count")).first()[0] or 0
+    if most_uses <= task_rows:
+        return with_documents(chosen, documents).drop("row_key")
+    salted = chosen.withColumn("salt", F.pmod(F.xxhash64("position"), F.lit(-(-most_uses // task_rows))))
+    fetched = with_documents(salted.select("row_key", "salt").distinct(), documents)
+    return salted.join(fetched, ["row_key", "salt"]).drop("row_key", "salt")
 
 
 def _with_targets(sources: DataFrame, budget: int, max_epochs: int) -> DataFrame:
