@@ -56,7 +56,8 @@ def pack(
     Sequences have no gaps and hold at most ``capacity``. Rows are dealt to blocks of about ``block_items`` at random,
     so that each block sees the same mix of lengths. ``fan_in`` blocks meet in the next round with their bins that are
     less than ``full_enough``. If those would overfill that round's block, the emptiest go on and the others are
-    sequences as they stand. Raises ValueError if a length is null or not between 1 and the capacity.
+    sequences as they stand. That costs at most one sequence per block: every merge takes a bin that is half empty, and
+    best-fit leaves no more than one. Raises ValueError if a length is null or not between 1 and the capacity.
     """
     if not 2 <= fan_in <= block_items:
         raise ValueError("fan_in must lie between 2 and block_items.")
