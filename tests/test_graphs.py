@@ -35,11 +35,12 @@ def test_page_rank_converges_on_chains_stars_and_islands(spark):
     assert rows(ranked) == exact_ranks(edges)
 
 
-def test_components_of_a_long_chain_and_a_hub(spark):
+@pytest.mark.parametrize("task_rows", [0, 500, 10_000])
+def test_components_of_a_long_chain_and_a_hub(spark, task_rows):
     chain = Random(1).sample(range(2000), 2000)
     star = [(5000, leaf) for leaf in range(5001, 6000)]
     links = [*zip(chain, chain[1:]), *star, (7000, 7001), (7001, 7000), (8000, 8000)]
-    components = connected_components(spark.createDataFrame(links, "node int, neighbour int"))
+    components = connected_components(spark.createDataFrame(links, "node int, neighbour int"), task_rows)
     labels = dict(rows(components, "node", "component"))
     assert sorted(Counter(labels.values()).values()) == [2, 1000, 2000]
     assert len({labels[node] for node in chain}) == 1

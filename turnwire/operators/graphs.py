@@ -3,6 +3,7 @@
 from collections.abc import Iterator
 from itertools import islice
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,15 +14,16 @@ _STEPS_PER_CHECK = 8
 _MAX_CHECKS = 100
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
     """One row per ``node`` with a link to another ``neighbour``, with some member of its ``component`` as the label.
 
     Randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the one with the least hash among
-    itself and its neighbours. The graph shrinks by a constant factor per pass, however long its chains are.
+    itself and its neighbours. The graph shrinks by a constant factor per pass, however long its chains are. Once it has
+    shrunk to ``task_rows`` links, one task finishes it, since further passes would be all overhead.
     """
     links = _proper_links(links.selectExpr("stack(2, node, neighbour, neighbour, node) AS (node, neighbour)"))
     passes = []
-    while not links.isEmpty():
+    while links.count() > task_rows:
         own, other = (f"(xxhash64({len(passes)}, {end}) AS draw, {end} AS name)" for end in ("node", "neighbour"))
         merges = stage(links.groupBy("node").agg(F.expr(f"min(least({own}, {other})).name AS component")))
         passes.append(merges)
@@ -30,7 +32,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             links = links.join(merges, "node").selectExpr("neighbour AS node", "component AS neighbour")
         links = _proper_links(links)
 
-    components = passes.pop() if passes else links.toDF("node", "component")
+    components = links.repartition(1).mapInArrow(_union_find, links.toDF("node", "component").schema)
     for merges in reversed(passes):
         later = components.toDF("component", "merged_into")
         components = merges.join(later, "component", "left").selectExpr("node", "nvl(merged_into, component) component")
@@ -41,6 +43,25 @@ def _proper_links(links: DataFrame) -> DataFrame:
     return stage(links.where("node != neighbour").distinct())
 
 
+def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    parents = {}
+
+    def root(node: object) -> object:
+        while (parent := parents.setdefault(node, node)) != node:
+            parents[node] = parents[parent]
+            node = parents[node]
+        return node
+
+    for batch in batches:
+        for node, neighbour in zip(batch["node"].to_pylist(), batch["neighbour"].to_pylist()):
+            # The least member names the component, so a retried task gives the same labels in any row order.
+            least, other = sorted((root(node), root(neighbour)))
+            parents[other] = least
+    if parents:
+        columns = {"node": list(parents), "component": list(map(root, parents))}
+        yield pa.record_batch({name: pa.array(values, batch["node"].type) for name, values in columns.items()})
+
+
 def page_rank(
     edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8, task_rows: int = TASK_ROWS
 ) -> DataFrame:
