@@ -13,7 +13,7 @@ from tests.support.compare import read_table, rows
 from turnwire.llm import jaccard_join as joining
 from turnwire.llm import queries
 from turnwire.llm.jaccard_join import drop_near_copies, jaccard_join
-from turnwire.llm.minhash import Similarity, signatures
+from turnwire.llm.minhash import Similarity, jaccard_matrix, near_consensus, signatures
 
 
 def brute_force(corpus: list[tuple]) -> list[tuple]:
@@ -66,7 +66,9 @@ def test_one_whole_row_of_each_class_stays(spark, block_texts):
     assert rows(left, "doc_id") == ordered({row[3]: row[1:2] for row in brute_force(corpus)}.values())
 
 
-def test_a_flood_of_near_copies_is_dropped_in_linear_work_and_small_tiles(spark, monkeypatch):
+@pytest.fixture
+def sizes(monkeypatch) -> list[int]:
+    """The number of texts in each tile that the test verifies."""
     sizes, verify = [], joining._verify
 
     def measuring(tiles, similarity):
@@ -74,12 +76,40 @@ def test_a_flood_of_near_copies_is_dropped_in_linear_work_and_small_tiles(spark,
         return verify(tiles, similarity)
 
     monkeypatch.setattr(joining, "_verify", measuring)
+    return sizes
+
+
+def test_a_flood_of_near_copies_is_dropped_in_linear_work_and_small_tiles(spark, sizes):
     original = prose(Random(16), 150)
     corpus = [(number, f"{original} {number}") for number in range(3000)]
     assert rows(drop_near_copies(documents(spark, corpus), block_texts=50), "doc_id") == [(0,)]
     assert max(sizes) < 100 and sum(sizes) < 3 * len(corpus)
 
 
+def test_a_flood_of_near_copies_is_counted_without_comparing_its_pairs(spark, sizes):
+    draw = Random(27)
+    original = prose(draw, 150)
+    texts = [edited(draw, original, 1) for _ in range(3000)]
+    corpus = list(enumerate(texts + texts[:10]))
+    found = jaccard_join(documents(spark, corpus), block_texts=50)
+    assert rows(found) == [(number, 0, len(corpus) - 1) for number, _ in corpus]
+    assert sum(sizes) < len(corpus)
+
+
+@pytest.mark.parametrize("threshold", [0.5, 0.8, 0.9])
+def test_texts_near_one_consensus_are_all_linked(threshold):
+    draw = Random(28)
+    words = prose(draw, 200).split()
+    voters = [edited(draw, " ".join(words), 1) for _ in range(5)]
+    others = [edited(draw, " ".join(words[draw.randrange(15) :]), draw.randrange(12)) for _ in range(600)]
+    texts, votes = pa.array([*voters, "", *others]), np.arange(606) < 5
+    digest, near = near_consensus(texts, votes, Similarity(threshold))
+    clique = np.flatnonzero(near)
+    assert 10 < len(clique) < len(others)
+    assert jaccard_matrix(texts, clique, clique, 5)[np.triu_indices(len(clique), 1)].min() >= threshold
+    assert near_consensus(texts[:9], votes[:9], Similarity(threshold))[0] == digest
+
+
 @pytest.mark.parametrize("operator", [jaccard_join, drop_near_copies])
 def test_an_empty_table_has_no_classes(spark, operator):
     assert operator(documents(spark, [])).count() == 0

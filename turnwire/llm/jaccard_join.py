@@ -7,6 +7,8 @@
 4. A home with many members is cut into blocks of bounded size, and each *tile* of two blocks is a unit of work. A tile
    verifies its candidates on their full n-gram sets and reports only a link count and a spanning link per node. A pair
    belongs to the first bucket that it shares, so it is counted exactly once. No bucket is capped.
+5. Before that, a home of several blocks is searched for a *clique*: texts so near to one consensus that each is provably
+   linked to all the others. Their links are counted by a sum, and tiles compare them only with texts outside it.
 """
 
 import numpy as np
@@ -17,12 +19,15 @@ from pyspark.sql import functions as F
 from turnwire.execution import join_splittable, semi_join, stage
 from turnwire.llm.batches import text_function
 from turnwire.llm.documents import row_key, whole_text, with_documents
-from turnwire.llm.minhash import SIGNATURE, Similarity, jaccard_matrix, least_connected, signatures
+from turnwire.llm.minhash import SIGNATURE, Similarity, jaccard_matrix, least_connected, near_consensus, signatures
 from turnwire.operators.graphs import connected_components
+from turnwire.operators.ordering import top_k
 
 BLOCK_TEXTS = 768
 # A text takes one place in a block, or one per this many n-grams if that is more.
 _NGRAMS_PER_PLACE = 1024
+# The members of a large home who vote on its consensus. They affect the work, never the links.
+_VOTERS = 5
 _LINKS = "home bigint, node bigint, neighbour bigint, links bigint"
 
 
@@ -35,12 +40,14 @@ def jaccard_join(
     ASCII white space and their case is ignored. A text shorter than an n-gram is linked only to the same words, and
     null and blank texts to each other. Repeated rows are linked like any copies.
 
-    Counting the links among n distinct near copies of one text takes n * n comparisons, shared among tasks as matrix
-    products. `drop_near_copies` needs no counts and avoids that.
+    A flood of lightly edited copies of one text is a clique and takes linear time. A copy that is edited too heavily
+    for the clique is compared with each of its candidates. `drop_near_copies` needs no counts and avoids that too.
     """
     rows, nodes = _collapse(documents, similarity)
-    members = _members(nodes, documents).withColumn("settled", F.lit(False))
-    links = stage(_verify(_tiles(members, block_texts), similarity))
+    members, texts = _members(nodes, documents)
+    cliques = _cliques(members, texts, similarity, block_texts)
+    tiles = _tiles(_settle_cliques(members, cliques), block_texts)
+    links = stage(_verify(tiles.join(texts, "row_key"), similarity).drop("home").unionByName(_clique_links(cliques)))
     counts = links.groupBy("node").agg(F.sum("links").alias("links"))
     classes = _with_keepers(nodes, links).join(counts, "node", "left")
     classes = classes.selectExpr("wording", "keeper.doc_id AS class_id", "copies - 1 + coalesce(links, 0) AS n_links")
@@ -56,12 +63,14 @@ def drop_near_copies(
     in one class already and are not compared with each other again, so a flood of near copies takes linear time.
     """
     _, nodes = _collapse(documents, similarity)
+    members, texts = _members(nodes, documents)
     # Nothing is counted, so a link may be used wherever it is seen, whichever bucket it belongs to.
-    members = _members(nodes, documents).withColumn("buckets", F.col("bands"))
-    settled = stage(_verify(_blocks_with_home(members, block_texts), similarity).where("neighbour = home"))
+    members = members.withColumns({"buckets": F.col("bands"), "clique": F.lit(None).cast("bigint")})
+    blocks = _blocks_with_home(members, block_texts).join(texts, "row_key")
+    settled = stage(_verify(blocks, similarity).where("neighbour = home"))
     flags = settled.selectExpr("home", "node", "true AS settled").distinct()
     members = members.join(flags, ["home", "node"], "left").fillna(False, "settled")
-    links = _verify(_tiles(members, block_texts), similarity).unionByName(settled)
+    links = _verify(_tiles(members, block_texts).join(texts, "row_key"), similarity).unionByName(settled)
     kept = _with_keepers(nodes, links).where("row_key = keeper").select("row_key")
     return with_documents(kept, documents).select("document.*")
 
@@ -82,15 +91,61 @@ def _first_row() -> Column:
     return F.min_by("row_key", F.struct(F.isnull("row_key.doc_id"), "row_key"))
 
 
-def _members(nodes: DataFrame, documents: DataFrame) -> DataFrame:
-    """One row per node and home at which it has candidates, with those ``buckets`` and its text."""
+def _members(nodes: DataFrame, documents: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """One row per node and home at which it has candidates, with those ``buckets``; and their texts by ``row_key``.
+
+    The texts are kept apart, so that tiles are planned on narrow rows.
+    """
     banded = nodes.select("node", F.explode("bands").alias("bucket"))
     homes = banded.groupBy("bucket").agg(F.min("node").alias("home"), F.max("node").alias("last"))
     shared = join_splittable(banded, homes.where("home < last").drop("last"), ["bucket"])
     visits = shared.groupBy("node", "home").agg(F.collect_list("bucket").alias("buckets"))
-    visits = stage(visits.join(nodes.drop("wording"), "node"))
-    texts = semi_join(documents.select(row_key(documents), whole_text().alias("text")), visits, ["row_key"])
-    return stage(visits.join(texts.dropDuplicates(["row_key"]), "row_key").drop("row_key"))
+    members = stage(visits.join(nodes.drop("wording"), "node"))
+    texts = semi_join(documents.select(row_key(documents), whole_text().alias("text")), members, ["row_key"])
+    return members, stage(texts.dropDuplicates(["row_key"]))
+
+
+def _cliques(members: DataFrame, texts: DataFrame, similarity: Similarity, block_texts: int) -> DataFrame:
+    """The nodes that are near the consensus of a large home, each with that of its largest such home as ``clique``."""
+
+    def near(block: pa.Table) -> pa.Table:
+        votes = block["voter"].to_numpy() > 0
+        clique, is_near = near_consensus(block["text"].combine_chunks(), votes, similarity)
+        found = block.select(["node", "copies", "home", "n_blocks"]).filter(is_near & ~votes)
+        return found.append_column("clique", pa.array(np.full(len(found), clique, np.int64)))
+
+    crowded = _crowded(members, block_texts).withColumn("block", F.expr("pmod(xxhash64(node), n_blocks)"))
+    voters = top_k(crowded, ["home"], [F.xxhash64("home", "node"), "node"], _VOTERS, "voter")
+    voters = voters.withColumn("block", F.expr("explode(sequence(0L, n_blocks - 1))"))
+    found = (
+        crowded.withColumn("voter", F.lit(0))
+        .unionByName(voters)
+        .select("home", "n_blocks", "block", "node", "copies", "voter", "row_key")
+        .join(texts, "row_key")
+        .groupBy("home", "block")
+        .applyInArrow(near, "node bigint, copies bigint, home bigint, n_blocks bigint, clique bigint")
+    )
+    return stage(found.groupBy("node", "copies").agg(F.expr("min_by(clique, (-n_blocks, home)) AS clique")))
+
+
+def _clique_links(cliques: DataFrame) -> DataFrame:
+    totals = cliques.groupBy("clique").agg(F.min("node").alias("neighbour"), F.sum("copies").alias("total"))
+    return join_splittable(cliques, totals, ["clique"]).selectExpr("node", "neighbour", "total - copies AS links")
+
+
+def _settle_cliques(members: DataFrame, cliques: DataFrame) -> DataFrame:
+    """Give members their ``clique``, if any. Those of a home's largest clique are ``settled`` there."""
+    members = members.join(cliques.select("node", "clique"), "node", "left")
+    sizes = members.where("clique IS NOT NULL").groupBy("home", "clique").count()
+    largest = sizes.groupBy("home").agg(F.expr("max_by(clique, (count, clique)) AS largest"))
+    settled = F.expr("coalesce(clique = largest, false)")
+    return stage(join_splittable(members, largest, ["home"], "left").withColumn("settled", settled).drop("largest"))
+
+
+def _crowded(members: DataFrame, block_texts: int) -> DataFrame:
+    """The members of homes that fill several blocks, with that number as ``n_blocks``."""
+    blocks = members.groupBy("home").agg(_block_count(block_texts, F.lit(True)).alias("n_blocks"))
+    return join_splittable(members, blocks.where("n_blocks > 1"), ["home"])
 
 
 def _block_count(block_texts: int, counted: Column) -> Column:
@@ -115,10 +170,9 @@ def _tiles(members: DataFrame, block_texts: int) -> DataFrame:
 
 def _blocks_with_home(members: DataFrame, block_texts: int) -> DataFrame:
     """For homes of several blocks, one tile per block that also holds the home's own text."""
-    blocks = members.groupBy("home").agg(_block_count(block_texts, F.lit(True)).alias("n_blocks"))
     block = "explode(if(node = home, sequence(0L, n_blocks - 1), array(pmod(xxhash64(node), n_blocks))))"
     return (
-        join_splittable(members, blocks.where("n_blocks > 1"), ["home"])
+        _crowded(members, block_texts)
         .withColumn("block", F.expr(block))
         .withColumns({"low": F.col("block"), "high": F.col("block")})
     )
@@ -128,18 +182,23 @@ def _verify(tiles: DataFrame, similarity: Similarity) -> DataFrame:
     def verify(tile: pa.Table) -> pa.Table:
         return _tile_links(tile.sort_by("node").combine_chunks().to_batches()[0], similarity)
 
-    tiles = tiles.select("home", "low", "high", "block", "node", "copies", "bands", "buckets", "text")
+    tiles = tiles.select("home", "low", "high", "block", "node", "copies", "clique", "bands", "buckets", "text")
     return tiles.groupBy("home", "low", "high").applyInArrow(verify, _LINKS)
 
 
 def _tile_links(tile: pa.RecordBatch, similarity: Similarity) -> pa.Table:
-    """For each linked node of a tile: the least node that it is connected with, and how many rows it is linked to."""
+    """For each linked node of a tile: the least node that it is connected with, and how many rows it is linked to.
+
+    Links within a clique are left out.
+    """
     home, low, high, block, nodes, copies = (column.to_numpy() for column in tile.columns[:6])
     left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
     bands = tile["bands"].flatten().to_numpy().reshape(len(tile), -1)
     handled_here = np.isin(bands, tile["buckets"].flatten().to_numpy())
     agree = bands[left, None] == bands[right]
     linked = agree.any(axis=2) & handled_here[left[:, None], agree.argmax(axis=2)]
+    cliques, alone = tile["clique"].fill_null(0).to_numpy(), tile["clique"].is_null().to_numpy(zero_copy_only=False)
+    linked &= alone[left, None] | alone[right] | (cliques[left, None] != cliques[right])
     if low[0] == high[0]:
         linked &= left[:, None] < right
     if linked.any():

@@ -77,13 +77,7 @@ def jaccard_matrix(texts: pa.Array, left: np.ndarray, right: np.ndarray, ngram_w
     Intersections are a product of incidence matrices, over just those n-grams that several texts have. The entry of a
     text with itself is therefore meaningless.
     """
-    ngrams, offsets = ngram_hashes(texts, ngram_words)
-    owners, _ = expand(np.diff(offsets))
-    order = np.argsort(ngrams, kind="stable")
-    ngrams, owners = ngrams[order], owners[order]
-    first = np.append(True, ngrams[1:] != ngrams[:-1])
-    distinct = first | np.append(True, owners[1:] != owners[:-1])
-    first, owners = first[distinct], owners[distinct]
+    _, owners, first = _postings(texts, ngram_words)
     sizes = np.bincount(owners)
     several = ~(first & np.append(first[1:], True))
     columns, owners = np.cumsum(first[several]) - 1, owners[several]
@@ -98,6 +92,33 @@ def jaccard_matrix(texts: pa.Array, left: np.ndarray, right: np.ndarray, ngram_w
     return shared / (sizes[left, None] + sizes[right] - shared)
 
 
+def near_consensus(texts: pa.Array, votes: np.ndarray, similarity: Similarity) -> tuple[int, np.ndarray]:
+    """A digest of the *consensus*, the n-grams that most voting texts have, and which texts are near it.
+
+    Two texts share at least what neither lacks of the consensus, and have at most the consensus and what each adds to
+    it. A text is near if that bound reaches the threshold with another that lacks and adds as much. Any two texts near
+    the same consensus are therefore linked, wherever they were tested and whoever voted.
+    """
+    ngrams, owners, first = _postings(texts, similarity.ngram_words)
+    column = np.cumsum(first) - 1
+    agreed = 2 * np.bincount(column, votes[owners]) > np.count_nonzero(votes)
+    consensus = ngrams[first][agreed]
+    has, adds = np.bincount(owners, agreed[column]), np.bincount(owners, ~agreed[column])
+    near = (2 * has - len(consensus)) / (len(consensus) + 2 * adds) >= similarity.threshold
+    return int.from_bytes(hashlib.blake2b(consensus, digest_size=8).digest(), "little", signed=True), near
+
+
+def _postings(texts: pa.Array, ngram_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each text's distinct n-grams, all sorted together; the text that has each; and whether it is the first to."""
+    ngrams, offsets = ngram_hashes(texts, ngram_words)
+    owners, _ = expand(np.diff(offsets))
+    order = np.argsort(ngrams, kind="stable")
+    ngrams, owners = ngrams[order], owners[order]
+    first = np.append(True, ngrams[1:] != ngrams[:-1])
+    distinct = first | np.append(True, owners[1:] != owners[:-1])
+    return ngrams[distinct], owners[distinct], first[distinct]
+
+
 def least_connected(count: int, one_end: np.ndarray, other_end: np.ndarray) -> np.ndarray:
     """For each of ``count`` nodes, the least node that the links connect it with."""
     roots = np.arange(count)
