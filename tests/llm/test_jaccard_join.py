@@ -13,7 +13,7 @@ from tests.support.compare import read_table, rows
 from turnwire.llm import jaccard_join as joining
 from turnwire.llm import queries
 from turnwire.llm.jaccard_join import drop_near_copies, jaccard_join
-from turnwire.llm.minhash import Similarity, jaccard_matrix, near_consensus, signatures
+from turnwire.llm.minhash import Similarity, jaccard_matrix, near_consensus, probes, signatures
 
 
 def brute_force(corpus: list[tuple]) -> list[tuple]:
@@ -96,6 +96,30 @@ def test_a_flood_of_near_copies_is_counted_without_comparing_its_pairs(spark, si
     assert sum(sizes) < len(corpus)
 
 
+def test_texts_that_only_share_a_passage_are_not_compared(spark, sizes):
+    """Seven tenths of each text are the passage, so each band puts a sixth of them into one bucket."""
+    draw = Random(29)
+    passage = prose(draw, 140)
+    originals = [f"{passage} {prose(draw, 60)}" for _ in range(1500)]
+    corpus = list(enumerate(text for original in originals for text in (original, edited(draw, original, 1))))
+    found = jaccard_join(documents(spark, corpus), block_texts=20)
+    assert rows(found) == [(number, number - number % 2, 1) for number, _ in corpus]
+    assert sum(sizes) < 10 * len(corpus)
+
+
+@pytest.mark.parametrize("threshold", [0.3, 0.8, 1.0])
+def test_linked_texts_share_a_probe_in_whichever_block_they_are(threshold):
+    draw = Random(30)
+    words = prose(draw, 90).split()
+    spans = [words[draw.randrange(20) : draw.randrange(15, 90)] for _ in range(400)]
+    texts = pa.array([edited(draw, " ".join(span), draw.randrange(3) if span else 0) for span in spans])
+    everyone, votes = np.arange(len(texts)), np.arange(len(texts)) < 5
+    found = probes(texts, votes, Similarity(threshold)).to_pylist()
+    linked = np.argwhere(np.triu(jaccard_matrix(texts, everyone, everyone, 5) >= threshold, 1))
+    assert len(linked) and all(set(found[one]) & set(found[other]) for one, other in linked)
+    assert probes(texts[:50], votes[:50], Similarity(threshold)).to_pylist() == found[:50]
+
+
 @pytest.mark.parametrize("threshold", [0.5, 0.8, 0.9])
 def test_texts_near_one_consensus_are_all_linked(threshold):
     draw = Random(28)

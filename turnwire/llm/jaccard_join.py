@@ -7,19 +7,33 @@
 4. A home with many members is cut into blocks of bounded size, and each *tile* of two blocks is a unit of work. A tile
    verifies its candidates on their full n-gram sets and reports only a link count and a spanning link per node. A pair
    belongs to the first bucket that it shares, so it is counted exactly once. No bucket is capped.
-5. Before that, a home of several blocks is searched for a *clique*: texts so near to one consensus that each is provably
-   linked to all the others. Their links are counted by a sum, and tiles compare them only with texts outside it.
+
+Two exact steps spare a home of several blocks most of its tiles:
+
+- It is split into parts that no link runs between. That separates texts which merely have a passage in common.
+- What stays large is searched for a *clique*: texts so near to one consensus that each is provably linked to all the
+  others. Their links are counted by a sum, and tiles compare them only with texts outside it.
 """
 
+import math
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from turnwire.execution import join_splittable, semi_join, stage
 from turnwire.llm.batches import text_function
 from turnwire.llm.documents import row_key, whole_text, with_documents
-from turnwire.llm.minhash import SIGNATURE, Similarity, jaccard_matrix, least_connected, near_consensus, signatures
+from turnwire.llm.minhash import (
+    SIGNATURE,
+    Similarity,
+    jaccard_matrix,
+    least_connected,
+    near_consensus,
+    probes,
+    signatures,
+)
 from turnwire.operators.graphs import connected_components
 from turnwire.operators.ordering import top_k
 
@@ -28,6 +42,8 @@ BLOCK_TEXTS = 768
 _NGRAMS_PER_PLACE = 1024
 # The members of a large home who vote on its consensus. They affect the work, never the links.
 _VOTERS = 5
+# Large homes are split again, with new voters, as long as a pass frees this share of their members.
+_LEAST_GAIN = 0.1
 _LINKS = "home bigint, node bigint, neighbour bigint, links bigint"
 
 
@@ -45,6 +61,7 @@ def jaccard_join(
     """
     rows, nodes = _collapse(documents, similarity)
     members, texts = _members(nodes, documents)
+    members = _split_homes(members, texts, similarity, block_texts)
     cliques = _cliques(members, texts, similarity, block_texts)
     tiles = _tiles(_settle_cliques(members, cliques), block_texts)
     links = stage(_verify(tiles.join(texts, "row_key"), similarity).drop("home").unionByName(_clique_links(cliques)))
@@ -64,6 +81,7 @@ def drop_near_copies(
     """
     _, nodes = _collapse(documents, similarity)
     members, texts = _members(nodes, documents)
+    members = _split_homes(members, texts, similarity, block_texts)
     # Nothing is counted, so a link may be used wherever it is seen, whichever bucket it belongs to.
     members = members.withColumns({"buckets": F.col("bands"), "clique": F.lit(None).cast("bigint")})
     blocks = _blocks_with_home(members, block_texts).join(texts, "row_key")
@@ -105,26 +123,62 @@ def _members(nodes: DataFrame, documents: DataFrame) -> tuple[DataFrame, DataFra
     return members, stage(texts.dropDuplicates(["row_key"]))
 
 
-def _cliques(members: DataFrame, texts: DataFrame, similarity: Similarity, block_texts: int) -> DataFrame:
-    """The nodes that are near the consensus of a large home, each with that of its largest such home as ``clique``."""
+def _split_homes(members: DataFrame, texts: DataFrame, similarity: Similarity, block_texts: int) -> DataFrame:
+    """Move each part of a large home, with its members' buckets, to a home at the part's least node."""
+    unchanged = [name for name in members.columns if name != "buckets"]
+    crowded, before = _crowded(members, block_texts), math.inf
+    while 0 < (count := crowded.count()) < (1 - _LEAST_GAIN) * before:
+        parted = _parts(crowded, texts, similarity)
+        homes = parted.groupBy("home", "part").agg(F.min("node").alias("least"))
+        moved = join_splittable(parted, homes, ["home", "part"]).withColumn("home", F.col("least"))
+        staying = join_splittable(members, _large_homes(members, block_texts), ["home"], "left_anti")
+        visits = staying.unionByName(moved.select(*members.columns))
+        members = stage(visits.groupBy(*unchanged).agg(F.flatten(F.collect_list("buckets")).alias("buckets")))
+        crowded, before = _crowded(members, block_texts), count
+    return members
 
-    def near(block: pa.Table) -> pa.Table:
+
+def _parts(crowded: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Give members that their probes connect the same ``part``. One that shares no probe has no link at its home."""
+
+    def probe(block: pa.Table) -> pa.Table:
         votes = block["voter"].to_numpy() > 0
-        clique, is_near = near_consensus(block["text"].combine_chunks(), votes, similarity)
-        found = block.select(["node", "copies", "home", "n_blocks"]).filter(is_near & ~votes)
-        return found.append_column("clique", pa.array(np.full(len(found), clique, np.int64)))
+        found = probes(block["text"].combine_chunks(), votes, similarity)
+        return block.select(["home", "node"]).append_column("probes", found).filter(~votes)
 
-    crowded = _crowded(members, block_texts).withColumn("block", F.expr("pmod(xxhash64(node), n_blocks)"))
+    member = F.xxhash64("home", "node")
+    probed = stage(_voting_blocks(crowded, texts).applyInArrow(probe, "home bigint, node bigint, probes array<bigint>"))
+    probed = probed.select("home", member.alias("node"), F.explode("probes").alias("probe"))
+    holders = probed.groupBy("home", "probe").agg(F.min("node").alias("neighbour"), F.max("node").alias("last"))
+    parts = connected_components(join_splittable(probed, holders.where("neighbour < last"), ["home", "probe"]))
+    return stage(crowded.withColumn("member", member).join(parts.toDF("member", "part"), "member"))
+
+
+def _voting_blocks(crowded: DataFrame, texts: DataFrame) -> GroupedData:
+    """The blocks of large homes with their texts. Each also gets its home's voters, numbered from 1 as ``voter``."""
+    crowded = crowded.withColumn("block", F.expr("pmod(xxhash64(node), n_blocks)"))
     voters = top_k(crowded, ["home"], [F.xxhash64("home", "node"), "node"], _VOTERS, "voter")
     voters = voters.withColumn("block", F.expr("explode(sequence(0L, n_blocks - 1))"))
-    found = (
+    return (
         crowded.withColumn("voter", F.lit(0))
         .unionByName(voters)
         .select("home", "n_blocks", "block", "node", "copies", "voter", "row_key")
         .join(texts, "row_key")
         .groupBy("home", "block")
-        .applyInArrow(near, "node bigint, copies bigint, home bigint, n_blocks bigint, clique bigint")
     )
+
+
+def _cliques(members: DataFrame, texts: DataFrame, similarity: Similarity, block_texts: int) -> DataFrame:
+    """The nodes that are near the consensus of a large home, each with that of its largest such home as ``clique``."""
+
+    def near(block: pa.Table) -> pa.Table:
+        votes = block["voter"].to_numpy() > 0
+        clique, is_near = near_consensus(block["text"].combine_chunks(), votes, similarity)
+        found = block.select(["node", "copies", "home", "n_blocks"]).filter(is_near & ~votes)
+        return found.append_column("clique", pa.array(np.full(len(found), clique, np.int64)))
+
+    blocks = _voting_blocks(_crowded(members, block_texts), texts)
+    found = blocks.applyInArrow(near, "node bigint, copies bigint, home bigint, n_blocks bigint, clique bigint")
     return stage(found.groupBy("node", "copies").agg(F.expr("min_by(clique, (-n_blocks, home)) AS clique")))
 
 
@@ -144,8 +198,11 @@ def _settle_cliques(members: DataFrame, cliques: DataFrame) -> DataFrame:
 
 def _crowded(members: DataFrame, block_texts: int) -> DataFrame:
     """The members of homes that fill several blocks, with that number as ``n_blocks``."""
-    blocks = members.groupBy("home").agg(_block_count(block_texts, F.lit(True)).alias("n_blocks"))
-    return join_splittable(members, blocks.where("n_blocks > 1"), ["home"])
+    return join_splittable(members, _large_homes(members, block_texts), ["home"])
+
+
+def _large_homes(members: DataFrame, block_texts: int) -> DataFrame:
+    return members.groupBy("home").agg(_block_count(block_texts, F.lit(True)).alias("n_blocks")).where("n_blocks > 1")
 
 
 def _block_count(block_texts: int, counted: Column) -> Column:
@@ -182,7 +239,8 @@ def _verify(tiles: DataFrame, similarity: Similarity) -> DataFrame:
     def verify(tile: pa.Table) -> pa.Table:
         return _tile_links(tile.sort_by("node").combine_chunks().to_batches()[0], similarity)
 
-    tiles = tiles.select("home", "low", "high", "block", "node", "copies", "clique", "bands", "buckets", "text")
+    handled = F.expr("transform(bands, band -> array_contains(buckets, band)) AS handled")
+    tiles = tiles.select("home", "low", "high", "block", "node", "copies", "clique", "bands", handled, "text")
     return tiles.groupBy("home", "low", "high").applyInArrow(verify, _LINKS)
 
 
@@ -194,7 +252,7 @@ def _tile_links(tile: pa.RecordBatch, similarity: Similarity) -> pa.Table:
     home, low, high, block, nodes, copies = (column.to_numpy() for column in tile.columns[:6])
     left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
     bands = tile["bands"].flatten().to_numpy().reshape(len(tile), -1)
-    handled_here = np.isin(bands, tile["buckets"].flatten().to_numpy())
+    handled_here = tile["handled"].flatten().to_numpy(zero_copy_only=False).reshape(bands.shape)
     agree = bands[left, None] == bands[right]
     linked = agree.any(axis=2) & handled_here[left[:, None], agree.argmax(axis=2)]
     cliques, alone = tile["clique"].fill_null(0).to_numpy(), tile["clique"].is_null().to_numpy(zero_copy_only=False)

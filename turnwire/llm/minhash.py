@@ -108,6 +108,26 @@ def near_consensus(texts: pa.Array, votes: np.ndarray, similarity: Similarity) -
     return int.from_bytes(hashlib.blake2b(consensus, digest_size=8).digest(), "little", signed=True), near
 
 
+def probes(texts: pa.Array, votes: np.ndarray, similarity: Similarity) -> pa.Array:
+    """A list of some of each text's n-grams. Two linked texts that are tested with the same voters have one in common.
+
+    A text can spare only so many n-grams and still reach the threshold. With all n-grams in one order, the first that
+    two linked texts share therefore comes within that many, plus one (Chaudhuri, Ganti and Kaushik, 2006). The order is
+    by votes and then by hash, so a common passage is probed only in texts that have little else. The whole consensus
+    counts as the one probe 0.
+    """
+    ngrams, owners, first = _postings(texts, similarity.ngram_words)
+    column = np.cumsum(first) - 1
+    tally = np.bincount(column, votes[owners])[column]
+    agreed = 2 * tally > np.count_nonzero(votes)
+    sizes, adds = np.bincount(owners), np.bincount(owners, ~agreed)
+    spare = sizes - np.maximum(np.floor(similarity.threshold * sizes), 1)
+    counts = np.minimum(spare, adds).astype(np.int64) + 1
+    text, place = expand(counts)
+    chosen = np.lexsort((tally, owners))[offsets_of(sizes)[text] + place]
+    return list_array(offsets_of(counts), np.where(agreed[chosen], 0, ngrams[chosen].view(np.int64)))
+
+
 def _postings(texts: pa.Array, ngram_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each text's distinct n-grams, all sorted together; the text that has each; and whether it is the first to."""
     ngrams, offsets = ngram_hashes(texts, ngram_words)
