@@ -68,14 +68,19 @@ def test_one_whole_row_of_each_class_stays(spark, block_texts):
 
 @pytest.fixture
 def sizes(monkeypatch) -> list[int]:
-    """The number of texts in each tile that the test verifies."""
-    sizes, verify = [], joining._verify
+    """The number of texts in each tile or block whose pairs the test compares."""
+    sizes, verify, connect = [], joining._verify, joining._connect_in_blocks
 
     def measuring(tiles, similarity):
         sizes.extend(row["count"] for row in tiles.groupBy("home", "low", "high").count().collect())
         return verify(tiles, similarity)
 
+    def measuring_blocks(blocks, similarity):
+        sizes.extend(row["count"] for row in blocks.count().collect())
+        return connect(blocks, similarity)
+
     monkeypatch.setattr(joining, "_verify", measuring)
+    monkeypatch.setattr(joining, "_connect_in_blocks", measuring_blocks)
     return sizes
 
 
@@ -86,6 +91,20 @@ def test_a_flood_of_near_copies_is_dropped_in_linear_work_and_small_tiles(spark,
     assert max(sizes) < 100 and sum(sizes) < 3 * len(corpus)
 
 
+def test_a_flood_stays_linear_when_its_home_is_linked_to_none_of_it(spark, sizes, monkeypatch):
+    def numbered_by_id(*arguments, collapse=joining._collapse):
+        wordings, nodes = collapse(*arguments)
+        return wordings, nodes.withColumn("node", nodes["row_key.doc_id"])
+
+    monkeypatch.setattr(joining, "_collapse", numbered_by_id)
+    original = prose(Random(31), 150)
+    outsider = " ".join("other" if at % 35 == 20 else word for at, word in enumerate(original.split()))
+    corpus = [(0, outsider), *((number, f"{original} {number}") for number in range(1, 3000))]
+    assert rows(drop_near_copies(documents(spark, corpus), block_texts=50), "doc_id") == [(0,), (1,)]
+    # Once at each of its few homes and once with the outsider, where tiles would take each text sixty times.
+    assert sum(sizes) < 5 * len(corpus)
+
+
 def test_a_flood_of_near_copies_is_counted_without_comparing_its_pairs(spark, sizes):
     draw = Random(27)
     original = prose(draw, 150)

@@ -44,7 +44,7 @@ _NGRAMS_PER_PLACE = 1024
 _VOTERS = 5
 # Large homes are split again, with new voters, as long as a pass frees this share of their members.
 _LEAST_GAIN = 0.1
-_LINKS = "home bigint, node bigint, neighbour bigint, links bigint"
+_LINKS = "node bigint, neighbour bigint"
 
 
 def jaccard_join(
@@ -57,14 +57,14 @@ def jaccard_join(
     null and blank texts to each other. Repeated rows are linked like any copies.
 
     A flood of lightly edited copies of one text is a clique and takes linear time. A copy that is edited too heavily
-    for the clique is compared with each of its candidates. `drop_near_copies` needs no counts and avoids that too.
+    for the clique is compared with each of its candidates. `drop_near_copies` needs no counts and does less.
     """
     rows, nodes = _collapse(documents, similarity)
     members, texts = _members(nodes, documents)
     members = _split_homes(members, texts, similarity, block_texts)
     cliques = _cliques(members, texts, similarity, block_texts)
     tiles = _tiles(_settle_cliques(members, cliques), block_texts)
-    links = stage(_verify(tiles.join(texts, "row_key"), similarity).drop("home").unionByName(_clique_links(cliques)))
+    links = stage(_verify(tiles.join(texts, "row_key"), similarity).unionByName(_clique_links(cliques)))
     counts = links.groupBy("node").agg(F.sum("links").alias("links"))
     classes = _with_keepers(nodes, links).join(counts, "node", "left")
     classes = classes.selectExpr("wording", "keeper.doc_id AS class_id", "copies - 1 + coalesce(links, 0) AS n_links")
@@ -76,19 +76,18 @@ def drop_near_copies(
 ) -> DataFrame:
     """One row of each class of `jaccard_join`, the one with the smallest id, with all its columns.
 
-    Members of a large home are first compared within their block. Those that turn out to be connected to the home are
-    in one class already and are not compared with each other again, so a flood of near copies takes linear time.
+    Members of a large home are first compared within their block. Those that turn out to be connected are in one class
+    already and are not compared with each other again, so a flood of near copies takes linear time. Only a text that
+    finds no link to the flood in its block, yet has most of the flood's n-grams, is compared with all of it.
     """
     _, nodes = _collapse(documents, similarity)
     members, texts = _members(nodes, documents)
     members = _split_homes(members, texts, similarity, block_texts)
-    # Nothing is counted, so a link may be used wherever it is seen, whichever bucket it belongs to.
-    members = members.withColumns({"buckets": F.col("bands"), "clique": F.lit(None).cast("bigint")})
-    blocks = _blocks_with_home(members, block_texts).join(texts, "row_key")
-    settled = stage(_verify(blocks, similarity).where("neighbour = home"))
-    flags = settled.selectExpr("home", "node", "true AS settled").distinct()
-    members = members.join(flags, ["home", "node"], "left").fillna(False, "settled")
-    links = _verify(_tiles(members, block_texts).join(texts, "row_key"), similarity).unionByName(settled)
+    blocks = _voting_blocks(_crowded(members, block_texts), texts)
+    # Nothing is counted, so texts that are known to be connected can be treated as a clique.
+    connected = stage(_connect_in_blocks(blocks, similarity)).toDF("node", "clique")
+    tiles = _tiles(_settle_cliques(members, connected), block_texts)
+    links = _verify(tiles.join(texts, "row_key"), similarity).select("node", "neighbour").union(connected)
     kept = _with_keepers(nodes, links).where("row_key = keeper").select("row_key")
     return with_documents(kept, documents).select("document.*")
 
@@ -182,6 +181,18 @@ def _cliques(members: DataFrame, texts: DataFrame, similarity: Similarity, block
     return stage(found.groupBy("node", "copies").agg(F.expr("min_by(clique, (-n_blocks, home)) AS clique")))
 
 
+def _connect_in_blocks(blocks: GroupedData, similarity: Similarity) -> DataFrame:
+    """The components of the links within the blocks of large homes. The voters, being in every block, join them up."""
+
+    def connect(block: pa.Table) -> pa.Table:
+        nodes, everyone = block["node"].to_numpy(), np.arange(len(block))
+        alike = jaccard_matrix(block["text"].combine_chunks(), everyone, everyone, similarity.ngram_words)
+        roots = least_connected(len(block), *np.nonzero(np.triu(alike >= similarity.threshold, 1)))
+        return pa.table({"node": nodes, "neighbour": nodes[roots]})
+
+    return connected_components(blocks.applyInArrow(connect, _LINKS))
+
+
 def _clique_links(cliques: DataFrame) -> DataFrame:
     totals = cliques.groupBy("clique").agg(F.min("node").alias("neighbour"), F.sum("copies").alias("total"))
     return join_splittable(cliques, totals, ["clique"]).selectExpr("node", "neighbour", "total - copies AS links")
@@ -225,23 +236,13 @@ def _tiles(members: DataFrame, block_texts: int) -> DataFrame:
     )
 
 
-def _blocks_with_home(members: DataFrame, block_texts: int) -> DataFrame:
-    """For homes of several blocks, one tile per block that also holds the home's own text."""
-    block = "explode(if(node = home, sequence(0L, n_blocks - 1), array(pmod(xxhash64(node), n_blocks))))"
-    return (
-        _crowded(members, block_texts)
-        .withColumn("block", F.expr(block))
-        .withColumns({"low": F.col("block"), "high": F.col("block")})
-    )
-
-
 def _verify(tiles: DataFrame, similarity: Similarity) -> DataFrame:
     def verify(tile: pa.Table) -> pa.Table:
         return _tile_links(tile.sort_by("node").combine_chunks().to_batches()[0], similarity)
 
     handled = F.expr("transform(bands, band -> array_contains(buckets, band)) AS handled")
     tiles = tiles.select("home", "low", "high", "block", "node", "copies", "clique", "bands", handled, "text")
-    return tiles.groupBy("home", "low", "high").applyInArrow(verify, _LINKS)
+    return tiles.groupBy("home", "low", "high").applyInArrow(verify, f"{_LINKS}, links bigint")
 
 
 def _tile_links(tile: pa.RecordBatch, similarity: Similarity) -> pa.Table:
@@ -249,7 +250,7 @@ def _tile_links(tile: pa.RecordBatch, similarity: Similarity) -> pa.Table:
 
     Links within a clique are left out.
     """
-    home, low, high, block, nodes, copies = (column.to_numpy() for column in tile.columns[:6])
+    low, high, block, nodes, copies = (column.to_numpy() for column in tile.columns[1:6])
     left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
     bands = tile["bands"].flatten().to_numpy().reshape(len(tile), -1)
     handled_here = tile["handled"].flatten().to_numpy(zero_copy_only=False).reshape(bands.shape)
@@ -267,7 +268,7 @@ def _tile_links(tile: pa.RecordBatch, similarity: Similarity) -> pa.Table:
     links[right] += copies[left] @ linked
     rows, columns = np.nonzero(linked)
     roots = least_connected(len(tile), left[rows], right[columns])
-    return pa.table({"home": home, "node": nodes, "neighbour": nodes[roots], "links": links}).filter(links > 0)
+    return pa.table({"node": nodes, "neighbour": nodes[roots], "links": links}).filter(links > 0)
 
 
 def _with_keepers(nodes: DataFrame, links: DataFrame) -> DataFrame:
