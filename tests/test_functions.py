@@ -14,7 +14,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from turnwire.functions import dates, text
-from turnwire.functions.json_text import json_shape, json_string
+from turnwire.functions.json_text import json_shape, json_string, read_json, with_object
 from turnwire.functions.numbers import finite, plain_decimal
 from turnwire.functions.porter import stem, stem_text
 
@@ -107,6 +107,18 @@ def test_json_must_be_one_strict_value(spark):
     assert found == [[1, None], []] + [None] * len(invalid)
 
 
+def test_depth_is_never_a_fault_and_never_hides_one(spark):
+    def buried(value: str, closings: int = 20_000) -> str:
+        return '{"deep": ' + '[{"]": ' * 20_000 + value + "}]" * closings + ', "status": "ok"}'
+
+    # Made-up answers: two sound ones, and others with a fault at the bottom or at the end.
+    sound = [buried("1"), buried(r'"\"]}\\"')]
+    faulty = [*map(buried, ["01", "[1,]", "[}", '"', "NaN"]), buried("1", 19_999), buried("1", 20_001), "[" * 50_000]
+    checked = with_object(spark.createDataFrame(pa.table({"body": sound + faulty})), "body", "checked")
+    statuses = checked.selectExpr(f"{read_json('checked', 'status string')}.status").toArrow().column(0)
+    assert statuses.to_pylist() == ["ok"] * len(sound) + [None] * len(faulty)
+
+
 def test_damaged_objects_are_read_exactly_when_python_reads_them(spark):
     def python_reads(document: str) -> bool:
         try:

@@ -5,7 +5,9 @@ few that it refuses get a second opinion from Python's, for which a repeated key
 """
 
 import json
+import re
 from collections.abc import Callable
+from contextlib import suppress
 from functools import reduce
 from operator import and_
 from typing import NoReturn
@@ -18,6 +20,8 @@ from turnwire.execution import computed_once
 
 # Spark's readers refuse much longer keys and deeper values than these, and no job reads any.
 _LONGEST_KEY, _DEEPEST_VALUE = 10_000, 100
+# A string, a bracket, or what lies between them.
+_TOKEN = re.compile(r'"[^"\\]*(?:\\.[^"\\]*)*"?|[\[\]{}]|[^"\[\]{}]+', re.DOTALL)
 
 
 class _Number(str):
@@ -85,12 +89,33 @@ def _with_checked(
 
 def _rewritten(text: str, accepts: Callable[[object], bool]) -> str | None:
     try:
-        value = json.loads(text, parse_int=_Number, parse_float=_Number, parse_constant=_refuse)
-    except (ValueError, RecursionError):
+        value = _parsed(text)
+    except ValueError:
         return None
     return json.dumps(_readable_part(value, _DEEPEST_VALUE)) if accepts(value) else None
 
 
+def _parsed(text: str) -> object:
+    """Parse strictly at any depth. Where recursion gives out, the deep values are checked one by one and left out."""
+    parse = json.JSONDecoder(parse_int=_Number, parse_float=_Number, parse_constant=_refuse).decode
+    with suppress(RecursionError):
+        return parse(text)
+    unclosed = [[]]
+    for token in _TOKEN.findall(text):
+        if token in ("[", "{"):
+            unclosed.append([])
+        unclosed[-1].append(token)
+        if token in ("]", "}") and len(unclosed) > 1:
+            closed = "".join(unclosed.pop())
+            if len(unclosed) > _DEEPEST_VALUE:
+                parse(closed)
+                closed = "[]"
+            unclosed[-1].append(closed)
+    if len(unclosed) > 1:
+        raise ValueError("A bracket is never closed.")
+    return parse("".join(unclosed[0]))
+
+
 def _refuse(constant: str) -> NoReturn:
     raise ValueError(f"{constant} is not JSON.")
 
