@@ -8,6 +8,7 @@ from pyspark.sql.classic.dataframe import DataFrame
 from tests.support.builders import write_tables
 from tests.support.parallel import run_selected
 from turnwire.cli import named_queries
+from turnwire.operators.scoring import keyword_hits
 from turnwire.queries import intake, news, signals
 from turnwire.sinks.warehouse import Warehouse
 
@@ -65,6 +66,18 @@ def test_the_news_search_filters_at_the_scan_and_ranks_before_shuffling(large_in
     assert plan.count("regexp_extract_all") == 1
 
 
+def test_reports_are_not_broadcast_however_small_their_files_are(spark, tmp_path):
+    runs = spark.range(200).withColumnRenamed("id", "run_id")
+    runs.selectExpr("run_id", "repeat('Acme rose. ', 500) AS text").write.parquet(str(tmp_path / "reports"))
+    # Many signals make the reports look like the smaller side.
+    resolved = spark.range(100_000).selectExpr(
+        "id % 200 AS run_id", "'Acme' AS search_query", "'Acme' AS company_name", "'ACM' AS symbol"
+    )
+    hits = keyword_hits(spark.read.parquet(str(tmp_path / "reports")), resolved)
+    assert not re.search(r"BroadcastExchange.*\n.* AS words#", plan_of(hits))
+    assert sorted(hits.groupBy("keyword", "is_found").count().collect()) == [("acm", False, 200), ("acme", True, 200)]
+
+
 def test_listing_files_reads_no_bytes(large_input_session, samples):
     assert "file_bytes" not in plan_of(intake.newest_upload(large_input_session, samples / "sf0.001"))
 

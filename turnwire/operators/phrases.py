@@ -59,9 +59,10 @@ def candidates_within_runs(texts: DataFrame, phrases: DataFrame, carry: Sequence
         .agg(F.expr("map_from_entries(collect_list((slot, opening))) AS by_slot"))
         .selectExpr("run_id", f"transform(sequence(0, {mask}), slot -> by_slot[slot]) AS openings")
     )
+    # Spark sizes the words by the texts' files, which can be hundreds of times smaller, and would broadcast them all.
     opened = (
         texts.select("run_id", *carry, "words")
-        .join(summaries, "run_id")
+        .join(summaries.hint("merge"), "run_id")
         .selectExpr("*", "posexplode_outer(words) AS (start, word)")
         .withColumns({part: F.expr(f"openings[hash(word) & {mask}].{part}") for part in ("lengths", "bits")})
     )
