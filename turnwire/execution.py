@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 # The most 64-bit key hashes that `semi_join` and `without_copies` broadcast.
 BROADCAST_KEYS = 2_000_000
+# The size at which `in_small_batches` ends a batch of rows for a Python worker.
+PYTHON_BATCH_BYTES = 2 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -58,6 +61,18 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
     return scan.repartition(cores, key) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
+def in_small_batches(wide: DataFrame) -> DataFrame:
+    """Have a table of files or texts reach Python about `PYTHON_BATCH_BYTES` at a time. A larger row comes whole.
+
+    A worker holds a batch several times over, and Spark's own batches grow with a task's input up to 64 MB. Spark has
+    this limit only per session, so it stays set on the frame's. A value that the caller has set is left as it is.
+    """
+    settings = wide.sparkSession.conf
+    if settings.get(_BATCH_BYTES_SETTING, None) is None:
+        settings.set(_BATCH_BYTES_SETTING, PYTHON_BATCH_BYTES)
+    return wide
+
+
 def computed_once(frame: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column that is evaluated once per row.
 

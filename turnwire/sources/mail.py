@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from turnwire.execution import computed_once, without_copies
+from turnwire.execution import computed_once, in_small_batches, without_copies
 from turnwire.functions.text import WORD_CHARACTER
 from turnwire.sources.mime import read_message
 
@@ -81,7 +81,7 @@ def _with_content(messages: DataFrame) -> DataFrame:
         CASE WHEN raw_message RLIKE r'\A[\w-]*+={0,2}\z'
             AND if(endswith(raw_message, '='), octet_length(raw_message) % 4 = 0, octet_length(raw_message) % 4 != 1)
         THEN unbase64(replace(replace(raw_message, '-', '+'), '_', '/')) END""")
-    return computed_once(without_copies(messages, "message_id"), "content", content)
+    return in_small_batches(computed_once(without_copies(messages, "message_id"), "content", content))
 
 
 def _parse(content: Column, keep_type: str | None = None) -> Column:
