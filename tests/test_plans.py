@@ -5,10 +5,12 @@ import re
 import pytest
 from pyspark.sql.classic.dataframe import DataFrame
 
-from tests.support.builders import write_tables
+from tests.support.builders import mail, raw, table, workbook, write_tables
 from tests.support.parallel import run_selected
 from turnwire.cli import named_queries
 from turnwire.operators.scoring import keyword_hits
+from turnwire.plans.ingestion import attached_files
+from turnwire.plans.workbook_jobs import accept_mail
 from turnwire.queries import intake, news, signals
 from turnwire.sinks.warehouse import Warehouse
 
@@ -78,6 +80,16 @@ def test_reports_are_not_broadcast_however_small_their_files_are(spark, tmp_path
     assert sorted(hits.groupBy("keyword", "is_found").count().collect()) == [("acm", False, 200), ("acme", True, 200)]
 
 
+def test_attachments_are_not_broadcast_however_small_their_files_are(spark, warehouse):
+    # The mail is made up for the test.
+    content = workbook(["Symbol"], ["ACM"])
+    message = raw(mail("DOW30", ("signals.xlsx", content)))
+    messages = table(spark, "mail_messages", [{"message_id": name, "raw_message": message} for name in "abc"])
+    files = attached_files(accept_mail(messages, warehouse), warehouse)
+    assert not re.search(r"BroadcastHashJoin.*BuildLeft", plan_of(files))
+    assert sorted(files.select("file_id", "file_bytes").collect()) == [(run_id, content) for run_id in (1, 2, 3)]
+
+
 def test_listing_files_reads_no_bytes(large_input_session, samples):
     assert "file_bytes" not in plan_of(intake.newest_upload(large_input_session, samples / "sf0.001"))
 

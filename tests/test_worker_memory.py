@@ -9,7 +9,9 @@ from pyspark.sql.classic.dataframe import DataFrame
 from tests.support.builders import mail, raw, table, workbook, write_tables
 from tests.support.compare import rows
 from turnwire.queries import streams
+from turnwire.services.calling import Pace, Retries, call_service
 from turnwire.sources.mail import triage_messages
+from turnwire.sources.workbooks import read_sheets
 
 MB = 1 << 20
 BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -77,12 +79,26 @@ def test_a_message_larger_than_a_batch_is_parsed_whole(session):
     assert triage_messages(table(session, "mail_messages", messages(1, content))).first().file_bytes == content
 
 
+def test_a_service_is_handed_a_few_requests_at_a_time(session, largest_batch):
+    requests = session.range(40).selectExpr("id", f"repeat('x', {MB // 4}) AS prompt")
+    replies = call_service(requests, ["id"], lambda prompt: str(len(prompt)), Pace(tasks=1), Retries())
+    assert rows(replies, "id", "reply") == [(number, str(MB // 4)) for number in range(40)]
+    assert 0 < largest_batch.value < 3 * MB
+
+
 def test_the_callers_batch_size_is_kept(session):
     session.conf.set(BATCH_BYTES, "16m")
     triage_messages(table(session, "mail_messages", []))
     assert session.conf.get(BATCH_BYTES) == "16m"
 
 
+def test_workbooks_are_unpacked_a_few_at_a_time(session, largest_batch):
+    files = [{"file_id": number, "file_bytes": padded_workbook(MB // 4)} for number in range(40)]
+    sheets = read_sheets(table(session, "stored_files", files).repartition(1))
+    assert rows(sheets, "file_id", "row_no") == [(number, row_no) for number in range(40) for row_no in (1, 2)]
+    assert 0 < largest_batch.value < 3 * MB
+
+
 def test_the_mail_stream_works_through_a_backlog_a_few_messages_at_a_time(session, largest_batch, tmp_path):
     folder = write_tables(tmp_path, mail_messages=messages(80, padded_workbook(MB // 4)))
     assert rows(streams.stream_mailbox_once(session, folder), "status", "selected_rows") == [("completed", 1)] * 80

@@ -32,7 +32,7 @@ def connected_components(links: DataFrame, task_rows: int = TASK_ROWS) -> DataFr
             links = links.join(merges, "node").selectExpr("neighbour AS node", "component AS neighbour")
         links = _proper_links(links)
 
-    components = links.repartition(1).mapInArrow(_union_find, links.toDF("node", "component").schema)
+    components = links.coalesce(1).mapInArrow(_union_find, links.toDF("node", "component").schema)
     for merges in reversed(passes):
         later = components.toDF("component", "merged_into")
         components = merges.join(later, "component", "left").selectExpr("node", "nvl(merged_into, component) component")

@@ -5,7 +5,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from turnwire.execution import computed_once, join_splittable, stage
+from turnwire.execution import computed_once, in_small_batches, join_splittable, stage
 from turnwire.functions.porter import stem_text
 from turnwire.functions.text import SPACE, WORD_CHARACTER, find_all, letter_tokens
 from turnwire.operators.ordering import previous_value
@@ -49,7 +49,7 @@ def with_tokens(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
 def with_stems(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
     """`with_tokens`, plus ``stemmed_text``: the tokens' stems joined with spaces."""
     cleaned = computed_once(with_tokens(texts, lexicon), "cleaned_text", F.array_join("tokens", " "))
-    return cleaned.withColumn("stemmed_text", stem_text("cleaned_text")).drop("cleaned_text")
+    return in_small_batches(cleaned).withColumn("stemmed_text", stem_text("cleaned_text")).drop("cleaned_text")
 
 
 def query_texts(resolved: DataFrame) -> DataFrame:

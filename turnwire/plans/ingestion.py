@@ -28,7 +28,9 @@ def ingest_mail(messages: DataFrame, warehouse: Warehouse, subject_term: str = S
 
 def attached_files(runs: DataFrame, warehouse: Warehouse) -> DataFrame:
     """The stored attachments of some ``message_id`` as waiting files, each with the ``run_id`` given as its id."""
-    picked = warehouse.pick(catalog.CONSUMED_MESSAGES, runs).join(runs.select("message_id", "run_id"), "message_id")
+    # Copies of one workbook take next to no room when stored, so Spark would broadcast them however many there are.
+    numbers = runs.select("message_id", "run_id").hint("merge")
+    picked = warehouse.pick(catalog.CONSUMED_MESSAGES, runs).join(numbers, "message_id")
     return picked.selectExpr(
         "run_id AS file_id", "desk", "'uploads' AS folder", "file_name", "received_at AS modified_at", "file_bytes"
     )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from turnwire.execution import hadoop_path, shared_folder
+from turnwire.execution import hadoop_path, in_small_batches, shared_folder
 
 # Failures that may pass by themselves.
 TRANSIENT_OUTCOMES = ("quota", "server_error", "unavailable")
@@ -106,7 +106,7 @@ def call_service(
             if results:
                 yield pa.record_batch([*[batch[key] for key in keys], *map(list, zip(*results))], schema=arrow_schema)
 
-    return requests.repartition(tasks, *keys).mapInArrow(call_batches, schema)
+    return in_small_batches(requests.repartition(tasks, *keys)).mapInArrow(call_batches, schema)
 
 
 def in_lots(requests: DataFrame, keys: Sequence[str], pace: Pace) -> Iterator[DataFrame]:

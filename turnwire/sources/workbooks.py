@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from turnwire.execution import stage
+from turnwire.execution import in_small_batches, stage
 from turnwire.functions.dates import serial_timestamp, signal_timestamp
 from turnwire.functions.numbers import finite
 from turnwire.schemas import HEADER_ALIASES, SHEET_COLUMNS, SheetColumn
@@ -54,7 +54,7 @@ def read_sheets(files: DataFrame) -> DataFrame:
         while chunk := list(islice(rows, _ROWS_PER_BATCH)):
             yield pa.record_batch([list(column) for column in zip(*chunk)], schema=arrow_schema)
 
-    return files.mapInArrow(unpack, schema)
+    return in_small_batches(files).mapInArrow(unpack, schema)
 
 
 def _unpack_file(file_id: pa.Scalar, content: pa.Scalar) -> Iterator[tuple]:
