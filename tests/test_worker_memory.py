@@ -1,15 +1,20 @@
 """How much a Python worker holds at once when its task has many large rows. All mail and prompts are made up."""
 
+from collections.abc import Iterator
+from inspect import isgeneratorfunction
+
 import pyarrow as pa
 import pytest
 from pyspark import AccumulatorParam
 from pyspark.sql import functions as F
 from pyspark.sql.classic.dataframe import DataFrame
 
-from tests.support.builders import mail, raw, table, workbook, write_tables
+from tests.support.builders import mail, raw, table, word_lists, workbook, write_tables
 from tests.support.compare import rows
+from turnwire.operators.scoring import with_stems
 from turnwire.queries import streams
 from turnwire.services.calling import Pace, Retries, call_service
+from turnwire.sources.lexicon import Lexicon
 from turnwire.sources.mail import triage_messages
 from turnwire.sources.workbooks import read_sheets
 
@@ -46,7 +51,10 @@ def largest_batch(spark, monkeypatch):
             def watched(values: pa.Array) -> pa.Array:
                 return function(seen(values))
 
-            return arrow_udf(watched, result_type)
+            def watched_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+                return function(map(seen, batches))
+
+            return arrow_udf(watched_all if isgeneratorfunction(function) else watched, result_type)
 
         return decorate
 
@@ -86,6 +94,14 @@ def test_a_service_is_handed_a_few_requests_at_a_time(session, largest_batch):
     assert 0 < largest_batch.value < 3 * MB
 
 
+def test_texts_are_stemmed_a_few_at_a_time(session, largest_batch):
+    words = MB // 32
+    texts = session.range(0, 40, 1, 1).selectExpr(f"repeat('markets ', {words}) AS text")
+    stemmed = with_stems(texts, Lexicon(table(session, "word_lists", word_lists())))
+    assert rows(stemmed, "stemmed_text") == [(" ".join(["market"] * words),)] * 40
+    assert 0 < largest_batch.value < 3 * MB
+
+
 def test_the_callers_batch_size_is_kept(session):
     session.conf.set(BATCH_BYTES, "16m")
     triage_messages(table(session, "mail_messages", []))
