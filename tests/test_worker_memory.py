@@ -1,5 +1,7 @@
 """How much a Python worker holds at once when its task has many large rows. All mail and prompts are made up."""
 
+import io
+import zipfile
 from collections.abc import Iterator
 from inspect import isgeneratorfunction
 
@@ -20,6 +22,7 @@ from turnwire.sources.workbooks import read_sheets
 
 MB = 1 << 20
 BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+LONG_NOTE = "word " * 6000
 
 
 class Greatest(AccumulatorParam):
@@ -66,6 +69,32 @@ def largest_batch(spark, monkeypatch):
     return largest
 
 
+@pytest.fixture
+def largest_result(spark, monkeypatch):
+    """Records the bytes of the largest batch that a Python step which makes rows hands back."""
+    largest = spark.sparkContext.accumulator(0, Greatest())
+    map_in_arrow = DataFrame.mapInArrow
+
+    def watched_map(frame, function, schema):
+        def watched(batches):
+            for batch in function(batches):
+                largest.add(batch.nbytes)
+                yield batch
+
+        return map_in_arrow(frame, watched, schema)
+
+    monkeypatch.setattr(DataFrame, "mapInArrow", watched_map)
+    return largest
+
+
+def compressed(content: bytes) -> bytes:
+    packed = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(content)) as plain, zipfile.ZipFile(packed, "w", zipfile.ZIP_DEFLATED) as package:
+        for name in plain.namelist():
+            package.writestr(name, plain.read(name))
+    return packed.getvalue()
+
+
 def padded_workbook(size: int) -> bytes:
     return workbook(["Symbol"], ["ACM"], extra_parts={"padding": "x" * size})
 
@@ -119,3 +148,23 @@ def test_the_mail_stream_works_through_a_backlog_a_few_messages_at_a_time(sessio
     folder = write_tables(tmp_path, mail_messages=messages(80, padded_workbook(MB // 4)))
     assert rows(streams.stream_mailbox_once(session, folder), "status", "selected_rows") == [("completed", 1)] * 80
     assert 0 < largest_batch.value < 3 * MB
+
+
+@pytest.mark.parametrize(("header", "cell"), [("Note", LONG_NOTE), (LONG_NOTE, "none")], ids=["cell", "header"])
+def test_small_files_with_long_texts_leave_python_a_few_rows_at_a_time(session, largest_result, header, cell):
+    content = compressed(workbook(["Symbol", header], *[["ACM", cell]] * 30))
+    files = [{"file_id": number, "file_bytes": content} for number in range(10)]
+    sheets = read_sheets(table(session, "stored_files", files).repartition(1)).where("row_no > 1")
+    whole = sheets.where((F.col("headers")[1] == header) & (F.col("cells")[1] == cell))
+    assert rows(whole, "file_id", "row_no") == [(number, row_no) for number in range(10) for row_no in range(2, 32)]
+    assert 0 < largest_result.value < 3 * MB
+
+
+def test_rows_of_mostly_empty_cells_leave_python_a_few_at_a_time(session, largest_result):
+    last_column = "".join(f'<row r="{row_no}"><c r="XFD{row_no}"><v>1</v></c></row>' for row_no in range(1, 51))
+    namespace = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+    sheet = f'<worksheet xmlns="{namespace}"><sheetData>{last_column}</sheetData></worksheet>'
+    files = [{"file_id": 1, "file_bytes": workbook(extra_parts={"xl/worksheets/sheet2.xml": sheet})}]
+    sheets = read_sheets(table(session, "stored_files", files)).withColumn("width", F.size("cells"))
+    assert rows(sheets, "row_no", "width") == [(row_no, 16_384) for row_no in range(1, 51)]
+    assert 0 < largest_result.value < 3 * MB

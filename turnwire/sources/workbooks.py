@@ -2,7 +2,6 @@
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from turnwire.execution import in_small_batches, stage
+from turnwire.execution import PYTHON_BATCH_BYTES, in_small_batches, stage
 from turnwire.functions.dates import serial_timestamp, signal_timestamp
 from turnwire.functions.numbers import finite
 from turnwire.schemas import HEADER_ALIASES, SHEET_COLUMNS, SheetColumn
@@ -18,6 +17,8 @@ from turnwire.sources.xlsx import sheet_rows
 
 _SHEET_FIELDS = "row_no int, headers array<string>, kinds array<string>, cells array<string>, error string"
 _ROWS_PER_BATCH = 4096
+# About what a cell takes in a batch besides its text, even if it is empty.
+_CELL_BYTES = 16
 
 
 @dataclass(frozen=True)
@@ -51,12 +52,27 @@ def read_sheets(files: DataFrame) -> DataFrame:
 
     def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for file in zip(*batch.columns) for row in _unpack_file(*file))
-        while chunk := list(islice(rows, _ROWS_PER_BATCH)):
+        for chunk in _in_chunks(rows):
             yield pa.record_batch([list(column) for column in zip(*chunk)], schema=arrow_schema)
 
     return in_small_batches(files).mapInArrow(unpack, schema)
 
 
+def _in_chunks(rows: Iterable[tuple]) -> Iterator[list[tuple]]:
+    """Gather unpacked rows up to about `PYTHON_BATCH_BYTES`. Files are compressed, so their own size is no guide."""
+    chunk, size = [], 0
+    for row in rows:
+        _, _, headers, _, cells, error = row
+        texts = [error] if error else headers + cells
+        chunk.append(row)
+        size += _CELL_BYTES * len(texts) + sum(map(len, filter(None, texts)))
+        if size >= PYTHON_BATCH_BYTES or len(chunk) == _ROWS_PER_BATCH:
+            yield chunk
+            chunk, size = [], 0
+    if chunk:
+        yield chunk
+
+
 def _unpack_file(file_id: pa.Scalar, content: pa.Scalar) -> Iterator[tuple]:
     key, headers = file_id.as_py(), []
     try:
