@@ -14,7 +14,7 @@ from pyspark.sql.classic.dataframe import DataFrame
 from tests.support.builders import mail, raw, table, word_lists, workbook, write_tables
 from tests.support.compare import rows
 from turnwire.operators.scoring import with_stems
-from turnwire.queries import streams
+from turnwire.queries import jobs, streams
 from turnwire.services.calling import Pace, Retries, call_service
 from turnwire.sources.lexicon import Lexicon
 from turnwire.sources.mail import triage_messages
@@ -168,3 +168,13 @@ def test_rows_of_mostly_empty_cells_leave_python_a_few_at_a_time(session, larges
     sheets = read_sheets(table(session, "stored_files", files)).withColumn("width", F.size("cells"))
     assert rows(sheets, "row_no", "width") == [(row_no, 16_384) for row_no in range(1, 51)]
     assert 0 < largest_result.value < 3 * MB
+
+
+def test_the_rule_job_loads_workbooks_with_long_notes_a_few_rows_at_a_time(session, largest_result, tmp_path):
+    content = compressed(workbook(["Symbol", "Note"], *[["ACM", LONG_NOTE]] * 150))
+    uploads = [{"file_id": 1, "file_bytes": content}]
+    folder = write_tables(tmp_path, stored_files=uploads, mail_messages=messages(1, content), word_lists=word_lists())
+    outcomes = jobs.workbooks_to_rule_reports(session, folder)
+    expected = [("mail", "completed", 150), ("upload", "completed", 150)]
+    assert rows(outcomes, "origin", "status", "loaded_rows") == expected
+    assert 0 < largest_result.value < 3 * MB
