@@ -1,8 +1,9 @@
 """How much a Python worker holds at once when its task has many large rows. All mail and prompts are made up."""
 
 import io
+import tracemalloc
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from inspect import isgeneratorfunction
 
 import pyarrow as pa
@@ -11,14 +12,16 @@ from pyspark import AccumulatorParam
 from pyspark.sql import functions as F
 from pyspark.sql.classic.dataframe import DataFrame
 
-from tests.support.builders import mail, raw, table, word_lists, workbook, write_tables
+from tests.support.builders import Cell, mail, raw, shared_strings, table, word_lists, workbook, write_tables
 from tests.support.compare import rows
 from turnwire.operators.scoring import with_stems
 from turnwire.queries import jobs, streams
 from turnwire.services.calling import Pace, Retries, call_service
+from turnwire.sinks.catalog import SIGNAL_ROWS
 from turnwire.sources.lexicon import Lexicon
 from turnwire.sources.mail import triage_messages
-from turnwire.sources.workbooks import read_sheets
+from turnwire.sources.workbooks import _unpack_file, read_sheets
+from turnwire.sources.xlsx import sheet_rows
 
 MB = 1 << 20
 BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -178,3 +181,52 @@ def test_the_rule_job_loads_workbooks_with_long_notes_a_few_rows_at_a_time(sessi
     expected = [("mail", "completed", 150), ("upload", "completed", 150)]
     assert rows(outcomes, "origin", "status", "loaded_rows") == expected
     assert 0 < largest_result.value < 3 * MB
+
+
+def sharing_texts(texts: list[str], places: Iterable[int]) -> bytes:
+    """A workbook that stores the texts once for all its tabs, and has those at some places as its symbols."""
+    stored = shared_strings("".join(f"<si><t>{text}</t></si>" for text in texts))
+    cells = [[Cell(f't="s"><v>{place}</v>')] for place in places]
+    return compressed(workbook(["Symbol"], *cells, extra_parts={"xl/sharedStrings.xml": stored}))
+
+
+def peak_while_reading(content: bytes, symbols: list[str]) -> int:
+    """The most bytes that Python holds while it unpacks a workbook, which must have these symbols."""
+    expected = enumerate(["Symbol", *symbols], 1)
+    tracemalloc.start()
+    try:
+        for row, (row_no, symbol) in zip(sheet_rows(content), expected, strict=True):
+            assert row == (row_no, ["text"], [symbol])
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+@pytest.mark.parametrize(("count", "text"), [(100_000, "Société 株 📈"), (500, LONG_NOTE)], ids=["many", "long"])
+def test_the_shared_texts_of_a_workbook_are_not_held_all_at_once(count, text):
+    texts = [f"{text} {number}" for number in range(count)]
+    places = [*range(count - 1, 0, -97), 0, count - 1]
+    assert peak_while_reading(sharing_texts(texts, places), [texts[place] for place in places]) < 3 * MB
+
+
+def test_the_rows_of_a_long_sheet_are_not_kept_once_read():
+    content = compressed(workbook(["Symbol"], *[["ACM"]] * 60_000))
+    assert peak_while_reading(content, ["ACM"] * 60_000) < 3 * MB
+
+
+def test_a_workbook_is_not_rejected_for_want_of_temporary_space(monkeypatch, tmp_path):
+    content = sharing_texts([LONG_NOTE] * 50, [0])
+    with monkeypatch.context() as patch, pytest.raises(FileNotFoundError):
+        patch.setattr("tempfile.tempdir", str(tmp_path / "absent"))
+        list(_unpack_file(pa.scalar(1), pa.scalar(content)))
+
+
+def test_the_rule_job_loads_workbooks_with_many_shared_texts(session, warehouse, tmp_path):
+    texts = ["", *(f"Société 株 {number}" for number in range(1, 150_000))]
+    content = sharing_texts(texts, [149_999, 0, 1])
+    uploads = [{"file_id": 1, "file_bytes": content}]
+    folder = write_tables(tmp_path, stored_files=uploads, mail_messages=messages(1, content))
+    outcomes = jobs.workbooks_to_rule_reports(session, folder, warehouse.folder)
+    assert rows(outcomes, "origin", "status") == [("mail", "completed"), ("upload", "completed")]
+    expected = [(run_id, *row) for run_id in (1, 2) for row in [(2, texts[-1]), (4, texts[1])]]
+    assert rows(warehouse.read(SIGNAL_ROWS), "run_id", "row_no", "symbol") == expected

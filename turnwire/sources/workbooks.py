@@ -83,6 +83,9 @@ def _unpack_file(file_id: pa.Scalar, content: pa.Scalar) -> Iterator[tuple]:
     except MemoryError:
         raise
     except Exception as error:
+        # A failed system call, as on a full disk, says nothing about the file.
+        if isinstance(error, OSError) and error.errno:
+            raise
         # Damage shows as an error of the zip, deflate or XML reader, or as any missing part or attribute.
         yield key, None, None, None, None, f"{type(error).__name__}: {error}"
 
